@@ -25,6 +25,7 @@ from blocktime.sources.archives import read_archive_tree
 from blocktime.sources.flight_csv import read_flights_csv, read_numbered_lines
 from blocktime.sources.tables import TABLE_SCHEMAS, read_deliveries
 from blocktime.streaming import departures, downloads, rankings, records, runner
+from blocktime.workspace import discarding_steps
 
 # A command does its work and may return rows to print.
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -86,7 +87,8 @@ def quarantine_archives(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def replace_resent(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a flight table of each archive's newest delivery, and show what the resends changed."""
-    return resends.replace_resent(read_archive_tree(spark, args.downloads), args.folder).where("previous_path IS NOT NULL")
+    deliveries = resends.replace_resent(read_archive_tree(spark, args.downloads), args.folder)
+    return deliveries.where("previous_path IS NOT NULL")
 
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -126,8 +128,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read the best entries for one origin or route from a serving table."""
-    table = ServingTable(spark, _serving_folder(spark, args), SERVING_SPECS[args.table])
-    return table.lookup(args.origin, args.dest, args.top)
+    return _serving_table(spark, args).lookup(args.origin, args.dest, args.top)
+
+
+def export_serving(spark: SparkSession, args: Namespace) -> None:
+    """Replace a table in a key-value store with the serving table of that name, through a Spark connector."""
+    _serving_table(spark, args).export(args.connector, dict(args.option))
 
 
 def answer_lookups(spark: SparkSession, args: Namespace) -> None:
@@ -193,9 +199,14 @@ def _serving_folder(spark: SparkSession, args: Namespace) -> str:
     return args.serving or f"{spark.conf.get('spark.sql.warehouse.dir')}/serving"
 
 
+def _serving_table(spark: SparkSession, args: Namespace) -> ServingTable:
+    return ServingTable(spark, _serving_folder(spark, args), SERVING_SPECS[args.table])
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blocktime", description="Airline on-time analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit or the Spark defaults")
+    _with_pairs(parser, "--conf", "a Spark setting")
     parser.add_argument("--rows", type=int, default=20, help="rows to print (default: %(default)s)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -256,6 +267,9 @@ def _add_serving_commands(add: AddCommand) -> None:
     command.add_argument("origin")
     command.add_argument("dest", nargs="?", help="for the table of routes")
     command.add_argument("--top", type=int, default=DEFAULT_ENTRIES, help="entries to read (default: %(default)s)")
+    command = _with_pairs(_with_serving(add(export_serving)), "--option", "an option of the connector")
+    command.add_argument("table", choices=SERVING_SPECS)
+    command.add_argument("connector", help="name of the store's Spark data source")
     _with_serving(add(answer_lookups, "lookups", "output"))
     command = _with_serving(add(publish_all, "flights"))
     command.add_argument("--upsert", action="store_true", help="load by primary key instead of replacing the tables")
@@ -289,10 +303,21 @@ def _with_serving(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return command
 
 
+def _with_pairs(command: argparse.ArgumentParser, flag: str, meaning: str) -> argparse.ArgumentParser:
+    def pair(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    command.add_argument(flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=f"{meaning}; repeatable")
+    return command
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("blocktime").setLevel(logging.INFO)
-    rows = args.command(start_session(args.master), args)
-    if rows is not None:
-        rows.show(args.rows, truncate=False)
+    spark = start_session(args.master, dict(args.conf))
+    with discarding_steps(spark):
+        rows = args.command(spark, args)
+        if rows is not None:
+            rows.show(args.rows, truncate=False)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_own_paths: set[str] = set()
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -73,14 +75,30 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
             stream.close()
 
 
+def own_path(prefix: str) -> str:
+    """A new path with a random ending. These are the only paths that `remove_own` accepts."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    _own_paths.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove what this process wrote to a path from `own_path`."""
+    if path not in _own_paths:
+        raise ValueError(f"{path} was not made by this process")
+    _own_paths.remove(path)
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"{path} already exists")
 
 
-def _draft_beside(spark: SparkSession, path: str) -> str:
+def _hidden_beside(spark: SparkSession, path: str) -> str:
     parent, name = posixpath.split(qualified(spark, path))
-    return f"{parent}/.{name}.{uuid.uuid4().hex}"
+    return f"{parent}/.{name}."
 
 
 @contextmanager
@@ -90,7 +108,7 @@ def published(spark: SparkSession, path: str) -> Iterator[str]:
     A job that stops half way leaves nothing at `path`, so an output that exists is complete.
     """
     require_absent(spark, path)
-    draft = _draft_beside(spark, path)
+    draft = _hidden_beside(spark, path) + uuid.uuid4().hex
     yield draft
     require_absent(spark, path)
     system, source = _locate(spark, draft)
@@ -101,7 +119,7 @@ def published(spark: SparkSession, path: str) -> Iterator[str]:
 @contextmanager
 def swapped_in(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden folder for Spark to write one part file to, and make that file the new `path`."""
-    draft = _draft_beside(spark, path)
+    draft = own_path(_hidden_beside(spark, path))
     yield draft
     (part,) = glob(spark, f"{draft}/part-*")
     system, source = _locate(spark, part)
@@ -110,4 +128,4 @@ def swapped_in(spark: SparkSession, path: str) -> Iterator[str]:
     options[0] = rename.OVERWRITE
     context = _java(spark, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), system.getConf())
     context.rename(source, _locate(spark, qualified(spark, path))[1], options)
-    system.delete(source.getParent(), True)
+    remove_own(spark, draft)

@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTES_PER_DAY = 1440
+LOCAL_TIMES = ("sched_dep", "actual_dep", "sched_arr", "actual_arr")
+
+# A delay of more minutes than this, some four thousand years, gives no usable time.
+_LONGEST_DELAY = 2**31 - 1
 
 
 def valid_clock(clock: str) -> str:
@@ -16,11 +20,19 @@ def valid_clock(clock: str) -> str:
     return f"({clock} BETWEEN 0 AND 2400 AND {clock} % 100 < 60)"
 
 
+def _usable_delay(delay: str) -> str:
+    return f"abs({delay}) <= {_LONGEST_DELAY}"
+
+
 def _scheduled_minute(clock: str, delay: str) -> str:
     minute = f"pmod({clock} DIV 100 * 60 + {clock} % 100 - {delay}, {MINUTES_PER_DAY})"
     return f"CASE WHEN {valid_clock(clock)} THEN CAST({minute} AS INT) END"
 
 
+def _delayed(scheduled: str, delay: str) -> Column:
+    return F.expr(f"CASE WHEN {_usable_delay(delay)} THEN {scheduled} + CAST({delay} AS INT) END")
+
+
 def scheduled_hour() -> Column:
     """The hour of the day, 0 to 23, in which the flight was due to leave."""
     return F.expr(f"CAST({_scheduled_minute('deptime', 'depdelay')} DIV 60 AS INT)")
@@ -35,15 +47,28 @@ def with_local_times(flights: DataFrame) -> DataFrame:
     return (
         flights.withColumn("sched_dep", F.expr(f"unix_date(flightdate) * {MINUTES_PER_DAY}L + {leaves}"))
         .withColumn("sched_arr", F.expr(f"sched_dep + pmod({lands} - sched_dep, {MINUTES_PER_DAY})"))
-        .withColumns(
-            {
-                "actual_dep": F.expr("sched_dep + try_cast(depdelay AS INT)"),
-                "actual_arr": F.expr("sched_arr + try_cast(arrdelay AS INT)"),
-            }
-        )
+        .withColumns({"actual_dep": _delayed("sched_dep", "depdelay"), "actual_arr": _delayed("sched_arr", "arrdelay")})
     )
 
 
+def with_known_times(flights: DataFrame, *times: str) -> DataFrame:
+    """Like `with_local_times`, but only the flights for which all the named times are known.
+
+    The test is made on the stored columns. One on the times themselves would be pushed down with a copy of
+    each formula, and the generated code would grow past the size that the JVM still compiles.
+    """
+    departure = ["flightdate IS NOT NULL", valid_clock("deptime"), "depdelay IS NOT NULL"]
+    arrival = [*departure, valid_clock("arrtime"), "arrdelay IS NOT NULL"]
+    rests_on = {
+        "sched_dep": departure,
+        "actual_dep": [*departure, _usable_delay("depdelay")],
+        "sched_arr": arrival,
+        "actual_arr": [*arrival, _usable_delay("arrdelay")],
+    }
+    conditions = dict.fromkeys(condition for time in times for condition in rests_on[time])
+    return with_local_times(flights.where(" AND ".join(conditions)))
+
+
 def local_timestamp(minutes: str) -> Column:
     """Local minutes as a timestamp without time zone."""
     return F.expr(f"timestampadd(MINUTE, {minutes}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")

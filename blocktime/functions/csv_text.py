@@ -12,7 +12,7 @@ _DECIMAL = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)\z"
 
 # A field and the comma after it. Possessive repeats keep very long fields off the stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-_NEEDS_QUOTES = r'[,"\r\n]|^\p{IsWhite_Space}'
+_LEADING_SPACE = r"^\p{IsWhite_Space}"
 
 
 def typed_value(field: StructField) -> str:
@@ -22,7 +22,9 @@ def typed_value(field: StructField) -> str:
         case DateType():
             return f"CASE WHEN {text} RLIKE r'{_DAY}' THEN try_cast({text} AS DATE) END"
         case DoubleType():
-            return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({text} AS DOUBLE) END"
+            # Nearly every flag is this one text, which is much cheaper to compare than to parse.
+            return f"""CASE WHEN {text} = '0.00' THEN 0D
+                WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({text} AS DOUBLE) END"""
         case IntegerType():
             return f"try_cast({text} AS INT)"
     return text
@@ -50,6 +52,11 @@ def field_text(fields: str, position: int) -> Column:
     )
 
 
+def _needs_quotes(text: str) -> str:
+    holds_syntax = " OR ".join(f"contains({text}, {sign!r})" for sign in ',"\r\n')
+    return f"{holds_syntax} OR (ascii({text}) NOT BETWEEN 33 AND 126 AND {text} RLIKE r'{_LEADING_SPACE}')"
+
+
 def _printed(field: StructField) -> str:
     value = field.name
     match field.dataType:
@@ -59,7 +66,7 @@ def _printed(field: StructField) -> str:
                 ELSE format_string('%.2f', {value}) END"""
         case DateType() | IntegerType():
             return f"CAST({value} AS STRING)"
-    return f"""CASE WHEN {value} RLIKE r'{_NEEDS_QUOTES}' THEN '"' || replace({value}, '"', '""') || '"'
+    return f"""CASE WHEN {_needs_quotes(value)} THEN '"' || replace({value}, '"', '""') || '"'
         ELSE {value} END"""
 
 

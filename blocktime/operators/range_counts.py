@@ -15,17 +15,13 @@ _BLOCK_MINUTES = 1440
 
 
 def count_followers(
-    leaders: DataFrame,
-    followers: DataFrame,
-    keys: Sequence[str],
-    band: tuple[int, int],
-    margin: int,
-    chunk_rows: int = CHUNK_ROWS,
+    events: DataFrame, keys: Sequence[str], band: tuple[int, int], margin: int, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """Per key, count the pairs in which a follower is planned `band` minutes after a leader, ends included.
 
-    Both sides have the `keys`, which must not be null, and the minutes `planned` and `actual`. Returns
-    `n_pairs`, and `n_close` for those pairs whose actual minutes are less than `margin` apart.
+    An event has the `keys`, which must not be null, the minutes `planned` and `actual`, and `follows`, which
+    is false for a leader. Returns `n_pairs`, and `n_close` for those pairs in which the follower really
+    came less than `margin` minutes after the leader.
 
     Equal events are counted together and time is cut into days, so a task holds one row per key, minute
     and delay of one day, however many flights there are. The work grows with the events, not the pairs.
@@ -35,11 +31,9 @@ def count_followers(
     def block(minutes_back: int) -> str:
         return f"floor((planned - {minutes_back:d}) / {_BLOCK_MINUTES})"
 
-    columns = [*keys, "planned", "actual"]
+    # A follower goes to every block that may hold one of its leaders.
     events = (
-        leaders.selectExpr(*columns, "false AS follows")
-        .unionByName(followers.selectExpr(*columns, "true AS follows"))
-        .groupBy(*columns, "follows")
+        events.groupBy(*keys, "planned", "actual", "follows")
         .count()
         .selectExpr("*", f"explode(if(follows, sequence({block(high)}, {block(low)}), array({block(0)}))) AS block")
         .withColumns({name: F.expr(f"{name} - block * {_BLOCK_MINUTES}") for name in ("planned", "actual")})

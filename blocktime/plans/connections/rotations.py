@@ -8,7 +8,7 @@ carrier that became ready at that airport most recently and has not left since.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import with_local_times
+from blocktime.functions.clock import with_known_times
 from blocktime.functions.conditions import COMPLETED, LATE_MINUTES, known
 from blocktime.operators.prefix_sums import with_running_level
 from blocktime.operators.sequences import chain_starts
@@ -29,9 +29,9 @@ def infer_rotations(flights: DataFrame, min_turn: int = 20, max_ground: int = 24
     that the late arrival of the leg before explains. Where there is such a part, `first_cause_id` names
     the leg on which that delay arose, however many legs back.
     """
-    current = with_local_times(latest_versions(flights.where(known(*FLIGHT_KEY))).where(COMPLETED))
+    current = with_known_times(latest_versions(flights.where(known(*FLIGHT_KEY))).where(COMPLETED), "sched_arr")
     timetable = ["record_id", *FLIGHT_KEY, "sched_dep", "sched_arr"]
-    legs = materialize(current.where(known("sched_arr")).select(*timetable, "depdelay", "arrdelay"))
+    legs = materialize(current.select(*timetable, "depdelay", "arrdelay"))
     same_number = materialize(
         through_links(legs.select(timetable))
         .where(f"later.sched_dep - earlier.sched_arr BETWEEN 1 AND {max_ground:d}")

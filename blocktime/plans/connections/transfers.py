@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import with_local_times
+from blocktime.functions.clock import LOCAL_TIMES, with_known_times
 from blocktime.functions.conditions import COMPLETED, LATE_MINUTES, known
 from blocktime.operators.range_counts import count_followers
 from blocktime.operators.sequences import consecutive_pairs
@@ -18,11 +18,13 @@ def missed_connections(flights: DataFrame, layover: tuple[int, int] = (45, 180),
     A connection is an arrival and a departure of one carrier scheduled `layover` minutes apart. A busy hub
     has far more of them than flights, so they are counted without being listed.
     """
-    legs = with_local_times(flights.where(COMPLETED))
-    legs = legs.where(known("uniquecarrier", "origin", "dest", "actual_dep", "actual_arr"))
-    arrivals = legs.selectExpr("dest AS hub", "uniquecarrier", "sched_arr AS planned", "actual_arr AS actual")
-    departures = legs.selectExpr("origin AS hub", "uniquecarrier", "sched_dep AS planned", "actual_dep AS actual")
-    return count_followers(arrivals, departures, ["hub", "uniquecarrier"], layover, min_transfer).selectExpr(
+    legs = with_known_times(flights.where(COMPLETED).where(known("uniquecarrier", "origin", "dest")), *LOCAL_TIMES)
+    arrivals_and_departures = legs.selectExpr(
+        "uniquecarrier",
+        """stack(2, dest, sched_arr, actual_arr, false,
+                    origin, sched_dep, actual_dep, true) AS (hub, planned, actual, follows)""",
+    )
+    return count_followers(arrivals_and_departures, ["hub", "uniquecarrier"], layover, min_transfer).selectExpr(
         "hub", "uniquecarrier", "n_pairs AS n_connections", "n_close AS n_missed", "n_close / n_pairs AS missed_share"
     )
 
@@ -36,8 +38,8 @@ def through_links(legs: DataFrame) -> DataFrame:
 def delay_carryover(flights: DataFrame) -> DataFrame:
     """Per carrier, the mean departure delay of onward legs after a late arrival and after any other."""
     legs = (
-        with_local_times(flights.where(COMPLETED))
-        .where(known("uniquecarrier", "flightnum", "origin", "dest", "arrdelay", "sched_dep"))
+        with_known_times(flights.where(COMPLETED), "sched_dep")
+        .where(known("uniquecarrier", "flightnum", "origin", "dest", "arrdelay"))
         .select(*FLIGHT_NUMBER_OF_DAY, "sched_dep", "record_id", "origin", "dest", "depdelay", "arrdelay")
     )
     late_fed = f"earlier.arrdelay >= {LATE_MINUTES}"

@@ -10,7 +10,8 @@ from blocktime import files
 from blocktime.plans.ingest.archive_csv import faults_of
 from blocktime.schema import RAW_LAYOUT, RawField
 from blocktime.sources.archives import FAULTY_ROW, read_headers, read_members, unpack
-from blocktime.sources.tables import read_table
+from blocktime.sources.tables import read_archives
+from blocktime.tuning import across_cores
 from blocktime.workspace import fresh_folder, materialize
 
 _FILES_NAMED_IN_ERROR = 100
@@ -74,15 +75,15 @@ def quarantine_records(archives: DataFrame, folder: str, layout: Sequence[RawFie
 
 def archive_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archives hold, which member the ingest reads and which names are unsafe to extract."""
-    return member_inventory(read_table(spark, data_dir, "flight_archives"))
+    return member_inventory(read_archives(spark, data_dir))
 
 
 def archive_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each usable archive, how far its header differs from the layout that the ingest assumes."""
-    return check_headers(read_table(spark, data_dir, "flight_archives"))
+    return check_headers(read_archives(spark, data_dir))
 
 
 def archive_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable archives and raw records of the wrong width, each with its place and a reason."""
-    archives = read_table(spark, data_dir, "flight_archives")
+    archives = across_cores(read_archives(spark, data_dir), "file_path")
     return quarantine_records(archives, fresh_folder(spark, "quarantine")).drop("fields")

@@ -11,6 +11,7 @@ from blocktime.sinks.versioned import VersionedTable
 from blocktime.sources.flight_csv import read_flights_csv, register_view
 from blocktime.sources.restore import restored_csv_folder
 from blocktime.sources.tables import read_flights, read_table
+from blocktime.tuning import across_cores
 from blocktime.workspace import fresh_folder
 
 
@@ -78,4 +79,5 @@ def flight_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines that a typed read would damage without a word, and which of their fields fail."""
-    return quarantine_lines(read_table(spark, data_dir, "flight_lines"), fresh_folder(spark, "lines"))
+    lines = across_cores(read_table(spark, data_dir, "flight_lines"), "file_name", "line_no")
+    return quarantine_lines(lines, fresh_folder(spark, "lines"))

@@ -8,8 +8,9 @@ from blocktime.operators.skew import join_lookup
 from blocktime.schema import FLIGHT_COLUMNS
 from blocktime.sinks.versioned import VersionedTable
 from blocktime.sources.archives import FILE_ROW, FLIGHT_ROW, unpack
-from blocktime.sources.tables import read_table
+from blocktime.sources.tables import read_archives
 from blocktime.sources.zip_archive import USABLE
+from blocktime.tuning import across_cores
 from blocktime.workspace import fresh_folder, materialize
 
 
@@ -64,4 +65,4 @@ def _shared_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def archive_resend_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each resent archive replace its earlier delivery, and show what the resend changed."""
-    return replace_resent(read_table(spark, data_dir, "flight_archives"), fresh_folder(spark, "flights"))
+    return replace_resent(across_cores(read_archives(spark, data_dir), "file_path"), fresh_folder(spark, "flights"))

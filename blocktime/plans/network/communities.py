@@ -1,142 +1,99 @@
 """Regions of the airport network that exchange more flights among themselves than with the rest.
 
-Airports are first gathered into communities by the Louvain method (Blondel et al., 2008). Around large
-hubs such a community still flies mostly elsewhere, so communities are then joined until each region has
-more flights inside than across its border.
-
-Both stages work in passes. A pass hashes the current groups into blocks of bounded size and lets a task
-merge groups within each block, judged by their degrees in the whole network. Spark then sums the links
-between the merged groups for the next pass.
+Every airport starts as a group of its own, and groups merge in passes. First they merge wherever that raises
+modularity (Newman, 2004), which gives the communities. Around large hubs a community still flies mostly
+elsewhere, so such communities then go on merging until each region has more flights inside than across its border.
 """
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Callable
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktime.plans.network.routings import flown
 from blocktime.sources.tables import read_flights
+from blocktime.tuning import loop_settings
 from blocktime.workspace import materialize_measured
 
-LINKS_PER_BLOCK = 200_000
-
-Neighbours = dict[str, Counter]
-MergeRule = Callable[[Neighbours, dict[str, int], int], dict[str, str]]
+# When a group wants to merge with its closest neighbour. A flight inside a group has both its ends there.
+_RAISES_MODULARITY = "affinity > 0"
+_FLIES_MOSTLY_ELSEWHERE = "ends_inside / 2 <= home_ends - ends_inside"
 
 
-def find_regions(flights: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+def find_regions(flights: DataFrame) -> DataFrame:
     """Each airport's `community` and `region`, named by their smallest codes, and the region's size and flights."""
-    ends = flown(flights).selectExpr("stack(2, origin, dest, dest, origin) AS (node, other)")
-    links = ends.groupBy("node", "other").agg(F.count("*").alias("weight"))
-    links, communities = _coarsen(links, _follow_modularity, links_per_block)
-    links, regions = _coarsen(links, _join_leaky_groups, links_per_block, until_self_contained=True)
-    region_flights = links.groupBy(F.col("node").alias("region")).agg(
-        F.expr("sum(if(node = other, weight, 0)) DIV 2 AS flights_inside"),
-        F.expr("sum(if(node = other, 0, weight)) AS flights_across"),
+    ends = flown(flights).selectExpr("stack(2, origin, dest, dest, origin) AS (home, away)")
+    links = ends.groupBy("home", "away").agg(F.count("*").alias("ends")).withColumn("airport", F.col("home"))
+    links, overall = materialize_measured(links, n=F.count("*"), ends=F.expr("coalesce(sum(ends), 0)"))
+    with loop_settings(flights.sparkSession, overall["n"]):
+        links = _merge_while(links, _RAISES_MODULARITY, overall["ends"]).withColumn("community", F.col("home"))
+        links = _merge_while(links, _FLIES_MOSTLY_ELSEWHERE, overall["ends"])
+
+    airports = links.groupBy("home", "community", "airport").agg(
+        F.expr("sum(if(home = away, ends, 0)) AS inside"), F.expr("sum(if(home = away, 0, ends)) AS across")
+    )
+    return airports.repartition("home").selectExpr(
+        "airport",
+        "min(airport) OVER (PARTITION BY home, community) AS community",
+        "min(airport) OVER (PARTITION BY home) AS region",
+        "count(*) OVER (PARTITION BY home) AS region_size",
+        "sum(inside) OVER (PARTITION BY home) DIV 2 AS flights_inside",
+        "sum(across) OVER (PARTITION BY home) AS flights_across",
+    )
+
+
+def _merge_while(links: DataFrame, wants_to_merge: str, all_ends: int) -> DataFrame:
+    """Merge groups until none wants to. A link leads from an `airport` of the group `home` to the group `away`."""
+    while True:
+        moves, columns = _moves(links, wants_to_merge, all_ends), links.columns
+        for end in ("home", "away"):
+            links = links.join(moves.toDF(end, f"new_{end}"), end, "left")
+            links = links.withColumn(end, F.coalesce(f"new_{end}", end))
+        links, counts = materialize_measured(links, moved=F.count("new_home"))
+        links = links.select(columns)
+        if not counts["moved"]:
+            return links
+
+
+def _moves(links: DataFrame, wants_to_merge: str, all_ends: int) -> DataFrame:
+    """The groups that join another in this pass, each with its host.
+
+    Of two groups the one with fewer flights moves, which rules out circles, and a group that is wanted as a
+    host waits for a later pass. So all spokes reach their hub at once, before the hub itself decides.
+    """
+    home, away = (f"struct({end}_ends AS ends, xxhash64({end}) AS lot, {end} AS name)" for end in ("home", "away"))
+    wishes = (
+        _affinities(links, all_ends)
+        .where(f"home != away AND {wants_to_merge}")
+        .groupBy("home", "home_ends")
+        .agg(F.expr(f"max(struct(affinity, {away} AS partner)) AS closest"))
+        .selectExpr(
+            "closest.affinity",
+            f"least({home}, closest.partner).name AS guest",
+            f"greatest({home}, closest.partner).name AS host",
+        )
     )
     return (
-        communities.toDF("airport", "community")
-        .join(regions.toDF("community", "region"), "community")
-        .withColumn("region_size", F.count("*").over(Window.partitionBy("region")))
-        .join(region_flights, "region")
-        .select("airport", "community", "region", "region_size", "flights_inside", "flights_across")
+        wishes.selectExpr("*", "explode(array(guest, host)) AS name")
+        .groupBy("name")
+        .agg(F.expr("max(struct(affinity, host)).host AS host"), F.expr("bool_or(name = host) AS is_wanted"))
+        .where("NOT is_wanted")
+        .select("name", "host")
     )
 
 
-def _coarsen(
-    links: DataFrame, rule: MergeRule, links_per_block: int, until_self_contained: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Merge by `rule` until nothing changes. Returns the links between the groups, and each node's group."""
-    members = None
-    for pass_no in count():
-        links, size = materialize_measured(links, n=F.count("*"), weight=F.expr("coalesce(sum(weight), 0)"))
-        blocks = max(1, math.ceil(size["n"] / links_per_block))
-        merges, outcome = materialize_measured(
-            _merge_in_blocks(links, rule, size["weight"], blocks, pass_no),
-            merged=F.expr("count_if(node != merged_into)"),
-            leaky=F.count_if("leaky"),
+def _affinities(links: DataFrame, all_ends: int) -> DataFrame:
+    """For linked groups, how far the flights between them exceed what their sizes lead one to expect."""
+    between = links.repartition("away").groupBy("home", "away").agg(F.expr("CAST(sum(ends) AS DOUBLE) AS ends"))
+    at_home = Window.partitionBy("home")
+    return (
+        between.withColumn("away_ends", F.sum("ends").over(Window.partitionBy("away")))
+        .withColumns(
+            {
+                "home_ends": F.sum("ends").over(at_home),
+                "ends_inside": F.expr("sum(if(home = away, ends, 0))").over(at_home),
+            }
         )
-        groups = merges.select("node", "merged_into")
-        members = groups if members is None else members.toDF("member", "node").join(groups, "node").drop("node")
-        if not outcome["merged"] and not (until_self_contained and outcome["leaky"]):
-            return links, members
-        for end in ("node", "other"):
-            links = links.join(groups.toDF(end, "merged_into"), end).drop(end).withColumnRenamed("merged_into", end)
-        links = links.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
-
-
-def _merge_in_blocks(links: DataFrame, rule: MergeRule, total_weight: int, blocks: int, seed: int) -> DataFrame:
-    def block_of(node: str) -> str:
-        return f"pmod(xxhash64({node}, {seed}), {blocks})"
-
-    def merge(block: pa.Table) -> pa.Table:
-        neighbours, degree = defaultdict(Counter), Counter()
-        for node, other, weight in zip(*block.select(["node", "other", "weight"]).to_pydict().values()):
-            degree[node] += weight
-            if other is not None:
-                neighbours[node][other] = weight
-        leaky = [_is_leaky(neighbours[node][node], degree[node]) for node in degree]
-        group_of = rule(neighbours, dict(degree), total_weight)
-        names = {group_of[node]: node for node in sorted(degree, reverse=True)}
-        return pa.table({"node": list(degree), "merged_into": [names[group_of[n]] for n in degree], "leaky": leaky})
-
-    # Links that leave the block only count towards their node's degree, so they are summed before the task.
-    within_reach = links.groupBy(
-        F.expr(f"{block_of('node')} AS block"),
-        "node",
-        F.expr(f"if({block_of('node')} = {block_of('other')}, other, NULL) AS other"),
-    ).agg(F.sum("weight").alias("weight"))
-    return within_reach.groupBy("block").applyInArrow(merge, "node string, merged_into string, leaky boolean")
-
-
-def _is_leaky(own_weight: int, degree: int) -> bool:
-    """A flight inside a group adds 2 to its own weight, one across its border 1 to the rest of its degree."""
-    return own_weight <= 2 * (degree - own_weight)
-
-
-def _follow_modularity(neighbours: Neighbours, degree: dict[str, int], total: int) -> dict[str, str]:
-    """Move each node to the neighbouring group that raises modularity most, until no node moves."""
-    group_of, mass = {node: node for node in degree}, dict(degree)
-    moved = True
-    while moved:
-        moved = False
-        for node in sorted(degree):
-            home = group_of[node]
-            mass[home] -= degree[node]
-            pull = Counter({home: 0})
-            for other, weight in neighbours[node].items():
-                pull[group_of[other]] += weight if other != node else 0
-            *_, best = max((weight * total - degree[node] * mass[g], g == home, g) for g, weight in pull.items())
-            group_of[node] = best
-            mass[best] += degree[node]
-            moved |= best != home
-    return group_of
-
-
-def _join_leaky_groups(neighbours: Neighbours, degree: dict[str, int], total: int) -> dict[str, str]:
-    """Join each leaky group, lightest first, to the neighbour with which it loses the least modularity."""
-    joined_to = {}
-    for node in sorted(degree, key=lambda n: (degree[n], n)):
-        others = [other for other in neighbours[node] if other != node]
-        if others and _is_leaky(neighbours[node][node], degree[node]):
-            _, host = max((neighbours[node][o] * total - degree[node] * degree[o], o) for o in others)
-            joined_to[node] = host
-            degree[host] += degree[node]
-            for other, weight in neighbours.pop(node).items():
-                if other == node:
-                    neighbours[host][host] += weight
-                else:
-                    del neighbours[other][node]
-                    neighbours[host][other] += weight
-                    neighbours[other][host] += weight
-    group_of = {node: node for node in degree}
-    for node, host in reversed(joined_to.items()):
-        group_of[node] = group_of[host]
-    return group_of
+        .withColumn("affinity", F.expr(f"(ends * {all_ends:d} - home_ends * away_ends) / sqrt(home_ends * away_ends)"))
+    )
 
 
 def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:

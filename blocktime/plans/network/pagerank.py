@@ -1,73 +1,99 @@
-"""Importance of airports by weighted PageRank over the flown routes."""
+"""Importance of airports by weighted PageRank over the flown routes.
+
+The scores are proportional to the solution of visits = 1 + damping * (visits that flow in), which also covers
+airports without departures. Each step towards it is one join with the routes and one aggregation.
+
+Shuttle routes between two airports make plain steps converge very slowly. So each pass of a few steps ends
+with reduced rank extrapolation (Sidi, 2008): the next pass starts from the blend of those steps that is
+nearest to a fixed point. The blend follows from the steps' inner products, which Spark sums in the same pass.
+"""
 
 import math
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktime.plans.network.routings import flown
 from blocktime.sources.tables import read_flights
+from blocktime.tuning import loop_settings
 from blocktime.workspace import materialize_measured
 
-ROUTES_PER_BLOCK = 500_000
+_STEPS_PER_PASS = 12
+
+# The steps of a pass are nearly parallel; this keeps the system for their blend solvable.
+_RIDGE = 1e-14
 
 
-def pagerank(
-    flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, routes_per_block: int = ROUTES_PER_BLOCK
-) -> DataFrame:
+def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each airport's long-run share of a traveller who follows flights, or with 1 - `damping` jumps anywhere.
 
-    The scores are proportional to the solution of visits = 1 + damping * (visits that flow in), which also
-    covers airports without departures. It is found by block Jacobi iteration: airports are hashed into
-    blocks of bounded size, a task settles the flow inside a block, and joins carry the flow between blocks
-    until the visits change by less than `tolerance`. That takes far fewer passes than one step per pass.
+    The errors of all scores add up to less than `tolerance`.
     """
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("origin")) * damping
-    routes = flown(flights).groupBy("origin", "dest").count().select("origin", "dest", share.alias("share"))
-    routes, size = materialize_measured(routes, n=F.count("*"))
-    blocks = max(1, math.ceil(size["n"] / routes_per_block))
-
-    def block_of(airport: str) -> Column:
-        return F.expr(f"pmod(xxhash64({airport}), {blocks})")
-
-    def settle(block: pa.Table) -> pa.Table:
-        return _settle_block(block, tolerance)
-
-    is_inside = block_of("origin") == block_of("dest")
-    inside = routes.where(is_inside).selectExpr("dest AS airport", "origin", "share")
-    visits = routes.selectExpr("explode(array(origin, dest)) AS airport").distinct().withColumn("visits", F.lit(0.0))
-    while True:
-        airports = visits.selectExpr("airport", "visits AS before", "1D AS inflow")
-        if blocks > 1:
-            crossing = routes.where(~is_inside).join(visits.withColumnRenamed("airport", "origin"), "origin")
-            airports = (
-                airports.union(crossing.selectExpr("dest", "0D", "visits * share"))
-                .groupBy("airport")
-                .agg(F.sum("before").alias("before"), F.sum("inflow").alias("inflow"))
-            )
-        work = airports.unionByName(inside, allowMissingColumns=True).withColumn("block", block_of("airport"))
-        visits, sums = materialize_measured(
-            work.groupBy("block").applyInArrow(settle, "airport string, before double, visits double"),
-            total=F.expr("coalesce(sum(visits), 1)"),
-            change=F.expr("coalesce(sum(abs(visits - before)), 0)"),
-        )
-        if blocks == 1 or sums["change"] <= tolerance * sums["total"]:
-            return visits.select("airport", (F.col("visits") / sums["total"]).alias("score"))
-
-
-def _settle_block(block: pa.Table, tolerance: float) -> pa.Table:
-    is_route = pc.is_valid(block["origin"])
-    routes, airports = block.filter(is_route), block.filter(pc.invert(is_route))
-    origin, dest = (pc.index_in(routes[end], airports["airport"]).to_numpy() for end in ("origin", "airport"))
-    share, inflow = routes["share"].to_numpy(), airports["inflow"].to_numpy()
-    visits = arriving = inflow
-    while arriving.sum() > tolerance / 100 * visits.sum():
-        arriving = np.bincount(dest, arriving[origin] * share, len(inflow))
-        visits = visits + arriving
-    return airports.select(["airport", "before"]).append_column("visits", [visits])
+    if not 0 <= damping < 1:
+        raise ValueError("the damping must be at least 0 and below 1")
+    links, size = materialize_measured(_links(flights, damping), n=F.count("*"))
+    start = links.where("origin = dest").selectExpr("origin AS airport", "1D AS visits_0")
+    last_step, change_before, blending = F.col(f"visits_{_STEPS_PER_PASS}"), math.inf, True
+    with loop_settings(flights.sparkSession, size["n"]):
+        while True:
+            walked, sums = materialize_measured(_walk(start, links), **_pass_measures())
+            if 2 * damping * sums["change"] <= (1 - damping) * tolerance * sums["total"]:
+                return walked.select("airport", (last_step / sums["total"]).alias("score"))
+            # Plain steps always converge, so they take over for good if a blend ever fails to help.
+            blending &= sums["change"] < change_before * damping
+            change_before = sums["change"]
+            visits = _best_blend(sums["products"]) if blending else last_step
+            start = walked.select("airport", visits.alias("visits_0"))
+
+
+def _links(flights: DataFrame, damping: float) -> DataFrame:
+    """The share of its origin's visits that each route passes on. Every airport also has a link to itself."""
+    route_and_loops = "stack(3, origin, dest, count, origin, origin, 0L, dest, dest, 0L) AS (origin, dest, n)"
+    departures = F.greatest(F.sum("n").over(Window.partitionBy("origin")), F.lit(1))
+    return (
+        flown(flights)
+        .groupBy("origin", "dest")
+        .count()
+        .selectExpr(route_and_loops)
+        .repartition("origin")
+        .groupBy("origin", "dest")
+        .agg(F.sum("n").alias("n"))
+        .select("origin", "dest", (F.col("n") / departures * damping).alias("share"))
+    )
+
+
+def _walk(start: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `visits_1`, `visits_2` and so on. Earlier values stay with an airport through its link to itself."""
+    walked = "{start}"
+    for step in range(_STEPS_PER_PASS):
+        earlier = ", ".join(f"sum(if(origin = dest, visits_{n}, 0)) AS visits_{n}" for n in range(step + 1))
+        walked = f"""(
+            SELECT dest AS airport, {earlier}, 1 + sum(share * visits_{step}) AS visits_{step + 1}
+            FROM {walked} JOIN {{links}} ON airport = origin
+            GROUP BY dest)"""
+    return start.sparkSession.sql(walked, start=start, links=links)
+
+
+def _pass_measures() -> dict[str, Column]:
+    """The visits after the last step, how much that step changed them, and the inner products of all changes."""
+    changes = [f"(visits_{n + 1} - visits_{n})" for n in range(_STEPS_PER_PASS)]
+    products = (f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
+    return {
+        "total": F.expr(f"coalesce(sum(visits_{_STEPS_PER_PASS}), 1)"),
+        "change": F.expr(f"coalesce(sum(abs({changes[-1]})), 0)"),
+        "products": F.expr(f"array({', '.join(products)})"),
+    }
+
+
+def _best_blend(products: list[float]) -> Column:
+    """The weighted mean of the steps under whose weights their changes cancel best."""
+    gram, upper = np.zeros((_STEPS_PER_PASS, _STEPS_PER_PASS)), np.triu_indices(_STEPS_PER_PASS)
+    gram[upper] = gram.T[upper] = products
+    scale = 1 / np.sqrt(gram.diagonal())
+    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + _RIDGE * np.eye(_STEPS_PER_PASS), scale)
+    return F.expr(" + ".join(f"{weight:.17e}D * visits_{n}" for n, weight in enumerate(weights / weights.sum(), 1)))
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

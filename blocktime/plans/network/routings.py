@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import local_timestamp, with_local_times
+from blocktime.functions.clock import local_timestamp, with_known_times
 from blocktime.functions.conditions import COMPLETED, known
 from blocktime.operators.paths import cheapest_paths, earliest_arrivals
 from blocktime.plans.rankings.definitions import SERVED_ORIGINS
@@ -34,7 +34,7 @@ def least_delay_paths(flights: DataFrame) -> DataFrame:
 
 def same_day_reach(flights: DataFrame, starts: Collection[str] = SERVED_ORIGINS, min_transfer: int = 30) -> DataFrame:
     """Where the flights of one day, as they were really flown, could take a traveller from each start, and when."""
-    legs = with_local_times(flown(flights)).where(known("actual_dep", "actual_arr"))
+    legs = with_known_times(flown(flights), "actual_dep", "actual_arr")
     legs = legs.selectExpr("flightdate AS day", "origin", "dest", "actual_dep AS leaves", "actual_arr AS arrives")
     return earliest_arrivals(legs, starts, min_transfer).select(
         F.col("start").alias("start_airport"),

@@ -49,7 +49,7 @@ def run_report(
     files.require_absent(spark, output)
     ranking = materialize(report.rank(register_view(read_flights_csv(spark, csv_folder, multiline)), top_n))
     report.write(ranking, output)
-    return ranking.orderBy("rk")
+    return ranking
 
 
 def airport_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ def write_report(ranking: DataFrame, folder: str, headers: Mapping[str, str]) ->
     """Write a ranking as one CSV file in `rk` order, to a folder that must not exist yet.
 
     `headers` maps the columns to show to their titles. A ranking has one row per code, so it suits one file.
+    Pass a stored ranking: whatever is left to compute runs in the task that writes.
     """
     write_csv(_as_report(ranking, headers), folder)
 
@@ -37,5 +38,5 @@ def replace_report(ranking: DataFrame, path: str, headers: Mapping[str, str]) ->
 
 
 def _as_report(ranking: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    in_order = ranking.repartition(1).sortWithinPartitions("rk")
+    in_order = ranking.coalesce(1).sortWithinPartitions("rk")
     return in_order.select(*(F.col(name).alias(title) for name, title in headers.items()))

@@ -1,6 +1,7 @@
 """Keyed tables from which clients read the best entries for an airport or a route."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions.conditions import known
-from blocktime.sinks.versioned import VersionedTable
+from blocktime.sinks.versioned import Batch, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +93,7 @@ class ServingTable:
             rows = rows.where(F.col(name) == F.lit(code))
         return rows.select(*self.spec.types).orderBy("avgdelay", self.spec.entity).limit(max(max_rows, 0))
 
-    def replace(self, entries: DataFrame, on_tie: OnTie = OnTie.KEEP, batch: str | None = None) -> LoadReport:
+    def replace(self, entries: DataFrame, on_tie: OnTie = OnTie.KEEP, batch: Batch | None = None) -> LoadReport:
         """Make `entries` the whole table. They are read twice, so materialize them if they are costly."""
         report = self._assess(entries, on_tie)
         self.write(self._admitted(entries, on_tie), batch)
@@ -118,7 +119,7 @@ class ServingTable:
         if not upserts.unionByName(deletes).isEmpty():
             self.write(stored.join(deletes, columns, "left_anti").unionByName(upserts))
 
-    def write(self, rows: DataFrame, batch: str | None = None) -> None:
+    def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Lay out rows that need no checks as the whole table. They may carry further columns."""
         order = [*self.spec.primary_key, self.spec.entity]
         if self.store.partition_by:
@@ -128,6 +129,16 @@ class ServingTable:
         else:
             self.store.replace(rows.repartition("origin").sortWithinPartitions(*order), batch)
 
+    def export(self, connector: str, options: Mapping[str, str]) -> None:
+        """Replace the table of the same name in a key-value store, through that store's Spark connector.
+
+        Such a store keeps one entry per primary key, so ties are settled here instead of by the order of writes.
+        """
+        if "path" in map(str.lower, options):
+            raise ValueError("an export goes to a store's table, not to a path")
+        entries = self._admitted(self.store.read(), OnTie.OVERWRITE)
+        entries.write.format(connector).options(**{"table": self.spec.name, **options}).mode("overwrite").save()
+
     def _stored(self) -> DataFrame:
         return self.store.read(", ".join(f"{name} {kind}" for name, kind in self.spec.types.items()))
 

@@ -17,6 +17,15 @@ from pyspark.sql.types import StructType
 
 from blocktime import files
 from blocktime.operators.skew import same_values
+from blocktime.tuning import list_in_few_tasks
+
+# A delivery by its name, or a batch of a stream by its rising number.
+Batch = str | int
+
+# After this many appends their folders are rewritten as one, so that a stream does not pile up small files.
+APPENDS_PER_MERGE = 64
+
+_WRITTEN, _MERGED = "write=w", "write=m"
 
 
 @dataclass(frozen=True)
@@ -27,7 +36,8 @@ class Version:
     schema: dict | None = None
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
+    deliveries: list[str] = field(default_factory=list)
+    last_stream_batch: int = -1
 
 
 @dataclass(frozen=True)
@@ -53,8 +63,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def has_applied(self, batch: str | None) -> bool:
-        return batch is not None and batch in self.version().batches
+    def has_applied(self, batch: Batch | None) -> bool:
+        if isinstance(batch, int):
+            return batch <= self.version().last_stream_batch
+        return batch is not None and batch in self.version().deliveries
 
     def read(self, empty_schema: StructType | str | None = None) -> DataFrame:
         """The current rows, unaffected by later changes. A table never written is empty if a schema is given."""
@@ -74,18 +86,18 @@ class VersionedTable:
         touched = rows.select(*self.partition_by).distinct().select(partition).collect()
         return stored.where(partition.isin([row[0] for row in touched]))
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole table."""
         if not self.has_applied(batch):
             staged = self.stage(rows)
             self._publish(self.version(), staged, [staged.folder], batch)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows` without touching what is stored."""
         if not self.has_applied(batch):
             self.commit(self.stage(rows), batch)
 
-    def replace_partitions(self, rows: DataFrame, batch: str | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the content of the partitions that they fall into, and keep the other partitions."""
         if not self.partition_by:
             self.replace(rows, batch)
@@ -98,7 +110,7 @@ class VersionedTable:
             kept = [leaf for leaf in stored if leaf.partition("/")[2] not in replaced]
             self._publish(before, staged, kept + written, batch)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Put `rows` in the place of the stored rows with their keys. The keys must determine the partition."""
         if self.exists():
             stored = self.read_partitions_of(rows)
@@ -107,27 +119,39 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame) -> StagedWrite:
         """Write `rows` where no reader looks yet."""
-        folder = f"write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
-        return StagedWrite(folder, rows.schema)
+        return StagedWrite(self._write(rows, _WRITTEN), rows.schema)
 
     def read_staged(self, staged: StagedWrite) -> DataFrame:
         return self._scan([staged.folder], staged.schema)
 
-    def commit(self, staged: StagedWrite, batch: str | None = None) -> None:
+    def commit(self, staged: StagedWrite, batch: Batch | None = None) -> None:
         """Add staged rows to the table."""
         before = self.version()
         self._require_same_layout(before, staged)
-        self._publish(before, staged, [*before.folders, staged.folder], batch)
+        self._publish(before, staged, [*self._with_appends_merged(before), staged.folder], batch)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need. They may go once no reader or writer is at work."""
         used = {folder.partition("/")[0] for folder in self.version().folders}
         return [path for path in files.glob(self.spark, f"{self.path}/data/*") if path.rpartition("/")[2] not in used]
 
+    def _write(self, rows: DataFrame, prefix: str) -> str:
+        folder = f"{prefix}{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
+        return folder
+
+    def _with_appends_merged(self, version: Version) -> list[str]:
+        """The version's folders, after merging the appended ones if they are many. No row is merged twice."""
+        appended = [folder for folder in version.folders if folder.startswith(_WRITTEN)]
+        if len(appended) < APPENDS_PER_MERGE:
+            return version.folders
+        rows = self._scan(appended, StructType.fromJson(version.schema)).hint("rebalance", *self.partition_by)
+        return [*(folder for folder in version.folders if folder.startswith(_MERGED)), self._write(rows, _MERGED)]
+
     def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
+        list_in_few_tasks(self.spark)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(*schema.names)
 
@@ -148,7 +172,13 @@ class VersionedTable:
                 f"not {offered} partitioned by {self.partition_by}"
             )
 
-    def _publish(self, before: Version, staged: StagedWrite, folders: list[str], batch: str | None) -> None:
-        batches = before.batches if batch is None else [*before.batches, batch]
-        after = Version(before.number + 1, staged.schema.jsonValue(), self.partition_by, folders, batches)
+    def _publish(self, before: Version, staged: StagedWrite, folders: list[str], batch: Batch | None) -> None:
+        after = Version(
+            number=before.number + 1,
+            schema=staged.schema.jsonValue(),
+            partition_by=self.partition_by,
+            folders=folders,
+            deliveries=[*before.deliveries, batch] if isinstance(batch, str) else before.deliveries,
+            last_stream_batch=batch if isinstance(batch, int) else before.last_stream_batch,
+        )
         files.write_text(self.spark, f"{self.path}/_versions/{after.number:012d}.json", json.dumps(asdict(after)))

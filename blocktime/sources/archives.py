@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from blocktime import files
 from blocktime.schema import FLIGHT_COLUMNS, RAW_LAYOUT, RawField
 from blocktime.sources.zip_archive import USABLE, Archive
+from blocktime.tuning import list_in_few_tasks
 
 SHORT = "short"
 RAGGED = "ragged"
@@ -82,6 +83,7 @@ def as_archives(binary_files: DataFrame, folder: str) -> DataFrame:
 
 
 def _scan_tree(spark: SparkSession, folder: str) -> DataFrame:
+    list_in_few_tasks(spark)
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blocktime.functions.csv_text import with_flight_types
 from blocktime.operators.skew import join_lookup
 from blocktime.schema import FLIGHT_TEXT_SCHEMA
+from blocktime.tuning import list_in_few_tasks
 
 VIEW_NAME = "ontime"
 
@@ -20,6 +21,7 @@ def read_flights_csv(spark: SparkSession, folder: str, multiline: bool = False)
     `multiline`, quoted fields may hold line breaks; lines must then end in LF, as the ingest writes them,
     and each file is read by one task.
     """
+    list_in_few_tasks(spark)
     options = CSV_OPTIONS | (_MULTILINE_OPTIONS if multiline else {})
     return with_flight_types(spark.read.schema(FLIGHT_TEXT_SCHEMA).options(**options).csv(folder))
 
@@ -36,6 +38,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are still read in blocks by many tasks. A first pass counts the lines of each block,
     which tells the second pass where its block starts.
     """
+    list_in_few_tasks(spark)
     lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_path",
         "_metadata.file_block_start AS block",

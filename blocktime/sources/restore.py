@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blocktime import files
 from blocktime.sources.archives import read_archive_tree
-from blocktime.sources.tables import read_table
+from blocktime.sources.tables import read_archives, read_table
 from blocktime.workspace import fresh_folder
 
 # Paths that would leave the folder, or that Spark could not list in it: hidden names, colons, empty segments.
@@ -59,5 +59,5 @@ def restored_csv_folder(spark: SparkSession, data_dir: str) -> str:
 def restored_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's `flight_archives`, restored to a new download tree and read from there."""
     folder = fresh_folder(spark, "downloads")
-    left_in_table = restore_archives(read_table(spark, data_dir, "flight_archives"), folder)
+    left_in_table = restore_archives(read_archives(spark, data_dir), folder)
     return read_archive_tree(spark, folder).unionByName(left_in_table)

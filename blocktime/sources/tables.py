@@ -31,6 +31,11 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flights")
 
 
+def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored files of the download tree, one row each."""
+    return read_table(spark, data_dir, "flight_archives")
+
+
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Parquet files at any path that have the columns of the flights table."""
     return spark.read.schema(TABLE_SCHEMAS["flights"]).parquet(path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blocktime.functions.clock import local_timestamp, with_local_times
+from blocktime.functions.clock import local_timestamp, with_known_times
 from blocktime.functions.conditions import DEPARTED, LATE_MINUTES, known
 from blocktime.functions.dates import month_start, utc_date
 from blocktime.sinks.versioned import VersionedTable
@@ -49,7 +49,7 @@ class DailyOriginDelay(StreamJob):
     def late_records(self) -> DataFrame:
         return read_deliveries(self.spark, f"{self.folder}/late")
 
-    def _upsert(self, changed: DataFrame, _: str) -> None:
+    def _upsert(self, changed: DataFrame, _: int) -> None:
         with cached(changed.withColumn("month_start", month_start()).repartition("month_start")) as days:
             self.table.upsert(days, ["origin", "flightdate"])
 
@@ -70,8 +70,8 @@ class DelayBursts(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         slots = (
-            with_local_times(stream.where(f"{DEPARTED} AND depdelay >= {LATE_MINUTES}"))
-            .where(known("origin", "actual_dep"))
+            with_known_times(stream.where(f"{DEPARTED} AND depdelay >= {LATE_MINUTES}"), "actual_dep")
+            .where(known("origin"))
             .groupBy("origin", F.expr(f"floor(actual_dep / {self.gap_minutes:d}) AS slot"))
             .agg(
                 F.expr("min(actual_dep) AS opens"),

@@ -8,10 +8,10 @@ from blocktime.functions.csv_text import with_flight_types
 from blocktime.functions.dates import month_start
 from blocktime.plans.ingest.archive_csv import faults_of
 from blocktime.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
-from blocktime.sinks.versioned import VersionedTable
+from blocktime.sinks.versioned import Batch, VersionedTable
 from blocktime.sources.archives import FLIGHT_ROW, as_archives, read_empty_files, unpack
 from blocktime.sources.restore import restore_archives
-from blocktime.sources.tables import read_table
+from blocktime.sources.tables import read_archives
 from blocktime.streaming.runner import StreamJob, each_batch, file_stream
 from blocktime.workspace import cached, fresh_folder
 
@@ -39,8 +39,8 @@ class ArchiveIngest(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"flights": each_batch(stream, self._ingest_batch)}
 
-    def ingest(self, archives: DataFrame, batch: str) -> None:
-        """Append one named batch of archives. It is unpacked once for both tables."""
+    def ingest(self, archives: DataFrame, batch: Batch) -> None:
+        """Append one batch of archives. It is unpacked once for both tables."""
         with cached(unpack(archives)) as unpacked:
             typed = with_flight_types(unpacked.where(FLIGHT_ROW).select(*FLIGHT_COLUMNS, "file_path"))
             self.flights.append(typed.withColumn("flight_year", F.year("flightdate")), batch)
@@ -54,7 +54,7 @@ class ArchiveIngest(StreamJob):
             .agg(F.count("*").alias("n_records"), F.sum("depdelay").alias("depdelay_sum"))
         )
 
-    def _ingest_batch(self, archives: DataFrame, batch: str) -> None:
+    def _ingest_batch(self, archives: DataFrame, batch: int) -> None:
         """Spark's source reports no rows for an empty file, so those are looked for beside each batch."""
         known_faults = self.quarantine.read("file_path string").select("file_path")
         empty = read_empty_files(self.spark, self.downloads).join(known_faults, "file_path", "left_anti")
@@ -64,7 +64,7 @@ class ArchiveIngest(StreamJob):
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the download tree as a stream, and sum up the typed table by month and carrier."""
     job = ArchiveIngest(spark, fresh_folder(spark, "stream"), fresh_folder(spark, "downloads"))
-    left_in_table = restore_archives(read_table(spark, data_dir, "flight_archives"), job.downloads)
+    left_in_table = restore_archives(read_archives(spark, data_dir), job.downloads)
     if not left_in_table.isEmpty():
         job.ingest(left_in_table, "unlistable paths")
     return job.run(job.watch())

@@ -53,7 +53,7 @@ class DelayReports(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read("report string, entity string, n_flights bigint, avgdelay double, rk bigint")
 
-    def _publish(self, means: DataFrame, _: str) -> None:
+    def _publish(self, means: DataFrame, _: int) -> None:
         self.table.replace(with_rank(means, ["avgdelay", "entity"], ["report"]))
         rankings = self.table.read()
         for name, report in _DELAY_REPORTS.items():
@@ -84,7 +84,7 @@ class ServingTopTen(StreamJob):
     def _ranked(self, entries: DataFrame, ranking: DelayRanking) -> DataFrame:
         return with_rank(entries, ["avgdelay", ranking.entity], ranking.within, self.top_n)
 
-    def _publish(self, totals: DataFrame, _: str) -> None:
+    def _publish(self, totals: DataFrame, _: int) -> None:
         def synchronize(ranking: DelayRanking) -> None:
             best = self._ranked(complete_entries_from(totals, ranking), ranking)
             self.table(ranking).synchronize(best.drop("rk"))

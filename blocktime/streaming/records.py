@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blocktime.functions.clock import with_local_times
+from blocktime.functions.clock import LOCAL_TIMES, with_known_times
 from blocktime.functions.conditions import COMPLETED, known
 from blocktime.functions.dates import month_start
 from blocktime.operators.band_join import band_join
@@ -37,7 +37,7 @@ class FlightDedup(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read(FLIGHT_SCHEMA).select(*FLIGHT_COLUMNS)
 
-    def _append_unseen(self, records: DataFrame, batch: str) -> None:
+    def _append_unseen(self, records: DataFrame, batch: int) -> None:
         seen, distinct = self.table.read_partitions_of(records), records.distinct()
         self.table.append(distinct.join(seen, same_values(distinct, seen, FLIGHT_COLUMNS), "left_anti"), batch)
 
@@ -63,7 +63,7 @@ class CorrectedCarrierDelay(StreamJob):
         schema = "month_start date, uniquecarrier string, n_flights bigint, avgdelay double"
         return self.monthly.read(schema).drop("delay_sum")
 
-    def _apply(self, records: DataFrame, batch: str) -> None:
+    def _apply(self, records: DataFrame, batch: int) -> None:
         if self.versions.has_applied(batch):
             return
         version = f"struct({', '.join(VERSION_ORDER)})"
@@ -102,14 +102,13 @@ class ThroughLegMatching(StreamJob):
         self.legs = VersionedTable(spark, f"{folder}/legs", _BY_MONTH)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        times = ["sched_dep", "actual_dep", "sched_arr", "actual_arr"]
-        legs = with_local_times(stream.where(COMPLETED)).where(known(*FLIGHT_KEY, *times))
-        return {"pairs": each_batch(legs.select("record_id", *FLIGHT_KEY, *times, month_start()), self._match)}
+        legs = with_known_times(stream.where(COMPLETED).where(known(*FLIGHT_KEY)), *LOCAL_TIMES)
+        return {"pairs": each_batch(legs.select("record_id", *FLIGHT_KEY, *LOCAL_TIMES, month_start()), self._match)}
 
     def result(self) -> DataFrame:
         return self.pairs.read("inbound_id bigint, onward_id bigint, airport string, ground_minutes bigint")
 
-    def _match(self, batch_legs: DataFrame, batch: str) -> None:
+    def _match(self, batch_legs: DataFrame, batch: int) -> None:
         if self.legs.has_applied(batch):
             return
         staged = self.legs.stage(batch_legs)

@@ -12,6 +12,7 @@ from blocktime.functions.csv_text import with_flight_types
 from blocktime.schema import FLIGHT_TEXT_SCHEMA
 from blocktime.sources.flight_csv import CSV_OPTIONS
 from blocktime.sources.tables import TABLE_SCHEMAS, table_path
+from blocktime.tuning import list_in_few_tasks
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 BATCH_BYTES = 256 * 2**30
@@ -22,6 +23,7 @@ _ANY_AGE = "36500d"
 
 def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A reader whose batches hold `max_files` files if that is given, else a bounded number of bytes."""
+    list_in_few_tasks(spark)
     limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": BATCH_BYTES}
     return spark.readStream.options(maxFileAge=_ANY_AGE, **limit)
 
@@ -81,6 +83,6 @@ class StreamJob(ABC):
         return self.result()
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append") -> DataStreamWriter:
-    """Hand each batch to `handle` with a name that is the same when the batch is replayed."""
-    return stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: handle(rows, f"batch-{number}"))
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+    """Hand each batch to `handle` with its number, which is the same when the batch is replayed."""
+    return stream.writeStream.outputMode(mode).foreachBatch(handle)

@@ -10,8 +10,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from blocktime import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders of the intermediate tables that this process has written and not yet discarded.
+_steps: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -36,7 +41,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives its executors, and the planner learns its true size.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "step")
+    folder = files.own_path(f"{shared_folder(spark)}/blocktime/step-")
+    _steps.append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -48,6 +54,17 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove all tables that the process materializes during a block when it ends. Use results inside the block."""
+    n_before = len(_steps)
+    try:
+        yield
+    finally:
+        while len(_steps) > n_before:
+            files.remove_own(spark, _steps.pop())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` at hand for the length of a block that uses them several times."""
@@ -60,7 +77,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side[T](spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent jobs at the same time, so that the small ones fill idle cores."""
-    inherit = inheritable_thread_target
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inherit(spark)(task)) for task in tasks]
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [job.result() for job in running]

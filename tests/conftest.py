@@ -1,7 +1,9 @@
+import json
 import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from blocktime.session import start_session
 from tests.datasets import write_odd_dataset
@@ -35,3 +37,28 @@ def sample_dir() -> str:
 def odd_dir(tmp_path_factory) -> str:
     """A small data folder that is crowded with nulls, ties, copies and values on the boundaries."""
     return write_odd_dataset(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def store_connector(spark) -> str:
+    """Stands in for a key-value store: it notes what it is given in `<store>/<table>.json`."""
+
+    class Writer(DataSourceWriter):
+        def __init__(self, target: str, **call):
+            self.target, self.call = target, call
+
+        def write(self, rows):
+            message = WriterCommitMessage()
+            message.rows = list(map(list, rows))
+            return message
+
+        def commit(self, messages):
+            rows = [row for message in messages for row in message.rows]
+            Path(self.target).write_text(json.dumps(self.call | {"rows": rows}))
+
+    class Store(DataSource):
+        def writer(self, schema, overwrite):
+            return Writer("{store}/{table}.json".format_map(self.options), columns=schema.names, overwrite=overwrite)
+
+    spark.dataSource.register(Store)
+    return Store.name()

@@ -3,12 +3,13 @@
 import pytest
 
 from blocktime.cli import build_parser, main
+from tests.comparing import rows_of
 from tests.datasets import GOLDEN_LINES, odd_files, raw_csv, write_files, zipped
 
 
 @pytest.fixture
 def run(spark, capsys, monkeypatch):
-    monkeypatch.setattr("blocktime.cli.start_session", lambda master: spark)
+    monkeypatch.setattr("blocktime.cli.start_session", lambda master, settings: spark)
 
     def run_and_capture(*arguments) -> str:
         main(list(map(str, arguments)))
@@ -66,12 +67,15 @@ def test_archive_commands(run, tmp_path, caplog):
     assert "AA" in run("lookup", "top10airlinesfromx", "CMI", "--serving", tmp_path / "all" / "serving")
 
 
-def test_commands_on_typed_flights(spark, run, odd_dir, tmp_path):
+def test_commands_on_typed_flights(spark, run, odd_dir, tmp_path, store_connector):
     flights, serving = f"{odd_dir}/flights.parquet", ("--serving", tmp_path / "serving")
     run("publish-all", flights, *serving)
     run("answer-lookups", f"{odd_dir}/ranking_lookups.parquet", tmp_path / "answers", *serving)
     run("query", "serving_lookup_answers", odd_dir, "--output", tmp_path / "expected")
-    assert spark.read.parquet(str(tmp_path / "answers")).count() == spark.read.parquet(str(tmp_path / "expected")).count()
+    answers, expected = (spark.read.parquet(str(tmp_path / name)) for name in ("answers", "expected"))
+    assert rows_of(answers) == rows_of(expected)
+    run("export-serving", "top10airlinesbyxy", store_connector, "--option", f"store={tmp_path}", *serving)
+    assert "LAX" in (tmp_path / "top10airlinesbyxy.json").read_text()
     for command in ("merge", "restate", "validate", "export-csv"):
         run(command, flights, tmp_path / command)
         assert any((tmp_path / command).rglob("part-*"))

@@ -1,4 +1,4 @@
-"""The network analyses against dense matrix arithmetic, in one block and in several."""
+"""The network analyses against dense matrix arithmetic, with and without broadcasts."""
 
 from collections import Counter
 from itertools import combinations, pairwise
@@ -14,6 +14,7 @@ from blocktime.plans.network.components import network_components
 from blocktime.plans.network.pagerank import pagerank
 from blocktime.plans.network.routings import flown
 from blocktime.sources.tables import read_flights
+from blocktime.tuning import session_settings
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from tests.datasets import flight, frame
 
@@ -25,6 +26,13 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(spark, request):
+    """Runs a test again as if the network were too large to broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
 def flights_on(spark, routes):
     return frame(spark, "flights", [flight(n, origin=a, dest=b) for n, (a, b) in enumerate(routes)])
 
@@ -52,7 +60,8 @@ def exact_pagerank(routes: list[tuple], damping: float = 0.85) -> list[tuple]:
 
 
 def test_fewest_legs(spark, data_dir):
-    expected = [(a, b, int(n)) for a, b, n in all_cheapest(duckdb_rows(data_dir, f"SELECT origin, dest, 1 {FLOWN} GROUP BY ALL"))]
+    routes = duckdb_rows(data_dir, f"SELECT origin, dest, 1 {FLOWN} GROUP BY ALL")
+    expected = [(a, b, int(n)) for a, b, n in all_cheapest(routes)]
     assert_same_rows(QUERIES["fewest_legs_between_airports"](spark, data_dir), expected)
 
 
@@ -85,24 +94,29 @@ def test_pagerank(spark, data_dir):
     assert_same_rows(QUERIES["airport_pagerank"](spark, data_dir), expected, tolerance=1e-11)
 
 
-def test_pagerank_in_several_blocks(spark):
+def test_pagerank_with_sinks_sources_and_loops(spark, either_join):
     routes = [*pairwise("ABCDA"), ("A", "B"), ("A", "A"), ("C", "sink"), ("source", "D"), ("X", "Y"), ("Y", "X")]
-    scores = pagerank(flights_on(spark, routes), damping=0.4, tolerance=1e-7, routes_per_block=4)
+    scores = pagerank(flights_on(spark, routes), damping=0.4, tolerance=1e-7)
     expected = exact_pagerank([(*route, n) for route, n in Counter(routes).items()], damping=0.4)
     assert_same_rows(scores, expected, tolerance=1e-6)
 
 
+def test_pagerank_of_a_long_one_way_chain(spark):
+    routes = list(pairwise(f"A{n:02d}" for n in range(40)))
+    expected = exact_pagerank([(*route, 1) for route in routes])
+    assert_same_rows(pagerank(flights_on(spark, routes)), expected, tolerance=1e-10)
+
+
 def test_components_of_a_long_chain(spark):
     chain = [f"A{n:05d}" for n in np.random.default_rng(0).permutation(25_000)]
     pieces = network_components(flights_on(spark, [*pairwise(chain), ("Z", "Z")]))
     assert rows_of(pieces.groupBy("component", "component_size").count()) == [("A00000", 25_000, 25_000), ("Z", 1, 1)]
 
 
-@pytest.mark.parametrize("links_per_block", [40, 10**6])
-def test_planted_regions_are_found(spark, links_per_block):
+def test_planted_regions_are_found(spark, either_join):
     cliques = [[f"{name}{n}" for n in range(5)] for name in "ABC"]
     routes = [pair for clique in cliques for pair in combinations(clique, 2)] * 3 + [("A4", "B4"), ("B3", "C3")]
-    found = find_regions(flights_on(spark, [*routes, ("Z", "Z")]), links_per_block)
+    found = find_regions(flights_on(spark, [*routes, ("Z", "Z")]))
     across = {"A": 1, "B": 2, "C": 1}
     expected = [(airport, clique[0], 5, 30, across[airport[0]]) for clique in cliques for airport in clique]
     assert_same_rows(found.drop("community"), [*expected, ("Z", "Z", 1, 1, 0)])

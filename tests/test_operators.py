@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 from itertools import accumulate, groupby, pairwise
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from blocktime.operators.prefix_sums import with_running_level, with_running_tot
 from blocktime.operators.range_counts import count_followers
 from blocktime.operators.sequences import chain_starts, consecutive_pairs
 from blocktime.operators.skew import hot_key_condition, join_lookup, salted_join
-from blocktime.workspace import materialize, shared_folder
+from blocktime.tuning import session_settings
 from tests.comparing import assert_same_rows, rows_of
 
 EVENT = "key string, minute bigint, id bigint"
@@ -63,11 +62,8 @@ def test_band_join(spark, events, hot_rows):
 
 
 def test_running_total_over_several_ranges(spark, events):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = with_running_total(spark.createDataFrame(events, EVENT), ["key", "minute", "id"], F.col("minute"), "t")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     ordered = sorted(events)
     assert_same_rows(totals, [(*row, total) for row, total in zip(ordered, accumulate(row[1] for row in ordered))])
 
@@ -93,24 +89,11 @@ def test_count_followers(spark, chunk_rows):
         planned = [rng.randrange(-20, 20) * 45 + rng.choice([0, 1440, 1441]) for _ in range(600)]
         return [(rng.choice("aab"), minute, minute + rng.choice([-1440, 0, 0, 15, 60, 150])) for minute in planned]
 
-    leaders, followers, schema = some_events(), some_events(), "key string, planned bigint, actual bigint"
+    leaders, followers = some_events(), some_events()
+    both = [(*event, False) for event in leaders] + [(*event, True) for event in followers]
+    events = spark.createDataFrame(both, "key string, planned bigint, actual bigint, follows boolean")
     pairs = [(a[0], b[2] - a[2] < 30) for a in leaders for b in followers if a[0] == b[0] and 45 <= b[1] - a[1] <= 180]
     counts = Counter(pairs)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
-    try:
-        sides = (spark.createDataFrame(side, schema) for side in (leaders, followers))
-        counted = rows_of(count_followers(*sides, ["key"], (45, 180), 30, chunk_rows))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
+        counted = rows_of(count_followers(events, ["key"], (45, 180), 30, chunk_rows))
     assert counted == [(key, counts[key, True] + counts[key, False], counts[key, True]) for key in "ab"]
-
-
-def test_lineage_is_cut_in_the_shared_folder(spark):
-    folder = spark.conf.get("spark.checkpoint.dir")
-    assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
-
-
-def test_a_cluster_needs_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -1,5 +1,7 @@
 """Versioned tables, serving tables and the jobs that keep them."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -55,6 +57,16 @@ def test_changes_of_a_partitioned_table(spark, tmp_path):
     assert table.read().count() == 0
 
 
+def test_many_appends_are_merged_and_replays_ignored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("blocktime.sinks.versioned.APPENDS_PER_MERGE", 3)
+    table = VersionedTable(spark, str(tmp_path), ["part"])
+    for batch in (0, 1, 1, 2, 3, 4, 0, 5, 6, 7):
+        table.append(spark.range(2 * batch, 2 * batch + 2).selectExpr("id", "nullif(id % 3, 0) AS part"), batch)
+    assert_same_rows(table.read(), [(n, n % 3 or None) for n in range(16)])
+    version = table.version()
+    assert (version.number, len(version.folders), version.deliveries, version.last_stream_batch) == (8, 4, [], 7)
+
+
 def test_stopped_replacement_leaves_the_old_ranking(spark, tmp_path, stop_before_commit):
     table = ServingTable(spark, str(tmp_path), CARRIERS_FROM_ORIGIN)
     old, new = [("LAX", "AA", 1.0), ("SFO", "AA", 2.0)], [("LAX", "BB", 3.0)]
@@ -112,6 +124,20 @@ def test_upsert_by_primary_key(spark, tmp_path):
     assert_same_rows(table.read(), [("LAX", "CC", 1.0), ("LAX", "ZZ", 5.0), ("SFO", None, 2.0)])
 
 
+def test_export_replaces_the_table_in_a_store(spark, tmp_path, store_connector):
+    table = ServingTable(spark, str(tmp_path), CARRIERS_FROM_ORIGIN)
+    options = {"store": str(tmp_path)}
+    with pytest.raises(FileNotFoundError):
+        table.export(store_connector, options)
+    table.replace(spark.createDataFrame([("LAX", "AA", 1.0), ("LAX", "ZZ", 1.0), ("SFO", None, 2.0)], ENTRY))
+    table.export(store_connector, options)
+    received = json.loads((tmp_path / "top10airlinesfromx.json").read_text())
+    assert received["overwrite"] and received["columns"] == ["origin", "uniquecarrier", "avgdelay"]
+    assert_same_rows(received["rows"], [("LAX", "ZZ", 1.0), ("SFO", None, 2.0)])
+    with pytest.raises(ValueError, match="not to a path"):
+        table.export("parquet", {"Path": str(tmp_path)})
+
+
 def test_loading_twice_changes_nothing(spark, odd_dir, tmp_path):
     once, reports = upsert_rankings(read_flights(spark, odd_dir), str(tmp_path))
     twice, again = upsert_rankings(read_flights(spark, odd_dir), str(tmp_path))
