@@ -11,7 +11,7 @@ from blocktime.plans.models import delay_patterns, flight_risks, forecast
 from blocktime.plans.network import communities, components, pagerank, routings
 from blocktime.plans.punctuality import airports, carriers, routes
 from blocktime.plans.quality import audits, corrections, restatement, rules
-from blocktime.plans.rankings import adhoc, end_to_end, funnel, published, reports, top_ten
+from blocktime.plans.rankings import adhoc, end_to_end, funnel, published, reports, robustness, top_ten
 from blocktime.plans.serving import keyed_load, lookups, republish
 from blocktime.streaming import departures, downloads, rankings, records
 
@@ -34,21 +34,28 @@ QUERIES: dict[str, Query] = {
         top_ten.top_ten_carriers_per_origin,
         top_ten.top_ten_dests_per_origin,
         top_ten.top_ten_carriers_per_route,
+        robustness.ranking_correction_impact,
+        robustness.credible_carriers_per_route,
         archive_csv.archive_ingest,
+        archive_csv.archive_ingest_by_header,
         archive_csv.archive_ingest_manifest,
         archive_audit.archive_member_inventory,
         archive_audit.archive_record_quarantine,
         archive_audit.archive_header_check,
+        archive_audit.archive_value_audit,
         resends.archive_resend_replace,
+        resends.archive_record_overlap,
         csv_tables.flight_csv_load,
         csv_tables.flight_csv_quarantine,
         csv_tables.flight_csv_export,
         keyed_load.serving_keyed_upsert,
         republish.serving_republish_changes,
         lookups.serving_lookup_answers,
+        lookups.serving_lookup_misses,
         corrections.flight_corrections_merge,
         audits.flight_duplicate_audit,
         restatement.late_records_restatement,
+        restatement.delivery_lag_profile,
         rules.flight_rule_quarantine,
         audits.flight_column_profile,
         audits.unknown_code_audit,

@@ -56,7 +56,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     archives = read_archive_tree(spark, args.downloads)
     if args.strict:
         archive_audit.check_headers(archives, strict=True)
-    archive_csv.ingest_archives(archives, args.output)
+    archive_csv.ingest_archives(archives, args.output, by_header=args.by_header)
 
 
 def ingest_new(spark: SparkSession, args: Namespace) -> None:
@@ -226,7 +226,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_ingest_commands(add: AddCommand) -> None:
-    for command in (add(ingest, "downloads", "output"), add(check_headers, "downloads")):
+    on_drift = add(ingest, "downloads", "output").add_mutually_exclusive_group()
+    on_drift.add_argument("--by-header", action="store_true", help="find the columns by name, not by position")
+    for command in (on_drift, add(check_headers, "downloads")):
         command.add_argument("--strict", action="store_true", help="fail if any header differs from the layout")
     add(ingest_new, "downloads", "folder")
     add(manifest, "downloads", "output")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField
 
 from blocktime.schema import FLIGHT_SCHEMA
 
@@ -35,6 +35,15 @@ def with_flight_types(records: DataFrame) -> DataFrame:
     return records.withColumns({field.name: F.expr(typed_value(field)) for field in FLIGHT_SCHEMA})
 
 
+def unparsable_texts() -> dict[str, str]:
+    """For each date and number column, SQL for its text where typing would lose it, and null elsewhere."""
+    return {
+        field.name: f"CASE WHEN {typed_value(field)} IS NULL THEN {field.name} END"
+        for field in FLIGHT_SCHEMA
+        if not isinstance(field.dataType, StringType)
+    }
+
+
 def split_fields(line: str) -> Column:
     """All fields of a CSV line, still in their quotes."""
     return F.expr(

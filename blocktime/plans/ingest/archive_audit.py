@@ -1,15 +1,16 @@
-"""Looking into the archives before trusting them: members, header layout and faulty records."""
+"""Looking into the archives before trusting them: members, header layout, faulty records and values."""
 
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime import files
+from blocktime.functions.csv_text import unparsable_texts
 from blocktime.plans.ingest.archive_csv import faults_of
 from blocktime.schema import RAW_LAYOUT, RawField
-from blocktime.sources.archives import FAULTY_ROW, read_headers, read_members, unpack
+from blocktime.sources.archives import FAULTY_ROW, FLIGHT_ROW, read_headers, read_members, unpack
 from blocktime.sources.tables import read_archives
 from blocktime.tuning import across_cores
 from blocktime.workspace import fresh_folder, materialize
@@ -35,7 +36,7 @@ def check_headers(archives: DataFrame, layout: Sequence[RawField] = RAW_LAYOUT,
     mismatch raises a `LayoutError` that names the files.
     """
 
-    def position_if_wrong(field: RawField):
+    def position_if_wrong(field: RawField) -> Column:
         found = F.translate(F.get("header", field.position), string.ascii_uppercase, string.ascii_lowercase)
         return F.when(~found.eqNullSafe(field.header.lower()), field.position)
 
@@ -73,6 +74,28 @@ def quarantine_records(archives: DataFrame, folder: str, layout: Sequence[RawFie
     return spark.read.schema(faults.schema).parquet(folder)
 
 
+def unparsable_values(archives: DataFrame, layout: Sequence[RawField] = RAW_LAYOUT) -> DataFrame:
+    """Per archive and column, how many of its flight records hold a value that typing would turn into null.
+
+    A few are typing errors. A large share means that the format or the layout has changed.
+    """
+    texts = unparsable_texts()
+    places = unpack(archives, layout).where(FLIGHT_ROW).selectExpr(
+        "file_path", *(f"nvl2({text}, record_no, NULL) AS {name}" for name, text in texts.items())
+    )
+    findings = ", ".join(
+        f"struct('{name}' AS column_name, count({name}) AS n_unparsable, min({name}) AS first_record_no)"
+        for name in texts
+    )
+    return (
+        places.groupBy("file_path")
+        .agg(F.expr("count(*) AS n_records"), F.expr(f"array({findings}) AS findings"))
+        .selectExpr("file_path", "n_records", "inline(findings)")
+        .where("n_unparsable > 0")
+        .select("file_path", "column_name", "n_records", "n_unparsable", "first_record_no")
+    )
+
+
 def archive_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archives hold, which member the ingest reads and which names are unsafe to extract."""
     return member_inventory(read_archives(spark, data_dir))
@@ -87,3 +110,8 @@ def archive_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable archives and raw records of the wrong width, each with its place and a reason."""
     archives = across_cores(read_archives(spark, data_dir), "file_path")
     return quarantine_records(archives, fresh_folder(spark, "quarantine")).drop("fields")
+
+
+def archive_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives and columns with values that are not of their type, and where to find the first."""
+    return unparsable_values(across_cores(read_archives(spark, data_dir), "file_path"))

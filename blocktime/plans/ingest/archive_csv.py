@@ -50,16 +50,19 @@ def faults_of(unpacked: DataFrame, condition: str = DROPPED_ROW) -> DataFrame:
     )
 
 
-def ingest_archives(archives: DataFrame, output: str, layout: Sequence[RawField] = RAW_LAYOUT) -> DataFrame:
+def ingest_archives(
+    archives: DataFrame, output: str, layout: Sequence[RawField] = RAW_LAYOUT, by_header: bool = False
+) -> DataFrame:
     """Cut every record of the usable archives to the eleven flight columns, and return them as text.
 
     `output` must not exist and appears only when complete. It holds `csv/archive=<output name>/` with each
     archive's headerless CSV, `manifest/` with one row per file, and `rejects/` with the skipped files and
-    short records. Every archive is unpacked once; a bad one affects no other.
+    short records. Every archive is unpacked once; a bad one affects no other. Fields are picked by position,
+    or with `by_header` by the names in each archive's header.
     """
     spark = archives.sparkSession
     with files.published(spark, output) as draft:
-        unpacked = materialize(unpack(archives, layout))
+        unpacked = materialize(unpack(archives, layout, by_header=by_header))
         records = unpacked.where(FLIGHT_ROW).select("file_path", "record_no", *FLIGHT_COLUMNS)
         side_by_side(
             spark,
@@ -101,6 +104,11 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_archives(restored_archives(spark, data_dir), fresh_folder(spark, "ingest"))
 
 
+def archive_ingest_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest with columns found by name, which also reads archives whose layout has drifted."""
+    return ingest_archives(restored_archives(spark, data_dir), fresh_folder(spark, "ingest"), by_header=True)
+
+
 def archive_ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of the download tree with its place in the walk, its fate, its output name and its counts."""
     return write_manifest(restored_archives(spark, data_dir), fresh_folder(spark, "manifest"))

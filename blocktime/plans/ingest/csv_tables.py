@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from blocktime import files
-from blocktime.functions.csv_text import field_text, flight_line, split_fields, typed_value
-from blocktime.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from blocktime.functions.csv_text import field_text, flight_line, split_fields, unparsable_texts
+from blocktime.schema import FLIGHT_COLUMNS
 from blocktime.sinks.versioned import VersionedTable
 from blocktime.sources.flight_csv import read_flights_csv, register_view
 from blocktime.sources.restore import restored_csv_folder
@@ -33,11 +32,7 @@ def export_csv(flights: DataFrame, folder: str) -> None:
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """The non-blank lines with `field_count`, `bad_columns` and a `bad_reason`, which is null for sound ones."""
-    failed = (
-        f"CASE WHEN {field.name} IS NOT NULL AND {typed_value(field)} IS NULL THEN '{field.name}' END"
-        for field in FLIGHT_SCHEMA
-        if not isinstance(field.dataType, StringType)
-    )
+    failed = (f"nvl2({text}, '{name}', NULL)" for name, text in unparsable_texts().items())
     width = len(FLIGHT_COLUMNS)
     return (
         lines.where("trim(line_text) != ''")

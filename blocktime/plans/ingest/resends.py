@@ -1,4 +1,4 @@
-"""Archives that arrive again under the same name: the newest delivery replaces the earlier ones."""
+"""Records that arrive again: in a newer delivery of the same archive, or under another name altogether."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,6 +63,40 @@ def _shared_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def record_overlap(archives: DataFrame) -> DataFrame:
+    """The archives with flight records that an earlier archive of any name had already brought.
+
+    Returns how many of an archive's `n_records` are `n_redelivered`, and the `main_source` in which most of
+    those came first. Each record is traced to its first delivery only, so archives are never compared in pairs.
+    """
+    record = F.to_json(F.array(*FLIGHT_COLUMNS)).alias("record")
+    held = materialize(unpack(archives).where(FLIGHT_ROW).select("file_path", record))
+    first_deliveries = (
+        join_lookup(held, archives.select("file_path", "modified_at"), ["file_path"])
+        .groupBy("record")
+        .agg(F.expr("min(struct(modified_at, file_path)) AS first"), F.expr("max(struct(modified_at, file_path)) AS last"))
+        .where("first != last")
+        .selectExpr("record", "first.file_path AS source")
+    )
+    return (
+        join_lookup(held, first_deliveries, ["record"], "left")
+        .groupBy("file_path", F.expr("nullif(source, file_path) AS source"))
+        .count()
+        .groupBy("file_path")
+        .agg(
+            F.expr("sum(count) AS n_records"),
+            F.expr("sum(nvl2(source, count, 0)) AS n_redelivered"),
+            F.expr("min_by(source, struct(-count, source)) FILTER (WHERE source IS NOT NULL) AS main_source"),
+        )
+        .where("n_redelivered > 0")
+    )
+
+
 def archive_resend_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each resent archive replace its earlier delivery, and show what the resend changed."""
     return replace_resent(across_cores(read_archives(spark, data_dir), "file_path"), fresh_folder(spark, "flights"))
+
+
+def archive_record_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives that repeat the records of earlier ones, whatever their names, and so would count twice."""
+    return record_overlap(across_cores(read_archives(spark, data_dir), "file_path"))

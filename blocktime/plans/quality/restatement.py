@@ -1,10 +1,11 @@
-"""Monthly carrier delays as they were published, and as records that came after the close have changed them."""
+"""Late records: how late they come, and how they change monthly carrier delays that were already published."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions.conditions import COMPLETED, known
 from blocktime.functions.dates import month_start, utc_date
+from blocktime.operators.quantiles import exact_percentiles
 from blocktime.sinks.versioned import VersionedTable
 from blocktime.sources.tables import read_flights
 from blocktime.workspace import fresh_folder, materialize
@@ -43,6 +44,19 @@ def restate(flights: DataFrame, folder: str, closing_day: int = 8) -> DataFrame:
     return restated
 
 
+def delivery_lags(flights: DataFrame) -> DataFrame:
+    """Per month and carrier, the days after the flight within which 50, 95, 99 and 100 percent of records came."""
+    lags = flights.where(known("flightdate", "uniquecarrier")).select(
+        month_start(), "uniquecarrier", F.datediff(utc_date("received_at"), "flightdate").alias("days")
+    )
+    return exact_percentiles(lags, _KEY, "days", {"p50_days": 50, "p95_days": 95, "p99_days": 99, "max_days": 100})
+
+
 def late_records_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published monthly carrier delays that late records have changed, before and after."""
     return restate(read_flights(spark, data_dir), fresh_folder(spark, "monthly"))
+
+
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each carrier takes to deliver its records, which tells how soon a month can be closed."""
+    return delivery_lags(read_flights(spark, data_dir))

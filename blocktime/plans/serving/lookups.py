@@ -1,4 +1,4 @@
-"""Answering many client lookups at once from the serving tables."""
+"""Answering many client lookups at once from the serving tables, and explaining those that get no answer."""
 
 from functools import partial, reduce
 
@@ -9,18 +9,21 @@ from blocktime.operators.ranking import with_rank
 from blocktime.operators.skew import join_lookup
 from blocktime.plans.rankings.definitions import SERVED_RANKINGS, DelayRanking
 from blocktime.plans.serving.totals import complete_entries_from, labelled, route_carrier_totals
-from blocktime.sinks.serving import CARRIERS_ON_ROUTE, DEFAULT_ENTRIES, ServingTable
+from blocktime.sinks.serving import CARRIERS_ON_ROUTE, DEFAULT_ENTRIES, SERVING_SPECS, ServingTable
 from blocktime.sources.tables import read_flights, read_table
 from blocktime.workspace import fresh_folder, materialize, side_by_side
 
+# What a lookup asks for. Where the destination plays no role it is empty, in questions and entries alike.
+_SUBJECT = ["ranking", "origin", "dest"]
 
-def publish_all_airports(flights: DataFrame, serving_folder: str) -> None:
+
+def publish_all_airports(flights: DataFrame, serving_folder: str, compact: bool = False) -> None:
     """Replace the three serving tables with complete rankings for all airports, from one scan."""
     spark = flights.sparkSession
     totals = materialize(route_carrier_totals(flights))
 
     def publish(ranking: DelayRanking) -> None:
-        ServingTable(spark, serving_folder, ranking.table).write(complete_entries_from(totals, ranking))
+        ServingTable(spark, serving_folder, ranking.table, compact).write(complete_entries_from(totals, ranking))
 
     side_by_side(spark, [partial(publish, ranking) for ranking in SERVED_RANKINGS])
 
@@ -30,23 +33,45 @@ def answer_lookups(lookups: DataFrame, serving_folder: str) -> DataFrame:
 
     The tables are ranked once, not once per lookup, and lookups for one hub do not meet in one task.
     """
-    spark = lookups.sparkSession
+    ranked = with_rank(_stored_entries(lookups.sparkSession, serving_folder), ["avgdelay", "entity"], _SUBJECT)
+    answers = join_lookup(_questions(lookups).where("max_rows > 0"), ranked, _SUBJECT)
+    return answers.where("rk <= max_rows").select("lookup_id", "rk", "entity", "avgdelay")
+
+
+def explain_misses(lookups: DataFrame, serving_folder: str) -> DataFrame:
+    """The lookups that `answer_lookups` leaves without rows, counted by what they ask for and the first `reason`."""
+    entries = _stored_entries(lookups.sparkSession, serving_folder)
+    asked = _questions(lookups).groupBy(*_SUBJECT, F.expr("max_rows > 0 AS wants_rows")).count()
+    for flag, keys in (("origin_is_served", _SUBJECT[:2]), ("is_served", _SUBJECT)):
+        asked = asked.join(entries.select(*keys, F.lit(True).alias(flag)).distinct(), keys, "left")
+    reason = (
+        F.when(F.isnull("ranking") | ~F.col("ranking").isin(*SERVING_SPECS), "unknown_ranking")
+        .when(~F.col("wants_rows"), "no_rows_wanted")
+        .when(F.isnull("origin") | F.isnull("dest"), "missing_airport")
+        .when(F.isnull("origin_is_served"), "unknown_origin")
+        .when(F.isnull("is_served"), "unknown_route")
+    )
+    dest = F.when(F.col("ranking") == CARRIERS_ON_ROUTE.name, F.col("dest"))
+    return (
+        asked.groupBy("ranking", "origin", dest.alias("dest"), reason.alias("reason"))
+        .agg(F.sum("count").alias("n_lookups"))
+        .where("reason IS NOT NULL")
+    )
+
 
-    def stored(ranking: DelayRanking) -> DataFrame:
-        return labelled(ServingTable(spark, serving_folder, ranking.table).read(), ranking)
+def _stored_entries(spark: SparkSession, serving_folder: str) -> DataFrame:
+    tables = (labelled(ServingTable(spark, serving_folder, r.table).read(), r) for r in SERVED_RANKINGS)
+    return reduce(DataFrame.unionByName, tables).fillna({"dest": ""})
 
-    keys = ["ranking", "origin", "dest"]
-    entries = reduce(DataFrame.unionByName, side_by_side(spark, [partial(stored, r) for r in SERVED_RANKINGS]))
-    ranked = with_rank(entries.fillna({"dest": ""}), ["avgdelay", "entity"], keys)
-    questions = lookups.selectExpr(
+
+def _questions(lookups: DataFrame) -> DataFrame:
+    return lookups.selectExpr(
         "lookup_id",
         "ranking",
         "origin",
         f"if(ranking = '{CARRIERS_ON_ROUTE.name}', dest, '') AS dest",
         f"coalesce(max_rows, {DEFAULT_ENTRIES}) AS max_rows",
-    )
-    answers = join_lookup(questions.where("max_rows > 0").distinct(), ranked, keys)
-    return answers.where(F.expr("rk <= max_rows")).select("lookup_id", "rk", "entity", "avgdelay")
+    ).distinct()
 
 
 def serving_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +79,10 @@ def serving_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     serving_folder = fresh_folder(spark, "serving")
     publish_all_airports(read_flights(spark, data_dir), serving_folder)
     return answer_lookups(read_table(spark, data_dir, "ranking_lookups"), serving_folder)
+
+
+def serving_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What clients ask for in vain, and whether the fault lies in the request or in what the tables cover."""
+    serving_folder = fresh_folder(spark, "serving")
+    publish_all_airports(read_flights(spark, data_dir), serving_folder, compact=True)
+    return explain_misses(read_table(spark, data_dir, "ranking_lookups"), serving_folder)

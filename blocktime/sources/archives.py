@@ -5,7 +5,7 @@ Deflate streams cannot be split, so one file is the unit of work. Its records le
 of bounded size, however large the file is.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from operator import itemgetter
 from urllib.parse import unquote
 
@@ -21,6 +21,7 @@ from blocktime.tuning import list_in_few_tasks
 
 SHORT = "short"
 RAGGED = "ragged"
+UNKNOWN_LAYOUT = "unknown_layout"
 
 # Conditions on the rows of `unpack`.
 FILE_ROW = "record_no = 0"
@@ -95,21 +96,30 @@ def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
     return as_archives(listed, folder).join(as_archives(scan, folder), "file_path", "left_anti")
 
 
-def unpack(archives: DataFrame, layout: Sequence[RawField] = RAW_LAYOUT, sound_records: bool = True) -> DataFrame:
+def unpack(
+    archives: DataFrame, layout: Sequence[RawField] = RAW_LAYOUT, sound_records: bool = True, by_header: bool = False
+) -> DataFrame:
     """Unpack each file once into one row for the file and one for each record after its header.
 
     The file's row has `record_no` 0, the `status` ok, unreadable or no_member, and the counts `kept` and
     `rejected`. A record's status is short if it ends before the last position of `layout`, ragged if its
     width differs from the header's, else ok. Records that are not short carry the eleven flight columns
     as text; faulty ones also carry all their `fields`. Without `sound_records`, ok records are only counted.
+
+    With `by_header`, each file's own header says where the columns of `layout` stand. A file whose header
+    lacks one of them gives no records and has the status unknown_layout.
     """
-    pick = itemgetter(*(field.position for field in layout))
-    width = max(field.position for field in layout) + 1
+    fixed_positions = [field.position for field in layout]
     no_flight = (None,) * len(layout)
 
     def rows_of(archive: Archive) -> Iterator[tuple]:
         records, path = archive.records(), archive.file_path
-        header_fields = len(next(records, ()))
+        header = next(records, [])
+        positions = _named_positions(header, layout) if by_header and header else fixed_positions
+        if None in positions:
+            yield path, 0, UNKNOWN_LAYOUT, len(header), len(header), header, 0, 0, *no_flight
+            return
+        pick, width, header_fields = itemgetter(*positions), max(positions) + 1, len(header)
         record_no = rejected = 0
         for record_no, fields in enumerate(records, 1):
             if len(fields) < width:
@@ -125,6 +135,17 @@ def unpack(archives: DataFrame, layout: Sequence[RawField] = RAW_LAYOUT, sound_r
     return unpacked.withColumns({name: F.expr(f"nullif({name}, '')") for name in FLIGHT_COLUMNS})
 
 
+def _named_positions(header: list[str], layout: Sequence[RawField]) -> list[int | None]:
+    """Where each name of `layout` stands, ignoring case. Of repeated names, the one nearest its usual place counts."""
+    names = [name.lower() for name in header]
+
+    def position_of(field: RawField) -> int | None:
+        places = (place for place, name in enumerate(names) if name == field.header.lower())
+        return min(places, key=lambda place: abs(place - field.position), default=None)
+
+    return list(map(position_of, layout))
+
+
 def read_headers(archives: DataFrame) -> DataFrame:
     """The `header` fields of each usable file, none for an empty member. No further record is parsed."""
 
@@ -145,7 +166,9 @@ def read_members(archives: DataFrame) -> DataFrame:
     return _map_archives(archives, rows_of, _MEMBERS)
 
 
-def _map_archives(archives: DataFrame, rows_of, schema: pa.Schema) -> DataFrame:
+def _map_archives(archives: DataFrame, rows_of: Callable[[Archive], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    """Open each archive in a task and hand on its `rows_of` in batches of bounded rows and characters."""
+
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(values, f.type) for values, f in zip(zip(*rows), schema)], schema=schema)
 

@@ -9,16 +9,26 @@ from blocktime.catalog import QUERIES
 from blocktime.plain_sql import plain_sql
 from blocktime.plans.ingest.archive_audit import LayoutError, check_headers, quarantine_records
 from blocktime.plans.ingest.archive_csv import ingest_archives
-from blocktime.plans.ingest.resends import replace_resent
+from blocktime.plans.ingest.resends import record_overlap, replace_resent
 from blocktime.plans.ingest.resumable import ResumableIngest
 from blocktime.plans.rankings import end_to_end
 from blocktime.plans.rankings.reports import Report
-from blocktime.schema import RAW_LAYOUT
+from blocktime.schema import FLIGHT_OUTCOME, RAW_LAYOUT
 from blocktime.sinks.versioned import VersionedTable
 from blocktime.sources.archives import FLIGHT_ROW, read_archive_tree, read_members, unpack
 from tests.archive_model import downloads_of, examine, flight_lines_of, split_records
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
-from tests.datasets import GOLDEN_LINES, frame, instant, odd_files, raw_csv, write_dataset, write_files, zipped
+from tests.datasets import (
+    GOLDEN_LINES,
+    csv_text,
+    frame,
+    instant,
+    odd_files,
+    raw_csv,
+    write_dataset,
+    write_files,
+    zipped,
+)
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])
@@ -36,6 +46,30 @@ def test_ingest(spark, data_dir):
     assert_same_rows(QUERIES["archive_ingest"](spark, data_dir), expected)
 
 
+def test_ingest_by_header(spark, data_dir):
+    expected = []
+    for d in downloads_of(data_dir):
+        for number, fields in enumerate(d.records, 1):
+            named = dict(zip(map(str.lower, d.header), fields))
+            if all(raw.header.lower() in named for raw in RAW_LAYOUT):
+                expected.append((d.path, number, *(named[raw.header.lower()] or None for raw in RAW_LAYOUT)))
+    assert_same_rows(QUERIES["archive_ingest_by_header"](spark, data_dir), expected)
+
+
+def test_columns_are_found_in_any_order_or_the_file_is_rejected(spark, tmp_path):
+    header, fields = [raw.header for raw in RAW_LAYOUT], GOLDEN_LINES[0].split(",")
+    members = {
+        "reversed": csv_text([header[::-1], fields[::-1]]),
+        "repeated": raw_csv(GOLDEN_LINES[:1]).replace('"Town 0, ST"', "DEST", 1),
+        "renamed": raw_csv(GOLDEN_LINES).replace("ArrDelay", "Delay"),
+    }
+    tree = write_files(tmp_path / "in", {f"{name}.zip": zipped((f"{name}.csv", text)) for name, text in members.items()})
+    records = ingest_archives(read_archive_tree(spark, tree), str(tmp_path / "out"), by_header=True)
+    assert_same_rows(records, [("reversed.zip", 1, *fields), ("repeated.zip", 1, *fields)])
+    rejects = spark.read.parquet(str(tmp_path / "out" / "rejects"))
+    assert rows_of(rejects.select("file_path", "bad_reason")) == [("renamed.zip", "unknown_layout")]
+
+
 def test_manifest(spark, data_dir):
     expected = []
     for index, d in enumerate(sorted(downloads_of(data_dir), key=lambda d: d.path.split("/"))):
@@ -87,6 +121,40 @@ def test_resends(spark, data_dir):
     assert_same_rows(QUERIES["archive_resend_replace"](spark, data_dir), expected)
 
 
+def test_value_audit(spark, data_dir, tmp_path):
+    downloads = downloads_of(data_dir)
+    as_lines = write_dataset(tmp_path, flight_lines=flight_lines_of(downloads))
+    faulty = duckdb_rows(as_lines, plain_sql(QUERIES["flight_csv_quarantine"]))
+    expected = [
+        (d.path, column, len(d.flights), len(numbers), min(numbers))
+        for d in downloads
+        for column in ("flightdate", *FLIGHT_OUTCOME)
+        if (numbers := [number for path, number, _, bad, *_ in faulty if path == d.path and column in bad.split(",")])
+    ]
+    assert expected
+    assert_same_rows(QUERIES["archive_value_audit"](spark, data_dir), expected)
+
+
+def test_record_overlap(spark, data_dir):
+    first_in, expected = {}, []
+    for d in sorted(downloads_of(data_dir), key=lambda d: (d.modified_at, d.path)):
+        sources = Counter(first_in.setdefault(fields, d.path) for fields in d.flights.values())
+        del sources[d.path]
+        if sources:
+            expected.append((d.path, len(d.flights), sources.total(), min(sources, key=lambda s: (-sources[s], s))))
+    assert expected
+    assert_same_rows(QUERIES["archive_record_overlap"](spark, data_dir), expected)
+
+
+def test_overlap_names_the_archive_that_brought_most(spark):
+    parts = {"c": GOLDEN_LINES[:2], "b": GOLDEN_LINES[2:6] * 2, "a": GOLDEN_LINES}
+    archives = [
+        (f"{name}.zip", instant(f"2024-01-0{n}"), zipped((f"{name}.csv", raw_csv(lines))))
+        for n, (name, lines) in enumerate(parts.items(), 1)
+    ]
+    assert rows_of(record_overlap(frame(spark, "flight_archives", archives))) == [("a.zip", 12, 6, "b.zip")]
+
+
 def test_all_rankings_equal_those_of_the_single_jobs(spark, data_dir, tmp_path):
     as_lines = write_dataset(tmp_path, flight_lines=flight_lines_of(downloads_of(data_dir)))
     expected = []

@@ -12,6 +12,7 @@ from blocktime.plans.rankings import definitions, top_ten
 from blocktime.plans.rankings.adhoc import run_sql
 from blocktime.plans.rankings.published import publish_ranking
 from blocktime.plans.rankings.reports import AIRPORT_REPORT, CARRIER_REPORT, WEEKDAY_REPORT, rank_airports, run_report
+from blocktime.plans.rankings.robustness import correction_impact, credible_ranking
 from blocktime.sinks.serving import LoadReport, OnTie, ServingTable
 from blocktime.sources.flight_csv import read_flights_csv
 from blocktime.sources.tables import read_flights
@@ -100,6 +101,22 @@ def test_own_sql_is_saved_in_order(spark, golden_csv, tmp_path):
     assert lines_of(tmp_path / "out") == ["flightnum,deptime", "336,800", "335,757"]
 
 
+def test_a_correction_can_empty_an_entry(spark):
+    flights = [flight(1, depdelay=1.0), flight(2, cancelled=1.0), flight(3, uniquecarrier="BB", depdelay=5.0)]
+    assert_same_rows(
+        correction_impact(frame(spark, "flights", flights)),
+        [("LAX", "AA", 1, 1.0, 1, None, None, None, None), ("LAX", "BB", 1, 5.0, 2, 1, 5.0, 1, 1)],
+    )
+
+
+def test_one_lucky_flight_does_not_take_first_place(spark):
+    delays = {"LUCKY": [-20], "GOOD": [-35, 25] * 100, "POOR": [-25, 35] * 100}
+    flights = [flight(0, uniquecarrier=carrier, arrdelay=float(d)) for carrier in delays for d in delays[carrier]]
+    ranked = credible_ranking(frame(spark, "flights", flights)).orderBy("rk").collect()
+    assert [row.uniquecarrier for row in ranked] == ["GOOD", "LUCKY", "POOR"]
+    assert ranked[1].credibility < 0.1 and ranked[0].credibility > 0.9
+
+
 _codes = st.sampled_from(["LAX", "lax", "SFO", "É", "", None])
 _flags = st.sampled_from([0.0, 0.0, 1.0, None])
 _flights = st.lists(

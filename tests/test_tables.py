@@ -12,10 +12,11 @@ from blocktime.plans.quality.restatement import restate
 from blocktime.plans.quality.rules import validate
 from blocktime.plans.rankings.top_ten import top_ten_carriers_per_origin
 from blocktime.plans.serving.keyed_load import upsert_rankings
+from blocktime.plans.serving.lookups import answer_lookups, explain_misses, publish_all_airports
 from blocktime.plans.serving.refresh import IncrementalRanking
 from blocktime.sinks.serving import CARRIERS_FROM_ORIGIN, CARRIERS_ON_ROUTE, LoadReport, ServingTable
 from blocktime.sinks.versioned import VersionedTable
-from blocktime.sources.tables import read_flights
+from blocktime.sources.tables import read_flights, read_table
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from tests.datasets import day, flight, frame, instant
 
@@ -146,6 +147,15 @@ def test_loading_twice_changes_nothing(spark, odd_dir, tmp_path):
     assert sum(report.overwritten for report in reports) == sum(row.overwritten for row in once.collect()) > 0
 
 
+def test_every_lookup_is_answered_or_explained(spark, odd_dir, tmp_path):
+    publish_all_airports(read_flights(spark, odd_dir), str(tmp_path))
+    lookups = read_table(spark, odd_dir, "ranking_lookups")
+    answered = answer_lookups(lookups, str(tmp_path)).select("lookup_id").distinct().count()
+    misses = explain_misses(lookups, str(tmp_path)).collect()
+    assert answered + sum(row.n_lookups for row in misses) == lookups.distinct().count()
+    assert len({row.reason for row in misses}) == 5
+
+
 def test_refresh_equals_one_computation(spark, odd_dir, tmp_path, stop_before_commit):
     flights, table = read_flights(spark, odd_dir), IncrementalRanking(spark, str(tmp_path))
     deliveries = [flights.where(f"pmod(hash(record_id), 3) = {n}") for n in range(3)]
