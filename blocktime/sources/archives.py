@@ -6,7 +6,6 @@ of bounded size, however large the file is.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -16,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blocktime import files
 from blocktime.schema import FLIGHT_COLUMNS, RAW_LAYOUT, RawField
+from blocktime.sources.raw_csv import RecordBlock
 from blocktime.sources.zip_archive import USABLE, Archive
 from blocktime.tuning import list_in_few_tasks
 
@@ -29,7 +29,7 @@ FLIGHT_ROW = f"record_no > 0 AND status != '{SHORT}'"
 FAULTY_ROW = f"status != '{USABLE}'"
 DROPPED_ROW = f"status NOT IN ('{USABLE}', '{RAGGED}')"
 
-_BATCH_CHARS = 8 * 2**20
+_BATCH_BYTES = 8 * 2**20
 _BATCH_ROWS = 20_000
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
@@ -110,31 +110,45 @@ def unpack(
     lacks one of them gives no records and has the status unknown_layout.
     """
     fixed_positions = [field.position for field in layout]
-    no_flight = (None,) * len(layout)
 
-    def rows_of(archive: Archive) -> Iterator[tuple]:
-        records, path = archive.records(), archive.file_path
-        header = next(records, [])
-        positions = _named_positions(header, layout) if by_header and header else fixed_positions
+    def rows_of(archive: Archive) -> Iterator[pa.Table | dict]:
+        member = archive.open_csv()
+        positions = _named_positions(member.header, layout) if by_header and member.header else fixed_positions
+        file_row = {"file_path": archive.file_path, "record_no": 0, "status": archive.status, "kept": 0, "rejected": 0}
         if None in positions:
-            yield path, 0, UNKNOWN_LAYOUT, len(header), len(header), header, 0, 0, *no_flight
+            yield file_row | {"status": UNKNOWN_LAYOUT, "fields": member.header}
             return
-        pick, width, header_fields = itemgetter(*positions), max(positions) + 1, len(header)
-        record_no = rejected = 0
-        for record_no, fields in enumerate(records, 1):
-            if len(fields) < width:
-                rejected += 1
-                yield path, record_no, SHORT, len(fields), header_fields, fields, None, None, *no_flight
-            elif len(fields) != header_fields:
-                yield path, record_no, RAGGED, len(fields), header_fields, fields, None, None, *pick(fields)
-            elif sound_records:
-                yield path, record_no, USABLE, header_fields, header_fields, None, None, None, *pick(fields)
-        yield path, 0, archive.status, None, None, None, record_no - rejected, rejected, *no_flight
+        rejected = 0
+        for block in member.blocks(positions):
+            if sound_records:
+                yield _sound_rows(block, archive.file_path, len(member.header))
+            if block.irregular:
+                yield _faulty_rows(block, archive.file_path, len(member.header), positions)
+                rejected += sum(len(fields) <= max(positions) for fields in block.irregular.values())
+        yield file_row | {"kept": member.records_read - rejected, "rejected": rejected}
 
     unpacked = _map_archives(archives, rows_of, _UNPACKED)
     return unpacked.withColumns({name: F.expr(f"nullif({name}, '')") for name in FLIGHT_COLUMNS})
 
 
+def _sound_rows(block: RecordBlock, file_path: str, header_fields: int) -> pa.Table:
+    same = {"file_path": file_path, "status": USABLE, "field_count": header_fields, "header_fields": header_fields}
+    scalars = (pa.scalar(value, _UNPACKED.field(name).type) for name, value in same.items())
+    columns = [*(pa.repeat(scalar, len(block.numbers)) for scalar in scalars), block.numbers, *block.picked.columns]
+    return pa.table(columns, [*same, "record_no", *FLIGHT_COLUMNS])
+
+
+def _faulty_rows(block: RecordBlock, file_path: str, header_fields: int, positions: Sequence[int]) -> pa.Table:
+    def row_of(record_no: int, fields: list[str]) -> dict:
+        row = {"file_path": file_path, "record_no": record_no, "fields": fields}
+        row |= {"field_count": len(fields), "header_fields": header_fields}
+        if len(fields) <= max(positions):
+            return row | {"status": SHORT}
+        return row | {"status": RAGGED} | {name: fields[place] for name, place in zip(FLIGHT_COLUMNS, positions)}
+
+    return pa.Table.from_pylist([row_of(*record) for record in block.irregular.items()], _UNPACKED)
+
+
 def _named_positions(header: list[str], layout: Sequence[RawField]) -> list[int | None]:
     """Where each name of `layout` stands, ignoring case. Of repeated names, the one nearest its usual place counts."""
     names = [name.lower() for name in header]
@@ -149,9 +163,9 @@ def _named_positions(header: list[str], layout: Sequence[RawField]) -> list[int
 def read_headers(archives: DataFrame) -> DataFrame:
     """The `header` fields of each usable file, none for an empty member. No further record is parsed."""
 
-    def rows_of(archive: Archive) -> Iterator[tuple]:
+    def rows_of(archive: Archive) -> Iterator[dict]:
         if archive.status == USABLE:
-            yield archive.file_path, next(archive.records(), [])
+            yield {"file_path": archive.file_path, "header": archive.open_csv().header}
 
     return _map_archives(archives, rows_of, _HEADERS)
 
@@ -159,31 +173,41 @@ def read_headers(archives: DataFrame) -> DataFrame:
 def read_members(archives: DataFrame) -> DataFrame:
     """The directory of each intact zip, in its stored order, marking the member that the ingest reads."""
 
-    def rows_of(archive: Archive) -> Iterator[tuple]:
+    def rows_of(archive: Archive) -> Iterator[dict]:
         for member_no, member in enumerate(archive.members, 1):
-            yield archive.file_path, member_no, member.filename, member.file_size, member is archive.chosen
+            yield {
+                "file_path": archive.file_path,
+                "member_no": member_no,
+                "member_name": member.filename,
+                "size_bytes": member.file_size,
+                "chosen": member is archive.chosen,
+            }
 
     return _map_archives(archives, rows_of, _MEMBERS)
 
 
-def _map_archives(archives: DataFrame, rows_of: Callable[[Archive], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
-    """Open each archive in a task and hand on its `rows_of` in batches of bounded rows and characters."""
+def _map_archives(
+    archives: DataFrame, rows_of: Callable[[Archive], Iterator[pa.Table | dict]], schema: pa.Schema
+) -> DataFrame:
+    """Open each archive in a task, and gather the tables and single rows of `rows_of` into batches of bounded size."""
 
-    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(values, f.type) for values, f in zip(zip(*rows), schema)], schema=schema)
+    def combined(tables: list[pa.Table], rows: list[dict]) -> list[pa.RecordBatch]:
+        parts = [pa.Table.from_pylist(rows, schema), *tables]
+        return pa.concat_tables(parts, promote_options="default").combine_chunks().to_batches()
 
     def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, room = [], _BATCH_CHARS
         for batch in batches:
+            tables, rows, held_bytes = [], [], 0
             for file_path, content in zip(batch["file_path"], batch["content"]):
-                archive = Archive(file_path.as_py(), content.as_py())
-                for row in rows_of(archive):
-                    rows.append(row)
-                    if archive.chars_read > room or len(rows) >= _BATCH_ROWS:
-                        yield as_batch(rows)
-                        rows, room = [], archive.chars_read + _BATCH_CHARS
-                room -= archive.chars_read
-        if rows:
-            yield as_batch(rows)
+                for part in rows_of(Archive(file_path.as_py(), content.as_py())):
+                    if isinstance(part, dict):
+                        rows.append(part)
+                    else:
+                        tables.append(part)
+                        held_bytes += part.get_total_buffer_size()
+                    if held_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+                        yield from combined(tables, rows)
+                        tables, rows, held_bytes = [], [], 0
+            yield from combined(tables, rows)
 
     return archives.select("file_path", "content").mapInArrow(open_all, from_arrow_schema(schema))

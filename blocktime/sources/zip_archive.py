@@ -1,19 +1,18 @@
 """One downloaded zip file, opened inside a task. Members are streamed and never written to disk."""
 
-import csv
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+
+from blocktime.sources.raw_csv import RawCsv
 
 USABLE = "ok"
 UNREADABLE = "unreadable"
 NO_MEMBER = "no_member"
 
 _READ_BYTES = 2**20
-_MAX_FIELD_CHARS = 2**31 - 1
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -37,8 +36,6 @@ class Archive:
         self.file_path = file_path
         self.members: list[zipfile.ZipInfo] = []
         self.chosen: zipfile.ZipInfo | None = None
-        self.chars_read = 0
-        self._line = ""
         try:
             self._zip = zipfile.ZipFile(io.BytesIO(content))
             self._verify_checksums()
@@ -50,21 +47,10 @@ class Archive:
         self.chosen = next((member for member in reversed(self.members) if member.filename == wanted), None)
         self.status = USABLE if self.chosen else NO_MEMBER
 
-    def records(self) -> Iterator[list[str]]:
-        """The CSV records of the chosen member, header first. Blank lines are no records."""
-        if self.chosen is None:
-            return
-        csv.field_size_limit(_MAX_FIELD_CHARS)
-        for fields in csv.reader(self._lines()):
-            if len(fields) > 1 or self._line.strip(" \r\n"):
-                yield fields
-
-    def _lines(self) -> Iterator[str]:
-        with io.TextIOWrapper(self._zip.open(self.chosen), "utf-8-sig", "replace", newline="") as text:
-            for line in text:
-                self._line = line
-                self.chars_read += len(line)
-                yield line
+    def open_csv(self) -> RawCsv:
+        """The chosen member, which is empty if there is none. An undecodable byte reads as U+FFFD."""
+        member = self._zip.open(self.chosen) if self.chosen else io.BytesIO()
+        return RawCsv(io.TextIOWrapper(member, "utf-8-sig", "replace", newline=""))
 
     def _verify_checksums(self) -> None:
         for member in self._zip.infolist():
