@@ -1,10 +1,12 @@
 """The raw download tree: listing its files and unpacking them on the executors.
 
 An archive frame has one row per file: `file_path` (relative, with `/`), `modified_at` and `content`.
+A file too large to be a value has no content but a `location`, from which its task streams it.
 Deflate streams cannot be split, so one file is the unit of work. Its records leave the task in batches
 of bounded size, however large the file is.
 """
 
+import io
 from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import unquote
 
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blocktime import files
 from blocktime.schema import FLIGHT_COLUMNS, RAW_LAYOUT, RawField
+from blocktime.sources import storage
 from blocktime.sources.raw_csv import RecordBlock
 from blocktime.sources.zip_archive import USABLE, Archive
 from blocktime.tuning import list_in_few_tasks
@@ -29,6 +32,9 @@ FLIGHT_ROW = f"record_no > 0 AND status != '{SHORT}'"
 FAULTY_ROW = f"status != '{USABLE}'"
 DROPPED_ROW = f"status NOT IN ('{USABLE}', '{RAGGED}')"
 
+# Files above this size are streamed instead of being loaded whole.
+CONTENT_BYTES = 256 * 2**20
+
 _BATCH_BYTES = 8 * 2**20
 _BATCH_ROWS = 20_000
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
@@ -58,13 +64,13 @@ _MEMBERS = pa.schema(
 )
 
 
-def read_archive_tree(spark: SparkSession, folder: str) -> DataFrame:
+def read_archive_tree(spark: SparkSession, folder: str, content_bytes: int = CONTENT_BYTES) -> DataFrame:
     """All files below `folder`, whatever their suffix, as an archive frame.
 
     As everywhere in Spark, names that start with `.` or `_` mark unfinished transfers and are not listed.
     """
     scan = _scan_tree(spark, folder)
-    return as_archives(scan, folder).unionByName(_empty_files(scan, folder))
+    return as_archives(scan, folder, content_bytes).unionByName(_empty_files(scan, folder))
 
 
 def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,14 +78,21 @@ def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return _empty_files(_scan_tree(spark, folder), folder)
 
 
-def as_archives(binary_files: DataFrame, folder: str) -> DataFrame:
-    """The rows that the `binaryFile` source read below `folder`, as an archive frame."""
+def as_archives(binary_files: DataFrame, folder: str, content_bytes: int = CONTENT_BYTES) -> DataFrame:
+    """The rows of the `binaryFile` source below `folder`, as an archive frame. It tests the length before it reads."""
+    fits = F.col("length") <= content_bytes
+    too_large = binary_files.where(~fits).withColumn("content", F.lit(None).cast("binary"))
+    return _relative_to(binary_files.where(fits).unionByName(too_large), folder)
+
+
+def _relative_to(binary_files: DataFrame, folder: str) -> DataFrame:
     root = F.regexp_replace(F.lit(files.qualified(binary_files.sparkSession, folder)), _SCHEME_AND_HOST, "")
     path = F.regexp_replace("path", _SCHEME_AND_HOST, "")
     return binary_files.select(
         F.substr(path, F.length(F.rtrim(root, F.lit("/"))) + 2).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         "content",
+        F.col("path").alias("location"),
     )
 
 
@@ -93,7 +106,7 @@ def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
     listed = scan.sparkSession.createDataFrame(paths).selectExpr(
         "path", "CAST(NULL AS TIMESTAMP) AS modificationTime", "X'' AS content"
     )
-    return as_archives(listed, folder).join(as_archives(scan, folder), "file_path", "left_anti")
+    return _relative_to(listed, folder).join(_relative_to(scan, folder), "file_path", "left_anti")
 
 
 def unpack(
@@ -195,19 +208,24 @@ def _map_archives(
         parts = [pa.Table.from_pylist(rows, schema), *tables]
         return pa.concat_tables(parts, promote_options="default").combine_chunks().to_batches()
 
-    def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table | dict]:
         for batch in batches:
-            tables, rows, held_bytes = [], [], 0
-            for file_path, content in zip(batch["file_path"], batch["content"]):
-                for part in rows_of(Archive(file_path.as_py(), content.as_py())):
-                    if isinstance(part, dict):
-                        rows.append(part)
-                    else:
-                        tables.append(part)
-                        held_bytes += part.get_total_buffer_size()
-                    if held_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-                        yield from combined(tables, rows)
-                        tables, rows, held_bytes = [], [], 0
-            yield from combined(tables, rows)
-
-    return archives.select("file_path", "content").mapInArrow(open_all, from_arrow_schema(schema))
+            for file in batch.to_pylist():
+                loaded = file["content"] is not None
+                with io.BytesIO(file["content"]) if loaded else storage.opened(file["location"]) as content:
+                    yield from rows_of(Archive(file["file_path"], content))
+
+    def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, rows, held_bytes = [], [], 0
+        for part in parts_of(batches):
+            if isinstance(part, dict):
+                rows.append(part)
+            else:
+                tables.append(part)
+                held_bytes += part.get_total_buffer_size()
+            if held_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+                yield from combined(tables, rows)
+                tables, rows, held_bytes = [], [], 0
+        yield from combined(tables, rows)
+
+    return archives.drop("modified_at").mapInArrow(open_all, from_arrow_schema(schema))

@@ -8,11 +8,11 @@ import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime import files
+from blocktime.sources import storage
 from blocktime.sources.archives import read_archive_tree
 from blocktime.sources.tables import read_archives, read_table
 from blocktime.workspace import fresh_folder
@@ -31,10 +31,10 @@ def restore_archives(archives: DataFrame, folder: str) -> DataFrame:
     spark = archives.sparkSession
     files.require_absent(spark, folder)
     files.write_text(spark, f"{folder}/_RESTORED", "")
-    uri = files.qualified(spark, folder).replace("s3a://", "s3://", 1)
+    qualified_folder = files.qualified(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
+        system, root = storage.locate(qualified_folder)
         for batch in batches:
             for file_path, content in zip(batch["file_path"], batch["content"]):
                 target = posixpath.join(root, file_path.as_py())
@@ -60,4 +60,4 @@ def restored_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's `flight_archives`, restored to a new download tree and read from there."""
     folder = fresh_folder(spark, "downloads")
     left_in_table = restore_archives(read_archives(spark, data_dir), folder)
-    return read_archive_tree(spark, folder).unionByName(left_in_table)
+    return read_archive_tree(spark, folder).unionByName(left_in_table, allowMissingColumns=True)

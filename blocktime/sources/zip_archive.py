@@ -5,6 +5,7 @@ import lzma
 import struct
 import zipfile
 import zlib
+from typing import BinaryIO
 
 from blocktime.sources.raw_csv import RawCsv
 
@@ -32,12 +33,12 @@ class Archive:
     All members are checked before anything is read, so a damaged file never yields part of its records.
     """
 
-    def __init__(self, file_path: str, content: bytes):
+    def __init__(self, file_path: str, content: BinaryIO):
         self.file_path = file_path
         self.members: list[zipfile.ZipInfo] = []
         self.chosen: zipfile.ZipInfo | None = None
         try:
-            self._zip = zipfile.ZipFile(io.BytesIO(content))
+            self._zip = zipfile.ZipFile(content)
             self._verify_checksums()
         except _DAMAGE:
             self.status = UNREADABLE

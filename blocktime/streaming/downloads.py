@@ -9,7 +9,7 @@ from blocktime.functions.dates import month_start
 from blocktime.plans.ingest.archive_csv import faults_of
 from blocktime.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from blocktime.sinks.versioned import Batch, VersionedTable
-from blocktime.sources.archives import FLIGHT_ROW, as_archives, read_empty_files, unpack
+from blocktime.sources.archives import CONTENT_BYTES, FLIGHT_ROW, as_archives, read_empty_files, unpack
 from blocktime.sources.restore import restore_archives
 from blocktime.sources.tables import read_archives
 from blocktime.streaming.runner import StreamJob, each_batch, file_stream
@@ -31,10 +31,11 @@ class ArchiveIngest(StreamJob):
         self.flights = VersionedTable(spark, f"{folder}/flights", ["flight_year"])
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
-    def watch(self, max_files: int | None = None) -> DataFrame:
+    def watch(self, max_files: int | None = None, content_bytes: int = CONTENT_BYTES) -> DataFrame:
         """The files that arrive anywhere in the download tree, as a stream of archives."""
         reader = file_stream(self.spark, max_files).format("binaryFile").schema(_BINARY_FILES)
-        return as_archives(reader.option("recursiveFileLookup", "true").load(self.downloads), self.downloads)
+        arriving = reader.option("recursiveFileLookup", "true").load(self.downloads)
+        return as_archives(arriving, self.downloads, content_bytes)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"flights": each_batch(stream, self._ingest_batch)}

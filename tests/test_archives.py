@@ -1,7 +1,9 @@
 """The archive jobs against a plain Python model, on damaged files that are made up for the tests."""
 
+import io
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -15,7 +17,11 @@ from blocktime.plans.rankings import end_to_end
 from blocktime.plans.rankings.reports import Report
 from blocktime.schema import FLIGHT_OUTCOME, RAW_LAYOUT
 from blocktime.sinks.versioned import VersionedTable
+from blocktime.sources import storage
 from blocktime.sources.archives import FLIGHT_ROW, read_archive_tree, read_members, unpack
+from blocktime.sources.zip_archive import Archive
+from blocktime.streaming.downloads import ArchiveIngest
+from blocktime.tuning import session_settings
 from tests.archive_model import downloads_of, examine, flight_lines_of, split_records
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from tests.datasets import (
@@ -194,6 +200,27 @@ def test_large_member_is_numbered_across_batches(spark):
     assert tuple(records.selectExpr("count(*)", "count(DISTINCT record_no)", "max(record_no)").first()) == (48_000,) * 3
 
 
+def test_files_beyond_the_size_that_spark_loads_are_streamed(spark, tree, tmp_path):
+    loaded = unpack(read_archive_tree(spark, tree))
+    expected, n_flights = rows_of(loaded), loaded.where(FLIGHT_ROW).count()
+    job = ArchiveIngest(spark, str(tmp_path / "job"), tree)
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 10}):
+        assert rows_of(unpack(read_archive_tree(spark, tree, content_bytes=10))) == expected
+        job.run(job.watch(content_bytes=10))
+    assert job.flights.read().count() == n_flights
+
+
+def test_a_failing_file_system_is_not_taken_for_a_damaged_archive(monkeypatch):
+    class Unreachable(io.BytesIO):
+        def readinto(self, buffer):
+            raise OSError("connection reset")
+
+    system = SimpleNamespace(open_input_file=lambda name: Unreachable(zipped(("a.csv", ""))))
+    monkeypatch.setattr(storage, "locate", lambda path: (system, path))
+    with storage.opened("a.zip") as content, pytest.raises(storage.StorageError):
+        Archive("a.zip", content)
+
+
 def test_strict_header_check_names_the_files(spark, tree):
     archives = read_archive_tree(spark, tree)
     with pytest.raises(LayoutError, match=r"layout in 2008/shifted.zip, hollow.zip$"):
