@@ -16,12 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.operators.skew import materialize_sized
+from blocktime.operators.skew import materialize_sized, salted_join
 from blocktime.workspace import materialize, materialize_measured
 
 ROUTES_BYTES_IN_TASK = 16 * 2**20
 DAY_ROWS_IN_TASK = 5_000_000
 
+# Every path that reaches an airport meets all its routes, so an airport is a hot key from few routes on.
+_HUB_ROUTES = 1000
+
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -31,17 +34,18 @@ def cheapest_paths(routes: DataFrame, bytes_in_task: int = ROUTES_BYTES_IN_TASK)
     `routes` has one row per origin and dest, with a cost that is not negative.
     """
     routes, size = materialize_sized(routes.selectExpr("origin", "dest", "CAST(cost AS DOUBLE) AS cost"))
-    if size <= bytes_in_task:
-        paths = _search_from_each_origin(routes)
-    else:
-        legs = routes.selectExpr("origin AS dest", "dest AS onward", "cost AS leg_cost")
-        paths = _improve_until_stable(
-            routes,
-            lambda found: found.join(legs, "dest").selectExpr("origin", "onward AS dest", "cost + leg_cost AS cost"),
-            ["origin", "dest"],
-            "cost",
-        )
-    return paths.where("origin != dest")
+    search = _search_from_each_origin if size <= bytes_in_task else _search_routes_by_joins
+    return search(routes).where("origin != dest")
+
+
+def _search_routes_by_joins(routes: DataFrame) -> DataFrame:
+    legs = routes.selectExpr("origin AS dest", "dest AS onward", "cost AS leg_cost")
+
+    def extend(found: DataFrame) -> DataFrame:
+        longer = salted_join(legs, found, ["dest"], hot_rows=_HUB_ROUTES)
+        return longer.selectExpr("origin", "onward AS dest", "cost + leg_cost AS cost")
+
+    return _improve_until_stable(routes, extend, ["origin", "dest"], "cost")
 
 
 def _search_from_each_origin(routes: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def earliest_arrivals(
     schema = "start string, day date, airport string, arrives bigint"
     reached = timetable.where(~is_crowded).groupBy("day").applyInArrow(search, schema)
     if crowded_days:
-        reached = reached.unionByName(_search_by_joins(timetable.where(is_crowded), starts, transfer_minutes))
+        reached = reached.unionByName(_search_days_by_joins(timetable.where(is_crowded), starts, transfer_minutes))
     return reached.where("airport != start")
 
 
@@ -118,11 +122,11 @@ def _search_one_day(legs: pa.Table, starts: Sequence[str], transfer_minutes: int
     )
 
 
-def _search_by_joins(timetable: DataFrame, starts: Sequence[str], transfer_minutes: int) -> DataFrame:
+def _search_days_by_joins(timetable: DataFrame, starts: Sequence[str], transfer_minutes: int) -> DataFrame:
     legs = timetable.selectExpr("day", "origin AS airport", "dest", "leaves", "arrives AS lands")
 
     def extend(found: DataFrame) -> DataFrame:
-        catchable = found.join(legs, ["day", "airport"]).where(f"leaves >= arrives + {transfer_minutes:d}")
+        catchable = salted_join(legs, found, ["day", "airport"]).where(f"leaves >= arrives + {transfer_minutes:d}")
         return catchable.selectExpr("start", "day", "dest AS airport", "lands AS arrives")
 
     first_legs = timetable.where(F.col("origin").isin(starts))

@@ -1,54 +1,23 @@
 """The separate pieces of each carrier's route network."""
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blocktime.functions.conditions import known
 from blocktime.functions.dates import month_start
+from blocktime.operators.components import connected_components
 from blocktime.plans.network.routings import flown
 from blocktime.sources.tables import read_flights
 
 
 def network_components(flights: DataFrame) -> DataFrame:
-    """Per month and carrier, each airport's connected piece, named by its smallest code, and that piece's size.
-
-    Spark reduces the flights to distinct links and deals out the networks. The links of a network stream
-    through its task, which keeps one entry per airport, so the length of a chain does not matter.
-    """
-    ends = F.expr("least(origin, dest) AS a"), F.expr("greatest(origin, dest) AS b")
-    links = flown(flights).where(known("flightdate", "uniquecarrier")).select(month_start(), "uniquecarrier", *ends)
-    schema = "month_start date, uniquecarrier string, airport string, component string, component_size bigint"
-    return links.distinct().groupBy("month_start", "uniquecarrier").applyInArrow(_label_components, schema)
-
-
-def _label_components(key: tuple[pa.Scalar, ...], links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
-
-    def root(airport: str) -> str:
-        while parent.setdefault(airport, airport) != airport:
-            parent[airport] = parent[parent[airport]]
-            airport = parent[airport]
-        return airport
-
-    for batch in links:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            smaller, larger = sorted((root(a), root(b)))
-            parent[larger] = smaller
-    components = [root(airport) for airport in parent]
-    sizes = Counter(components)
-    yield pa.record_batch(
-        {
-            "month_start": pa.repeat(key[0], len(parent)),
-            "uniquecarrier": pa.repeat(key[1], len(parent)),
-            "airport": list(parent),
-            "component": components,
-            "component_size": [sizes[component] for component in components],
-        }
+    """Per month and carrier, each airport's connected piece, named by its smallest code, and that piece's size."""
+    links = (
+        flown(flights)
+        .where(known("flightdate", "uniquecarrier"))
+        .withColumnsRenamed({"origin": "a", "dest": "b"})
+        .withColumn("month_start", month_start())
     )
+    return connected_components(links, ["month_start", "uniquecarrier"]).withColumnRenamed("node", "airport")
 
 
 def carrier_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

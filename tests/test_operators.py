@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blocktime.operators.band_join import band_join
+from blocktime.operators.components import connected_components
 from blocktime.operators.prefix_sums import with_running_level, with_running_total
 from blocktime.operators.range_counts import count_followers
 from blocktime.operators.sequences import chain_starts, consecutive_pairs
@@ -81,6 +82,18 @@ def test_chain_starts(spark):
     assert_same_rows(found, [(n, 0, n) for n in range(1, 12)] + [(101, 100, 1)])
 
 
+@pytest.mark.parametrize("links_in_task", [10, 10**6])
+def test_connected_components(spark, links_in_task):
+    rng = random.Random(2)
+    chain, tangle = rng.sample([f"c{n}" for n in range(30)], 30), [f"t{n}" for n in range(12)]
+    links = [(1, *pair) for pair in (*pairwise(chain), ("c7", "c7"), ("alone", "alone"))]
+    links += [(2, *pair) for pair in (*pairwise(tangle), *(rng.sample(tangle, 2) for _ in range(20)))]
+    links += [(2, "hub", spoke) for spoke in ("", "c3", "c3", "É")]
+    pieces = [(1, chain), (1, ["alone"]), (2, tangle), (2, ["hub", "", "c3", "É"])]
+    found = connected_components(spark.createDataFrame(links, "net int, a string, b string"), ["net"], links_in_task)
+    assert_same_rows(found, [(net, node, min(nodes), len(nodes)) for net, nodes in pieces for node in nodes])
+
+
 @pytest.mark.parametrize("chunk_rows", [1, 10**6])
 def test_count_followers(spark, chunk_rows):
     rng = random.Random(5)
