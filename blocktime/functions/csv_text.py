@@ -63,14 +63,14 @@ def field_text(fields: str, position: int) -> Column:
 
 def _needs_quotes(text: str) -> str:
     holds_syntax = " OR ".join(f"contains({text}, {sign!r})" for sign in ',"\r\n')
-    return f"{holds_syntax} OR (ascii({text}) NOT BETWEEN 33 AND 126 AND {text} RLIKE r'{_LEADING_SPACE}')"
+    return f"{holds_syntax} OR ({text} NOT BETWEEN '!' AND '~' AND {text} RLIKE r'{_LEADING_SPACE}')"
 
 
 def _printed(field: StructField) -> str:
     value = field.name
     match field.dataType:
         case DoubleType():
-            return f"""CASE WHEN {value} IS NULL THEN NULL
+            return f"""CASE WHEN {value} IS NULL THEN NULL WHEN {value} = 0 THEN '0.00'
                 WHEN {value} = rint({value}) AND abs({value}) < 1e15 THEN CAST({value} AS BIGINT) || '.00'
                 ELSE format_string('%.2f', {value}) END"""
         case DateType() | IntegerType():

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.functions.keys import sort_prefix
 from blocktime.operators.skew import HOT_KEY_ROWS, hot_key_condition
 
 
@@ -23,12 +24,13 @@ def band_join(
     of `earlier` first look up which minutes have a partner, of which a day has at most 1440, and then join
     on the exact minute. The `later` minutes of one key must lie within a day.
     """
-    keys = list(keys)
+    earlier, later = (side.withColumn("prefix", sort_prefix(keys)) for side in (earlier, later))
+    keys = ["prefix", *keys]
     in_band = F.expr(f"{later_minute} - {earlier_minute} BETWEEN {band[0]:d} AND {band[1]:d}")
     hot = hot_key_condition(earlier.select(keys).unionByName(later.select(keys)), keys, hot_rows)
     if hot is None:
-        return earlier.join(later, keys).where(in_band)
+        return earlier.join(later, keys).where(in_band).drop("prefix")
     ordinary = earlier.where(~hot).join(later.where(~hot), keys).where(in_band)
     minutes = later.where(hot).select(*keys, later_minute).distinct()
     wanted = earlier.where(hot).join(minutes, keys).where(in_band)
-    return ordinary.unionByName(wanted.join(later.where(hot), [*keys, later_minute]))
+    return ordinary.unionByName(wanted.join(later.where(hot), [*keys, later_minute])).drop("prefix")

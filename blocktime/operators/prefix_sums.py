@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktime.functions.keys import sort_prefix
 from blocktime.operators.skew import HOT_KEY_ROWS, hot_key_condition
 from blocktime.workspace import materialize
 
@@ -40,5 +41,5 @@ def with_running_level(
     """
     if hot_key_condition(rows, group, hot_rows) is not None:
         return with_running_total(rows, [*group, *order], change, name)
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(sort_prefix(group), *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumn(name, F.sum(change).over(so_far))

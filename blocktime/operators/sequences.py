@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktime.functions.keys import sort_prefix
 from blocktime.operators.skew import HOT_KEY_ROWS, hot_key_condition
 from blocktime.workspace import materialize, materialize_measured
 
@@ -32,7 +33,7 @@ def consecutive_pairs(
     entries = rows.select(*group, entry.alias("head"))
 
     def pairs(spans: DataFrame, cut: list[Column], tail: str) -> DataFrame:
-        window = Window.partitionBy(*group, *cut).orderBy(f"head.{minute}", f"head.{row_id}")
+        window = Window.partitionBy(sort_prefix(group), *group, *cut).orderBy(f"head.{minute}", f"head.{row_id}")
         paired = spans.select(*group, F.lag(tail).over(window).alias("earlier"), F.col("head").alias("later"))
         return paired.where("earlier IS NOT NULL")
 

@@ -1,18 +1,21 @@
 """Choosing the current record of a flight that was reported more than once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.functions.keys import sort_prefix
 from blocktime.schema import FLIGHT_KEY
 
 VERSION_ORDER = ("received_at", "record_id")
 
 
-def latest_versions(records: DataFrame) -> DataFrame:
-    """Per flight key the whole record received last, ties going to the greatest `record_id`.
+def latest_versions(records: DataFrame, key: Sequence[str] = FLIGHT_KEY) -> DataFrame:
+    """Per key the whole record received last, ties going to the greatest `record_id`.
 
     This is an aggregate rather than a window, so the copies of a flight shrink to one per task before the shuffle.
     """
-    rest = [name for name in records.columns if name not in (*FLIGHT_KEY, *VERSION_ORDER)]
-    newest = records.groupBy(*FLIGHT_KEY).agg(F.max(F.struct(*VERSION_ORDER, *rest)).alias("newest"))
-    return newest.select(*(name if name in FLIGHT_KEY else f"newest.{name}" for name in records.columns))
+    rest = [name for name in records.columns if name not in (*key, *VERSION_ORDER)]
+    newest = records.groupBy(sort_prefix(key), *key).agg(F.max(F.struct(*VERSION_ORDER, *rest)).alias("newest"))
+    return newest.select(*(name if name in key else f"newest.{name}" for name in records.columns))

@@ -73,20 +73,25 @@ def peak_hours(flights: DataFrame, minutes: int = 60) -> DataFrame:
     """Per airport and month, the earliest span of `minutes` with the most departures and arrivals.
 
     Movements are counted per minute, and each month is searched on its own. The first minutes of a month
-    are also lent to the month before, whose last spans reach into them.
+    are also lent to the month before, whose last spans reach into them. A span is the difference of two
+    running totals, because Spark would add up a sliding frame anew for every row.
     """
     movements = with_local_times(flights.where(DEPARTED)).selectExpr(
         "stack(2, origin, actual_dep, dest, if(diverted = 0, actual_arr, NULL)) AS (airport, minute)"
     )
     own_month, reaching_month = (F.trunc(local_date(m), "month") for m in ("minute", f"minute - {minutes - 1:d}"))
-    span = Window.partitionBy("airport", "month_start").orderBy("minute").rangeBetween(0, minutes - 1)
+    in_time = Window.partitionBy("airport", "month_start").orderBy("minute")
+
+    def movements_until(minutes_on: int) -> Column:
+        return F.sum("count").over(in_time.rangeBetween(Window.unboundedPreceding, minutes_on))
+
     return (
         movements.where(known("airport", "minute"))
         .groupBy("airport", "minute")
         .count()
         .withColumn("own_month", own_month)
         .withColumn("month_start", F.explode(F.array_distinct(F.array("own_month", reaching_month))))
-        .withColumn("movements", F.sum("count").over(span))
+        .withColumn("movements", movements_until(minutes - 1) - movements_until(0) + F.col("count"))
         .where("month_start = own_month")
         .groupBy("airport", "month_start")
         .agg(

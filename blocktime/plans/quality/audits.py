@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, StringType
 
 from blocktime.functions.conditions import known
 from blocktime.functions.dates import month_start
+from blocktime.operators.skew import join_lookup
 from blocktime.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_OUTCOME, FLIGHT_SCHEMA
 from blocktime.sources.tables import read_flights, read_table
 
@@ -15,8 +16,13 @@ _PADDING = " \N{NO-BREAK SPACE}"
 
 
 def repeated_flights(flights: DataFrame) -> DataFrame:
-    """Flight keys with several records: how many, in how many versions, and which columns differ."""
-    versions = flights.where(known(*FLIGHT_KEY)).groupBy(*FLIGHT_COLUMNS).count()
+    """Flight keys with several records: how many, in how many versions, and which columns differ.
+
+    Most flights come once. Counting hashes of the keys rules those out before any whole records are compared.
+    """
+    keyed = flights.where(known(*FLIGHT_KEY)).select(*FLIGHT_COLUMNS, F.xxhash64(*FLIGHT_KEY).alias("key_hash"))
+    suspects = keyed.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    versions = join_lookup(keyed, suspects, ["key_hash"], "left_semi").groupBy(*FLIGHT_COLUMNS).count()
     differing = ", ".join(
         f"if(min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1, '{name}', NULL)"
         for name in FLIGHT_OUTCOME
