@@ -4,14 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.plans.connections import rotations, timeline, transfers, trips
+from blocktime.plans.connections import clock_offsets, rotations, timeline, transfers, trips
 from blocktime.plans.estimates import sampling, sketches
 from blocktime.plans.ingest import archive_audit, archive_csv, csv_tables, resends
 from blocktime.plans.models import delay_patterns, flight_risks, forecast
 from blocktime.plans.network import communities, components, pagerank, routings
 from blocktime.plans.punctuality import airports, carriers, routes
-from blocktime.plans.quality import audits, corrections, restatement, rules
-from blocktime.plans.rankings import adhoc, end_to_end, funnel, published, reports, robustness, top_ten
+from blocktime.plans.quality import audits, corrections, repairs, restatement, rules
+from blocktime.plans.rankings import adhoc, end_to_end, funnel, history, published, reports, robustness, top_ten
 from blocktime.plans.serving import keyed_load, lookups, republish
 from blocktime.streaming import departures, downloads, rankings, records
 
@@ -36,6 +36,9 @@ QUERIES: dict[str, Query] = {
         top_ten.top_ten_carriers_per_route,
         robustness.ranking_correction_impact,
         robustness.credible_carriers_per_route,
+        history.carrier_ranking_as_known,
+        history.carrier_delay_change_breakdown,
+        history.route_advice_backtest,
         archive_csv.archive_ingest,
         archive_csv.archive_ingest_by_header,
         archive_csv.archive_ingest_manifest,
@@ -57,9 +60,11 @@ QUERIES: dict[str, Query] = {
         restatement.late_records_restatement,
         restatement.delivery_lag_profile,
         rules.flight_rule_quarantine,
+        repairs.flight_record_repair,
         audits.flight_column_profile,
         audits.unknown_code_audit,
         audits.carrier_reporting_gaps,
+        audits.carrier_volume_shortfalls,
         routes.route_arrival_delay,
         carriers.carrier_monthly_scorecard,
         routes.arrival_delay_cube,
@@ -76,6 +81,7 @@ QUERIES: dict[str, Query] = {
         airports.airport_disruption_episodes,
         airports.airport_peak_hour,
         timeline.flight_timeline_utc,
+        clock_offsets.airport_clock_offsets,
         transfers.hub_missed_connections,
         transfers.through_flight_delay_carryover,
         trips.cancelled_flight_alternatives,

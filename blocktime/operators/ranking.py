@@ -25,6 +25,11 @@ def mean_delay(flights: DataFrame, keys: Sequence[str | Column], measure: str) -
     return flights.groupBy(*keys).agg(F.count(measure).alias("n_flights"), F.avg(measure).alias("avgdelay"))
 
 
+def delay_totals(flights: DataFrame, keys: Sequence[str | Column], measure: str) -> DataFrame:
+    """Per key, the number `n` of known delays and their `total`. Unlike means, these can be added up further."""
+    return flights.groupBy(*keys).agg(F.count(measure).alias("n"), F.sum(measure).alias("total"))
+
+
 def rank_by_mean(
     flights: DataFrame, entity: str, measure: str, within: Sequence[str] = (), top_n: int | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits of the feed: repeated flights, changing columns, unlisted codes and missing days."""
+"""Audits of the feed: repeated flights, changing columns, unlisted codes, and days that are missing or thin."""
 
 import string
 
@@ -99,6 +99,28 @@ def reporting_gaps(flights: DataFrame, carriers: DataFrame, min_days: int = 3) -
     )
 
 
+def volume_shortfalls(flights: DataFrame, carriers: DataFrame, weeks: int = 4, share: float = 0.5) -> DataFrame:
+    """Days on which a listed carrier reported less than `share` of its usual records, or none at all.
+
+    Usual is the median of the same weekday over `weeks` before and after, of which both sides must have records.
+    The shortfall must also exceed three standard deviations of a random count, which spares small carriers.
+    """
+    daily = flights.where(known("uniquecarrier", "flightdate")).groupBy("uniquecarrier", "flightdate").count()
+    usual = F.col("usual_records")
+    return (
+        daily.join(carriers.selectExpr("carrier_code AS uniquecarrier"), "uniquecarrier", "left_semi")
+        .withColumn("weeks_on", F.expr(f"explode(sequence(-{weeks:d}, {weeks:d}))"))
+        .groupBy("uniquecarrier", F.expr("date_add(flightdate, 7 * weeks_on) AS flightdate"))
+        .agg(
+            F.expr("sum(if(weeks_on = 0, count, 0)) AS n_records"),
+            F.expr("median(count) FILTER (WHERE weeks_on != 0) AS usual_records"),
+            F.expr("min(weeks_on) < 0 AND max(weeks_on) > 0 AS has_both_sides"),
+        )
+        .where(F.col("has_both_sides") & (F.col("n_records") < F.least(usual * share, usual - 3 * F.sqrt(usual))))
+        .drop("has_both_sides")
+    )
+
+
 def flight_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights reported more than once, telling plain repeats from conflicting versions."""
     return repeated_flights(read_flights(spark, data_dir))
@@ -118,3 +140,8 @@ def unknown_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of days for which a carrier reported nothing, a sign of missing deliveries."""
     return reporting_gaps(read_flights(spark, data_dir), read_table(spark, data_dir, "carriers"))
+
+
+def carrier_volume_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days for which a carrier reported far fewer flights than usual, a sign of partial deliveries."""
+    return volume_shortfalls(read_flights(spark, data_dir), read_table(spark, data_dir, "carriers"))
