@@ -74,8 +74,9 @@ def local_timestamp(minutes: str) -> Column:
     return F.expr(f"timestampadd(MINUTE, {minutes}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
 
 
-def local_date(minutes: str) -> Column:
-    return F.expr(f"date_from_unix_date(CAST(floor(({minutes}) / {MINUTES_PER_DAY}) AS INT))")
+def local_month(minutes: str) -> Column:
+    """The first day of the month in which the local minutes lie."""
+    return F.expr(f"trunc(date_from_unix_date(CAST(floor(({minutes}) / {MINUTES_PER_DAY}) AS INT)), 'month')")
 
 
 def utc_timestamp(minutes: str, utc_offset: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.clock import local_date, local_timestamp, scheduled_hour, with_local_times
+from blocktime.functions.clock import local_month, local_timestamp, scheduled_hour, with_local_times
 from blocktime.functions.conditions import DEPARTED, LATE_MINUTES, known
 from blocktime.operators.ranking import with_rank
 from blocktime.operators.sequences import with_run
@@ -79,7 +79,7 @@ def peak_hours(flights: DataFrame, minutes: int = 60) -> DataFrame:
     movements = with_local_times(flights.where(DEPARTED)).selectExpr(
         "stack(2, origin, actual_dep, dest, if(diverted = 0, actual_arr, NULL)) AS (airport, minute)"
     )
-    own_month, reaching_month = (F.trunc(local_date(m), "month") for m in ("minute", f"minute - {minutes - 1:d}"))
+    own_month, reaching_month = local_month("minute"), local_month(f"minute - {minutes - 1:d}")
     in_time = Window.partitionBy("airport", "month_start").orderBy("minute")
 
     def movements_until(minutes_on: int) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blocktime.functions.clock import local_timestamp, with_known_times
+from blocktime.functions.clock import local_month, local_timestamp, with_known_times
 from blocktime.functions.conditions import DEPARTED, LATE_MINUTES, known
 from blocktime.functions.dates import month_start, utc_date
 from blocktime.sinks.versioned import VersionedTable
@@ -12,6 +12,8 @@ from blocktime.sources.tables import read_deliveries
 from blocktime.streaming.runner import StreamJob, each_batch, watch_flights_table
 from blocktime.workspace import cached, fresh_folder
 
+_STRETCH = "origin string, opens bigint, closes bigint, n bigint, total double"
+
 
 class DailyOriginDelay(StreamJob):
     """Mean departure delay per origin and day in the table `daily`, and overdue records in `late/`.
@@ -55,51 +57,67 @@ class DailyOriginDelay(StreamJob):
 
 
 class DelayBursts(StreamJob):
-    """Bursts of late departures that follow each other at less than `gap_minutes`, in the table `bursts`.
+    """Bursts of late departures that follow each other at less than `gap_minutes`.
 
-    The state has one row per origin and slot of `gap_minutes`, since all events of a slot belong to one
-    burst. Bursts are strung together from the slots after each batch, so a late record can join two of
-    them, and a busy hub costs no more than a row per slot.
+    The table `stretches` holds each origin's unbroken stretches of such departures, cut at the ends of months
+    and partitioned by month. A batch merges its events into the months that it touches, so a late record can
+    join two stretches, and neither a long history nor a busy hub adds to a task: it sees one origin's month,
+    with the new events reduced to one row per slot of `gap_minutes`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 60, min_flights: int = 2):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
         self.min_flights = min_flights
-        self.table = VersionedTable(spark, f"{folder}/bursts")
+        self.table = VersionedTable(spark, f"{folder}/stretches", ["month_start"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        late = stream.where(f"{DEPARTED} AND depdelay >= {LATE_MINUTES}").where(known("origin"))
+        events = with_known_times(late, "actual_dep").select("origin", "actual_dep", "depdelay")
+        return {"stretches": each_batch(events, self._merge)}
+
+    def result(self) -> DataFrame:
+        """The bursts so far. Only the stretches at the ends of a month still have to meet their neighbours."""
+        stretches = self.table.read(_STRETCH).drop("month_start")
+        at_an_end = local_month(f"opens - {self.gap_minutes:d}") != local_month(f"closes + {self.gap_minutes:d}")
+        bursts = stretches.where(~at_an_end).unionByName(self._joined(stretches.where(at_an_end), ["origin"]))
+        return bursts.where(f"n >= {self.min_flights:d}").select(
+            "origin",
+            local_timestamp("opens").alias("first_departure"),
+            local_timestamp("closes").alias("last_departure"),
+            F.expr("n AS n_flights"),
+            F.expr("total / n AS avgdelay"),
+        )
+
+    def _merge(self, events: DataFrame, batch: int) -> None:
+        slot = F.expr(f"floor(actual_dep / {self.gap_minutes:d}) AS slot")
         slots = (
-            with_known_times(stream.where(f"{DEPARTED} AND depdelay >= {LATE_MINUTES}"), "actual_dep")
-            .where(known("origin"))
-            .groupBy("origin", F.expr(f"floor(actual_dep / {self.gap_minutes:d}) AS slot"))
+            events.groupBy("origin", local_month("actual_dep").alias("month_start"), slot)
             .agg(
-                F.expr("min(actual_dep) AS opens"),
-                F.expr("max(actual_dep) AS closes"),
-                F.expr("count(*) AS n"),
-                F.expr("sum(depdelay) AS total"),
+                F.min("actual_dep").alias("opens"),
+                F.max("actual_dep").alias("closes"),
+                F.count("*").alias("n"),
+                F.sum("depdelay").alias("total"),
             )
+            .drop("slot")
         )
-        return {"slots": each_batch(slots, lambda rows, _: self.table.replace(self._bursts(rows)), "complete")}
-
-    def result(self) -> DataFrame:
-        times = "first_departure timestamp_ntz, last_departure timestamp_ntz"
-        return self.table.read(f"origin string, {times}, n_flights bigint, avgdelay double")
+        stretches = slots.unionByName(self.table.read_partitions_of(slots))
+        self.table.replace_partitions(self._joined(stretches, ["month_start", "origin"]), batch)
 
-    def _bursts(self, slots: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("origin").orderBy("slot")
-        after_a_pause = F.col("opens") - F.lag("closes").over(in_time) >= self.gap_minutes
+    def _joined(self, stretches: DataFrame, within: list[str]) -> DataFrame:
+        """Make one of all stretches that overlap or lie less than `gap_minutes` apart."""
+        in_time = Window.partitionBy(within).orderBy("opens")
+        closed = F.max("closes").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            slots.withColumn("after_a_pause", after_a_pause)
+            stretches.withColumn("after_a_pause", F.col("opens") - closed >= self.gap_minutes)
             .withColumn("burst", F.count_if("after_a_pause").over(in_time))
-            .groupBy("origin", "burst")
+            .groupBy(*within, "burst")
             .agg(
-                local_timestamp("min(opens)").alias("first_departure"),
-                local_timestamp("max(closes)").alias("last_departure"),
-                F.expr("sum(n) AS n_flights"),
-                F.expr("sum(total) / sum(n) AS avgdelay"),
+                F.min("opens").alias("opens"),
+                F.max("closes").alias("closes"),
+                F.sum("n").alias("n"),
+                F.sum("total").alias("total"),
             )
-            .where(f"n_flights >= {self.min_flights:d}")
             .drop("burst")
         )
 

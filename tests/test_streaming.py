@@ -103,7 +103,8 @@ def test_entry_leaves_the_top_and_returns_with_its_history(spark, tmp_path):
     job = rankings.ServingTopTen(spark, str(tmp_path / "job"), top_n=1)
     steps = [("AA", 10.0, ("AA", 10.0)), ("BB", 5.0, ("BB", 5.0)), ("CC", 9.0, ("BB", 5.0)), ("AA", -8.0, ("AA", 1.0))]
     for n, (carrier, delay, best) in enumerate(steps):
-        job.run(watch_flights(spark, deliver(tmp_path / "in", str(n), [flight(n, uniquecarrier=carrier, depdelay=delay)])))
+        inbox = deliver(tmp_path / "in", str(n), [flight(n, uniquecarrier=carrier, depdelay=delay)])
+        job.run(watch_flights(spark, inbox))
         assert rows_of(job.table(ORIGIN_CARRIERS).read()) == [("LAX", *best)]
     assert job.table(ORIGIN_CARRIERS).store.version().number == 3
 
@@ -127,6 +128,23 @@ def test_overdue_records_go_to_the_side_output(spark, tmp_path):
     assert [row.record_id for row in job.late_records().collect()] == [2]
 
 
+def test_a_late_record_joins_two_bursts_across_the_end_of_a_month(spark, tmp_path):
+    def leaving(record_id: int, date: str, clock: int) -> dict:
+        return flight(record_id, flightdate=day(date), deptime=clock, depdelay=15.0)
+
+    early = [("2024-01-10", 900), ("2024-01-10", 959), ("2024-03-31", 2230), ("2024-03-31", 2300), ("2024-04-01", 45)]
+    job, inbox = departures.DelayBursts(spark, str(tmp_path / "job")), tmp_path / "in"
+    bursts = job.run(watch_flights(spark, deliver(inbox, "0", [leaving(n, *time) for n, time in enumerate(early)])))
+    assert rows_of(bursts.select("n_flights")) == [(2,), (2,)]
+    folders = set(job.table.version().folders)
+
+    bursts = job.run(watch_flights(spark, deliver(inbox, "1", [leaving(9, "2024-03-31", 2350)])))
+    ends = bursts.selectExpr("n_flights", "CAST(last_departure AS STRING)")
+    assert rows_of(ends) == [(2, "2024-01-10 09:59:00"), (4, "2024-04-01 00:45:00")]
+    (rewritten,) = folders - set(job.table.version().folders)
+    assert rewritten.endswith("2024-03-01")
+
+
 def monthly_summary(downloads, folder) -> list[tuple]:
     typed = plain_sql(QUERIES["flight_csv_load"])
     summary = f"SELECT date_trunc('month', flightdate)::DATE, uniquecarrier, count(*), sum(depdelay) FROM ({typed})"
@@ -152,6 +170,7 @@ def test_archive_stream_resumes_and_takes_old_files(spark, tmp_path, monkeypatch
         stop_after_first_commit(patched)
         job.run(job.watch(max_files=4))
     summary = job.run(job.watch(max_files=4))
-    assert_same_rows(summary, monthly_summary([examine(path, None, data) for path, data in contents], tmp_path / "data"))
+    downloads = [examine(path, None, data) for path, data in contents]
+    assert_same_rows(summary, monthly_summary(downloads, tmp_path / "data"))
     reasons = Counter(row.bad_reason for row in job.quarantine.read().collect())
     assert reasons == {"unreadable": 4, "no_member": 2, "short": 2}
