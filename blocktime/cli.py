@@ -13,7 +13,7 @@ from blocktime import files
 from blocktime.catalog import QUERIES
 from blocktime.plans.ingest import archive_audit, archive_csv, csv_tables, resends
 from blocktime.plans.ingest.resumable import ResumableIngest
-from blocktime.plans.quality import restatement, rules
+from blocktime.plans.quality import repairs, restatement, rules
 from blocktime.plans.quality.corrections import CurrentFlights
 from blocktime.plans.rankings import adhoc, definitions, end_to_end, published, reports
 from blocktime.plans.serving import keyed_load, lookups
@@ -23,7 +23,7 @@ from blocktime.sinks.serving import DEFAULT_ENTRIES, SERVING_SPECS, OnTie, Servi
 from blocktime.sinks.versioned import VersionedTable
 from blocktime.sources.archives import read_archive_tree
 from blocktime.sources.flight_csv import read_flights_csv, read_numbered_lines
-from blocktime.sources.tables import TABLE_SCHEMAS, read_deliveries
+from blocktime.sources.tables import TABLE_SCHEMAS, read_deliveries, read_table
 from blocktime.streaming import departures, downloads, rankings, records, runner
 from blocktime.workspace import discarding_steps
 
@@ -35,6 +35,7 @@ _ARGUMENT_HELP = {
     "downloads": "folder tree of raw zip archives",
     "csv": "folder of headerless flight CSV files",
     "flights": "Parquet files of typed flight records",
+    "lists": "folder with the code lists airports.parquet and carriers.parquet",
     "output": "folder to create; must not exist",
     "folder": "folder that the job keeps its tables in; created on first use",
     "serving": "folder of the serving tables",
@@ -169,14 +170,19 @@ def validate(spark: SparkSession, args: Namespace) -> None:
     rules.validate(read_deliveries(spark, args.flights), args.output)
 
 
-def stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job on the files that arrive in a folder, resuming where it stopped."""
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write typed flights with misspelt codes and misdated delays mended, and show the records that changed."""
+    airports, carriers = read_table(spark, args.lists, "airports"), read_table(spark, args.lists, "carriers")
+    return repairs.write_repaired(read_deliveries(spark, args.flights), airports, carriers, args.output)
+
+
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a streaming job on the files that arrive in a folder, resuming where it stopped, and show its result."""
     if args.job == "archives":
         job = downloads.ArchiveIngest(spark, args.folder, args.watched)
-        job.run(job.watch(args.max_files), args.every)
-    else:
-        job_type, watch = _STREAMS[args.job]
-        job_type(spark, args.folder).run(watch(spark, args.watched, args.max_files), args.every)
+        return job.run(job.watch(args.max_files), args.every)
+    job_type, watch = _STREAMS[args.job]
+    return job_type(spark, args.folder).run(watch(spark, args.watched, args.max_files), args.every)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -282,6 +288,7 @@ def _add_table_commands(add: AddCommand) -> None:
     add(merge, "flights", "folder")
     add(restate, "flights", "folder")
     add(validate, "flights", "output")
+    add(repair, "flights", "lists", "output")
     command = add(stream)
     command.add_argument("job", choices=["archives", *_STREAMS])
     command.add_argument("watched", help="folder in which the files arrive")
@@ -310,7 +317,8 @@ def _with_pairs(command: argparse.ArgumentParser, flag: str, meaning: str) -> ar
         name, value = text.split("=", 1)
         return name, value
 
-    command.add_argument(flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=f"{meaning}; repeatable")
+    summary = f"{meaning}; repeatable"
+    command.add_argument(flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=summary)
     return command
 
 

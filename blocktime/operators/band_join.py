@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.keys import sort_prefix
-from blocktime.operators.skew import HOT_KEY_ROWS, hot_key_condition
+from blocktime.operators.skew import HOT_KEY_ROWS, hot_key_condition, join_lookup, join_salting_both
 
 
 def band_join(
@@ -22,15 +22,19 @@ def band_join(
 
     Within a hot key, comparing all rows would cost far more than the pairs that come out. There the rows
     of `earlier` first look up which minutes have a partner, of which a day has at most 1440, and then join
-    on the exact minute. The `later` minutes of one key must lie within a day.
+    on the exact minute, salted where that is still crowded. The `later` minutes of one key must lie within a day.
     """
-    earlier, later = (side.withColumn("prefix", sort_prefix(keys)) for side in (earlier, later))
-    keys = ["prefix", *keys]
+    keys = list(keys)
     in_band = F.expr(f"{later_minute} - {earlier_minute} BETWEEN {band[0]:d} AND {band[1]:d}")
+
+    def compare_all(*sides: DataFrame) -> DataFrame:
+        left, right = (side.withColumn("prefix", sort_prefix(keys)) for side in sides)
+        return left.join(right, ["prefix", *keys]).where(in_band).drop("prefix")
+
     hot = hot_key_condition(earlier.select(keys).unionByName(later.select(keys)), keys, hot_rows)
     if hot is None:
-        return earlier.join(later, keys).where(in_band).drop("prefix")
-    ordinary = earlier.where(~hot).join(later.where(~hot), keys).where(in_band)
+        return compare_all(earlier, later)
     minutes = later.where(hot).select(*keys, later_minute).distinct()
-    wanted = earlier.where(hot).join(minutes, keys).where(in_band)
-    return ordinary.unionByName(wanted.join(later.where(hot), [*keys, later_minute])).drop("prefix")
+    wanted = join_lookup(earlier.where(hot), minutes, keys).where(in_band)
+    crowded = join_salting_both(wanted, later.where(hot), [*keys, later_minute], hot_rows)
+    return compare_all(earlier.where(~hot), later.where(~hot)).unionByName(crowded)

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.operators.skew import BROADCAST_BYTES, materialize_sized, salted_join
+from blocktime.operators.skew import join_sized, materialize_sized
 from blocktime.workspace import materialize_measured
 
 
@@ -88,10 +88,7 @@ class Scorecard:
         scored = rows.withColumns({**self.features, "score": F.lit(0.0)})
         for feature in self.features:
             effects = self.effects.where(f"feature = '{feature}'").selectExpr(f"value AS {feature}", "effect")
-            if self.effects_bytes <= BROADCAST_BYTES:
-                scored = scored.join(F.broadcast(effects), feature, "left")
-            else:
-                scored = salted_join(scored, effects, [feature], "left")
+            scored = join_sized(scored, effects, self.effects_bytes, [feature], "left")
             scored = scored.withColumn("score", F.expr("score + coalesce(effect, 0)")).drop("effect")
         if self.log_odds:
             prediction = 1 / (1 + F.exp(-F.col("score")) * ((1 - self.level) / self.level))

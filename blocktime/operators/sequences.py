@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.keys import sort_prefix
 from blocktime.operators.skew import HOT_KEY_ROWS, hot_key_condition
+from blocktime.tuning import dealt_out
 from blocktime.workspace import materialize, materialize_measured
 
 
@@ -44,7 +45,8 @@ def consecutive_pairs(
     by_minute = F.col(f"head.{minute}")
     cuts = [[by_minute, F.shiftright(f"head.{row_id}", bits)] for bits in (16, 40)] + [[by_minute], []]
     spans, tail = entries.where(hot), "head"
-    found = [pairs(entries.where(~hot), [], tail), pairs(spans, cuts[0], tail)]
+    slices = dealt_out(spans.withColumn("slice", F.struct(*cuts[0])), *group, "slice")
+    found = [pairs(entries.where(~hot), [], tail), pairs(slices, [F.col("slice")], tail)]
     for narrow, wide in pairwise(cuts):
         ends = spans.groupBy(*group, *narrow).agg(F.min("head").alias("head"), F.max(tail).alias("tail"))
         spans, tail = materialize(ends.select(*group, "head", "tail")), "tail"

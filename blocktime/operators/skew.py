@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from blocktime.tuning import dealt_out
 from blocktime.workspace import materialize_measured
 
 BROADCAST_BYTES = 64 * 2**20
@@ -50,8 +51,19 @@ def join_lookup(
     The table is computed and measured first. If it fits `broadcast_bytes` the facts are not shuffled at
     all; otherwise the join is salted. `how` is inner, left, left_semi or left_anti.
     """
-    lookup, size = materialize_sized(lookup)
-    if size <= broadcast_bytes:
+    return join_sized(facts, *materialize_sized(lookup), keys, how, broadcast_bytes)
+
+
+def join_sized(
+    facts: DataFrame,
+    lookup: DataFrame,
+    lookup_bytes: int,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Like `join_lookup`, for a table from `materialize_sized`, or a part of one, that serves several joins."""
+    if lookup_bytes <= broadcast_bytes:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
@@ -63,9 +75,30 @@ def salted_join(
     hot = hot_key_condition(facts, keys, hot_rows)
     if hot is None:
         return facts.join(lookup, list(keys), how)
-    dealt = facts.withColumn("salt", F.when(hot, F.spark_partition_id() % _SALTS).otherwise(0))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(hot, _SALTS - 1).otherwise(0))))
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    facts, lookup = _with_salt(facts, lookup, hot, "salt")
+    return _join_on_salts(facts, lookup, keys, ["salt"], how)
+
+
+def join_salting_both(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Inner join in which either side may have hot keys. A key that is hot on both is spread over a grid of tasks."""
+    hot_left, hot_right = (hot_key_condition(side, keys, hot_rows) for side in (left, right))
+    left, right = _with_salt(left, right, hot_left, "left_salt")
+    right, left = _with_salt(right, left, hot_right, "right_salt")
+    return _join_on_salts(left, right, keys, ["left_salt", "right_salt"], "inner")
+
+
+def _with_salt(dealt: DataFrame, copied: DataFrame, hot: Column | None, name: str) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of `dealt` one salt and each of `copied` all salts. Other rows get the salt 0."""
+    salts = F.lit(1) if hot is None else F.when(hot, _SALTS).otherwise(1)
+    one_salt, all_salts = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
+    return dealt.withColumn(name, one_salt), copied.withColumn(name, all_salts)
+
+
+def _join_on_salts(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: list[str], how: str) -> DataFrame:
+    salted_key = [*keys, *salts]
+    return dealt_out(left, *salted_key).join(dealt_out(right, *salted_key), salted_key, how).drop(*salts)
 
 
 def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[Column]:

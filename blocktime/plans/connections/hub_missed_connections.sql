@@ -1,6 +1,7 @@
 WITH legs AS (
     SELECT * FROM timed_flights
-    WHERE cancelled = 0 AND diverted = 0 AND origin IS NOT NULL AND dest IS NOT NULL AND actual_dep IS NOT NULL AND actual_arr IS NOT NULL
+    WHERE cancelled = 0 AND diverted = 0 AND origin IS NOT NULL AND dest IS NOT NULL
+      AND actual_dep IS NOT NULL AND actual_arr IS NOT NULL
 )
 SELECT a.dest AS hub, a.uniquecarrier, count(*) AS n_connections,
        count(*) FILTER (b.actual_dep < a.actual_arr + INTERVAL 30 MINUTE) AS n_missed,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.clock import with_known_times
 from blocktime.functions.conditions import COMPLETED, LATE_MINUTES, known
+from blocktime.functions.keys import sort_prefix
 from blocktime.operators.prefix_sums import with_running_level
 from blocktime.operators.sequences import chain_starts
 from blocktime.operators.versions import latest_versions
@@ -41,8 +42,8 @@ def infer_rotations(flights: DataFrame, min_turn: int = 20, max_ground: int = 24
     placed = legs.join(chain_starts(links).withColumnRenamed("node", "record_id"), "record_id", "left").withColumns(
         {"rotation_id": F.coalesce("start", "record_id"), "leg_no": F.expr("coalesce(steps, 0) + 1")}
     )
-    causes = ["depdelay", "inherited_delay", "first_cause_id"]
-    return _with_causes(placed, min_turn).select("record_id", *FLIGHT_KEY, "rotation_id", "leg_no", "previous_id", *causes)
+    place, cause = ["rotation_id", "leg_no", "previous_id"], ["depdelay", "inherited_delay", "first_cause_id"]
+    return _with_causes(placed, min_turn).select("record_id", *FLIGHT_KEY, *place, *cause)
 
 
 def _turnarounds(legs: DataFrame, taken: DataFrame, min_turn: int, max_ground: int) -> DataFrame:
@@ -60,7 +61,8 @@ def _turnarounds(legs: DataFrame, taken: DataFrame, min_turn: int, max_ground: i
     events = materialize(arrivals.unionByName(free_ends("node", "origin", "sched_dep", leaves=True)))
     order = ["minute", "leaves", "record_id"]
     events = with_running_level(events, _STATION_DAY, order, F.expr("if(leaves, -1, 1)"), "on_ground")
-    same_level = Window.partitionBy(*_STATION_DAY, F.expr("on_ground + CAST(leaves AS INT)")).orderBy(*order)
+    level = F.expr("on_ground + CAST(leaves AS INT)")
+    same_level = Window.partitionBy(sort_prefix(_STATION_DAY), *_STATION_DAY, level).orderBy(*order)
     return (
         events.withColumn("ready", F.lag(F.struct(*order)).over(same_level))
         .where(f"leaves AND NOT ready.leaves AND minute - ready.minute <= {max_ground - min_turn:d}")

@@ -1,5 +1,6 @@
 SELECT uniquecarrier, count(*) AS n_links, count(*) FILTER (fed_delay >= 15) AS n_late_fed,
-       avg(depdelay) FILTER (fed_delay >= 15) AS avgdelay_late_fed, avg(depdelay) FILTER (fed_delay < 15) AS avgdelay_other
+       avg(depdelay) FILTER (fed_delay >= 15) AS avgdelay_late_fed,
+       avg(depdelay) FILTER (fed_delay < 15) AS avgdelay_other
 FROM (
     SELECT *, lag(dest) OVER w AS fed_at, lag(arrdelay) OVER w AS fed_delay
     FROM timed_flights

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions.clock import utc_timestamp, with_local_times
+from blocktime.operators.skew import join_sized, materialize_sized
 from blocktime.sources.tables import read_flights, read_table
 
 _CLOCK_OF = {"sched_dep": "origin", "actual_dep": "origin", "sched_arr": "dest", "actual_arr": "dest"}
@@ -14,10 +15,10 @@ def utc_timeline(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
     A time is null where the record or the airport list does not give all that it takes.
     """
+    offsets, size = materialize_sized(airports.select("airport_code", "utc_offset_minutes"))
     timed = with_local_times(flights)
     for end in ("origin", "dest"):
-        offsets = airports.selectExpr(f"airport_code AS {end}", f"utc_offset_minutes AS {end}_offset")
-        timed = timed.join(offsets, end, "left")
+        timed = join_sized(timed, offsets.toDF(end, f"{end}_offset"), size, [end], "left")
     return timed.select(
         "record_id",
         *(utc_timestamp(time, f"{end}_offset").alias(time) for time, end in _CLOCK_OF.items()),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.conditions import COMPLETED, known
+from blocktime.operators.ranking import delay_totals
 from blocktime.operators.skew import join_lookup
 from blocktime.sources.tables import read_flights
 from blocktime.workspace import materialize
@@ -35,14 +36,12 @@ def bootstrap_carrier_means(flights: DataFrame, resamples: int = 1000, min_days:
     Flights of one day share their weather, so days are the independent units. Spark reduces the flights to
     one row per carrier and day; every carrier's task then draws the same days from the same seed.
     """
-    daily = materialize(
-        flights.where(COMPLETED)
-        .where(known("flightdate", "uniquecarrier", "arrdelay"))
-        .groupBy("uniquecarrier", "flightdate")
-        .agg(F.count("*").alias("n"), F.sum("arrdelay").alias("total"))
-    )
+    arrived = flights.where(COMPLETED).where(known("flightdate", "uniquecarrier", "arrdelay"))
+    daily = materialize(delay_totals(arrived, ["uniquecarrier", "flightdate"], "arrdelay"))
     dates = daily.select("flightdate").distinct()
-    calendar = dates.selectExpr("*", "row_number() OVER (ORDER BY flightdate) - 1 AS day_no", "count(*) OVER () AS n_days")
+    calendar = dates.selectExpr(
+        "flightdate", "row_number() OVER (ORDER BY flightdate) - 1 AS day_no", "count(*) OVER () AS n_days"
+    )
 
     def resample(days: pa.Table) -> pa.Table:
         day_no, n, total = (days[name].to_numpy() for name in ("day_no", "n", "total"))

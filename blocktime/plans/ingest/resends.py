@@ -71,10 +71,11 @@ def record_overlap(archives: DataFrame) -> DataFrame:
     """
     record = F.to_json(F.array(*FLIGHT_COLUMNS)).alias("record")
     held = materialize(unpack(archives).where(FLIGHT_ROW).select("file_path", record))
+    delivery = F.struct("modified_at", "file_path")
     first_deliveries = (
         join_lookup(held, archives.select("file_path", "modified_at"), ["file_path"])
         .groupBy("record")
-        .agg(F.expr("min(struct(modified_at, file_path)) AS first"), F.expr("max(struct(modified_at, file_path)) AS last"))
+        .agg(F.min(delivery).alias("first"), F.max(delivery).alias("last"))
         .where("first != last")
         .selectExpr("record", "first.file_path AS source")
     )

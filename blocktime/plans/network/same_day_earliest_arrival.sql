@@ -1,6 +1,7 @@
 WITH RECURSIVE legs AS (
     SELECT * FROM timed_flights
-    WHERE cancelled = 0 AND diverted = 0 AND origin IS NOT NULL AND dest IS NOT NULL AND actual_dep IS NOT NULL AND actual_arr IS NOT NULL
+    WHERE cancelled = 0 AND diverted = 0 AND origin IS NOT NULL AND dest IS NOT NULL
+      AND actual_dep IS NOT NULL AND actual_arr IS NOT NULL
 ), reach AS (
     SELECT origin AS start_airport, flightdate, dest AS airport, actual_arr
     FROM legs WHERE origin IN ('CMI', 'BWI', 'MIA', 'LAX', 'IAH', 'SFO')

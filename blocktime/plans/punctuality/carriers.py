@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blocktime.functions.conditions import COMPLETED, DEPARTED, LATE_MINUTES, known
 from blocktime.functions.dates import month_number, month_start
 from blocktime.operators.quantiles import exact_percentiles
-from blocktime.operators.ranking import mean_delay, rank_by_mean, with_rank
+from blocktime.operators.ranking import delay_totals, mean_delay, rank_by_mean, with_rank
 from blocktime.operators.sequences import with_run
 from blocktime.sources.tables import read_flights, read_table
 
@@ -43,15 +43,11 @@ def route_adjusted_ranking(flights: DataFrame) -> DataFrame:
     The competitors' mean is the market's total less the carrier's own, so no carriers are paired.
     """
     market = Window.partitionBy("origin", "dest", "month_start")
-    shares = (
-        flights.where(COMPLETED)
-        .where(known("flightdate", "uniquecarrier", "origin", "dest", "arrdelay"))
-        .groupBy("origin", "dest", month_start(), "uniquecarrier")
-        .agg(F.count("*").alias("n"), F.sum("arrdelay").alias("total"))
-        .withColumns({"market_n": F.sum("n").over(market), "market_total": F.sum("total").over(market)})
-    )
+    arrived = flights.where(COMPLETED).where(known("flightdate", "uniquecarrier", "origin", "dest", "arrdelay"))
     compared = (
-        shares.where("market_n > n")
+        delay_totals(arrived, ["origin", "dest", month_start(), "uniquecarrier"], "arrdelay")
+        .withColumns({"market_n": F.sum("n").over(market), "market_total": F.sum("total").over(market)})
+        .where("market_n > n")
         .groupBy("uniquecarrier")
         .agg(
             F.expr("sum(n) AS n_compared"),

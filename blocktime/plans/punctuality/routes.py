@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blocktime.functions.conditions import COMPLETED, LATE_MINUTES, known
 from blocktime.functions.dates import month_number, month_start, weekday_name
 from blocktime.operators.quantiles import exact_percentiles
+from blocktime.operators.ranking import delay_totals
 from blocktime.operators.sequences import with_run
 from blocktime.operators.skew import join_lookup
 from blocktime.sources.tables import read_flights, read_table
@@ -79,12 +80,8 @@ def delay_cube(flights: DataFrame) -> DataFrame:
     The finest cells are aggregated first, so that only they are copied eight times, not the flights.
     """
     dimensions = ["origin", "uniquecarrier", "weekday"]
-    cells = (
-        flights.where(COMPLETED)
-        .where(known("arrdelay"))
-        .groupBy("origin", "uniquecarrier", weekday_name())
-        .agg(F.count("*").alias("n"), F.sum("arrdelay").alias("total"))
-    )
+    arrived = flights.where(COMPLETED).where(known("arrdelay"))
+    cells = delay_totals(arrived, ["origin", "uniquecarrier", weekday_name()], "arrdelay")
     return (
         cells.cube(dimensions)
         .agg(

@@ -5,7 +5,8 @@ WITH listed AS (
     SELECT DISTINCT unnest(['carrier', 'airport', 'airport']) AS kind, unnest([uniquecarrier, origin, dest]) AS code
     FROM flights
 ), spellings AS (
-    SELECT *, translate(trim(code, ' ' || chr(160)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS meant
+    SELECT *,
+           translate(trim(code, ' ' || chr(160)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS meant
     FROM in_use ANTI JOIN listed USING (kind, code)
 ), typos AS (
     SELECT s.* FROM spellings s JOIN listed l ON l.kind = s.kind AND l.code = s.meant

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from blocktime import files
 from blocktime.functions.clock import MINUTES_PER_DAY
-from blocktime.operators.skew import join_lookup
+from blocktime.operators.skew import join_sized, materialize_sized
 from blocktime.plans.quality.audits import unlisted_codes
 from blocktime.sources.tables import read_flights, read_table
-from blocktime.workspace import fresh_folder, materialize
+from blocktime.workspace import fresh_folder
 
 _CODES = ("uniquecarrier", "origin", "dest")
 _OTHER_DELAY = {"depdelay": "arrdelay", "arrdelay": "depdelay"}
@@ -24,11 +24,11 @@ def repaired(flights: DataFrame, airports: DataFrame, carriers: DataFrame, en_ro
     A code is replaced if it is unlisted and its trimmed, upper-case form is listed. The larger of the two
     delays is moved by a day if that brings it within `en_route_minutes` of the other.
     """
-    suggestions = materialize(unlisted_codes(flights, airports, carriers).where("suggestion IS NOT NULL"))
+    suggestions, size = materialize_sized(unlisted_codes(flights, airports, carriers).where("suggestion IS NOT NULL"))
     proposed = flights.withColumns({f"new_{name}": _redated(name, en_route_minutes) for name in _OTHER_DELAY})
     for name in _CODES:
         own = suggestions.where(F.col("column_name") == name).select("code", "suggestion")
-        proposed = join_lookup(proposed, own.toDF(name, f"new_{name}"), [name], "left")
+        proposed = join_sized(proposed, own.toDF(name, f"new_{name}"), size, [name], "left")
     changed = ", ".join(f"nvl2(new_{name}, '{name}', NULL)" for name in _MENDED)
     mended = proposed.withColumns({name: F.coalesce(f"new_{name}", name) for name in _MENDED})
     return mended.selectExpr(*flights.columns, f"nullif(concat_ws(',', {changed}), '') AS repaired_columns")

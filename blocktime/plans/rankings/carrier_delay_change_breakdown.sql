@@ -20,6 +20,7 @@ SELECT uniquecarrier, flight_year, prev_avgdelay, avgdelay, avgdelay - prev_avgd
        coalesce(sum(a.part * (a.mean - middle)) FILTER (b.part IS NULL), 0) AS from_new_routes,
        coalesce(sum(b.part * (middle - b.mean)) FILTER (a.part IS NULL), 0) AS from_dropped_routes
 FROM routes a
-FULL JOIN (SELECT * REPLACE (flight_year + 1 AS flight_year) FROM routes) b USING (uniquecarrier, flight_year, origin, dest)
+FULL JOIN (SELECT * REPLACE (flight_year + 1 AS flight_year) FROM routes) b
+    USING (uniquecarrier, flight_year, origin, dest)
 JOIN compared USING (uniquecarrier, flight_year)
 GROUP BY ALL

@@ -23,7 +23,8 @@ def rankings_as_known(flights: DataFrame, ranking: DelayRanking = CARRIERS) -> D
     changes = _monthly_changes(flights, ranking)
     changes, overall = materialize_measured(changes, last_month=F.expr("CAST(max(month) AS STRING)"))
     in_time = Window.partitionBy(*ranking.keys).orderBy("month")
-    unchanged_until = F.coalesce(F.add_months(F.lead("month").over(in_time), -1), F.to_date(F.lit(overall["last_month"])))
+    before_next_change = F.add_months(F.lead("month").over(in_time), -1)
+    unchanged_until = F.coalesce(before_next_change, F.to_date(F.lit(overall["last_month"])))
     standing = changes.withColumns(
         {"n_flights": F.sum("n").over(in_time), "total": F.sum("total").over(in_time), "until": unchanged_until}
     )

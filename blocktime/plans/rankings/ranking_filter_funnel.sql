@@ -1,5 +1,6 @@
 WITH jobs(job, by_arrival) AS (
-    VALUES ('carrier', true), ('weekday', true), ('route_carrier', true), ('origin_carrier', false), ('origin_dest', false)
+    VALUES ('carrier', true), ('weekday', true), ('route_carrier', true),
+           ('origin_carrier', false), ('origin_dest', false)
 ), fates AS (
     SELECT job, CASE
         WHEN cancelled IS DISTINCT FROM 0 THEN 'cancelled'

@@ -5,7 +5,8 @@ WITH arrived AS (
       AND origin IS NOT NULL AND dest IS NOT NULL AND arrdelay IS NOT NULL
 ), advice AS (
     SELECT origin, dest, flying.month_start, uniquecarrier AS advised
-    FROM (SELECT DISTINCT * EXCLUDE (arrdelay) FROM arrived) flying JOIN arrived past USING (origin, dest, uniquecarrier)
+    FROM (SELECT DISTINCT * EXCLUDE (arrdelay) FROM arrived) flying
+    JOIN arrived past USING (origin, dest, uniquecarrier)
     WHERE date_diff('month', past.month_start, flying.month_start) BETWEEN 1 AND 3
     GROUP BY origin, dest, flying.month_start, uniquecarrier
     QUALIFY row_number() OVER (PARTITION BY origin, dest, flying.month_start ORDER BY avg(arrdelay), uniquecarrier) = 1

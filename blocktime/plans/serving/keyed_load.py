@@ -15,7 +15,9 @@ from blocktime.sources.tables import read_flights
 from blocktime.workspace import fresh_folder, materialize, side_by_side
 
 
-def upsert_rankings(flights: DataFrame, serving_folder: str, compact: bool = False) -> tuple[DataFrame, list[LoadReport]]:
+def upsert_rankings(
+    flights: DataFrame, serving_folder: str, compact: bool = False
+) -> tuple[DataFrame, list[LoadReport]]:
     """Upsert the three rankings of all airports.
 
     Returns what the tables hold afterwards, with the number of entries that each row overwrote in this

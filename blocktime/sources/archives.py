@@ -20,7 +20,7 @@ from blocktime.schema import FLIGHT_COLUMNS, RAW_LAYOUT, RawField
 from blocktime.sources import storage
 from blocktime.sources.raw_csv import RecordBlock
 from blocktime.sources.zip_archive import USABLE, Archive
-from blocktime.tuning import list_in_few_tasks
+from blocktime.tuning import dealt_out, list_in_few_tasks
 
 SHORT = "short"
 RAGGED = "ragged"
@@ -81,8 +81,8 @@ def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
 def as_archives(binary_files: DataFrame, folder: str, content_bytes: int = CONTENT_BYTES) -> DataFrame:
     """The rows of the `binaryFile` source below `folder`, as an archive frame. It tests the length before it reads."""
     fits = F.col("length") <= content_bytes
-    too_large = binary_files.where(~fits).withColumn("content", F.lit(None).cast("binary"))
-    return _relative_to(binary_files.where(fits).unionByName(too_large), folder)
+    too_large = dealt_out(binary_files.where(~fits).drop("content"), "path")
+    return _relative_to(binary_files.where(fits).unionByName(too_large, allowMissingColumns=True), folder)
 
 
 def _relative_to(binary_files: DataFrame, folder: str) -> DataFrame:

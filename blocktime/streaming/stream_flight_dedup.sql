@@ -1,2 +1,3 @@
-SELECT DISTINCT flightdate, uniquecarrier, flightnum, origin, dest, deptime, depdelay, arrtime, arrdelay, cancelled, diverted
+SELECT DISTINCT flightdate, uniquecarrier, flightnum, origin, dest,
+                deptime, depdelay, arrtime, arrdelay, cancelled, diverted
 FROM flights

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 16
@@ -21,6 +21,16 @@ def across_cores(scan: DataFrame, *row_key: str) -> DataFrame:
     return scan.repartition(cores, *row_key) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def dealt_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle rows by `keys` into tasks that Spark may not merge.
+
+    Spark sizes tasks by their shuffled bytes, which say little about copies of one row or the path of a large file.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def list_in_few_tasks(spark: SparkSession) -> None:
     """Unless the session says otherwise, list many folders with one task per core instead of one per folder."""
     if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:

@@ -176,7 +176,8 @@ def odd_flights(count: int = 4000, seed: int = 7) -> list[dict]:
             received_at=received + datetime.timedelta(rng.choice([1, 1, 7, 8, 11, 40]), rng.choice([0, -1])),
         )
         if rows and rng.random() < 0.15:
-            row = rng.choice(rows) | {name: row[name] for name in rng.choice([["record_id"], ["record_id", "arrdelay"]])}
+            original, changed = rng.choice(rows), rng.choice([["record_id"], ["record_id", "arrdelay"]])
+            row = original | {name: row[name] for name in changed}
         rows.append(row)
     chronic = [day("2023-12-28"), day("2024-01-03"), day("2024-02-01"), day("2024-07-01")]
     return rows + [flight(2**50 + n, flightdate=chronic[n % 4], flightnum="9", arrdelay=15.0) for n in range(40)]
@@ -203,18 +204,22 @@ def write_odd_dataset(folder: Path) -> str:
     flights, rng = odd_flights(), random.Random(11)
     codes = ["LAX", "SFO", "ORD", "IAH", "lax", "", "É/:%", "other", "XXX", None]
     rankings = ["top10airlinesfromx", "top10airportsfromx", "top10airlinesbyxy", "TOP10AIRLINESBYXY", None]
-    lookups = [(n, rng.choice(rankings), *rng.choices(codes, k=2), rng.choice([None, -1, 0, 2, 99])) for n in range(400)]
-    trips = [(n, *rng.choices(codes, [9, 9, 3, 3, 1, 1, 1, 1, 1, 1], k=3), flights[n]["flightdate"]) for n in range(400)]
+    max_rows = [None, -1, 0, 2, 99]
+    lookups = [(n, rng.choice(rankings), *rng.choices(codes, k=2), rng.choice(max_rows)) for n in range(400)]
+    popularity = [9, 9, 3, 3, 1, 1, 1, 1, 1, 1]
+    trips = [(n, *rng.choices(codes, popularity, k=3), flights[n]["flightdate"]) for n in range(400)]
+    downloads = odd_files() | {"_held/_x.zip": zipped(("_x.csv", raw_csv(GOLDEN_LINES)))}
+    airports = [("LAX", "A", "CA", -480), ("SFO", "B", "CA", -480), ("ORD", "C", "IL", None), ("IAH", "D", None, 345)]
     return write_dataset(
         folder,
         flights=flights,
         flight_lines=[(f"part{n % 3}.csv", n // 3 + 1, line) for n, line in enumerate(odd_lines(flights))],
         flight_archives=[
             (path, instant("2023-12-30") + datetime.timedelta(n // 2), content)
-            for n, (path, content) in enumerate((odd_files() | {"_held/_x.zip": zipped(("_x.csv", raw_csv(GOLDEN_LINES)))}).items())
+            for n, (path, content) in enumerate(downloads.items())
         ],
         ranking_lookups=lookups + lookups[:50],
         trip_requests=trips + trips[:50],
-        airports=[("LAX", "A", "CA", -480), ("SFO", "B", "CA", -480), ("ORD", "C", "IL", None), ("IAH", "D", None, 345)],
+        airports=airports,
         carriers=[("AA", "Alpha"), ("BB", None), ("C (1)", "Alpha"), ("NN", "Never")],
     )

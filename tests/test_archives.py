@@ -69,7 +69,8 @@ def test_columns_are_found_in_any_order_or_the_file_is_rejected(spark, tmp_path)
         "repeated": raw_csv(GOLDEN_LINES[:1]).replace('"Town 0, ST"', "DEST", 1),
         "renamed": raw_csv(GOLDEN_LINES).replace("ArrDelay", "Delay"),
     }
-    tree = write_files(tmp_path / "in", {f"{name}.zip": zipped((f"{name}.csv", text)) for name, text in members.items()})
+    archives = {f"{name}.zip": zipped((f"{name}.csv", text)) for name, text in members.items()}
+    tree = write_files(tmp_path / "in", archives)
     records = ingest_archives(read_archive_tree(spark, tree), str(tmp_path / "out"), by_header=True)
     assert_same_rows(records, [("reversed.zip", 1, *fields), ("repeated.zip", 1, *fields)])
     rejects = spark.read.parquet(str(tmp_path / "out" / "rejects"))

@@ -79,5 +79,6 @@ def test_commands_on_typed_flights(spark, run, odd_dir, tmp_path, store_connecto
     for command in ("merge", "restate", "validate", "export-csv"):
         run(command, flights, tmp_path / command)
         assert any((tmp_path / command).rglob("part-*"))
+    assert "repaired_columns" in run("repair", flights, odd_dir, tmp_path / "repaired")
     run("refresh", flights, "--serving", tmp_path / "refreshed")
     assert "AA" in run("lookup", "top10airlinesfromx", "LAX", "--serving", tmp_path / "refreshed")

@@ -91,7 +91,8 @@ def test_sampled_means(spark, data_dir):
         if n <= 2000:
             assert found[carrier] == (n, n, pytest.approx(mean))
         else:
-            assert found[carrier] == (n, pytest.approx(2000, abs=300), pytest.approx(mean, abs=6 * spread / math.sqrt(2000)))
+            near_mean = pytest.approx(mean, abs=6 * spread / math.sqrt(2000))
+            assert found[carrier] == (n, pytest.approx(2000, abs=300), near_mean)
 
 
 def test_sample_depends_on_the_seed_alone(spark, sample_dir):
@@ -108,7 +109,8 @@ def assert_error_bars(found: list[tuple], data_dir: str, min_days: int) -> None:
                 SELECT uniquecarrier, flightdate, count(*) AS n, sum(arrdelay) AS total
                 {ARRIVED} AND uniquecarrier IS NOT NULL AND flightdate IS NOT NULL GROUP BY ALL)
             SELECT uniquecarrier, sum(n)::BIGINT, any_value(mean), sqrt(sum((total - n * mean) ** 2)) / sum(n)
-            FROM (SELECT *, sum(total) OVER w / sum(n) OVER w AS mean FROM days WINDOW w AS (PARTITION BY uniquecarrier))
+            FROM (SELECT *, sum(total) OVER w / sum(n) OVER w AS mean
+                  FROM days WINDOW w AS (PARTITION BY uniquecarrier))
             GROUP BY ALL HAVING count(*) >= {min_days} ORDER BY uniquecarrier""",
     )
     assert [row[:2] for row in found] == [row[:2] for row in expected] != []

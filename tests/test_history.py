@@ -17,7 +17,8 @@ def test_a_correction_changes_only_the_rankings_after_it(spark):
         flight(5, uniquecarrier="BB", cancelled=1.0, received_at=instant("2024-06-15")),
         flight(6, flightnum=None, arrdelay=500.0),
     ]
-    before = [(day(end), *entry) for end in ("2024-03-31", "2024-04-30") for entry in (("BB", 10.0, 1), ("AA", 30.0, 2))]
+    as_first_reported = [("BB", 10.0, 1), ("AA", 30.0, 2)]
+    before = [(day(end), *entry) for end in ("2024-03-31", "2024-04-30") for entry in as_first_reported]
     after = [(day("2024-05-31"), "AA", 2.0, 1), (day("2024-05-31"), "BB", 10.0, 2), (day("2024-06-30"), "AA", 2.0, 1)]
     assert_same_rows(rankings_as_known(frame(spark, "flights", flights)).drop("n_flights"), before + after)
 

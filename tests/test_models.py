@@ -129,7 +129,8 @@ def test_clusters_have_converged(spark, data_dir):
     expected = duckdb_rows(
         data_dir,
         f"""SELECT origin, {", ".join(f"avg((depdelay >= 15)::INTEGER) FILTER ({period})" for period in periods)}
-            FROM (SELECT *, ((deptime // 100 * 60 + deptime % 100 - depdelay) % 1440 + 1440) % 1440 AS minute FROM flights)
+            FROM (SELECT *, ((deptime // 100 * 60 + deptime % 100 - depdelay) % 1440 + 1440) % 1440 AS minute
+                  FROM flights)
             WHERE cancelled = 0 AND origin IS NOT NULL AND flightdate IS NOT NULL AND {TIMED}
             GROUP BY origin HAVING {" AND ".join(f"count(*) FILTER ({period}) >= 20" for period in periods)}""",
     )

@@ -12,7 +12,7 @@ from blocktime.operators.components import connected_components
 from blocktime.operators.prefix_sums import with_running_level, with_running_total
 from blocktime.operators.range_counts import count_followers
 from blocktime.operators.sequences import chain_starts, consecutive_pairs
-from blocktime.operators.skew import hot_key_condition, join_lookup, salted_join
+from blocktime.operators.skew import hot_key_condition, join_lookup, join_salting_both, salted_join
 from blocktime.tuning import session_settings
 from tests.comparing import assert_same_rows, rows_of
 
@@ -47,6 +47,16 @@ def test_lookup_joins(spark, events, how):
         assert rows_of(join_lookup(facts, lookup, ["key"], how, limit)) == expected
 
 
+def test_the_pairs_of_a_hot_key_are_formed_in_many_tasks(spark):
+    one_key = "id DIV 10000 AS key"
+    many, few = (spark.range(0, n, 1, 32).selectExpr(one_key, f"id AS id_{n}") for n in (3200, 2))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for sides in ((many, few), (few, many)):
+            joined = join_salting_both(*sides, ["key"], HOT_ROWS)
+            per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(per_task) == 6400 and max(per_task) <= 3200
+
+
 @pytest.mark.parametrize("hot_rows", [HOT_ROWS, 10**6])
 def test_consecutive_pairs(spark, events, hot_rows):
     pairs = consecutive_pairs(spark.createDataFrame(events, EVENT), ["key"], "minute", "id", hot_rows)

@@ -8,6 +8,7 @@ from tests.comparing import assert_matches_sql
 from tests.datasets import write_dataset
 
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -21,6 +22,9 @@ def test_on_sample_data(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, tmp_path, name):
+def test_on_empty_tables(spark, tmp_path, capsys, name):
     result = QUERIES[name](spark, write_dataset(tmp_path))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan] == []
     assert len(result.collect()) == (5 if name == "ranking_filter_funnel" else 0)

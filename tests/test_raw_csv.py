@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from blocktime.sources.raw_csv import RawCsv
 
 POSITIONS = [2, 0]
-PIECES = ["a,b,c\n", "a,b,c\r\n", '"x\ny",,"z"\n', ",", ",", '"', '""', "\n", "\r\n", "\r", " ", "é", "\ufeff", "\0", "\\"]
+RECORDS = ["a,b,c\n", "a,b,c\r\n", '"x\ny",,"z"\n']
+PIECES = [*RECORDS, ",", ",", '"', '""', "\n", "\r\n", "\r", " ", "é", "\ufeff", "\0", "\\"]
 
 
 def records_line_by_line(text: str) -> list[list[str]]:

@@ -63,7 +63,8 @@ def test_links_equal_a_stack_of_aircraft_per_airport(spark, request, data):
         f"""WITH current AS ({plain_sql(QUERIES["flight_corrections_merge"])})
             SELECT flightdate, uniquecarrier, flightnum, leaves, record_id, origin, dest,
                    leaves + ((arrtime // 100 * 60 + arrtime % 100 - arrdelay - leaves) % 1440 + 1440) % 1440
-            FROM (SELECT *, ((deptime // 100 * 60 + deptime % 100 - depdelay) % 1440 + 1440) % 1440 AS leaves FROM current)
+            FROM (SELECT *, ((deptime // 100 * 60 + deptime % 100 - depdelay) % 1440 + 1440) % 1440 AS leaves
+                  FROM current)
             WHERE cancelled = 0 AND diverted = 0 AND leaves IS NOT NULL AND arrdelay IS NOT NULL
               AND least(deptime, arrtime) >= 0 AND deptime <= 2400 AND arrtime <= 2400
               AND deptime % 100 < 60 AND arrtime % 100 < 60""",
