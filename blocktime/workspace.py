@@ -14,6 +14,9 @@ from blocktime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Row groups of bounded length let many tasks share what one task wrote, such as the records of a huge archive.
+_SPLITTABLE = {"parquet.block.row.count.limit": 250_000}
+
 # The folders of the intermediate tables that this process has written and not yet discarded.
 _steps: list[str] = []
 
@@ -43,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = files.own_path(f"{shared_folder(spark)}/blocktime/step-")
     _steps.append(folder)
-    rows.write.parquet(folder)
+    rows.write.options(**_SPLITTABLE).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from blocktime import files
 from blocktime.tuning import across_cores, session_settings
@@ -14,6 +15,13 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_what_one_task_wrote_is_read_by_many(spark):
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": 1}):
+        stored = materialize(spark.range(0, 1_000_000, 1, 1))
+        per_task = [n for _, n in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_000 and max(per_task) <= 500_000
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
