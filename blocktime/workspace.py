@@ -17,8 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Row groups of bounded length let many tasks share what one task wrote, such as the records of a huge archive.
 _SPLITTABLE = {"parquet.block.row.count.limit": 250_000}
 
-# The folders of the intermediate tables that this process has written and not yet discarded.
-_steps: list[str] = []
+# The intermediate tables that this process has written and not yet discarded, with their folders.
+_steps: dict[DataFrame, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,9 +45,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = files.own_path(f"{shared_folder(spark)}/blocktime/step-")
-    _steps.append(folder)
-    rows.write.options(**_SPLITTABLE).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    try:
+        rows.write.options(**_SPLITTABLE).parquet(folder)
+    except Exception:
+        files.remove_own(spark, folder)
+        raise
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _steps[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        files.remove_own(table.sparkSession, _steps.pop(table))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -60,12 +71,11 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 @contextmanager
 def discarding_steps(spark: SparkSession) -> Iterator[None]:
     """Remove all tables that the process materializes during a block when it ends. Use results inside the block."""
-    n_before = len(_steps)
+    before = set(_steps)
     try:
         yield
     finally:
-        while len(_steps) > n_before:
-            files.remove_own(spark, _steps.pop())
+        discard(*(table for table in list(_steps) if table not in before and table.sparkSession is spark))
 
 
 @contextmanager
