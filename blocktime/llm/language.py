@@ -259,4 +259,5 @@ def _label(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.S
     starts, ends = words.starts[opening] - origins, words.starts[closing] + words.sizes[closing] - origins
     spans = pa.StructArray.from_arrays([names.take(path[opening]), starts, ends], ["lang", "start", "end"])
     spans = pa.ListArray.from_arrays(np.searchsorted(opening, words.first), spans)
-    return pa.StructArray.from_arrays([names.take(main), share * confidence, spans], ["lang_pred", "score", "spans"])
+    predicted = names.take(np.where(np.diff(words.first) > 0, main, len(model.languages)))
+    return pa.StructArray.from_arrays([predicted, share * confidence, spans], ["lang_pred", "score", "spans"])
