@@ -49,7 +49,7 @@ COUNTS = (
 
 _BASE_FAILED = f"counts.n_words < {MIN_WORDS} OR 2 * counts.n_repeat_words > counts.n_words"
 # The ladder: factors on the limits, from strict to lenient.
-_FACTORS = [2 ** (step / 8) for step in range(-4, 41)]
+_FACTORS = [2 ** (step / 8) for step in range(-32, 41)]
 _CUTOFFS = "stratum string, factor double, risk_bound double, n_good long, good_rejected long, bad_rejected long"
 # Strata are named by their value behind "=", which keeps these two names free.
 _NULL_STRATUM = "null"
