@@ -11,6 +11,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,12 @@ MIN_CHARS = 20
 PLACEHOLDER = "[SECRET]"
 RANDOM = "random"
 
+_KEYWORDS = "(?i:password|passwd|secret|token|api_?key)"
+_CANDIDATE_CHAR = "[A-Za-z0-9+/_=-]"
+
 # Per kind: a pattern whose group is the secret, and the secret's least length.
 PATTERNS = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+    "assign": (f"""(?a){_KEYWORDS}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
     "access": (r"(AKIA[A-Z0-9]+)", 16),
     "hex": (r"([0-9a-f]{32,})", 32),
 }
@@ -67,7 +71,13 @@ class SecretScanner:
     ):
         self._ranks = read_vocabulary(ranks_path, DEFAULT_RANKS)
         self._max_chars_per_token, self._min_chars = max_chars_per_token, min_chars
-        self._candidates = re.compile(f"[A-Za-z0-9+/_=-]{{{min_chars:d},}}")
+        self._candidates = re.compile(f"{_CANDIDATE_CHAR}{{{min_chars:d},}}")
+
+    def suspects(self, texts: pa.Array) -> Iterator[str | None]:
+        """Each text, or `None` if one fast pass shows that it lacks what every kind of secret needs."""
+        needed = f"{_KEYWORDS}|AKIA|{_CANDIDATE_CHAR}{{{min(self._min_chars, PATTERNS['hex'][1])}}}"
+        for text, suspect in zip(texts, pc.match_substring_regex(texts, needed).to_pylist()):
+            yield text.as_py() if suspect else None
 
     def spans(self, text: str) -> list[Span]:
         """By start, then kind. A random string is left out if a pattern has found the whole of it."""
@@ -122,7 +132,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def secrets(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.spans(text.as_py() or "") for text in texts], _SPANS)
+        return pa.array([shared.value.spans(text) if text else [] for text in shared.value.suspects(texts)], _SPANS)
 
     return docs.select("doc_id", secrets("text").alias("spans"))
 
@@ -131,12 +141,9 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner | None = None, placeh
     """All rows and columns of `docs`, with one placeholder in `text` for each secret or run of overlapping secrets."""
     shared = docs.sparkSession.sparkContext.broadcast(scanner or SecretScanner())
 
-    def changed(text: str) -> str | None:
-        redacted = shared.value.redact(text, placeholder)
-        return None if redacted == text else redacted
-
     @F.arrow_udf("string")
     def redacted_or_null(texts: pa.Array) -> pa.Array:
-        return pa.array([changed(text.as_py() or "") for text in texts], pa.string())
+        suspects = shared.value.suspects(texts)
+        return pa.array([text and shared.value.redact(text, placeholder) for text in suspects], pa.string())
 
     return docs.withColumn("text", F.coalesce(redacted_or_null("text"), "text"))
