@@ -18,9 +18,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 MAX_FILE_BYTES = 64 * 2**20
 
-_REMEMBERED_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 130
-_SAMPLE_CHUNKS = ["It's", " 42", "  words,", " \n\nor", " so", " "]
+_REMEMBERED_BYTES = 40 * 2**20
+_SAMPLE_TEXT = "It's 42  words, \n\nor so.\nÉté\nend "
 
 
 def read_vocabulary(path: str | None, default_name: str) -> str:
@@ -41,52 +40,52 @@ def load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, *parts = (
-        tokenizer.encode(text, add_special_tokens=False).ids for text in ["".join(_SAMPLE_CHUNKS), *_SAMPLE_CHUNKS]
-    )
-    added = tokenizer.get_added_tokens_decoder().values()
-    if whole != [token for part in parts for token in part] or any(" " in t.content or t.rstrip for t in added):
-        raise ValueError("the tokenizer must split its input before the space that follows a word")
+    added = (f"a {token.content} b\n{token.content}" for token in tokenizer.get_added_tokens_decoder().values())
+    for text in (_SAMPLE_TEXT, *added):
+        chunks, _ = _chunks(pa.array([text]))
+        whole, *parts = (tokenizer.encode(part, add_special_tokens=False).ids for part in [text, *chunks.to_pylist()])
+        if whole != [token for part in parts for token in part]:
+            raise ValueError("the tokenizer must split its input before the space or punctuation that follows a word")
     return tokenizer
 
 
 class ChunkEncoder:
-    """Cuts texts before the spaces that follow words, and has `encode_new` encode the chunks not seen before.
+    """Cuts texts at the ends of words, and has `encode_new` encode the chunks that it has not seen before.
 
-    Known chunks are forgotten all at once when they fill their memory; the frequent ones return at once.
+    When the known chunks fill their memory, the newer half is forgotten: frequent chunks come early.
     """
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self._encode_new = encode_new
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one binary value. A null text has none."""
-        data, offsets = flat_bytes(texts)
-        cuts = _cuts(data, offsets)
-        chunks = cut_bytes(data, cuts, pa.large_string()).dictionary_encode()
-        distinct = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
-        return cut_bytes(ids, id_offsets[np.searchsorted(cuts, offsets)], pa.large_binary()).cast(pa.binary())
-
-    def _ids_of(self, chunks: list[str]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, chunks))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        new = [chunks[place] for place in places]
-        for place, chunk, ids in zip(places, new, self._encode_new(new), strict=True):
-            found[place] = self._known[chunk] = ids
-            self._known_bytes += _BYTES_PER_ENTRY + len(chunk) + len(ids)
-        return found
-
-
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The text boundaries, and the spaces after visible ASCII or after U+00C0 to U+07FF, which hold no white space."""
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
+        while len(self._known) and self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._known, self._ids = (column[: len(column) // 2] for column in (self._known, self._ids))
+        (chunks, first), n_known = _chunks(texts), len(self._known)
+        numbered = pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        new_ids = self._encode_new(numbered.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist())
+        self._known = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.large_binary())])
+        ids, offsets = flat_bytes(self._ids.take(numbered.indices[n_known:]))
+        return cut_bytes(ids, offsets[first], pa.large_binary()).cast(pa.binary())
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of all texts, and the number of each text's first one.
+
+    A cut falls before a space that follows a visible character, before a comma or full stop that follows a letter,
+    and after a single line feed between a visible character and a letter. Visible here are printable ASCII and
+    U+00C0 to U+07FF, and letters are ASCII ones; anything else only makes chunks longer.
+    """
+    data, offsets = flat_bytes(texts)
+    visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - ord("a") < 26
+    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    is_cut[1:-1] = visible[:-1] & (data[1:] == ord(" "))
+    is_cut[1:-1] |= letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    is_cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
     is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts, pa.large_string()), np.searchsorted(cuts, offsets)
