@@ -31,7 +31,7 @@ END_OF_DOCUMENT = 1
 OPEN_WINDOWS = 64
 MAX_GAP = 16
 
-_PARTITIONS_PER_MERGE = 64
+_PARTITIONS_PER_MERGE = 8
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
     {
@@ -126,8 +126,8 @@ def pack_documents(
     A document is the ids of its `text` followed by `end_id`. Each id lies in exactly one piece, which names its
     `doc_id`, its `start` and `length` in the document, the document's `doc_tokens` and its `offset` in the sequence.
     Documents are cut where they are longer than a sequence, or where a window would otherwise be emitted with more
-    than `max_gap` tokens to spare; only one sequence per 64 partitions can be emptier than that. Sequences are
-    padded to `sequence_tokens` unless their length is a power of two. Their ids are unique but not consecutive.
+    than `max_gap` tokens to spare; only one sequence per eight partitions can be emptier than that. Sequences
+    are padded to `sequence_tokens` unless their length is a power of two. Their ids are unique but not consecutive.
 
     A null or empty text is the end id alone. Repeated rows and null ids are packed like any other, other columns are
     ignored, and an empty table gives no sequences.
