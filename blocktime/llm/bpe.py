@@ -30,8 +30,13 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_LETTER = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(0x100)) - set(_VISIBLE_BYTES)))
 }
+_LETTER_OF_BYTE = {byte: letter for letter, byte in _BYTE_OF_LETTER.items()}
 _WORD_ENDS_HERE = ""
 
+# Most chunks are a space and lower-case Latin-1 letters, which few tokenizers change or split.
+_PLAIN_LETTERS = "".join(filter(str.islower, map(chr, [*range(0x80), *range(0xDF, 0x100)])))
+_PLAIN_CHUNK = re.compile(f" [{_PLAIN_LETTERS}]+")
+
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, with_decoded: bool = False) -> DataFrame:
     """Per row of `docs`: `doc_id` and the `ids` of its `text`, as `tokenizers` gives them without special tokens added.
@@ -186,10 +191,17 @@ class Codec:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_new(self, chunks: list[str]) -> list[bytes]:
-        split = [list(self._words(chunk)) for chunk in chunks]
+        space = self._plain_space
+        split = [
+            [self._plain_word(chunk, space)] if space is not None and is_plain else list(self._words(chunk))
+            for chunk, is_plain in zip(chunks, map(_PLAIN_CHUNK.fullmatch, chunks))
+        ]
         ids = self._merges.encode({word for words in split for word in words if isinstance(word, str)})
         return [b"".join([ids.get(word, word) for word in words]) for words in split]
 
+    def _plain_word(self, chunk: str, space: str) -> str:
+        return self._merges.spell((space + chunk[1:]).encode().decode("latin-1").translate(_LETTER_OF_BYTE))
+
     def _words(self, chunk: str) -> Iterator[str | bytes]:
         """The spelt words of a chunk, and between them the ready ids of its special tokens."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -201,6 +213,13 @@ class Codec:
                 for word, _ in splitter.pre_tokenize_str(normalized):
                     yield self._merges.spell(word)
 
+    @cached_property
+    def _plain_space(self) -> str | None:
+        """What this tokenizer keeps of a plain chunk's space, or `None` if it does not leave such a chunk one word."""
+        sample = f" {_PLAIN_LETTERS}"
+        words = list(self._words(sample))
+        return next((space for space in ("", " ") if [self._plain_word(sample, space)] == words), None)
+
     @cached_property
     def _chunks(self) -> ChunkEncoder:
         return ChunkEncoder(self._encode_new)
