@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from blocktime.plans.network.routings import flown
 from blocktime.sources.tables import read_flights
-from blocktime.tuning import loop_settings
-from blocktime.workspace import materialize_measured
+from blocktime.tuning import loop_session
+from blocktime.workspace import discard, materialize_measured, reopened
 
 # When a group wants to merge with its closest neighbour. A flight inside a group has both its ends there.
 _RAISES_MODULARITY = "affinity > 0"
@@ -23,9 +23,11 @@ def find_regions(flights: DataFrame) -> DataFrame:
     ends = flown(flights).selectExpr("stack(2, origin, dest, dest, origin) AS (home, away)")
     links = ends.groupBy("home", "away").agg(F.count("*").alias("ends")).withColumn("airport", F.col("home"))
     links, overall = materialize_measured(links, n=F.count("*"), ends=F.expr("coalesce(sum(ends), 0)"))
-    with loop_settings(flights.sparkSession, overall["n"]):
-        links = _merge_while(links, _RAISES_MODULARITY, overall["ends"]).withColumn("community", F.col("home"))
-        links = _merge_while(links, _FLIES_MOSTLY_ELSEWHERE, overall["ends"])
+    links = reopened(links, loop_session(flights.sparkSession, overall["n"]))
+    communities = _merge_while(links, _RAISES_MODULARITY, overall["ends"])
+    named = communities.select(*links.columns, F.col("home").alias("community"))
+    links = reopened(_merge_while(named, _FLIES_MOSTLY_ELSEWHERE, overall["ends"]), flights.sparkSession)
+    discard(communities)
 
     airports = links.groupBy("home", "community", "airport").agg(
         F.expr("sum(if(home = away, ends, 0)) AS inside"), F.expr("sum(if(home = away, 0, ends)) AS across")
@@ -42,15 +44,17 @@ def find_regions(flights: DataFrame) -> DataFrame:
 
 def _merge_while(links: DataFrame, wants_to_merge: str, all_ends: int) -> DataFrame:
     """Merge groups until none wants to. A link leads from an `airport` of the group `home` to the group `away`."""
+    superseded = []
     while True:
         moves, columns = _moves(links, wants_to_merge, all_ends), links.columns
         for end in ("home", "away"):
             links = links.join(moves.toDF(end, f"new_{end}"), end, "left")
             links = links.withColumn(end, F.coalesce(f"new_{end}", end))
-        links, counts = materialize_measured(links, moved=F.count("new_home"))
-        links = links.select(columns)
+        stored, counts = materialize_measured(links, moved=F.count("new_home"))
+        discard(*superseded)
         if not counts["moved"]:
-            return links
+            return stored
+        links, superseded = stored.select(columns), [stored]
 
 
 def _moves(links: DataFrame, wants_to_merge: str, all_ends: int) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from blocktime.plans.network.routings import flown
 from blocktime.sources.tables import read_flights
-from blocktime.tuning import loop_settings
-from blocktime.workspace import materialize_measured
+from blocktime.tuning import loop_session
+from blocktime.workspace import discard, materialize_measured, reopened
 
 _STEPS_PER_PASS = 12
 
@@ -34,18 +34,19 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     if not 0 <= damping < 1:
         raise ValueError("the damping must be at least 0 and below 1")
     links, size = materialize_measured(_links(flights, damping), n=F.count("*"))
+    links = reopened(links, loop_session(flights.sparkSession, size["n"]))
     start = links.where("origin = dest").selectExpr("origin AS airport", "1D AS visits_0")
-    last_step, change_before, blending = F.col(f"visits_{_STEPS_PER_PASS}"), math.inf, True
-    with loop_settings(flights.sparkSession, size["n"]):
-        while True:
-            walked, sums = materialize_measured(_walk(start, links), **_pass_measures())
-            if 2 * damping * sums["change"] <= (1 - damping) * tolerance * sums["total"]:
-                return walked.select("airport", (last_step / sums["total"]).alias("score"))
-            # Plain steps always converge, so they take over for good if a blend ever fails to help.
-            blending &= sums["change"] < change_before * damping
-            change_before = sums["change"]
-            visits = _best_blend(sums["products"]) if blending else last_step
-            start = walked.select("airport", visits.alias("visits_0"))
+    last_step, change_before, blending, superseded = F.col(f"visits_{_STEPS_PER_PASS}"), math.inf, True, []
+    while True:
+        walked, sums = materialize_measured(_walk(start, links), **_pass_measures())
+        discard(*superseded)
+        if 2 * damping * sums["change"] <= (1 - damping) * tolerance * sums["total"]:
+            return reopened(walked, flights.sparkSession).select("airport", (last_step / sums["total"]).alias("score"))
+        # Plain steps always converge, so they take over for good if a blend ever fails to help.
+        blending &= sums["change"] < change_before * damping
+        change_before = sums["change"]
+        visits = _best_blend(sums["products"]) if blending else last_step
+        start, superseded = walked.select("airport", visits.alias("visits_0")), [walked]
 
 
 def _links(flights: DataFrame, damping: float) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -53,7 +53,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
                 spark.conf.set(name, value)
 
 
-def loop_settings(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
-    """Settings for many short stages over one table of known size, where adaptive planning only costs time."""
+def loop_session(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A session for many short stages over one table of known size, where adaptive planning only costs time.
+
+    It starts from the settings of `spark`, which stay as they are.
+    """
     tasks = max(_MIN_LOOP_TASKS, math.ceil(n_rows / _LOOP_ROWS_PER_TASK))
-    return session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks})
+    wanted = spark.conf.getAll | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    session = spark.newSession()
+    for name, value in wanted.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

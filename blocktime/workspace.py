@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ _SPLITTABLE = {"parquet.block.row.count.limit": 250_000}
 
 # The intermediate tables that this process has written and not yet discarded, with their folders.
 _steps: dict[DataFrame, str] = {}
+# Those of the innermost `discarding_steps` block. Jobs in other threads have blocks of their own.
+_block: ContextVar[list[DataFrame]] = ContextVar("steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,9 +55,23 @@ def materialize(rows: DataFrame) -> DataFrame:
         raise
     stored = spark.read.schema(rows.schema).parquet(folder)
     _steps[stored] = folder
+    _block.get([]).append(stored)
     return stored
 
 
+def reopened(table: DataFrame, spark: SparkSession) -> DataFrame:
+    """A table that `materialize` returned, for use in another session."""
+    return spark.read.schema(table.schema).parquet(_steps[table])
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows whose order must be kept or whose columns Parquet may not take."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned, once nothing will read them again."""
     for table in tables:
@@ -70,12 +87,15 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 @contextmanager
 def discarding_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove all tables that the process materializes during a block when it ends. Use results inside the block."""
-    before = set(_steps)
+    """Remove all tables that are materialized inside a block when it ends. Use results inside the block."""
+    made: list[DataFrame] = []
+    outer = _block.set(made)
     try:
         yield
     finally:
-        discard(*(table for table in list(_steps) if table not in before and table.sparkSession is spark))
+        _block.reset(outer)
+        for folder in filter(None, (_steps.pop(table, None) for table in made)):
+            files.remove_own(spark, folder)
 
 
 @contextmanager
@@ -91,5 +111,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def side_by_side[T](spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent jobs at the same time, so that the small ones fill idle cores."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [job.result() for job in running]

@@ -1,13 +1,16 @@
 """Where intermediate tables go, what is removed, and how work is spread."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from blocktime import files
-from blocktime.tuning import across_cores, session_settings
-from blocktime.workspace import discarding_steps, materialize, shared_folder
+from blocktime.plans.network.pagerank import pagerank
+from blocktime.tuning import across_cores, loop_session, session_settings
+from blocktime.workspace import discarding_steps, materialize, shared_folder, side_by_side
+from tests.datasets import flight, frame
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
@@ -33,7 +36,7 @@ def test_only_the_steps_of_a_block_are_discarded(spark, tmp_path):
         with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             earlier = materialize(spark.range(3))
             with discarding_steps(spark):
-                assert materialize(materialize(earlier)).count() == 3
+                assert materialize(*side_by_side(spark, [lambda: materialize(earlier)])).count() == 3
                 assert len(list(tmp_path.glob("*/step-*"))) == 3
     assert len(list(tmp_path.glob("*/step-*"))) == 1
     assert earlier.count() == 3
@@ -58,3 +61,18 @@ def test_only_narrow_scans_are_dealt_out(spark):
     assert across_cores(spark.range(0, 99, 1, 1), "id").rdd.getNumPartitions() == cores
     wide = spark.range(0, 99, 1, cores)
     assert across_cores(wide, "id") is wide
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    folder = Path(shared_folder(spark))
+    before = set(folder.glob("*/step-*"))
+    chain = [flight(n, origin=f"A{n}", dest=f"A{n + 1}") for n in range(15)]
+    assert pagerank(frame(spark, "flights", chain)).count() == 16
+    assert len(set(folder.glob("*/step-*")) - before) == 2
+
+
+def test_a_loop_leaves_the_settings_of_its_caller_alone(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        own = loop_session(spark, 10)
+    assert own.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert [session.conf.get("spark.sql.adaptive.enabled") for session in (spark, own)] == ["true", "false"]
