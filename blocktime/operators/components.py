@@ -1,6 +1,6 @@
 """Connected components of many separate networks, with no limit on the length of a chain.
 
-Networks of a checked size are dealt out to tasks. If any is larger, joins contract all of them instead.
+Networks of a checked size are dealt out to tasks. Those that are larger are contracted by joins.
 """
 
 from collections import Counter
@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.operators.skew import join_lookup
-from blocktime.workspace import materialize, materialize_measured
+from blocktime.operators.skew import join_lookup, join_sized, materialize_sized
+from blocktime.workspace import discard, materialize, materialize_measured
 
 LINKS_IN_TASK = 1_000_000
 
@@ -27,9 +27,16 @@ def connected_components(links: DataFrame, network: Sequence[str], links_in_task
     `links` has the text columns `a` and `b`, which must not be null. Direction and repeats play no role.
     """
     links = materialize(links.selectExpr(*network, "least(a, b) AS low", "greatest(a, b) AS high").distinct())
-    if links.groupBy(*network).count().where(f"count > {links_in_task:d}").isEmpty():
+    sizes = links.groupBy(*network).count()
+    name = F.to_json(F.struct(*network)).alias("network_name")
+    large, large_bytes = materialize_sized(sizes.where(f"count > {links_in_task:d}").select(name))
+    if not large_bytes:
         return _label_in_tasks(links, network)
-    return _label_by_joins(links, network)
+    small_links, large_links = (
+        join_sized(links.select("*", name), large, large_bytes, large.columns, how).select(links.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    return _label_in_tasks(small_links, network).unionByName(_label_by_joins(large_links, network))
 
 
 def _label_in_tasks(links: DataFrame, network: Sequence[str]) -> DataFrame:
@@ -80,7 +87,7 @@ def _contract_to_stars(links: DataFrame, network: Sequence[str]) -> DataFrame:
 
     Chains shrink by about half per pair of steps, and the number of links never grows.
     """
-    steps, idle_steps = cycle([_LARGE_STAR, _SMALL_STAR]), 0
+    steps, idle_steps, superseded = cycle([_LARGE_STAR, _SMALL_STAR]), 0, []
     while idle_steps < 2:
         end, moved_link = next(steps)
         smallest = links.groupBy(*network, "high").agg(F.min("low")).toDF(*network, end, "smallest")
@@ -92,5 +99,7 @@ def _contract_to_stars(links: DataFrame, network: Sequence[str]) -> DataFrame:
             .agg(F.bool_or("moved").alias("moved"))
         )
         moved, counts = materialize_measured(moved, moved=F.count_if("moved"))
+        discard(*superseded)
+        superseded = [moved]
         links, idle_steps = moved.drop("moved"), 0 if counts["moved"] else idle_steps + 1
     return links

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.operators.skew import materialize_sized, salted_join
+from blocktime.operators.skew import hot_key_condition, join_salting, materialize_sized
+from blocktime.tuning import dealt_out
 from blocktime.workspace import materialize, materialize_measured
 
 ROUTES_BYTES_IN_TASK = 16 * 2**20
@@ -40,29 +41,31 @@ def cheapest_paths(routes: DataFrame, bytes_in_task: int = ROUTES_BYTES_IN_TASK)
 
 def _search_routes_by_joins(routes: DataFrame) -> DataFrame:
     legs = routes.selectExpr("origin AS dest", "dest AS onward", "cost AS leg_cost")
+    hubs = hot_key_condition(legs, ["dest"], _HUB_ROUTES)
 
     def extend(found: DataFrame) -> DataFrame:
-        longer = salted_join(legs, found, ["dest"], hot_rows=_HUB_ROUTES)
+        longer = join_salting(legs, found, ["dest"], hubs)
         return longer.selectExpr("origin", "onward AS dest", "cost + leg_cost AS cost")
 
     return _improve_until_stable(routes, extend, ["origin", "dest"], "cost")
 
 
 def _search_from_each_origin(routes: DataFrame) -> DataFrame:
-    context = routes.sparkSession.sparkContext
-    onward = defaultdict(list)
-    for origin, dest, cost in routes.collect():
-        onward[origin].append((dest, cost))
-    network = context.broadcast(dict(onward))
+    """Every task is sent a copy of the routes, and searches from its share of the origins."""
+    shares = routes.sparkSession.sparkContext.defaultParallelism
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for origin in batch["origin"].to_pylist():
-                costs = _dijkstra(network.value, origin)
-                yield pa.record_batch({"origin": [origin] * len(costs), "dest": [*costs], "cost": [*costs.values()]})
+    def search(network: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        onward, share = defaultdict(list), 0
+        for batch in network:
+            share = batch["share"][0].as_py()
+            for origin, dest, cost in zip(*(batch[name].to_pylist() for name in ("origin", "dest", "cost"))):
+                onward[origin].append((dest, cost))
+        for origin in sorted(onward)[share::shares]:
+            costs = _dijkstra(onward, origin)
+            yield pa.record_batch({"origin": [origin] * len(costs), "dest": [*costs], "cost": [*costs.values()]})
 
-    origins = routes.repartition(context.defaultParallelism, "origin").select("origin").distinct()
-    return origins.mapInArrow(search, "origin string, dest string, cost double")
+    copies = routes.withColumn("share", F.expr(f"explode(sequence(0, {shares - 1:d}))"))
+    return dealt_out(copies, "share").groupBy("share").applyInArrow(search, routes.schema)
 
 
 def _dijkstra(onward: dict[str, list[tuple[str, float]]], origin: str) -> dict[str, float]:
@@ -124,9 +127,11 @@ def _search_one_day(legs: pa.Table, starts: Sequence[str], transfer_minutes: int
 
 def _search_days_by_joins(timetable: DataFrame, starts: Sequence[str], transfer_minutes: int) -> DataFrame:
     legs = timetable.selectExpr("day", "origin AS airport", "dest", "leaves", "arrives AS lands")
+    hubs = hot_key_condition(legs, ["day", "airport"])
 
     def extend(found: DataFrame) -> DataFrame:
-        catchable = salted_join(legs, found, ["day", "airport"]).where(f"leaves >= arrives + {transfer_minutes:d}")
+        onward = join_salting(legs, found, ["day", "airport"], hubs)
+        catchable = onward.where(f"leaves >= arrives + {transfer_minutes:d}")
         return catchable.selectExpr("start", "day", "dest AS airport", "lands AS arrives")
 
     first_legs = timetable.where(F.col("origin").isin(starts))
@@ -137,17 +142,20 @@ def _search_days_by_joins(timetable: DataFrame, starts: Sequence[str], transfer_
 def _improve_until_stable(
     candidates: DataFrame, extend: Callable[[DataFrame], DataFrame], keys: Sequence[str], value: str
 ) -> DataFrame:
-    """Keep the least `value` per key, and `extend` the rows that improved, until none does."""
-    best = candidates.limit(0)
+    """Keep the least `value` per key, and `extend` the rows that improved, until none does.
+
+    A pass writes only the rows that it improved.
+    """
+    known = candidates.limit(0)
     while True:
-        merged = (
-            best.withColumn("before", F.col(value))
+        improved = (
+            known.withColumn("before", F.col(value))
             .unionByName(candidates, allowMissingColumns=True)
             .groupBy(*keys)
-            .agg(F.min(value).alias(value), F.expr(f"coalesce(min({value}) < min(before), true) AS improved"))
+            .agg(F.min(value).alias(value), F.min("before").alias("before"))
+            .where(f"before IS NULL OR {value} < before")
         )
-        merged, counts = materialize_measured(merged, improved=F.count_if("improved"))
-        best = merged.drop("improved")
+        improved, counts = materialize_measured(improved.drop("before"), improved=F.count("*"))
         if not counts["improved"]:
-            return best
-        candidates = extend(merged.where("improved").drop("improved"))
+            return known.groupBy(*keys).agg(F.min(value).alias(value))
+        known, candidates = known.unionByName(improved), extend(improved)

@@ -58,22 +58,23 @@ def chain_starts(links: DataFrame) -> DataFrame:
     """Follow links from `node` to `parent` to the end. Returns each `node` with its `start` and the `steps` to it.
 
     Every pass lets a node jump to where its ancestor already points, so a chain of n links takes about
-    log2(n) passes, and finished nodes drop out of the work. The links must form chains without cycles.
+    log2(n) passes, and finished nodes drop out of the work. A node can only come to point at one that was asked
+    for in the pass before, so only those are joined again. The links must form chains without cycles.
     """
     active = links.selectExpr("node", "parent AS start", "1 AS steps")
-    finished: list[DataFrame] = []
+    ancestors, finished = active.withColumn("done", F.lit(False)), []
     while True:
-        ancestors = reduce(DataFrame.unionByName, finished, active.withColumn("done", F.lit(False))).selectExpr(
-            "node AS start", "start AS further", "steps AS more_steps", "done AS ancestor_done"
-        )
-        jumped = active.join(ancestors, "start", "left").selectExpr(
+        offered = ancestors.toDF("start", "further", "more_steps", "ancestor_done")
+        jumped = active.join(offered, "start", "left").selectExpr(
             "node",
             "coalesce(further, start) AS start",
             "steps + coalesce(more_steps, 0) AS steps",
             "coalesce(ancestor_done, true) AS done",
+            "if(ancestor_done, struct(start AS node, more_steps AS steps), NULL) AS via",
         )
         jumped, counts = materialize_measured(jumped, active=F.expr("count_if(NOT done)"))
-        finished.append(jumped.where("done"))
+        finished.append(jumped.where("done").select(active.columns))
         if not counts["active"]:
-            return reduce(DataFrame.unionByName, finished).drop("done")
-        active = jumped.where("NOT done").drop("done")
+            return reduce(DataFrame.unionByName, finished)
+        asked_for = jumped.where("via IS NOT NULL").select("via.node", "start", "via.steps", "done")
+        active, ancestors = jumped.where("NOT done").select(active.columns), jumped.drop("via").union(asked_for)

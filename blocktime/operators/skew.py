@@ -72,7 +72,13 @@ def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Shuffle join that deals the facts of each hot key over many tasks and copies only those keys' lookups."""
-    hot = hot_key_condition(facts, keys, hot_rows)
+    return join_salting(facts, lookup, keys, hot_key_condition(facts, keys, hot_rows), how)
+
+
+def join_salting(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Column | None, how: str = "inner"
+) -> DataFrame:
+    """Like `salted_join`, with the result of `hot_key_condition` for facts that are joined again and again."""
     if hot is None:
         return facts.join(lookup, list(keys), how)
     facts, lookup = _with_salt(facts, lookup, hot, "salt")
@@ -90,9 +96,14 @@ def join_salting_both(
 
 
 def _with_salt(dealt: DataFrame, copied: DataFrame, hot: Column | None, name: str) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of `dealt` one salt and each of `copied` all salts. Other rows get the salt 0."""
+    """Give each hot row of `dealt` one salt and each of `copied` all salts. Other rows get the salt 0.
+
+    The salt follows from the row and its partition, so a task that is run again deals its rows the same way.
+    """
     salts = F.lit(1) if hot is None else F.when(hot, _SALTS).otherwise(1)
-    one_salt, all_salts = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
+    hashable = [column for column, kind in dealt.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = F.spark_partition_id() if hot is None else F.when(hot, F.hash(F.spark_partition_id(), *hashable))
+    one_salt, all_salts = F.pmod(F.coalesce(spread, F.lit(0)), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     return dealt.withColumn(name, one_salt), copied.withColumn(name, all_salts)
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.clock import with_known_times
 from blocktime.functions.conditions import COMPLETED, LATE_MINUTES, known
-from blocktime.functions.keys import sort_prefix
 from blocktime.operators.prefix_sums import with_running_level
-from blocktime.operators.sequences import chain_starts
+from blocktime.operators.sequences import chain_starts, consecutive_pairs
 from blocktime.operators.versions import latest_versions
 from blocktime.plans.connections.transfers import through_links
 from blocktime.schema import FLIGHT_KEY
@@ -61,12 +60,13 @@ def _turnarounds(legs: DataFrame, taken: DataFrame, min_turn: int, max_ground: i
     events = materialize(arrivals.unionByName(free_ends("node", "origin", "sched_dep", leaves=True)))
     order = ["minute", "leaves", "record_id"]
     events = with_running_level(events, _STATION_DAY, order, F.expr("if(leaves, -1, 1)"), "on_ground")
-    level = F.expr("on_ground + CAST(leaves AS INT)")
-    same_level = Window.partitionBy(sort_prefix(_STATION_DAY), *_STATION_DAY, level).orderBy(*order)
+    levels = events.selectExpr(
+        *_STATION_DAY, *order, "on_ground + int(leaves) AS level", "2 * minute + int(leaves) AS moment"
+    )
     return (
-        events.withColumn("ready", F.lag(F.struct(*order)).over(same_level))
-        .where(f"leaves AND NOT ready.leaves AND minute - ready.minute <= {max_ground - min_turn:d}")
-        .selectExpr("record_id AS node", "ready.record_id AS parent")
+        consecutive_pairs(levels, [*_STATION_DAY, "level"], "moment", "record_id")
+        .where(f"later.leaves AND NOT earlier.leaves AND later.minute - earlier.minute <= {max_ground - min_turn:d}")
+        .selectExpr("later.record_id AS node", "earlier.record_id AS parent")
     )
 
 

@@ -47,9 +47,10 @@ def test_lookup_joins(spark, events, how):
         assert rows_of(join_lookup(facts, lookup, ["key"], how, limit)) == expected
 
 
-def test_the_pairs_of_a_hot_key_are_formed_in_many_tasks(spark):
+@pytest.mark.parametrize("partitions", [1, 32])
+def test_the_pairs_of_a_hot_key_are_formed_in_many_tasks(spark, partitions):
     one_key = "id DIV 10000 AS key"
-    many, few = (spark.range(0, n, 1, 32).selectExpr(one_key, f"id AS id_{n}") for n in (3200, 2))
+    many, few = (spark.range(0, n, 1, partitions).selectExpr(one_key, f"id AS id_{n}") for n in (3200, 2))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for sides in ((many, few), (few, many)):
             joined = join_salting_both(*sides, ["key"], HOT_ROWS)
@@ -92,14 +93,14 @@ def test_chain_starts(spark):
     assert_same_rows(found, [(n, 0, n) for n in range(1, 12)] + [(101, 100, 1)])
 
 
-@pytest.mark.parametrize("links_in_task", [10, 10**6])
+@pytest.mark.parametrize("links_in_task", [10, 30, 10**6])
 def test_connected_components(spark, links_in_task):
     rng = random.Random(2)
     chain, tangle = rng.sample([f"c{n}" for n in range(30)], 30), [f"t{n}" for n in range(12)]
     links = [(1, *pair) for pair in (*pairwise(chain), ("c7", "c7"), ("alone", "alone"))]
     links += [(2, *pair) for pair in (*pairwise(tangle), *(rng.sample(tangle, 2) for _ in range(20)))]
-    links += [(2, "hub", spoke) for spoke in ("", "c3", "c3", "É")]
-    pieces = [(1, chain), (1, ["alone"]), (2, tangle), (2, ["hub", "", "c3", "É"])]
+    links += [(2, "hub", spoke) for spoke in ("", "c3", "c3", "É")] + [(None, "x", "y")]
+    pieces = [(None, ["x", "y"]), (1, chain), (1, ["alone"]), (2, tangle), (2, ["hub", "", "c3", "É"])]
     found = connected_components(spark.createDataFrame(links, "net int, a string, b string"), ["net"], links_in_task)
     assert_same_rows(found, [(net, node, min(nodes), len(nodes)) for net, nodes in pieces for node in nodes])
 
