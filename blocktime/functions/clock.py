@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 MINUTES_PER_DAY = 1440
 LOCAL_TIMES = ("sched_dep", "actual_dep", "sched_arr", "actual_arr")
 
-# A delay of more minutes than this, some four thousand years, gives no usable time.
-_LONGEST_DELAY = 2**31 - 1
+# Timestamps reach some 290,000 years either way. A delay of more minutes than this could lead beyond them.
+_LONGEST_DELAY = 2**63 // 60_000_000 - 10_000 * 366 * MINUTES_PER_DAY
 
 
 def valid_clock(clock: str) -> str:
@@ -30,7 +30,7 @@ def _scheduled_minute(clock: str, delay: str) -> str:
 
 
 def _delayed(scheduled: str, delay: str) -> Column:
-    return F.expr(f"CASE WHEN {_usable_delay(delay)} THEN {scheduled} + CAST({delay} AS INT) END")
+    return F.expr(f"CASE WHEN {_usable_delay(delay)} THEN {scheduled} + CAST({delay} AS BIGINT) END")
 
 
 def scheduled_hour() -> Column:

@@ -3,9 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.operators.prefix_sums import with_running_total
+
 log = logging.getLogger(__name__)
 
 
@@ -25,12 +27,12 @@ class Evaluated:
 def area_under_roc(scored: DataFrame, outcome: str, probability: str) -> float | None:
     """The chance that a true row outscores a false one, ties counting half. `None` unless both kinds occur.
 
-    Rows are counted per distinct probability, so probabilities should have a fixed number of decimals.
+    Rows are counted per distinct probability, and those counts are summed range by range in many tasks.
     """
     counts = scored.groupBy(probability).agg(
         F.expr(f"CAST(count_if({outcome}) AS DOUBLE) AS hits"),
         F.expr(f"CAST(count_if(NOT {outcome}) AS DOUBLE) AS misses"),
     )
-    ordered = counts.withColumn("misses_so_far", F.sum("misses").over(Window.orderBy(probability)))
+    ordered = with_running_total(counts, [probability], F.col("misses"), "misses_so_far")
     area = "try_divide(sum(hits * (misses_so_far - misses / 2)), sum(hits) * sum(misses))"
     return ordered.selectExpr(area).first()[0]

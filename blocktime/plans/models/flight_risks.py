@@ -14,10 +14,6 @@ from blocktime.sources.tables import read_flights
 
 FIRST_SCORED_DAY = datetime.date(2024, 7, 1)
 
-# Minutes gained or lost in the air count up to this many, so that a delay misdated by a day teaches nothing.
-_EN_ROUTE_LIMIT = 30
-_PROBABILITY_STEPS = 100_000
-
 
 def _codes() -> dict[str, Column]:
     return {name: F.col(name) for name in ("uniquecarrier", "origin", "dest")}
@@ -28,10 +24,16 @@ def _split(flights: DataFrame, first_scored_day: datetime.date) -> tuple[DataFra
     return flights.where(~is_scored), flights.where(is_scored)
 
 
-def predict_arrival_delay(flights: DataFrame, first_scored_day: datetime.date = FIRST_SCORED_DAY) -> Evaluated:
-    """The arrival delay at take-off: the departure delay plus what the carrier and airports usually add or win."""
+def predict_arrival_delay(
+    flights: DataFrame, first_scored_day: datetime.date = FIRST_SCORED_DAY, en_route_limit: int = 30
+) -> Evaluated:
+    """The arrival delay at take-off: the departure delay plus what the carrier and airports usually add or win.
+
+    In training, minutes gained or lost in the air count up to `en_route_limit`, so that a delay misdated by a day
+    teaches nothing.
+    """
     training, scored = _split(flights.where(COMPLETED).where(known("depdelay", "arrdelay")), first_scored_day)
-    en_route = F.expr(f"greatest(least(arrdelay - depdelay, {_EN_ROUTE_LIMIT}), -{_EN_ROUTE_LIMIT})")
+    en_route = F.expr(f"greatest(least(arrdelay - depdelay, {en_route_limit:d}), -{en_route_limit:d})")
     predicted = Scorecard.fit(training, _codes(), en_route, prior_rows=50).predict(scored, "en_route")
     errors = predicted.selectExpr(
         "avg(abs(arrdelay - depdelay - en_route)) AS model_mae", "avg(abs(arrdelay - depdelay)) AS baseline_mae"
@@ -62,8 +64,7 @@ def _predict_risk(
     training: DataFrame, scored: DataFrame, features: Mapping[str, Column], outcome: str, name: str, prior_rows: float
 ) -> Evaluated:
     model = Scorecard.fit(training, features, F.col(outcome), prior_rows, log_odds=True)
-    rounded = f"rint({name} * {_PROBABILITY_STEPS}) / {_PROBABILITY_STEPS} AS {name}"
-    predictions = model.predict(scored, name).selectExpr("record_id", outcome, rounded)
+    predictions = model.predict(scored, name).select("record_id", outcome, name)
     return Evaluated(predictions, {"area_under_roc": area_under_roc(predictions, outcome, name)})
 
 

@@ -13,7 +13,6 @@ from blocktime.workspace import materialize
 FIRST_FORECAST_DAY = datetime.date(2024, 12, 1)
 
 _BASELINE_DAYS = 28
-_PROFILE_DAYS = 52 * 7
 
 
 def forecast_departures(
@@ -21,7 +20,7 @@ def forecast_departures(
 ) -> Evaluated:
     """Forecast each origin's departures from `first_day` on, and set the true counts beside them.
 
-    The forecast is the origin's recent level times the weekday's share in the last year of the whole network.
+    The forecast is the origin's recent level times the weekday's share in the whole history of the network.
     The level weighs each earlier day half as much every `half_life_days`, since services come and go. It is
     judged against the plain mean of the last four weeks.
     """
@@ -58,9 +57,8 @@ def forecast_departures(
 
 def _weekday_profile(history: DataFrame) -> tuple[list[float], int]:
     """Traffic relative to an average day for each day number modulo 7, and the days of history it rests on."""
-    recent = history.where(f"day >= -{_PROFILE_DAYS}")
-    weekdays = recent.groupBy(F.expr("pmod(day, 7)")).agg(F.sum("departures"), F.min("day")).collect()
-    history_days = max((-first for _, _, first in weekdays), default=_PROFILE_DAYS)
+    weekdays = history.groupBy(F.expr("pmod(day, 7)")).agg(F.sum("departures"), F.min("day")).collect()
+    history_days = max((-first for _, _, first in weekdays), default=_BASELINE_DAYS)
     totals = {weekday: total for weekday, total, _ in weekdays}
     mean = sum(totals.values()) / history_days
     occurrences = [(history_days + weekday) // 7 for weekday in range(7)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from blocktime.functions.clock import LOCAL_TIMES, with_known_times, with_local_times
+from blocktime.functions.clock import LOCAL_TIMES, local_timestamp, with_known_times, with_local_times
 from tests.comparing import rows_of
 from tests.datasets import flight, frame, odd_flights
 
@@ -12,3 +12,9 @@ def test_known_times_are_those_that_are_not_null(spark, times):
     extremes = [flight(1, depdelay=1e15), flight(2, arrdelay=-(2.0**31)), flight(3, depdelay=2.0**31 - 1)]
     flights = frame(spark, "flights", odd_flights(1000) + extremes)
     assert rows_of(with_known_times(flights, *times)) == rows_of(with_local_times(flights).dropna(subset=list(times)))
+
+
+def test_any_delay_that_a_timestamp_can_hold_gives_a_time(spark):
+    timed = with_known_times(frame(spark, "flights", [flight(1, depdelay=1e11)]), "actual_dep")
+    stamps = timed.select(local_timestamp("sched_dep").alias("due"), local_timestamp("actual_dep").alias("gone"))
+    assert rows_of(stamps.selectExpr("timestampdiff(MINUTE, due, gone)")) == [(10**11,)]
