@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField
 
-from blocktime.schema import FLIGHT_SCHEMA
+from blocktime.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
 # Spark's casts also take '2023', '5d' or 'NaN'; a field must have one of these forms before it is cast.
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d\z"
@@ -61,6 +61,15 @@ def field_text(fields: str, position: int) -> Column:
     )
 
 
+def with_flight_texts(lines: DataFrame, line: str) -> DataFrame:
+    """The lines that are not blank, with all their `fields` and the first eleven as the flight columns, in text.
+
+    The fields come from a generator, which keeps the planner from splitting the line anew for every filter on them.
+    """
+    split = lines.where(f"trim({line}) != ''").withColumn("fields", F.explode(F.array(split_fields(line))))
+    return split.withColumns({name: field_text("fields", position) for position, name in enumerate(FLIGHT_COLUMNS)})
+
+
 def _needs_quotes(text: str) -> str:
     holds_syntax = " OR ".join(f"contains({text}, {sign!r})" for sign in ',"\r\n')
     return f"{holds_syntax} OR ({text} NOT BETWEEN '!' AND '~' AND {text} RLIKE r'{_LEADING_SPACE}')"

@@ -1,17 +1,17 @@
 """Between flight CSV files and typed tables: loading, exporting, and finding the lines that would not survive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime import files
-from blocktime.functions.csv_text import field_text, flight_line, split_fields, unparsable_texts
+from blocktime.functions.csv_text import flight_line, unparsable_texts, with_flight_texts
 from blocktime.schema import FLIGHT_COLUMNS
 from blocktime.sinks.versioned import VersionedTable
-from blocktime.sources.flight_csv import read_flights_csv, register_view
+from blocktime.sources.flight_csv import mark_multiline, read_flights_csv, register_view
 from blocktime.sources.restore import restored_csv_folder
 from blocktime.sources.tables import read_flights, read_table
 from blocktime.tuning import across_cores
-from blocktime.workspace import fresh_folder
+from blocktime.workspace import fresh_folder, materialize
 
 
 def load_csv(spark: SparkSession, csv_folder: str, table_path: str, multiline: bool = False) -> DataFrame:
@@ -26,8 +26,16 @@ def load_csv(spark: SparkSession, csv_folder: str, table_path: str, multiline: b
 
 def export_csv(flights: DataFrame, folder: str) -> None:
     """Write typed flights to a new folder as the headerless UTF-8 lines that the ranking jobs read."""
-    with files.published(flights.sparkSession, folder) as draft:
-        flights.select(flight_line()).write.text(draft)
+    _write_lines(flights.select(flight_line().alias("line_text")), folder)
+
+
+def _write_lines(lines: DataFrame, folder: str) -> None:
+    spark, seen = lines.sparkSession, Observation()
+    broken = F.count_if(F.col("line_text").contains("\n")).alias("broken")
+    with files.published(spark, folder) as draft:
+        lines.select("line_text").observe(seen, broken).write.text(draft)
+        if seen.get["broken"]:
+            mark_multiline(spark, draft)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -35,9 +43,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     failed = (f"nvl2({text}, '{name}', NULL)" for name, text in unparsable_texts().items())
     width = len(FLIGHT_COLUMNS)
     return (
-        lines.where("trim(line_text) != ''")
-        .withColumn("fields", split_fields("line_text"))
-        .withColumns({name: field_text("fields", position) for position, name in enumerate(FLIGHT_COLUMNS)})
+        with_flight_texts(lines, "line_text")
         .withColumn("bad_columns", F.expr(f"concat_ws(',', {', '.join(failed)})"))
         .selectExpr(
             "file_name",
@@ -67,9 +73,9 @@ def flight_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed flights as CSV, and return the line of each record."""
-    flights = read_flights(spark, data_dir)
-    export_csv(flights, fresh_folder(spark, "export"))
-    return flights.select("record_id", flight_line().alias("line_text"))
+    lines = materialize(read_flights(spark, data_dir).select("record_id", flight_line().alias("line_text")))
+    _write_lines(lines, fresh_folder(spark, "export"))
+    return lines
 
 
 def flight_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

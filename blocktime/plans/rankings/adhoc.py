@@ -9,7 +9,7 @@ from blocktime import files
 from blocktime.sinks.reports import write_csv
 from blocktime.sources.flight_csv import read_flights_csv, register_view
 from blocktime.sources.restore import restored_csv_folder
-from blocktime.workspace import fresh_folder
+from blocktime.workspace import checkpointed, fresh_folder
 
 YEARLY_ORIGIN_PUNCTUALITY = """
 SELECT year(flightdate) AS flight_year, origin, count(*) AS n_flights,
@@ -30,14 +30,14 @@ def run_sql(
     parameters: Mapping[str, Any] | None = None,
     multiline: bool = False,
 ) -> DataFrame:
-    """Run `statement` on the typed view `ontime` and save the answer as CSV in a new folder.
+    """Run `statement` once on the typed view `ontime`, and save the answer as CSV in a new folder.
 
     `parameters` fill the statement's `:name` markers. The answer may be as large as the input, so it is
     not forced into one file; the files of an ordered answer follow each other by name.
     """
     files.require_absent(spark, output)
     register_view(read_flights_csv(spark, csv_folder, multiline))
-    answer = spark.sql(statement, dict(parameters or {}))
+    answer = checkpointed(spark.sql(statement, dict(parameters or {})))
     write_csv(answer, output)
     return answer
 

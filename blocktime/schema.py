@@ -23,8 +23,6 @@ FLIGHT_COLUMNS = tuple(FLIGHT_SCHEMA.names)
 FLIGHT_KEY = FLIGHT_COLUMNS[:5]
 FLIGHT_OUTCOME = FLIGHT_COLUMNS[5:]
 
-FLIGHT_TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in FLIGHT_COLUMNS])
-
 
 class RawField(NamedTuple):
     """Zero-based position and header name of a flight column in a raw file."""

@@ -1,29 +1,53 @@
-"""Folders of headerless eleven-column flight CSV files."""
+"""Folders of headerless eleven-column flight CSV files.
+
+Files are read as text, and one parser serves loads, streams and the quarantine. Lines end in LF or CRLF. Normally a
+line is a record, so that many tasks can share a file. A writer that has put a line break inside quotes leaves a mark
+in its folder, and only the files that the mark names have their lines joined.
+"""
+
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blocktime.functions.csv_text import with_flight_types
+from blocktime import files
+from blocktime.functions.csv_text import with_flight_texts, with_flight_types
 from blocktime.operators.skew import join_lookup
-from blocktime.schema import FLIGHT_TEXT_SCHEMA
+from blocktime.schema import FLIGHT_COLUMNS
 from blocktime.tuning import list_in_few_tasks
 
 VIEW_NAME = "ontime"
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+# The mark lists file names. Where they are unknown or more than this many, it is empty and stands for all files.
+MULTILINE_MARK = "_MULTILINE"
+_NAMES_IN_MARK = 1000
 
-CSV_OPTIONS = {"header": "false", "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
-_MULTILINE_OPTIONS = {"multiLine": "true", "lineSep": "\n"}
+_RECORD_TEXT = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
+_PLACED_LINE = (
+    "_metadata.file_path AS file_path",
+    "_metadata.file_block_start AS block",
+    "_metadata.file_name AS file_name",
+    "monotonically_increasing_id() AS place",
+    "value",
+)
 
 
 def read_flights_csv(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """Typed flights from all files below `folder`.
 
-    Blank lines are skipped, extra fields are ignored, and missing or unparsable fields are null. With
-    `multiline`, quoted fields may hold line breaks; lines must then end in LF, as the ingest writes them,
-    and each file is read by one task.
+    Blank lines are skipped, any number of extra fields is ignored, and missing or unparsable fields are null.
+    `multiline` treats all files as marked, for CSV from other writers.
     """
-    list_in_few_tasks(spark)
-    options = CSV_OPTIONS | (_MULTILINE_OPTIONS if multiline else {})
-    return with_flight_types(spark.read.schema(FLIGHT_TEXT_SCHEMA).options(**options).csv(folder))
+    plain, marked = _scan(spark, folder, multiline)
+    records = plain if marked is None else plain.unionByName(_joined_records(marked).select("value"))
+    return parse_flights(records)
+
+
+def parse_flights(records: DataFrame) -> DataFrame:
+    """Typed flights from the text source's column `value`, in a batch or a stream."""
+    texts = with_flight_texts(records.selectExpr(_RECORD_TEXT), "line_text")
+    return with_flight_types(texts.select(*FLIGHT_COLUMNS))
 
 
 def register_view(flights: DataFrame, name: str = VIEW_NAME) -> DataFrame:
@@ -33,19 +57,13 @@ def register_view(flights: DataFrame, name: str = VIEW_NAME) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line below `folder` as `file_name`, `line_no` (from 1) and `line_text`.
+    """Every line below `folder` as `file_name`, `line_no` (from 1) and `line_text`. Joined lines count as one.
 
     Large files are still read in blocks by many tasks. A first pass counts the lines of each block,
     which tells the second pass where its block starts.
     """
-    list_in_few_tasks(spark)
-    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_path",
-        "_metadata.file_block_start AS block",
-        "_metadata.file_name AS file_name",
-        "monotonically_increasing_id() AS place",
-        "value AS line_text",
-    )
+    plain, marked = _scan(spark, folder)
+    lines = plain.selectExpr(*_PLACED_LINE)
     so_far = Window.partitionBy("file_path").orderBy("block")
     shifts = (
         lines.groupBy("file_path", "block")
@@ -53,6 +71,48 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select("file_path", "block", (F.sum("n_lines").over(so_far) - F.col("last_place")).alias("shift"))
     )
     numbered = join_lookup(lines, shifts, ["file_path", "block"])
-    return numbered.selectExpr(
-        "url_decode(replace(file_name, '+', '%2B')) AS file_name", "place + shift AS line_no", "line_text"
+    numbered = numbered.selectExpr("file_name", "place + shift AS line_no", "value")
+    if marked is not None:
+        numbered = numbered.unionByName(_joined_records(marked))
+    return numbered.selectExpr("url_decode(replace(file_name, '+', '%2B')) AS file_name", "line_no", _RECORD_TEXT)
+
+
+def mark_multiline(spark: SparkSession, folder: str, file_names: DataFrame | None = None) -> None:
+    """Note that the named files in `folder`, or else all of them, hold line breaks inside quotes."""
+    names = [] if file_names is None else [name for (name,) in file_names.take(_NAMES_IN_MARK + 1)]
+    if names or file_names is None:
+        listed = "\n".join(names) if len(names) <= _NAMES_IN_MARK else ""
+        files.write_text(spark, files.own_path(f"{folder}/{MULTILINE_MARK}."), listed)
+
+
+def multiline_marks(spark: SparkSession, path: str) -> list[str]:
+    """The texts of the marks in a folder and its direct subfolders, or beside a single file."""
+    is_file = files.exists(spark, path) and files.is_file(spark, path)
+    folders = [posixpath.dirname(files.qualified(spark, path))] if is_file else [path, f"{path}/*"]
+    marks = (mark for folder in folders for mark in files.glob(spark, f"{folder}/{MULTILINE_MARK}.*"))
+    return [files.read_text(spark, mark) for mark in marks]
+
+
+def _scan(spark: SparkSession, folder: str, multiline: bool = False) -> tuple[DataFrame, DataFrame | None]:
+    """The lines of the plain files, and those of the marked ones if there are any. No file is read for both."""
+    list_in_few_tasks(spark)
+    lines = spark.read.options(**TEXT_OPTIONS).text(folder)
+    marks = [""] if multiline else multiline_marks(spark, folder)
+    if not marks:
+        return lines, None
+    is_marked = F.col("_metadata.file_name").isin("\n".join(marks).split("\n")) if all(marks) else F.lit(True)
+    return lines.where(~is_marked), lines.where(is_marked)
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """A line starts a record if an even number of quotes came before it. One task sorts each file."""
+    in_file = Window.partitionBy("file_path").orderBy("block", "place")
+    quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
+    return (
+        lines.selectExpr(*_PLACED_LINE)
+        .withColumn("starts", (F.sum(quotes).over(in_file) - quotes) % 2 == 0)
+        .withColumn("line_no", F.count_if("starts").over(in_file))
+        .groupBy("file_path", "file_name", "line_no")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(block, place, value))).value, '\n') AS value"))
+        .drop("file_path")
     )

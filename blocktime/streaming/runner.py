@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from blocktime import files
-from blocktime.functions.csv_text import with_flight_types
-from blocktime.schema import FLIGHT_TEXT_SCHEMA
-from blocktime.sources.flight_csv import CSV_OPTIONS
+from blocktime.sources.flight_csv import TEXT_OPTIONS, multiline_marks, parse_flights
 from blocktime.sources.tables import TABLE_SCHEMAS, table_path
 from blocktime.tuning import list_in_few_tasks
+from blocktime.workspace import discarding_steps
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 BATCH_BYTES = 256 * 2**30
@@ -42,9 +41,10 @@ def watch_flights_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watch_flights_csv(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Typed flights from the headerless CSV files that arrive below a folder."""
-    reader = file_stream(spark, max_files).schema(FLIGHT_TEXT_SCHEMA).options(**CSV_OPTIONS)
-    return with_flight_types(reader.csv(folder))
+    """Typed flights from the headerless CSV files that arrive below a folder, which must have one record per line."""
+    if multiline_marks(spark, folder):
+        raise ValueError(f"{folder} holds records that span lines, which only the batch jobs can read")
+    return parse_flights(file_stream(spark, max_files).options(**TEXT_OPTIONS).text(folder))
 
 
 class StreamJob(ABC):
@@ -84,5 +84,13 @@ class StreamJob(ABC):
 
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
-    """Hand each batch to `handle` with its number, which is the same when the batch is replayed."""
-    return stream.writeStream.outputMode(mode).foreachBatch(handle)
+    """Hand each batch to `handle` with its number, which is the same when the batch is replayed.
+
+    The intermediate tables of a batch are removed at its end.
+    """
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with discarding_steps(rows.sparkSession):
+            handle(rows, batch)
+
+    return stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)

@@ -3,8 +3,11 @@
 import pytest
 
 from blocktime.plans.ingest.csv_tables import export_csv, load_csv, quarantine_lines
+from blocktime.plans.rankings.adhoc import run_sql
 from blocktime.schema import FLIGHT_COLUMNS
 from blocktime.sources.flight_csv import read_flights_csv, read_numbered_lines
+from blocktime.streaming.rankings import AirportTraffic
+from blocktime.streaming.runner import watch_flights_csv
 from tests.comparing import assert_same_rows, rows_of
 from tests.datasets import GOLDEN_LINES, flight, frame, odd_flights, odd_lines, write_files
 
@@ -28,7 +31,7 @@ def test_export_reads_back(spark, tmp_path):
     flights = odd_flights(500) + extremes
     export_csv(frame(spark, "flights", flights), str(tmp_path / "csv"))
     expected = [tuple(None if row[name] == "" else row[name] for name in FLIGHT_COLUMNS) for row in flights]
-    assert_same_rows(read_flights_csv(spark, str(tmp_path / "csv"), multiline=True), expected)
+    assert_same_rows(read_flights_csv(spark, str(tmp_path / "csv")), expected)
 
 
 def test_loading_again_replaces_the_table(spark, tmp_path):
@@ -47,3 +50,31 @@ def test_every_line_is_sound_or_faulty(spark, tmp_path):
     sound = spark.read.parquet(str(tmp_path / "out" / "verdict=sound")).collect()
     assert faulty and sound
     assert sorted(row.line_no for row in faulty + sound) == [n for n, line in enumerate(lines, 1) if line.strip(" ")]
+
+
+def test_load_stream_and_quarantine_agree_on_what_a_record_is(spark, tmp_path):
+    lines = ["2024-01-01,AA,1,LAX,SFO" + "," * 50_000, "\t", "\x01", "  ", "\r", "2024-01-01,AA,1\r2,LAX,ORD\r"]
+    folder = write_files(tmp_path / "csv", {"a.csv": "\n".join(lines).encode()})
+    expected = [("1", "SFO"), ("1\r2", "ORD"), (None, None), (None, None)]
+    assert_same_rows(read_flights_csv(spark, folder).select("flightnum", "dest"), expected)
+    faulty = quarantine_lines(read_numbered_lines(spark, folder), str(tmp_path / "out"))
+    assert rows_of(faulty.select("line_no", "field_count")) == [(1, 50_005), (2, 1), (3, 1), (6, 5)]
+    traffic = AirportTraffic(spark, str(tmp_path / "job")).run(watch_flights_csv(spark, folder))
+    assert rows_of(traffic.select("airport", "total")) == [("LAX", 2), ("ORD", 1), ("SFO", 1)]
+
+
+def test_records_that_span_lines_and_blocks(spark, tmp_path, small_blocks):
+    numbers = [f'{n}\n\n"\r\n' * 40 for n in range(20)]
+    export_csv(frame(spark, "flights", [flight(0, flightnum=own) for own in numbers]), str(tmp_path / "csv"))
+    without_mark = {path.name: path.read_bytes() for path in tmp_path.glob("csv/part*")}
+    other_writer = write_files(tmp_path / "other", without_mark)
+    for flights in (read_flights_csv(spark, str(tmp_path / "csv")), read_flights_csv(spark, other_writer, True)):
+        assert sorted(row.flightnum for row in flights.collect()) == sorted(numbers)
+    with pytest.raises(ValueError, match="span lines"):
+        watch_flights_csv(spark, str(tmp_path / "csv"))
+
+
+def test_a_statement_runs_once(spark, tmp_path):
+    folder = write_files(tmp_path / "csv", {"a.csv": GOLDEN_LINES[0]})
+    answer = run_sql(spark, folder, "SELECT unix_micros(now()) AS at FROM ontime", str(tmp_path / "answer"))
+    assert [path.read_text() for path in tmp_path.glob("answer/*.csv")] == [f"at\n{answer.first().at}\n"]
