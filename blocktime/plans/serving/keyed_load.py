@@ -15,9 +15,7 @@ from blocktime.sources.tables import read_flights
 from blocktime.workspace import fresh_folder, materialize, side_by_side
 
 
-def upsert_rankings(
-    flights: DataFrame, serving_folder: str, compact: bool = False
-) -> tuple[DataFrame, list[LoadReport]]:
+def upsert_rankings(flights: DataFrame, serving_folder: str) -> tuple[DataFrame, list[LoadReport]]:
     """Upsert the three rankings of all airports.
 
     Returns what the tables hold afterwards, with the number of entries that each row overwrote in this
@@ -28,7 +26,7 @@ def upsert_rankings(
 
     def load(ranking: DelayRanking) -> tuple[DataFrame, LoadReport]:
         spec, entries = ranking.table, entries_from(totals, ranking)
-        table = ServingTable(spark, serving_folder, spec, compact)
+        table = ServingTable(spark, serving_folder, spec)
         report = table.upsert(entries)
         ties = one_per_key(entries, spec).where("overwritten > 0").drop(spec.entity)
         stored = table.read().join(ties, list(spec.primary_key), "left")
@@ -40,5 +38,5 @@ def upsert_rankings(
 
 def serving_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three serving tables loaded by primary key, with the entries that each surviving one overwrote."""
-    contents, _ = upsert_rankings(read_flights(spark, data_dir), fresh_folder(spark, "serving"), compact=True)
+    contents, _ = upsert_rankings(read_flights(spark, data_dir), fresh_folder(spark, "serving"))
     return contents

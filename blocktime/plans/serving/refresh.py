@@ -28,7 +28,13 @@ class IncrementalRanking:
             *ranking.keys, "1L AS n_flights", f"{ranking.measure} AS delay_sum"
         )
         if self.table.store.exists():
-            amounts = amounts.unionByName(self.table.read().select(*amounts.columns))
+            stored = self.table.read()
+            if not set(amounts.columns) <= set(stored.columns):
+                raise ValueError(
+                    f"{self.table.store.path} was published whole and lacks the counts behind its means, "
+                    "so nothing can be added to it; keep the refreshed table in a serving folder of its own"
+                )
+            amounts = amounts.unionByName(stored.select(*amounts.columns))
         totals = (
             amounts.groupBy(*ranking.keys)
             .agg(F.sum("n_flights").alias("n_flights"), F.sum("delay_sum").alias("delay_sum"))

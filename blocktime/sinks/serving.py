@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.conditions import known
 from blocktime.sinks.versioned import Batch, VersionedTable
+from blocktime.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -53,12 +54,16 @@ class OnTie(StrEnum):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How the entries of one load fared: stored, refused for a null in the key, or lost to a tied entry."""
+    """How the entries of one load fared: stored, refused for a null in the key, or lost to a tied entry.
+
+    A load is `skipped` if the table has taken its batch before.
+    """
 
     table: str
     stored: int
     refused: int
     overwritten: int
+    skipped: bool = False
 
 
 def one_per_key(entries: DataFrame, spec: ServingSpec) -> DataFrame:
@@ -95,6 +100,9 @@ class ServingTable:
 
     def replace(self, entries: DataFrame, on_tie: OnTie = OnTie.KEEP, batch: Batch | None = None) -> LoadReport:
         """Make `entries` the whole table. They are read twice, so materialize them if they are costly."""
+        if self.store.has_applied(batch):
+            log.info("%s: skipped, as it already holds the load %s", self.spec.name, batch)
+            return LoadReport(self.spec.name, 0, 0, 0, skipped=True)
         report = self._assess(entries, on_tie)
         self.write(self._admitted(entries, on_tie), batch)
         return report
@@ -107,27 +115,25 @@ class ServingTable:
         return report
 
     def synchronize(self, entries: DataFrame) -> None:
-        """Upsert the entries that are new or changed and delete those that are gone, all in one step.
+        """Make `entries` all that the table holds for their origins, in one step. Other origins stay as they are.
 
-        If nothing differs, nothing is written, and clients keep their version.
+        Only folders in which an entry is new, changed or gone are rewritten. If there is none, clients keep their
+        version.
         """
         if not self.store.exists():
             self.write(entries)
             return
-        stored, columns = self.read(), list(self.spec.types)
-        upserts, deletes = entries.join(stored, columns, "left_anti"), stored.join(entries, columns, "left_anti")
-        if not upserts.unionByName(deletes).isEmpty():
-            self.write(stored.join(deletes, columns, "left_anti").unionByName(upserts))
+        with cached(self._with_folder(entries)) as offered:
+            stored = self.store.read_partitions_of(offered)
+            wanted = offered.unionByName(stored.join(offered, "origin", "left_anti"))
+            differences = wanted.unionByName(stored).groupBy(wanted.columns).count().where("count = 1")
+            folder = F.col(_FOLDER_COLUMN) if self.store.partition_by else F.lit("")
+            if changed := [name for (name,) in differences.select(folder).distinct().collect()]:
+                self.store.replace_partitions(self._laid_out(wanted.where(folder.isin(changed))))
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Lay out rows that need no checks as the whole table. They may carry further columns."""
-        order = [*self.spec.primary_key, self.spec.entity]
-        if self.store.partition_by:
-            tasks = rows.sparkSession.sparkContext.defaultParallelism
-            rows = rows.withColumn(_FOLDER_COLUMN, _origin_folder(F.col("origin"))).repartition(tasks, _FOLDER_COLUMN)
-            self.store.replace(rows.sortWithinPartitions(_FOLDER_COLUMN, *order), batch)
-        else:
-            self.store.replace(rows.repartition("origin").sortWithinPartitions(*order), batch)
+        self.store.replace(self._laid_out(self._with_folder(rows)), batch)
 
     def export(self, connector: str, options: Mapping[str, str]) -> None:
         """Replace the table of the same name in a key-value store, through that store's Spark connector.
@@ -139,6 +145,14 @@ class ServingTable:
         entries = self._admitted(self.store.read(), OnTie.OVERWRITE)
         entries.write.format(connector).options(**{"table": self.spec.name, **options}).mode("overwrite").save()
 
+    def _with_folder(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_FOLDER_COLUMN, _origin_folder(F.col("origin"))) if self.store.partition_by else rows
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        spread = rows.repartition(tasks, _FOLDER_COLUMN) if self.store.partition_by else rows.repartition("origin")
+        return spread.sortWithinPartitions(*self.store.partition_by, *self.spec.primary_key, self.spec.entity)
+
     def _stored(self) -> DataFrame:
         return self.store.read(", ".join(f"{name} {kind}" for name, kind in self.spec.types.items()))
 

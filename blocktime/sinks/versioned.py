@@ -49,12 +49,21 @@ class StagedWrite:
 
 
 class VersionedTable:
-    """A table at `path`. Writers name its partition columns; readers need not."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    """A table at `path`. Writers name its partition columns, and may order and bound its files; readers need not."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        file_rows: int | None = None,
+    ):
         self.spark = spark
         self.path = files.qualified(spark, path)
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
+        self._options = {"maxRecordsPerFile": file_rows} if file_rows else {}
 
     def version(self) -> Version:
         newest = files.last_match(self.spark, f"{self.path}/_versions/[0-9]*.json")
@@ -137,7 +146,9 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, prefix: str) -> str:
         folder = f"{prefix}{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.options(**self._options).partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         return folder
 
     def _with_appends_merged(self, version: Version) -> list[str]:

@@ -11,7 +11,7 @@ from blocktime.plans.quality.corrections import CurrentFlights, flight_correctio
 from blocktime.plans.quality.restatement import restate
 from blocktime.plans.quality.rules import validate
 from blocktime.plans.rankings.top_ten import top_ten_carriers_per_origin
-from blocktime.plans.serving.keyed_load import upsert_rankings
+from blocktime.plans.serving.keyed_load import serving_keyed_upsert, upsert_rankings
 from blocktime.plans.serving.lookups import answer_lookups, explain_misses, publish_all_airports
 from blocktime.plans.serving.refresh import IncrementalRanking
 from blocktime.sinks.serving import CARRIERS_FROM_ORIGIN, CARRIERS_ON_ROUTE, LoadReport, ServingTable
@@ -147,6 +147,23 @@ def test_loading_twice_changes_nothing(spark, odd_dir, tmp_path):
     assert sum(report.overwritten for report in reports) == sum(row.overwritten for row in once.collect()) > 0
 
 
+def test_the_keyed_load_has_a_folder_per_origin(spark, odd_dir):
+    stored = [path for path in serving_keyed_upsert(spark, odd_dir).inputFiles() if "/top10" in path]
+    assert sum("/origin_code=LAX/" in path for path in stored) == 3 and all("/origin_code=" in path for path in stored)
+
+
+def test_a_repeated_load_says_that_it_was_skipped(spark, tmp_path):
+    table = ServingTable(spark, str(tmp_path), CARRIERS_FROM_ORIGIN)
+    reports = [table.replace(spark.createDataFrame([("LAX", "AA", 1.0)], ENTRY), batch="run") for _ in range(2)]
+    assert [(report.stored, report.skipped) for report in reports] == [(1, False), (0, True)]
+
+
+def test_a_table_without_totals_refuses_a_refresh(spark, tmp_path):
+    ServingTable(spark, str(tmp_path), CARRIERS_FROM_ORIGIN).replace(spark.createDataFrame([("LAX", "AA", 1.0)], ENTRY))
+    with pytest.raises(ValueError, match="lacks the counts"):
+        IncrementalRanking(spark, str(tmp_path)).apply(frame(spark, "flights", [flight(1)]), "first")
+
+
 def test_every_lookup_is_answered_or_explained(spark, odd_dir, tmp_path):
     publish_all_airports(read_flights(spark, odd_dir), str(tmp_path))
     lookups = read_table(spark, odd_dir, "ranking_lookups")
