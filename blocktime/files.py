@@ -1,12 +1,11 @@
 """File operations that Spark's readers and writers lack, on any file system the cluster can reach."""
 
-import json
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _own_paths: set[str] = set()
 
@@ -49,10 +48,9 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """Like `scan.inputFiles()`, but fetched in one call instead of one call per file."""
-    encoder = _java(scan.sparkSession, "com.fasterxml.jackson.databind.ObjectMapper")()
-    return json.loads(encoder.writeValueAsString(scan._jdf.inputFiles()))
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

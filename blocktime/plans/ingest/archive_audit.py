@@ -19,7 +19,14 @@ _FILES_NAMED_IN_ERROR = 100
 
 
 class LayoutError(ValueError):
-    """Some archives do not have the expected columns at the positions that the ingest reads."""
+    """Some archives do not have the expected columns at the positions that the ingest reads.
+
+    All of them are listed in the Parquet table at `report`.
+    """
+
+    def __init__(self, n_files: int, first_names: Sequence[str], report: str):
+        super().__init__(f"{n_files} files, listed in {report}: unexpected column layout in {', '.join(first_names)}")
+        self.report = report
 
 
 def member_inventory(archives: DataFrame) -> DataFrame:
@@ -61,8 +68,9 @@ def _require_no_mismatch(checked: DataFrame) -> None:
     drifted = checked.where("mismatches > 0")
     if n_files := drifted.count():
         names = [row.file_path for row in drifted.orderBy("file_path").take(_FILES_NAMED_IN_ERROR)]
-        more = f" and {n_files - len(names)} more" if n_files > len(names) else ""
-        raise LayoutError(f"unexpected column layout in {', '.join(names)}{more}")
+        report = fresh_folder(checked.sparkSession, "drifted-headers")
+        drifted.write.parquet(report)
+        raise LayoutError(n_files, names + ["..."] * (n_files > len(names)), report)
 
 
 def quarantine_records(archives: DataFrame, folder: str, layout: Sequence[RawField] = RAW_LAYOUT) -> DataFrame:

@@ -10,37 +10,33 @@ from blocktime import files
 from blocktime.operators.prefix_sums import with_running_total
 from blocktime.operators.skew import join_lookup
 from blocktime.schema import FLIGHT_COLUMNS, RAW_LAYOUT, RawField
-from blocktime.sinks.reports import CSV_WRITE_OPTIONS
+from blocktime.sinks.versioned import VersionedTable
 from blocktime.sources.archives import DROPPED_ROW, FILE_ROW, FLIGHT_ROW, unpack
+from blocktime.sources.flight_csv import mark_multiline, read_numbered_lines
 from blocktime.sources.restore import restored_archives
+from blocktime.sources.tree import list_tree
 from blocktime.sources.zip_archive import USABLE
-from blocktime.workspace import fresh_folder, materialize, side_by_side
+from blocktime.workspace import fresh_folder, materialize_measured, side_by_side
 
 log = logging.getLogger(__name__)
 
 # The name of an archive's output, from the archive's place in the walk over the download tree.
 OUTPUT_NAME_FORMAT = "On_Time_Filtered_%04d.csv"
 
-_RECORDS_PER_FILE = 2_000_000
 
+def _numbered(archives: DataFrame) -> DataFrame:
+    """Add each file's place in a sorted walk of the tree, and the output name that goes with it."""
+    ordered = archives.withColumn("segments", F.split("file_path", "/"))
+    return with_running_total(ordered, ["segments"], F.lit(1), "place").selectExpr(
+        *archives.columns, "place - 1 AS walk_index", f"format_string('{OUTPUT_NAME_FORMAT}', place - 1) AS output_name"
+    )
 
-def manifest_of(unpacked: DataFrame) -> DataFrame:
-    """One row per file: its place in a sorted walk of the tree, its status, output name and record counts.
 
-    Files that give no output keep their number, so the numbering of the outputs has gaps.
-    """
-    found = unpacked.where(FILE_ROW).selectExpr(
-        "file_path", "split(file_path, '/') AS segments", "status", "kept", "rejected"
-    )
-    numbered = with_running_total(found, ["segments"], F.lit(1), "place")
-    return numbered.selectExpr(
-        "file_path",
-        "place - 1 AS walk_index",
-        "status",
-        f"CASE WHEN status = '{USABLE}' THEN format_string('{OUTPUT_NAME_FORMAT}', place - 1) END AS output_name",
-        "kept",
-        "rejected",
-    )
+def _manifest(numbered: DataFrame, unpacked: DataFrame) -> DataFrame:
+    """One row per file. Files that give no output keep their number, so the numbering of the outputs has gaps."""
+    output_name = f"if(status = '{USABLE}', output_name, NULL) AS output_name"
+    found = numbered.join(unpacked.where(FILE_ROW), "file_path")
+    return found.selectExpr("file_path", "walk_index", "status", output_name, "kept", "rejected")
 
 
 def faults_of(unpacked: DataFrame, condition: str = DROPPED_ROW) -> DataFrame:
@@ -51,46 +47,81 @@ def faults_of(unpacked: DataFrame, condition: str = DROPPED_ROW) -> DataFrame:
 
 
 def ingest_archives(
-    archives: DataFrame, output: str, layout: Sequence[RawField] = RAW_LAYOUT, by_header: bool = False
-) -> DataFrame:
-    """Cut every record of the usable archives to the eleven flight columns, and return them as text.
-
-    `output` must not exist and appears only when complete. It holds `csv/archive=<output name>/` with each
-    archive's headerless CSV, `manifest/` with one row per file, and `rejects/` with the skipped files and
-    short records. Every archive is unpacked once; a bad one affects no other. Fields are picked by position,
-    or with `by_header` by the names in each archive's header.
+    archives: DataFrame,
+    output: str,
+    layout: Sequence[RawField] = RAW_LAYOUT,
+    by_header: bool = False,
+    with_records: bool = False,
+) -> DataFrame | None:
+    """Cut every record of the usable archives to the eleven flight columns.
+
+    `output` must not exist and appears only when complete. It holds `csv/` with one headerless file per archive,
+    `manifest/` with one row per file, and `rejects/` with the skipped files and short records. The task that unpacks
+    an archive writes its file, in record order; a bad archive affects no other. Fields are picked by position, or
+    with `by_header` by the names in each archive's header. `with_records` also stores the records, with their
+    archive and number, and returns them.
     """
     spark = archives.sparkSession
     with files.published(spark, output) as draft:
-        unpacked = materialize(unpack(archives, layout, by_header=by_header))
-        records = unpacked.where(FLIGHT_ROW).select("file_path", "record_no", *FLIGHT_COLUMNS)
+        manifest, unpacked = _write_files(archives, f"{draft}/csv", layout, by_header, with_records)
         side_by_side(
             spark,
             [
-                lambda: _write_by_archive(records, _stored_manifest(unpacked, f"{draft}/manifest"), f"{draft}/csv"),
+                lambda: manifest.write.parquet(f"{draft}/manifest"),
                 lambda: faults_of(unpacked).write.parquet(f"{draft}/rejects"),
                 lambda: _log_totals(unpacked),
             ],
         )
-    return records
+    return unpacked.where(FLIGHT_ROW).select("file_path", "record_no", *FLIGHT_COLUMNS) if with_records else None
 
 
-def write_manifest(archives: DataFrame, folder: str, layout: Sequence[RawField] = RAW_LAYOUT) -> DataFrame:
-    """Write the manifest of the archives to a new folder without ingesting them."""
-    files.require_absent(archives.sparkSession, folder)
-    return _stored_manifest(materialize(unpack(archives, layout, sound_records=False).where(FILE_ROW)), folder)
-
+def filter_archives(archives: DataFrame, folder: str, layout: Sequence[RawField] = RAW_LAYOUT) -> DataFrame:
+    """Write the numbered files straight into `folder`, over those of an earlier run, and return the manifest.
 
-def _stored_manifest(unpacked: DataFrame, folder: str) -> DataFrame:
-    manifest = manifest_of(unpacked)
-    manifest.write.parquet(folder)
-    return unpacked.sparkSession.read.schema(manifest.schema).parquet(folder)
+    The tables `_manifest` and `_rejects` lie beside them. If the tree has changed so that an earlier file is not
+    written again, it is left in place and the run fails, since its records would otherwise count twice.
+    """
+    spark = archives.sparkSession
+    is_rerun = files.exists(spark, folder)
+    manifest, unpacked = _write_files(archives, folder, layout)
+    stored, rejects = (VersionedTable(spark, f"{folder}/{name}") for name in ("_manifest", "_rejects"))
+    side_by_side(
+        spark,
+        [lambda: stored.replace(manifest), lambda: rejects.replace(faults_of(unpacked)), lambda: _log_totals(unpacked)],
+    )
+    if is_rerun:
+        outputs = list_tree(spark, folder).where(F.col("file_path").like(OUTPUT_NAME_FORMAT.replace("%04d", "%")))
+        stale = outputs.selectExpr("file_path AS output_name").join(stored.read(), "output_name", "left_anti")
+        n_stale, first = stale.agg(F.count("*"), F.min("output_name")).first()
+        if n_stale:
+            raise FileExistsError(f"{folder} holds {n_stale} older files that its manifest lacks, such as {first}")
+    return stored.read()
 
 
-def _write_by_archive(records: DataFrame, manifest: DataFrame, folder: str) -> None:
-    named = join_lookup(records, manifest.selectExpr("file_path", "output_name AS archive"), ["file_path"])
-    in_order = named.sortWithinPartitions("archive", "record_no").select("archive", *FLIGHT_COLUMNS)
-    in_order.write.partitionBy("archive").options(maxRecordsPerFile=_RECORDS_PER_FILE, **CSV_WRITE_OPTIONS).csv(folder)
+def write_manifest(archives: DataFrame, folder: str, layout: Sequence[RawField] = RAW_LAYOUT) -> DataFrame:
+    """Write the manifest of the archives to a new folder without ingesting them."""
+    spark = archives.sparkSession
+    with files.published(spark, folder) as draft:
+        manifest = _manifest(_numbered(archives), unpack(archives, layout, sound_records=False))
+        manifest.write.parquet(draft)
+    return spark.read.schema(manifest.schema).parquet(folder)
+
+
+def _write_files(
+    archives: DataFrame, folder: str, layout: Sequence[RawField], by_header: bool = False, with_records: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Number the archives and unpack each to its file. Returns the manifest and the rows of `unpack`."""
+    spark, numbered = archives.sparkSession, _numbered(archives)
+    files.make_folder(spark, folder)
+    targets = numbered.withColumn("csv_path", F.concat(F.lit(f"{files.qualified(spark, folder)}/"), "output_name"))
+    unpacked, found = materialize_measured(
+        unpack(targets, layout, with_records, by_header), multiline=F.expr("count_if(lines_written > kept)")
+    )
+    if found["multiline"]:
+        mark_multiline(spark, folder, _manifest(numbered, unpacked.where("lines_written > kept")).select("output_name"))
+    failed = unpacked.where(f"{FILE_ROW} AND status != '{USABLE}'").selectExpr("file_path", "true AS failed")
+    valid = join_lookup(unpacked, failed, ["file_path"], "left").where(f"{FILE_ROW} OR failed IS NULL").drop("failed")
+    return _manifest(numbered, unpacked), valid
 
 
 def _log_totals(unpacked: DataFrame) -> None:
@@ -101,12 +132,23 @@ def _log_totals(unpacked: DataFrame) -> None:
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the download tree and cut every record to the eleven flight columns."""
-    return ingest_archives(restored_archives(spark, data_dir), fresh_folder(spark, "ingest"))
+    return ingest_archives(restored_archives(spark, data_dir), fresh_folder(spark, "ingest"), with_records=True)
 
 
 def archive_ingest_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest with columns found by name, which also reads archives whose layout has drifted."""
-    return ingest_archives(restored_archives(spark, data_dir), fresh_folder(spark, "ingest"), by_header=True)
+    archives = restored_archives(spark, data_dir)
+    return ingest_archives(archives, fresh_folder(spark, "ingest"), by_header=True, with_records=True)
+
+
+def archive_filtered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One numbered CSV file per usable archive, read back record by record. An empty file gives the position 0."""
+    folder = fresh_folder(spark, "filtered")
+    outputs = filter_archives(restored_archives(spark, data_dir), folder).where("output_name IS NOT NULL")
+    records = read_numbered_lines(spark, folder).toDF("output_name", "output_position", "record_text")
+    empty = outputs.where("kept = 0").selectExpr("file_path", "output_name", "0L AS output_position")
+    named = join_lookup(records, outputs.select("file_path", "output_name"), ["output_name"])
+    return empty.unionByName(named, allowMissingColumns=True)
 
 
 def archive_ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,11 +62,11 @@ class ResumableIngest:
         return self.table.read().where(F.col("part").isin(*names))
 
     def _pending(self, archives: DataFrame) -> DataFrame | None:
-        """New files are found from names alone; files older than all of them are then not even read."""
-        unseen = archives.select("file_path", "modified_at").join(self.ledger(), "file_path", "left_anti")
-        unseen, found = materialize_measured(unseen, n=F.count("*"), oldest=F.unix_micros(F.min("modified_at")))
+        """New files are found from their names alone, so no finished file of a tree is opened again."""
+        unseen = archives.drop("content").join(self.ledger(), "file_path", "left_anti")
+        unseen, found = materialize_measured(unseen, n=F.count("*"))
         if not found["n"]:
             return None
-        recent = F.col("modified_at") >= F.timestamp_micros(F.lit(found["oldest"]).cast("long"))
-        candidates = archives.where(recent | F.isnull("modified_at"))
-        return join_lookup(candidates, unseen.select("file_path"), ["file_path"], "left_semi")
+        if "content" in archives.columns:
+            return join_lookup(archives, unseen.select("file_path"), ["file_path"], "left_semi")
+        return unseen

@@ -1,14 +1,17 @@
 """From the raw download tree to all three reports and all three serving tables in one run."""
 
+import uuid
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime import files
+from blocktime.operators.ranking import with_rank
 from blocktime.plans.ingest.archive_csv import ingest_archives
 from blocktime.plans.rankings.definitions import ORIGIN_CARRIERS, ORIGIN_DESTS, ROUTE_CARRIERS, DelayRanking
 from blocktime.plans.rankings.reports import AIRPORT_REPORT, CARRIER_REPORT, WEEKDAY_REPORT, Report
+from blocktime.plans.serving.totals import entries_from, route_carrier_totals
 from blocktime.sinks.serving import ServingTable
 from blocktime.sources.flight_csv import read_flights_csv
 from blocktime.sources.restore import restored_archives
@@ -29,15 +32,21 @@ SERVING_JOBS = {
 def run_all(archives: DataFrame, output: str, serving_folder: str | None = None) -> DataFrame:
     """Ingest the archives, then run the six ranking jobs on the CSV that the ingest wrote.
 
-    Below `output` appear `ingest/`, the typed `flights/`, each job's full result in `rankings/`, the
-    `reports/` and, unless `serving_folder` says otherwise, `serving/`. Each appears only when complete,
-    and a run that is started again on the same `output` skips those that exist. The CSV is parsed once
-    for all six jobs. Returns their rankings in one frame.
+    Below `output` appear `ingest/`, the typed `flights/`, their `totals/` per route and carrier, each job's full
+    result in `rankings/`, the `reports/` and, unless `serving_folder` says otherwise, `serving/`. Each appears only
+    when complete, and a run that is started again on the same `output` skips those that exist. The serving tables
+    know a run by the id kept in `output`, so a resumed run loads them once and a fresh one always does. The CSV is
+    parsed once for all six jobs. Returns their rankings in one frame.
     """
     spark = archives.sparkSession
+    if not files.exists(spark, f"{output}/_RUN_ID"):
+        files.write_text(spark, f"{output}/_RUN_ID", uuid.uuid4().hex)
+    run_id = files.read_text(spark, f"{output}/_RUN_ID")
     if not files.exists(spark, f"{output}/ingest"):
         ingest_archives(archives, f"{output}/ingest")
-    flights = _stored_once(read_flights_csv(spark, f"{output}/ingest/csv", multiline=True), f"{output}/flights")
+    flights = _stored_once(read_flights_csv(spark, f"{output}/ingest/csv"), f"{output}/flights")
+    origins = sorted({origin for definition in SERVING_JOBS.values() for origin in definition.origins})
+    totals = _stored_once(route_carrier_totals(flights.where(F.col("origin").isin(origins))), f"{output}/totals")
 
     def report_job(job: str, report: Report) -> DataFrame:
         ranking = _stored_once(report.rank(flights), f"{output}/rankings/{job}")
@@ -46,9 +55,11 @@ def run_all(archives: DataFrame, output: str, serving_folder: str | None = None)
         return _in_common_columns(job, ranking, (), *report.headers)
 
     def serving_job(job: str, definition: DelayRanking) -> DataFrame:
-        ranking = _stored_once(definition.rank(flights), f"{output}/rankings/{job}")
+        entries = entries_from(totals.where(definition.airport_condition()), definition)
+        ranked = with_rank(entries, ["avgdelay", definition.entity], definition.within)
+        ranking = _stored_once(ranked, f"{output}/rankings/{job}")
         table = ServingTable(spark, serving_folder or f"{output}/serving", definition.table)
-        table.replace(ranking.drop("n_flights", "rk"), batch=files.qualified(spark, output))
+        table.replace(ranking.drop("rk"), batch=run_id)
         return _in_common_columns(job, ranking, definition.within, definition.entity, "avgdelay")
 
     jobs = [partial(report_job, *job) for job in REPORT_JOBS.items()]

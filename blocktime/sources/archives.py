@@ -1,26 +1,25 @@
-"""The raw download tree: listing its files and unpacking them on the executors.
+"""The files of the raw download tree, unpacked on the executors.
 
-An archive frame has one row per file: `file_path` (relative, with `/`), `modified_at` and `content`.
-A file too large to be a value has no content but a `location`, from which its task streams it.
-Deflate streams cannot be split, so one file is the unit of work. Its records leave the task in batches
-of bounded size, however large the file is.
+An archive frame has one row per file: `file_path` (relative, with `/`), `modified_at`, and either the `location` from
+which a task streams it or, for files kept in a table, its `content`. Deflate streams cannot be split, so one file is
+the unit of work. Its records leave the task in batches of bounded size, however large the file is.
 """
 
 import io
 from collections.abc import Callable, Iterator, Sequence
-from urllib.parse import unquote
+from contextlib import AbstractContextManager, nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blocktime import files
 from blocktime.schema import FLIGHT_COLUMNS, RAW_LAYOUT, RawField
-from blocktime.sources import storage
 from blocktime.sources.raw_csv import RecordBlock
-from blocktime.sources.zip_archive import USABLE, Archive
-from blocktime.tuning import dealt_out, list_in_few_tasks
+from blocktime.sources.storage import Storage
+from blocktime.sources.tree import list_tree
+from blocktime.sources.zip_archive import UNREADABLE, USABLE, Archive, DamagedMember
+from blocktime.tuning import dealt_out
 
 SHORT = "short"
 RAGGED = "ragged"
@@ -32,12 +31,8 @@ FLIGHT_ROW = f"record_no > 0 AND status != '{SHORT}'"
 FAULTY_ROW = f"status != '{USABLE}'"
 DROPPED_ROW = f"status NOT IN ('{USABLE}', '{RAGGED}')"
 
-# Files above this size are streamed instead of being loaded whole.
-CONTENT_BYTES = 256 * 2**20
-
 _BATCH_BYTES = 8 * 2**20
 _BATCH_ROWS = 20_000
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 _UNPACKED = pa.schema(
     [
@@ -49,6 +44,7 @@ _UNPACKED = pa.schema(
         ("fields", pa.list_(pa.string())),
         ("kept", pa.int64()),
         ("rejected", pa.int64()),
+        ("lines_written", pa.int64()),
         *((name, pa.string()) for name in FLIGHT_COLUMNS),
     ]
 )
@@ -64,49 +60,16 @@ _MEMBERS = pa.schema(
 )
 
 
-def read_archive_tree(spark: SparkSession, folder: str, content_bytes: int = CONTENT_BYTES) -> DataFrame:
-    """All files below `folder`, whatever their suffix, as an archive frame.
+def read_archive_tree(spark: SparkSession, folder: str, ignore: str | None = None) -> DataFrame:
+    """All files below `folder`, whatever their name or size, as an archive frame. None is opened yet.
 
-    As everywhere in Spark, names that start with `.` or `_` mark unfinished transfers and are not listed.
+    Files whose relative path holds a match of the regular expression `ignore`, such as unfinished transfers, are
+    never opened. They are still accounted for, with the status ignored.
     """
-    scan = _scan_tree(spark, folder)
-    return as_archives(scan, folder, content_bytes).unionByName(_empty_files(scan, folder))
-
-
-def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of zero length below `folder`, which Spark's file sources pass over."""
-    return _empty_files(_scan_tree(spark, folder), folder)
-
-
-def as_archives(binary_files: DataFrame, folder: str, content_bytes: int = CONTENT_BYTES) -> DataFrame:
-    """The rows of the `binaryFile` source below `folder`, as an archive frame. It tests the length before it reads."""
-    fits = F.col("length") <= content_bytes
-    too_large = dealt_out(binary_files.where(~fits).drop("content"), "path")
-    return _relative_to(binary_files.where(fits).unionByName(too_large, allowMissingColumns=True), folder)
-
-
-def _relative_to(binary_files: DataFrame, folder: str) -> DataFrame:
-    root = F.regexp_replace(F.lit(files.qualified(binary_files.sparkSession, folder)), _SCHEME_AND_HOST, "")
-    path = F.regexp_replace("path", _SCHEME_AND_HOST, "")
-    return binary_files.select(
-        F.substr(path, F.length(F.rtrim(root, F.lit("/"))) + 2).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-        F.col("path").alias("location"),
-    )
-
-
-def _scan_tree(spark: SparkSession, folder: str) -> DataFrame:
-    list_in_few_tasks(spark)
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-
-
-def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
-    paths = pa.table({"path": pa.array(map(unquote, files.listed_files(scan)), pa.string())})
-    listed = scan.sparkSession.createDataFrame(paths).selectExpr(
-        "path", "CAST(NULL AS TIMESTAMP) AS modificationTime", "X'' AS content"
-    )
-    return _relative_to(listed, folder).join(_relative_to(scan, folder), "file_path", "left_anti")
+    listed = list_tree(spark, folder)
+    if ignore is None:
+        return listed
+    return listed.withColumn("location", F.when(~F.col("file_path").rlike(ignore), F.col("location")))
 
 
 def unpack(
@@ -121,27 +84,43 @@ def unpack(
 
     With `by_header`, each file's own header says where the columns of `layout` stand. A file whose header
     lacks one of them gives no records and has the status unknown_layout.
+
+    If `archives` has a column `csv_path`, each usable file's flight records are also written there as they are
+    parsed, and its row gives the `lines_written`. The checksum is then known only at the end: a file that fails it
+    leaves no CSV, but the caller must drop the rows of its records.
     """
-    fixed_positions = [field.position for field in layout]
+    fixed_positions, storage = [field.position for field in layout], Storage(archives.sparkSession)
+    writes_csv = "csv_path" in archives.columns
 
-    def rows_of(archive: Archive) -> Iterator[pa.Table | dict]:
+    def read(archive: Archive, file_row: dict, csv_path: str | None) -> Iterator[pa.Table | dict]:
         member = archive.open_csv()
         positions = _named_positions(member.header, layout) if by_header and member.header else fixed_positions
-        file_row = {"file_path": archive.file_path, "record_no": 0, "status": archive.status, "kept": 0, "rejected": 0}
         if None in positions:
             yield file_row | {"status": UNKNOWN_LAYOUT, "fields": member.header}
             return
-        rejected = 0
-        for block in member.blocks(positions):
-            if sound_records:
-                yield _sound_rows(block, archive.file_path, len(member.header))
-            if block.irregular:
-                yield _faulty_rows(block, archive.file_path, len(member.header), positions)
-                rejected += sum(len(fields) <= max(positions) for fields in block.irregular.values())
-        yield file_row | {"kept": member.records_read - rejected, "rejected": rejected}
+        rejected = lines_written = 0
+        with storage.created(csv_path) if csv_path else nullcontext() as csv_file:
+            for block in member.blocks(positions):
+                if csv_path:
+                    csv_file.write(lines := block.as_csv(positions))
+                    lines_written += lines.count(b"\n")
+                if sound_records:
+                    yield _sound_rows(block, archive.file_path, len(member.header))
+                if block.irregular:
+                    yield _faulty_rows(block, archive.file_path, len(member.header), positions)
+                    rejected += sum(len(fields) <= max(positions) for fields in block.irregular.values())
+        yield file_row | {"kept": member.records_read - rejected, "rejected": rejected, "lines_written": lines_written}
+
+    def rows_of(archive: Archive, file: dict) -> Iterator[pa.Table | dict]:
+        file_row = {"file_path": archive.file_path, "record_no": 0, "status": archive.status, "kept": 0, "rejected": 0}
+        try:
+            yield from read(archive, file_row, file.get("csv_path")) if archive.status == USABLE else [file_row]
+        except DamagedMember:
+            yield file_row | {"status": UNREADABLE}
 
-    unpacked = _map_archives(archives, rows_of, _UNPACKED)
-    return unpacked.withColumns({name: F.expr(f"nullif({name}, '')") for name in FLIGHT_COLUMNS})
+    unpacked = _map_archives(archives, rows_of, _UNPACKED, check_first=not writes_csv)
+    unpacked = unpacked.withColumns({name: F.expr(f"nullif({name}, '')") for name in FLIGHT_COLUMNS})
+    return unpacked if writes_csv else unpacked.drop("lines_written")
 
 
 def _sound_rows(block: RecordBlock, file_path: str, header_fields: int) -> pa.Table:
@@ -176,7 +155,7 @@ def _named_positions(header: list[str], layout: Sequence[RawField]) -> list[int
 def read_headers(archives: DataFrame) -> DataFrame:
     """The `header` fields of each usable file, none for an empty member. No further record is parsed."""
 
-    def rows_of(archive: Archive) -> Iterator[dict]:
+    def rows_of(archive: Archive, _: dict) -> Iterator[dict]:
         if archive.status == USABLE:
             yield {"file_path": archive.file_path, "header": archive.open_csv().header}
 
@@ -186,7 +165,7 @@ def read_headers(archives: DataFrame) -> DataFrame:
 def read_members(archives: DataFrame) -> DataFrame:
     """The directory of each intact zip, in its stored order, marking the member that the ingest reads."""
 
-    def rows_of(archive: Archive) -> Iterator[dict]:
+    def rows_of(archive: Archive, _: dict) -> Iterator[dict]:
         for member_no, member in enumerate(archive.members, 1):
             yield {
                 "file_path": archive.file_path,
@@ -200,9 +179,20 @@ def read_members(archives: DataFrame) -> DataFrame:
 
 
 def _map_archives(
-    archives: DataFrame, rows_of: Callable[[Archive], Iterator[pa.Table | dict]], schema: pa.Schema
+    archives: DataFrame,
+    rows_of: Callable[[Archive, dict], Iterator[pa.Table | dict]],
+    schema: pa.Schema,
+    check_first: bool = True,
 ) -> DataFrame:
     """Open each archive in a task, and gather the tables and single rows of `rows_of` into batches of bounded size."""
+    storage = Storage(archives.sparkSession)
+    if "location" in archives.columns:
+        archives = dealt_out(archives, "file_path")
+
+    def content_of(file: dict) -> AbstractContextManager:
+        if "content" in file:
+            return io.BytesIO(file["content"])
+        return storage.opened(file["location"]) if file["location"] else nullcontext()
 
     def combined(tables: list[pa.Table], rows: list[dict]) -> list[pa.RecordBatch]:
         parts = [pa.Table.from_pylist(rows, schema), *tables]
@@ -211,9 +201,8 @@ def _map_archives(
     def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table | dict]:
         for batch in batches:
             for file in batch.to_pylist():
-                loaded = file["content"] is not None
-                with io.BytesIO(file["content"]) if loaded else storage.opened(file["location"]) as content:
-                    yield from rows_of(Archive(file["file_path"], content))
+                with content_of(file) as content:
+                    yield from rows_of(Archive(file["file_path"], content, check_first), file)
 
     def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, rows, held_bytes = [], [], 0

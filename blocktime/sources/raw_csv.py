@@ -1,19 +1,28 @@
 """The CSV text of one archive member, parsed in blocks by Arrow. Only faulty records become Python objects."""
 
 import csv
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import dropwhile
 from typing import TextIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 
 BLOCK_CHARS = 8 * 2**20
 
 _MAX_FIELD_CHARS = 2**31 - 1
 
+# Both parsers would end a record at a CR that no LF follows. While they work, such a CR is written as a private-use
+# character and an "r", and that character itself is followed by an "e".
+_ESCAPE = "\ue000"
+_ESCAPED = {_ESCAPE + "r": "\r", _ESCAPE + "e": _ESCAPE}
+_LONE_CR = re.compile(r"\r(?!\n)")
+_NEEDS_QUOTES = r'[,"\r\n]|^[\t-\r\x{85}\pZ]'
+
 
 @dataclass(frozen=True)
 class RecordBlock:
@@ -27,13 +36,26 @@ class RecordBlock:
     picked: pa.Table
     irregular: dict[int, list[str]]
 
+    def as_csv(self, positions: Sequence[int]) -> bytes:
+        """The wanted fields of all records that have them, as lines in record order, quoted only where needed."""
+        columns = self.picked.columns
+        if ragged := {number: fields for number, fields in self.irregular.items() if len(fields) > max(positions)}:
+            order = np.argsort(np.concatenate([self.numbers, list(ragged)]))
+            more = (pa.array([fields[position] for fields in ragged.values()]) for position in positions)
+            columns = [pa.chunked_array([*own.chunks, added]).take(order) for own, added in zip(columns, more)]
+        lines = pc.binary_join_element_wise(*map(_quoted, columns), ",").cast(pa.binary())
+        return b"\n".join([*lines.to_numpy(), b""])
+
 
 class RawCsv:
-    """A header followed by records. Quoted fields may hold line breaks, and blank lines are no records."""
+    """A header followed by records, from a text stream whose lines end in LF only.
+
+    Records end in LF or CRLF. Quoted fields may hold line breaks, and blank lines are no records.
+    """
 
     def __init__(self, text: TextIO):
         csv.field_size_limit(_MAX_FIELD_CHARS)
-        self.header: list[str] = next(csv.reader(dropwhile(_is_blank, iter(text.readline, ""))), [])
+        self.header = _first_record(dropwhile(_is_blank, map(_escape, iter(text.readline, ""))))
         self.records_read = 0
         self._text = text
 
@@ -52,7 +74,7 @@ class RawCsv:
             yield parsed
 
     def _read_lines(self, chars: int) -> str:
-        return self._text.read(chars - 1) + self._text.readline()
+        return _escape(self._text.read(chars - 1) + self._text.readline())
 
     def _parse(self, block: str, positions: Sequence[int], needs_blank_end: bool = False) -> RecordBlock | None:
         width = max(len(self.header), max(positions) + 1)
@@ -64,14 +86,35 @@ class RawCsv:
         if needs_blank_end and is_record[-1]:
             return None
 
+        if _ESCAPE in block:
+            for escaped, plain in _ESCAPED.items():
+                table = pa.table([pc.replace_substring(own, escaped, plain) for own in table], table.column_names)
         numbers = self.records_read + np.cumsum(is_record)
-        irregular = {int(numbers[row]): next(csv.reader([text])) for row, text in others.items() if is_record[row]}
+        irregular = {int(numbers[row]): _first_record([text]) for row, text in others.items() if is_record[row]}
         if header_is_short:
             irregular |= zip(numbers[in_table].tolist(), map(list, zip(*table.to_pydict().values())))
             return RecordBlock(numbers[:0], table.select(positions)[:0], irregular)
         return RecordBlock(numbers[in_table], table, irregular)
 
 
+def _escape(lines: str) -> str:
+    return _LONE_CR.sub(_ESCAPE + "r", lines.replace(_ESCAPE, _ESCAPE + "e"))
+
+
+def _first_record(escaped_lines: Iterable[str]) -> list[str]:
+    fields = next(csv.reader(escaped_lines), [])
+    for escaped, plain in _ESCAPED.items():
+        fields = [field.replace(escaped, plain) for field in fields]
+    return fields
+
+
+def _quoted(texts: pa.ChunkedArray) -> pa.ChunkedArray:
+    needed = pc.match_substring_regex(texts, _NEEDS_QUOTES)
+    if not pc.any(needed).as_py():
+        return texts
+    return pc.if_else(needed, pc.binary_join_element_wise('"', pc.replace_substring(texts, '"', '""'), '"', ""), texts)
+
+
 def _is_blank(line: str) -> bool:
     return not line.strip(" \r\n")
 

@@ -4,49 +4,41 @@ Keeping millions of small downloads as rows spares the file system. Restoring th
 watch or read folders be run again on the whole history.
 """
 
-import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blocktime import files
-from blocktime.sources import storage
 from blocktime.sources.archives import read_archive_tree
+from blocktime.sources.storage import Storage
 from blocktime.sources.tables import read_archives, read_table
 from blocktime.workspace import fresh_folder
 
-# Paths that would leave the folder, or that Spark could not list in it: hidden names, colons, empty segments.
-_UNLISTABLE = r"(^|/)([._/]|$)|:|\._COPYING_(/|$)"
-
 
 def restore_lines(lines: DataFrame, folder: str) -> None:
     """Write stored CSV lines, unchanged, to files in a new folder."""
     lines.select("line_text").write.text(folder)
 
 
-def restore_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Write stored archives to their paths below a new folder. Returns those whose path rules that out."""
+def restore_archives(archives: DataFrame, folder: str) -> None:
+    """Write stored archives to their paths below a new folder. A path that would leave the folder is refused."""
     spark = archives.sparkSession
     files.require_absent(spark, folder)
-    files.write_text(spark, f"{folder}/_RESTORED", "")
-    qualified_folder = files.qualified(spark, folder)
+    files.make_folder(spark, folder)
+    storage, root = Storage(spark), files.qualified(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = storage.locate(qualified_folder)
         for batch in batches:
-            for file_path, content in zip(batch["file_path"], batch["content"]):
-                target = posixpath.join(root, file_path.as_py())
-                system.create_dir(posixpath.dirname(target))
-                with system.open_output_stream(target, compression=None) as stream:
+            for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+                if {"", ".", ".."} & set(file_path.split("/")):
+                    raise ValueError(f"{file_path!r} is not a plain relative path")
+                with storage.created(f"{root}/{file_path}", drafts=f"{root}.drafts") as stream:
                     stream.write(content.as_buffer())
             yield batch.select(["file_path"])
 
-    unlistable = F.col("file_path").rlike(_UNLISTABLE)
-    written = archives.where(~unlistable).select("file_path", "content").mapInArrow(write_files, "file_path string")
+    written = archives.select("file_path", "content").mapInArrow(write_files, "file_path string")
     written.write.format("noop").mode("append").save()
-    return archives.where(unlistable)
 
 
 def restored_csv_folder(spark: SparkSession, data_dir: str) -> str:
@@ -56,8 +48,13 @@ def restored_csv_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def restored_tree(spark: SparkSession, data_dir: str) -> str:
+    """A new download tree with the files of the data folder's `flight_archives`."""
+    folder = fresh_folder(spark, "downloads")
+    restore_archives(read_archives(spark, data_dir), folder)
+    return folder
+
+
 def restored_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's `flight_archives`, restored to a new download tree and read from there."""
-    folder = fresh_folder(spark, "downloads")
-    left_in_table = restore_archives(read_archives(spark, data_dir), folder)
-    return read_archive_tree(spark, folder).unionByName(left_in_table, allowMissingColumns=True)
+    return read_archive_tree(spark, restored_tree(spark, data_dir))

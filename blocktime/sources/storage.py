@@ -1,32 +1,93 @@
-"""Reaching the cluster's file systems from inside a task."""
+"""Reaching the cluster's file systems from inside a task, with the settings that Spark itself was given."""
 
 import io
-from collections.abc import Iterator
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-
-_BUFFER_BYTES = 8 * 2**20
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+_BUFFER_BYTES = 2**20
+_HADOOP_PREFIX = "spark.hadoop."
+_QUALIFIED_PATH = re.compile(r"([^:/]+):(?://([^/]*))?(.*)", re.DOTALL)
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+# Hadoop's settings for S3, and Arrow's names for them.
+_S3_OPTIONS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+}
 
 
 class StorageError(Exception):
     """The file system failed, which says nothing about the file. The task must fail and be tried again."""
 
 
-def locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a qualified path as Spark prints it."""
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
-@contextmanager
-def opened(path: str) -> Iterator[BinaryIO]:
-    """A seekable stream over the file at a qualified path, which holds only a small buffer in memory."""
-    system, name = locate(path)
-    with system.open_input_file(name) as file:
-        yield io.BufferedReader(_GuardedReader(file), _BUFFER_BYTES)
+def locate(path: str, settings: Mapping[str, str] | None = None) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified path as Spark prints it.
+
+    Arrow reaches local files and S3 by itself. Every other scheme goes to its Hadoop connector, through libhdfs.
+    """
+    scheme, host, name = _QUALIFIED_PATH.fullmatch(path).groups("")
+    settings = dict(settings or {})
+    if scheme == "file":
+        return fs.LocalFileSystem(), name
+    if scheme in _S3_SCHEMES:
+        options = {option: settings[key] for key, option in _S3_OPTIONS.items() if key in settings}
+        return fs.S3FileSystem(**options), host + name
+    return fs.HadoopFileSystem("default", 0, extra_conf=settings | {"fs.defaultFS": f"{scheme}://{host}"}), name
+
+
+class Storage:
+    """Made from a session and used in its tasks, each of which connects once per file system."""
+
+    def __init__(self, spark: SparkSession):
+        self._settings = {
+            name.removeprefix(_HADOOP_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith((_HADOOP_PREFIX, "fs."))
+        }
+        self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        name = _QUALIFIED_PATH.fullmatch(path)[3]
+        if (root := path.removesuffix(name)) not in self._roots:
+            self._roots[root] = locate(root, self._settings)
+        system, prefix = self._roots[root]
+        return system, prefix + name
+
+    @contextmanager
+    def opened(self, path: str) -> Iterator[BinaryIO]:
+        """A seekable stream over a file, which holds only a small buffer in memory."""
+        system, name = self.locate(path)
+        with system.open_input_file(name) as file:
+            yield io.BufferedReader(_GuardedReader(file), _BUFFER_BYTES)
+
+    @contextmanager
+    def created(self, path: str, drafts: str | None = None) -> Iterator[pa.NativeFile]:
+        """A stream to a draft, which takes the place of `path` if the block ends well and is removed if not.
+
+        A lost executor leaves its draft behind: in the folder `drafts`, or else beside `path` under a hidden name.
+        """
+        system, name = self.locate(path)
+        draft = f"{self.locate(drafts or posixpath.dirname(path))[1]}/.draft-{uuid.uuid4().hex}"
+        for folder in {posixpath.dirname(name), posixpath.dirname(draft)}:
+            system.create_dir(folder)
+        stream = system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
+        try:
+            with stream:
+                yield stream
+        except BaseException:
+            system.delete_file(draft)
+            raise
+        system.move(draft, name)
 
 
 class _GuardedReader(io.RawIOBase):
@@ -42,6 +103,9 @@ class _GuardedReader(io.RawIOBase):
         return True
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Like a stream in memory, stop at the start of the file when asked to go further back from its end."""
+        if whence == io.SEEK_END:
+            offset = max(offset, -self._file.seek(0, whence))
         return self._file.seek(offset, whence)
 
     def readinto(self, buffer: memoryview) -> int:

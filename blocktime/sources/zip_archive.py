@@ -12,6 +12,7 @@ from blocktime.sources.raw_csv import RawCsv
 USABLE = "ok"
 UNREADABLE = "unreadable"
 NO_MEMBER = "no_member"
+IGNORED = "ignored"
 
 _READ_BYTES = 2**20
 _DAMAGE = (
@@ -27,34 +28,63 @@ _DAMAGE = (
 )
 
 
+class DamagedMember(Exception):
+    """The chosen member failed to unpack, or failed its checksum, while it was being read."""
+
+
 class Archive:
     """A file of the download tree. `NAME.zip` is usable if it is intact and holds a member `NAME.csv`.
 
-    All members are checked before anything is read, so a damaged file never yields part of its records.
+    All members are checked before anything is read, so a damaged file never yields part of its records. A caller
+    that can take back what it has read passes `check_first=False`: the chosen member is then unpacked only once,
+    and reading it may raise `DamagedMember`. A file without `content` is one that the user has asked to ignore.
     """
 
-    def __init__(self, file_path: str, content: BinaryIO):
+    def __init__(self, file_path: str, content: BinaryIO | None, check_first: bool = True):
         self.file_path = file_path
         self.members: list[zipfile.ZipInfo] = []
         self.chosen: zipfile.ZipInfo | None = None
+        self._member: BinaryIO = io.BytesIO()
+        if content is None:
+            self.status = IGNORED
+            return
+        wanted = file_path.rpartition("/")[2].replace(".zip", ".csv")
         try:
-            self._zip = zipfile.ZipFile(content)
-            self._verify_checksums()
+            archive = zipfile.ZipFile(content)
+            chosen = next((member for member in reversed(archive.infolist()) if member.filename == wanted), None)
+            for member in archive.infolist():
+                if check_first or member is not chosen:
+                    _verify_checksum(archive, member)
+            if chosen:
+                self._member = archive.open(chosen)
         except _DAMAGE:
             self.status = UNREADABLE
             return
-        self.members = self._zip.infolist()
-        wanted = file_path.rpartition("/")[2].replace(".zip", ".csv")
-        self.chosen = next((member for member in reversed(self.members) if member.filename == wanted), None)
-        self.status = USABLE if self.chosen else NO_MEMBER
+        self.members, self.chosen, self.status = archive.infolist(), chosen, USABLE if chosen else NO_MEMBER
 
     def open_csv(self) -> RawCsv:
         """The chosen member, which is empty if there is none. An undecodable byte reads as U+FFFD."""
-        member = self._zip.open(self.chosen) if self.chosen else io.BytesIO()
-        return RawCsv(io.TextIOWrapper(member, "utf-8-sig", "replace", newline=""))
-
-    def _verify_checksums(self) -> None:
-        for member in self._zip.infolist():
-            with self._zip.open(member) as stream:
-                while stream.read(_READ_BYTES):
-                    pass
+        member = io.BufferedReader(_MemberReader(self._member), _READ_BYTES)
+        return RawCsv(io.TextIOWrapper(member, "utf-8-sig", "replace", newline="\n"))
+
+
+def _verify_checksum(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
+    with archive.open(member) as stream:
+        while stream.read(_READ_BYTES):
+            pass
+
+
+class _MemberReader(io.RawIOBase):
+    """Keeps the errors of unpacking apart from those of the code that parses and writes the records."""
+
+    def __init__(self, member: BinaryIO):
+        self._member = member
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._member.readinto(buffer)
+        except _DAMAGE as error:
+            raise DamagedMember(str(error)) from error

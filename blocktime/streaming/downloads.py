@@ -1,4 +1,9 @@
-"""Watching the download folder and ingesting each archive as it arrives."""
+"""Watching the download folder and ingesting each archive as it arrives.
+
+Spark's file source would miss empty files and some names, so the stream only supplies the beat. On each beat the job
+lists the tree and claims the new files in a ledger, under the next batch number, before it ingests them. Both tables
+remember that number, so after a stop the same files are replayed and count once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,44 +13,38 @@ from blocktime.functions.csv_text import with_flight_types
 from blocktime.functions.dates import month_start
 from blocktime.plans.ingest.archive_csv import faults_of
 from blocktime.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
-from blocktime.sinks.versioned import Batch, VersionedTable
-from blocktime.sources.archives import CONTENT_BYTES, FLIGHT_ROW, as_archives, read_empty_files, unpack
-from blocktime.sources.restore import restore_archives
-from blocktime.sources.tables import read_archives
-from blocktime.streaming.runner import StreamJob, each_batch, file_stream
-from blocktime.workspace import cached, fresh_folder
+from blocktime.sinks.versioned import VersionedTable
+from blocktime.sources.archives import FLIGHT_ROW, read_archive_tree, unpack
+from blocktime.sources.restore import restored_tree
+from blocktime.streaming.runner import StreamJob, each_batch
+from blocktime.workspace import cached, fresh_folder, materialize_measured
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# A backlog is worked off in batches of this many files, so that a stop loses little work.
+BATCH_FILES = 100_000
 
 
 class ArchiveIngest(StreamJob):
     """Appends the typed records of each new archive below `downloads` to the table `flights`, by year.
 
     Unusable files and short records go to the table `quarantine` with a reason and never stop the stream.
-    Files must be complete when they appear: download them under a name that starts with a dot, then rename.
+    Files must be complete when they appear, or bear a name that matches `ignore` until they are.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, downloads: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, downloads: str, max_files: int | None = None, ignore: str | None = None
+    ):
         super().__init__(spark, folder)
-        self.downloads = downloads
+        self.downloads, self.max_files, self.ignore = downloads, max_files or BATCH_FILES, ignore
+        self.ledger = VersionedTable(spark, f"{folder}/ledger")
         self.flights = VersionedTable(spark, f"{folder}/flights", ["flight_year"])
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
-    def watch(self, max_files: int | None = None, content_bytes: int = CONTENT_BYTES) -> DataFrame:
-        """The files that arrive anywhere in the download tree, as a stream of archives."""
-        reader = file_stream(self.spark, max_files).format("binaryFile").schema(_BINARY_FILES)
-        arriving = reader.option("recursiveFileLookup", "true").load(self.downloads)
-        return as_archives(arriving, self.downloads, content_bytes)
+    def watch(self) -> DataFrame:
+        """A stream with one row per trigger."""
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"flights": each_batch(stream, self._ingest_batch)}
-
-    def ingest(self, archives: DataFrame, batch: Batch) -> None:
-        """Append one batch of archives. It is unpacked once for both tables."""
-        with cached(unpack(archives)) as unpacked:
-            typed = with_flight_types(unpacked.where(FLIGHT_ROW).select(*FLIGHT_COLUMNS, "file_path"))
-            self.flights.append(typed.withColumn("flight_year", F.year("flightdate")), batch)
-            self.quarantine.append(faults_of(unpacked), batch)
+        return {"beats": each_batch(stream, lambda *_: self._catch_up())}
 
     def result(self) -> DataFrame:
         """The records in the table and the sum of their departure delays, per month and carrier."""
@@ -55,17 +54,28 @@ class ArchiveIngest(StreamJob):
             .agg(F.count("*").alias("n_records"), F.sum("depdelay").alias("depdelay_sum"))
         )
 
-    def _ingest_batch(self, archives: DataFrame, batch: int) -> None:
-        """Spark's source reports no rows for an empty file, so those are looked for beside each batch."""
-        known_faults = self.quarantine.read("file_path string").select("file_path")
-        empty = read_empty_files(self.spark, self.downloads).join(known_faults, "file_path", "left_anti")
-        self.ingest(archives.unionByName(empty), batch)
+    def _catch_up(self) -> None:
+        batch = self.ledger.version().last_stream_batch
+        if not self.quarantine.has_applied(batch):
+            self._ingest(batch)
+        present, claimed = read_archive_tree(self.spark, self.downloads, self.ignore), self.max_files
+        while claimed == self.max_files:
+            unseen = present.join(self.ledger.read(present.schema), "file_path", "left_anti")
+            oldest, found = materialize_measured(unseen.orderBy("modified_at").limit(self.max_files), n=F.count("*"))
+            if claimed := found["n"]:
+                batch += 1
+                self.ledger.append(oldest.withColumn("batch", F.lit(batch)), batch)
+                self._ingest(batch)
+
+    def _ingest(self, batch: int) -> None:
+        """Append the archives that were claimed for a batch. They are unpacked once for both tables."""
+        with cached(unpack(self.ledger.read().where(F.col("batch") == batch))) as unpacked:
+            typed = with_flight_types(unpacked.where(FLIGHT_ROW).select(*FLIGHT_COLUMNS, "file_path"))
+            self.flights.append(typed.withColumn("flight_year", F.year("flightdate")), batch)
+            self.quarantine.append(faults_of(unpacked), batch)
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the download tree as a stream, and sum up the typed table by month and carrier."""
-    job = ArchiveIngest(spark, fresh_folder(spark, "stream"), fresh_folder(spark, "downloads"))
-    left_in_table = restore_archives(read_archives(spark, data_dir), job.downloads)
-    if not left_in_table.isEmpty():
-        job.ingest(left_in_table, "unlistable paths")
+    job = ArchiveIngest(spark, fresh_folder(spark, "stream"), restored_tree(spark, data_dir))
     return job.run(job.watch())

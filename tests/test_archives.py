@@ -1,27 +1,32 @@
 """The archive jobs against a plain Python model, on damaged files that are made up for the tests."""
 
 import io
+import os
+import zipfile
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PythonException
 
 from blocktime.catalog import QUERIES
 from blocktime.plain_sql import plain_sql
 from blocktime.plans.ingest.archive_audit import LayoutError, check_headers, quarantine_records
-from blocktime.plans.ingest.archive_csv import ingest_archives
+from blocktime.plans.ingest.archive_csv import filter_archives, ingest_archives, write_manifest
 from blocktime.plans.ingest.resends import record_overlap, replace_resent
 from blocktime.plans.ingest.resumable import ResumableIngest
 from blocktime.plans.rankings import end_to_end
-from blocktime.plans.rankings.reports import Report
+from blocktime.plans.rankings.reports import AIRPORT_REPORT, Report, run_report
 from blocktime.schema import FLIGHT_OUTCOME, RAW_LAYOUT
+from blocktime.sinks.serving import CARRIERS_FROM_ORIGIN, ServingTable
 from blocktime.sinks.versioned import VersionedTable
 from blocktime.sources import storage
 from blocktime.sources.archives import FLIGHT_ROW, read_archive_tree, read_members, unpack
+from blocktime.sources.restore import restore_archives
+from blocktime.sources.tree import list_tree
 from blocktime.sources.zip_archive import Archive
 from blocktime.streaming.downloads import ArchiveIngest
-from blocktime.tuning import session_settings
 from tests.archive_model import downloads_of, examine, flight_lines_of, split_records
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from tests.datasets import (
@@ -71,7 +76,7 @@ def test_columns_are_found_in_any_order_or_the_file_is_rejected(spark, tmp_path)
     }
     archives = {f"{name}.zip": zipped((f"{name}.csv", text)) for name, text in members.items()}
     tree = write_files(tmp_path / "in", archives)
-    records = ingest_archives(read_archive_tree(spark, tree), str(tmp_path / "out"), by_header=True)
+    records = ingest_archives(read_archive_tree(spark, tree), str(tmp_path / "out"), by_header=True, with_records=True)
     assert_same_rows(records, [("reversed.zip", 1, *fields), ("repeated.zip", 1, *fields)])
     rejects = spark.read.parquet(str(tmp_path / "out" / "rejects"))
     assert rows_of(rejects.select("file_path", "bad_reason")) == [("renamed.zip", "unknown_layout")]
@@ -177,8 +182,8 @@ def test_ingest_writes_each_archive_apart_and_nothing_else(spark, tree, tmp_path
     manifest = {row.file_path: row for row in spark.read.parquet(str(output / "manifest")).collect()}
     assert manifest.keys() == odd_files().keys()
     for path, content in odd_files().items():
-        parts = sorted((output / "csv" / f"archive={manifest[path].output_name}").glob("*.csv"))
-        written = split_records("".join(part.read_bytes().decode() for part in parts))
+        name = manifest[path].output_name
+        written = split_records((output / "csv" / name).read_bytes().decode()) if name else []
         assert written == [[text or "" for text in fields] for fields in examine(path, None, content).flights.values()]
     reasons = Counter(row.bad_reason for row in spark.read.parquet(str(output / "rejects")).collect())
     assert reasons == {"unreadable": 4, "no_member": 2, "short": 2}
@@ -201,24 +206,94 @@ def test_large_member_is_numbered_across_batches(spark):
     assert tuple(records.selectExpr("count(*)", "count(DISTINCT record_no)", "max(record_no)").first()) == (48_000,) * 3
 
 
-def test_files_beyond_the_size_that_spark_loads_are_streamed(spark, tree, tmp_path):
-    loaded = unpack(read_archive_tree(spark, tree))
-    expected, n_flights = rows_of(loaded), loaded.where(FLIGHT_ROW).count()
+def test_every_file_of_the_tree_is_seen(spark, tmp_path):
+    usable = ["_x.zip", ".old/y.zip", "a:b.zip", "2024-01-01T10:00/[*]?.zip", "z.zip._COPYING_"]
+    contents = {path: zipped((Path(path).name.replace(".zip", ".csv"), raw_csv(GOLDEN_LINES[:1]))) for path in usable}
+    tree = write_files(tmp_path / "in", contents | {"_empty": b""})
+    manifest = write_manifest(read_archive_tree(spark, tree), str(tmp_path / "manifest"))
+    assert_same_rows(manifest.select("file_path", "status"), [("_empty", "unreadable"), *((p, "ok") for p in usable)])
     job = ArchiveIngest(spark, str(tmp_path / "job"), tree)
-    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 10}):
-        assert rows_of(unpack(read_archive_tree(spark, tree, content_bytes=10))) == expected
-        job.run(job.watch(content_bytes=10))
-    assert job.flights.read().count() == n_flights
+    job.run(job.watch())
+    ingested = ingest_archives(read_archive_tree(spark, tree), str(tmp_path / "out"), with_records=True)
+    for records in (ingested, job.flights.read()):
+        assert sorted(row.file_path for row in records.collect()) == sorted(usable)
+    assert rows_of(job.quarantine.read().select("file_path")) == [("_empty",)]
+    ignored = unpack(read_archive_tree(spark, tree, ignore=r"^\.|_COPYING_$")).where("status = 'ignored'")
+    assert rows_of(ignored.select("file_path")) == [(".old/y.zip",), ("z.zip._COPYING_",)]
 
 
-def test_a_failing_file_system_is_not_taken_for_a_damaged_archive(monkeypatch):
+def test_a_wide_tree_is_listed_by_many_tasks(spark, tmp_path):
+    paths = [f"{a}/{b}/f" for a in range(5) for b in range(3)] + ["top", "0/f"]
+    listed = list_tree(spark, write_files(tmp_path, dict.fromkeys(paths, b"")), top_folders=2)
+    assert sorted(row.file_path for row in listed.collect()) == sorted(paths)
+
+
+def test_a_stored_path_cannot_leave_the_tree(spark, tmp_path):
+    archives = frame(spark, "flight_archives", [("a/../../x.zip", instant("2024-01-01"), b"")])
+    with pytest.raises(PythonException, match="not a plain relative path"):
+        restore_archives(archives, str(tmp_path / "tree"))
+    assert not list(tmp_path.rglob("x.zip"))
+
+
+def test_filtered_files(spark, data_dir):
+    def printed(text: str | None) -> str:
+        needs_quotes = text and (text[0].isspace() or set(text) & set(',"\r\n'))
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text or ""
+
+    expected = []
+    for index, d in enumerate(sorted(downloads_of(data_dir), key=lambda d: d.path.split("/"))):
+        lines = list(enumerate((",".join(map(printed, fields)) for fields in d.flights.values()), 1))
+        if d.status == "ok":
+            expected += [(d.path, f"On_Time_Filtered_{index:04d}.csv", *line) for line in lines or [(0, None)]]
+    assert_same_rows(QUERIES["archive_filtered_files"](spark, data_dir), expected)
+
+
+def test_filtering_again_overwrites_the_files(spark, tmp_path):
+    def filtered(**contents: bytes) -> dict[str, int]:
+        tree = write_files(tmp_path / "in", {f"{name}.zip": content for name, content in contents.items()})
+        filter_archives(read_archive_tree(spark, tree), str(tmp_path / "out"))
+        return {path.name: path.read_text().count("\n") for path in (tmp_path / "out").iterdir() if path.is_file()}
+
+    names = ["On_Time_Filtered_0000.csv", "On_Time_Filtered_0001.csv"]
+    assert filtered(a=zipped(("a.csv", raw_csv(GOLDEN_LINES))), b=zipped(("b.csv", ""))) == dict(zip(names, [12, 0]))
+    assert filtered(a=zipped(("a.csv", raw_csv(GOLDEN_LINES[:2])))) == dict(zip(names, [2, 0]))
+    with pytest.raises(FileExistsError, match=names[0]):
+        filtered(a=b"no longer a zip")
+
+
+def test_a_checksum_that_fails_at_the_end_leaves_nothing(spark, tmp_path):
+    text = raw_csv(GOLDEN_LINES) + "short\n" + raw_csv(GOLDEN_LINES * 1500) + "last"
+    damaged = zipped(("a.csv", text), method=zipfile.ZIP_STORED).replace(b"last", b"lost")
+    archives = read_archive_tree(spark, write_files(tmp_path / "in", {"a.zip": damaged}))
+    assert ingest_archives(archives, str(tmp_path / "out"), with_records=True).isEmpty()
+    assert not list((tmp_path / "out" / "csv").iterdir())
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "rejects")).select("bad_reason")) == [("unreadable",)]
+
+
+def test_reports_read_the_line_breaks_that_the_ingest_wrote(spark, tmp_path):
+    lines = {"a": '2024-01-01,AA,"1\n2",LAX,SFO,0800,5.00,1000,1.00,0,0', "b": "2024-01-01,AA,3~4,LAX,ORD,,,,,0,0"}
+    members = {name: raw_csv([line]).replace("~", "\r") for name, line in lines.items()}
+    archives = {f"{name}.zip": zipped((f"{name}.csv", text)) for name, text in members.items()}
+    tree = write_files(tmp_path / "in", archives)
+    ingest_archives(read_archive_tree(spark, tree), str(tmp_path / "out"))
+    traffic = run_report(spark, AIRPORT_REPORT, str(tmp_path / "out" / "csv"), str(tmp_path / "report"))
+    assert rows_of(traffic.drop("rk")) == [("LAX", 2), ("ORD", 1), ("SFO", 1)]
+
+
+def test_tasks_reach_an_object_store_with_the_settings_of_the_session():
+    session = SimpleNamespace(conf=SimpleNamespace(getAll={"spark.hadoop.fs.s3a.endpoint.region": "eu-north-1"}))
+    system, name = storage.Storage(session).locate("s3a://bucket/raw/a b%.zip")
+    assert (system.region, name) == ("eu-north-1", "bucket/raw/a b%.zip")
+
+
+def test_a_failing_file_system_is_not_taken_for_a_damaged_archive(spark, monkeypatch):
     class Unreachable(io.BytesIO):
         def readinto(self, buffer):
             raise OSError("connection reset")
 
     system = SimpleNamespace(open_input_file=lambda name: Unreachable(zipped(("a.csv", ""))))
-    monkeypatch.setattr(storage, "locate", lambda path: (system, path))
-    with storage.opened("a.zip") as content, pytest.raises(storage.StorageError):
+    monkeypatch.setattr(storage, "locate", lambda *_: (system, ""))
+    with storage.Storage(spark).opened("file:/a.zip") as content, pytest.raises(storage.StorageError):
         Archive("a.zip", content)
 
 
@@ -229,6 +304,14 @@ def test_strict_header_check_names_the_files(spark, tree):
     assert check_headers(archives.where("file_path = '2008/bom.zip'"), strict=True).count() == 1
 
 
+def test_strict_header_check_accounts_for_all_files(spark):
+    archives = [(f"{n}/a.zip", instant("2024-01-01"), zipped(("a.csv", "drifted"))) for n in range(150)]
+    with pytest.raises(LayoutError, match="150 files") as raised:
+        check_headers(frame(spark, "flight_archives", archives), strict=True)
+    assert raised.value.report in str(raised.value)
+    assert_same_rows(spark.read.parquet(raised.value.report).select("file_path"), [row[:1] for row in archives])
+
+
 def test_quarantine_keeps_the_raw_fields(spark, tree, tmp_path):
     quarantined = quarantine_records(read_archive_tree(spark, tree), str(tmp_path / "faults")).where("record_no > 0")
     records = examine("100%25+uneven.zip", None, odd_files()["2008/by hand/100%25+uneven.zip"]).records
@@ -282,3 +365,24 @@ def test_full_run_resumes_after_a_stop(spark, tree, tmp_path, monkeypatch):
     assert {path.relative_to(output).parts[0] for path in added} == {"reports"}
     assert all(path.stat().st_mtime_ns == written for path, written in finished.items())
     assert {Path(path).parent.name for path in output.glob("reports/*/part-*.csv")} == end_to_end.REPORT_JOBS.keys()
+
+
+def test_a_back_dated_arrival_opens_no_finished_archive(spark, tmp_path):
+    content, tree = zipped(("a.csv", raw_csv(GOLDEN_LINES))), tmp_path / "in"
+    ingest = ResumableIngest(spark, str(tmp_path / "table"))
+    ingest.run(read_archive_tree(spark, write_files(tree, {"new/a.zip": content})))
+    os.utime(Path(write_files(tree, {"old/a.zip": content}), "old/a.zip"), (0, 0))
+    listed = read_archive_tree(spark, str(tree))
+    (tree / "new" / "a.zip").unlink()
+    ingest.run(listed)
+    assert ingest.records().count() == 24
+
+
+def test_a_fresh_run_on_a_used_path_replaces_the_serving_tables(spark, tmp_path):
+    table = ServingTable(spark, str(tmp_path / "serving"), CARRIERS_FROM_ORIGIN)
+    for carrier in ("AA", "BB"):
+        member = raw_csv([f"2024-01-01,{carrier},1,LAX,SFO,0800,5.00,1000,1.00,0,0"])
+        tree = write_files(tmp_path / "in", {"a.zip": zipped(("a.csv", member))})
+        end_to_end.run_all(read_archive_tree(spark, tree), str(tmp_path / "run"), str(tmp_path / "serving"))
+        assert rows_of(table.read()) == [("LAX", carrier, 5.0)]
+        (tmp_path / "run").rename(tmp_path / f"run-{carrier}")

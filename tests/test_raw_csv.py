@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -10,15 +11,16 @@ from blocktime.sources.raw_csv import RawCsv
 
 POSITIONS = [2, 0]
 RECORDS = ["a,b,c\n", "a,b,c\r\n", '"x\ny",,"z"\n']
-PIECES = [*RECORDS, ",", ",", '"', '""', "\n", "\r\n", "\r", " ", "é", "\ufeff", "\0", "\\"]
+PIECES = [*RECORDS, ",", ",", '"', '""', "\n", "\r\n", "\r", " ", "é", "\ufeff", "\0", "\\", "\ue000", "r", "e"]
 
 
 def records_line_by_line(text: str) -> list[list[str]]:
-    lines = io.StringIO(text, newline="").readlines()
+    """A CR without a LF is data, so the reader is shown another character in its place."""
+    lines = io.StringIO(re.sub(r"\r(?!\n)", "~", text), newline="").readlines()
     reader, records, start = csv.reader(lines), [], 0
     for fields in reader:
         if "".join(lines[start : reader.line_num]).strip(" \r\n"):
-            records.append(fields)
+            records.append([field.replace("~", "\r") for field in fields])
         start = reader.line_num
     return records
 
@@ -28,7 +30,7 @@ def records_line_by_line(text: str) -> list[list[str]]:
 @example("a,b,c\n" + "a,b,c\n\nshort\n \n" * 60_000, 10**7)
 def test_block_size_and_garbling_do_not_matter(text, block_chars):
     header, *records = records_line_by_line(text) or [[]]
-    member, picked, irregular = RawCsv(io.StringIO(text, newline="")), {}, {}
+    member, picked, irregular = RawCsv(io.StringIO(text, newline="\n")), {}, {}
     for block in member.blocks(POSITIONS, block_chars):
         picked |= zip(block.numbers.tolist(), zip(*block.picked.to_pydict().values()), strict=True)
         irregular |= block.irregular
