@@ -1,4 +1,4 @@
-"""The standard rankings, kept current. Spark's state holds the totals; each batch republishes from them."""
+"""The standard rankings, kept current. Spark's state holds the totals; each batch publishes what changed."""
 
 from functools import partial, reduce
 
@@ -11,15 +11,16 @@ from blocktime.functions.dates import weekday_name
 from blocktime.operators.ranking import endpoint_traffic, mean_delay, with_rank
 from blocktime.plans.rankings.definitions import SERVED_RANKINGS, DelayRanking
 from blocktime.plans.rankings.reports import CARRIER_REPORT, WEEKDAY_REPORT
-from blocktime.plans.serving.totals import complete_entries_from, labelled, route_carrier_totals
+from blocktime.plans.serving.totals import TOTALS_KEY, complete_entries_from, labelled, route_carrier_totals
 from blocktime.sinks.reports import replace_report
 from blocktime.sinks.serving import DEFAULT_ENTRIES, ServingTable
 from blocktime.sinks.versioned import VersionedTable
 from blocktime.sources.restore import restored_csv_folder
 from blocktime.streaming.runner import StreamJob, each_batch, watch_flights_csv, watch_flights_table
-from blocktime.workspace import cached, fresh_folder, side_by_side
+from blocktime.workspace import fresh_folder, materialize, side_by_side
 
 _DELAY_REPORTS = {"carrier": CARRIER_REPORT, "weekday": WEEKDAY_REPORT}
+_TOTALS_SHARDS = 16
 
 
 class AirportTraffic(StreamJob):
@@ -64,18 +65,21 @@ class DelayReports(StreamJob):
 class ServingTopTen(StreamJob):
     """The three serving tables, holding the best `top_n` entries of every airport or route.
 
-    The totals of all entries stay in the state, so one that drops out returns with its whole history.
+    The totals of all entries stay in the state, so one that drops out returns with its whole history. A batch emits
+    only the totals that it changed. They are merged into the table `totals`, from which just the touched origins are
+    ranked again. Totals are absolute, so a replayed batch does no harm.
     """
 
     def __init__(self, spark: SparkSession, folder: str, top_n: int = DEFAULT_ENTRIES):
         super().__init__(spark, folder)
         self.top_n = top_n
+        self.totals = VersionedTable(spark, f"{folder}/totals", ["shard"])
 
     def table(self, ranking: DelayRanking) -> ServingTable:
-        return ServingTable(self.spark, self.folder, ranking.table, compact=True)
+        return ServingTable(self.spark, self.folder, ranking.table)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": each_batch(route_carrier_totals(stream), self._publish, "complete")}
+        return {"totals": each_batch(route_carrier_totals(stream.where(known("origin"))), self._publish, "update")}
 
     def result(self) -> DataFrame:
         held = (labelled(self._ranked(self.table(r).read(), r), r, "rk") for r in SERVED_RANKINGS)
@@ -84,14 +88,16 @@ class ServingTopTen(StreamJob):
     def _ranked(self, entries: DataFrame, ranking: DelayRanking) -> DataFrame:
         return with_rank(entries, ["avgdelay", ranking.entity], ranking.within, self.top_n)
 
-    def _publish(self, totals: DataFrame, _: int) -> None:
+    def _publish(self, changed: DataFrame, batch: int) -> None:
+        changed = materialize(changed.withColumn("shard", F.pmod(F.hash("origin"), _TOTALS_SHARDS)))
+        self.totals.upsert(changed, TOTALS_KEY, batch)
+        touched = materialize(self.totals.read_partitions_of(changed).join(changed, "origin", "left_semi"))
+
         def synchronize(ranking: DelayRanking) -> None:
-            best = self._ranked(complete_entries_from(totals, ranking), ranking)
+            best = self._ranked(complete_entries_from(touched, ranking), ranking)
             self.table(ranking).synchronize(best.drop("rk"))
 
-        with cached(totals):
-            totals.count()
-            side_by_side(self.spark, [partial(synchronize, ranking) for ranking in SERVED_RANKINGS])
+        side_by_side(self.spark, [partial(synchronize, ranking) for ranking in SERVED_RANKINGS])
 
 
 def stream_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Their memory is a table that only ever grows by appends. Where a job also has a result table, that is
 committed first and both name the batch, so a replay completes what is missing and repeats nothing.
+A batch reads only the days that it brings records for.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +21,33 @@ from blocktime.sinks.versioned import VersionedTable
 from blocktime.streaming.runner import StreamJob, each_batch, watch_flights_table
 from blocktime.workspace import fresh_folder
 
-_BY_MONTH = ["month_start"]
 _CARRIER_MONTH = ["month_start", "uniquecarrier"]
 
 
+class RecordMemory(VersionedTable):
+    """Records in a folder per month and in date order, so that Parquet's statistics find a day among them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["month_start"], sort_by=["flightdate"])
+
+    def read_days_of(self, records: DataFrame) -> DataFrame:
+        """The stored rows with the flight dates of `records`, null included. The calendar bounds the list of days."""
+        stored = self.read(records.schema)
+        if self.exists():
+            days = records.select("month_start", "flightdate").distinct().collect()
+            for name in ("month_start", "flightdate"):
+                values = {day[name] for day in days}
+                listed = F.col(name).isin(sorted(values - {None}))
+                stored = stored.where(listed | F.isnull(name) if None in values else listed)
+        return stored
+
+
 class FlightDedup(StreamJob):
     """Appends each distinct record to the table `flights` when it is first seen. The table is its own memory."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/flights", _BY_MONTH)
+        self.table = RecordMemory(spark, f"{folder}/flights")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"flights": each_batch(stream.select(*FLIGHT_COLUMNS, month_start()), self._append_unseen)}
@@ -38,7 +56,7 @@ class FlightDedup(StreamJob):
         return self.table.read(FLIGHT_SCHEMA).select(*FLIGHT_COLUMNS)
 
     def _append_unseen(self, records: DataFrame, batch: int) -> None:
-        seen, distinct = self.table.read_partitions_of(records), records.distinct()
+        seen, distinct = self.table.read_days_of(records), records.distinct()
         self.table.append(distinct.join(seen, same_values(distinct, seen, FLIGHT_COLUMNS), "left_anti"), batch)
 
 
@@ -52,7 +70,7 @@ class CorrectedCarrierDelay(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.monthly = VersionedTable(spark, f"{folder}/monthly")
-        self.versions = VersionedTable(spark, f"{folder}/versions", _BY_MONTH)
+        self.versions = RecordMemory(spark, f"{folder}/versions")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         counted = F.expr(f"if({COMPLETED}, arrdelay, NULL) AS counted_delay")
@@ -67,7 +85,9 @@ class CorrectedCarrierDelay(StreamJob):
         if self.versions.has_applied(batch):
             return
         version = f"struct({', '.join(VERSION_ORDER)})"
-        held = latest_versions(self.versions.read_partitions_of(records)).selectExpr(
+        keys = records.select(*FLIGHT_KEY).distinct()
+        concerned = self.versions.read_days_of(records).join(keys, list(FLIGHT_KEY), "left_semi")
+        held = latest_versions(concerned).selectExpr(
             *FLIGHT_KEY, f"{version} AS held_version", "counted_delay AS withdrawn_delay"
         )
         offered = latest_versions(records).join(held, list(FLIGHT_KEY), "left")
@@ -99,7 +119,7 @@ class ThroughLegMatching(StreamJob):
         super().__init__(spark, folder)
         self.ground_minutes = ground_minutes
         self.pairs = VersionedTable(spark, f"{folder}/pairs")
-        self.legs = VersionedTable(spark, f"{folder}/legs", _BY_MONTH)
+        self.legs = RecordMemory(spark, f"{folder}/legs")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         legs = with_known_times(stream.where(COMPLETED).where(known(*FLIGHT_KEY)), *LOCAL_TIMES)
@@ -114,7 +134,7 @@ class ThroughLegMatching(StreamJob):
         staged = self.legs.stage(batch_legs)
         new = self.legs.read_staged(staged)
         if self.legs.exists():
-            earlier = self.legs.read_partitions_of(new)
+            earlier = self.legs.read_days_of(new)
             pairs = self._pairs(new, new.unionByName(earlier)).unionByName(self._pairs(earlier, new))
         else:
             pairs = self._pairs(new, new)

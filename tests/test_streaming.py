@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from blocktime import files
 from blocktime.catalog import QUERIES
 from blocktime.plain_sql import plain_sql
-from blocktime.plans.rankings.definitions import ORIGIN_CARRIERS
+from blocktime.plans.rankings.definitions import ORIGIN_CARRIERS, SERVED_RANKINGS
 from blocktime.streaming import departures, rankings, records
 from blocktime.streaming.downloads import ArchiveIngest
 from blocktime.streaming.runner import watch_flights, watch_flights_csv
@@ -109,6 +109,37 @@ def test_entry_leaves_the_top_and_returns_with_its_history(spark, tmp_path):
     assert job.table(ORIGIN_CARRIERS).store.version().number == 3
 
 
+def test_a_batch_for_one_origin_leaves_the_files_of_the_others(spark, tmp_path):
+    job, inbox = rankings.ServingTopTen(spark, str(tmp_path / "job")), tmp_path / "in"
+    job.run(watch_flights(spark, deliver(inbox, "0", [flight(0, origin=o) for o in ("LAX", "ORD", "lax", "ord")])))
+    before = [set(job.table(ranking).read().inputFiles()) for ranking in SERVED_RANKINGS]
+    late = [flight(1, origin=origin, depdelay=8.0, arrdelay=8.0) for origin in ("LAX", "lax")]
+    job.run(watch_flights(spark, deliver(inbox, "1", late)))
+    for ranking, old_files in zip(SERVED_RANKINGS, before):
+        stored = job.table(ranking).read()
+        assert ["=ORD/" in path for path in old_files & set(stored.inputFiles())] == [True]
+        assert rows_of(stored.select("origin", "avgdelay")) == [("LAX", 4.0), ("ORD", 0.0), ("lax", 4.0), ("ord", 0.0)]
+
+
+@pytest.mark.parametrize("job_type", [records.FlightDedup, records.CorrectedCarrierDelay, records.ThroughLegMatching])
+def test_a_batch_of_one_day_reads_only_that_day(spark, tmp_path, monkeypatch, capsys, job_type):
+    job, inbox, read = job_type(spark, str(tmp_path / "job")), tmp_path / "in", []
+    month = [flight(n, flightdate=day(f"2024-03-{n:02d}")) for n in range(1, 29)]
+    job.run(watch_flights(spark, deliver(inbox, "0", month)))
+    read_days_of = records.RecordMemory.read_days_of
+
+    def noting(memory, batch):
+        read.append(read_days_of(memory, batch))
+        return read[-1]
+
+    monkeypatch.setattr(records.RecordMemory, "read_days_of", noting)
+    job.run(watch_flights(spark, deliver(inbox, "1", [flight(99, flightdate=day("2024-03-05"))])))
+    (stored,) = read
+    stored.explain("formatted")
+    assert rows_of(stored.select("flightdate")) == [(day("2024-03-05"),)]
+    assert "EqualTo(flightdate,2024-03-05)" in capsys.readouterr().out
+
+
 def test_correction_empties_a_month_and_an_older_record_cannot_undo_it(spark, tmp_path):
     job = records.CorrectedCarrierDelay(spark, str(tmp_path / "job"))
     steps = [
@@ -162,14 +193,14 @@ def test_archive_stream_resumes_and_takes_old_files(spark, tmp_path, monkeypatch
     contents, tree = list(odd_files().items()), tmp_path / "downloads"
     job = ArchiveIngest(spark, str(tmp_path / "job"), write_files(tree, dict(contents[::2])))
     job.run(job.watch())
-    write_files(tree, dict(contents[1::2]))
+    job = ArchiveIngest(spark, str(tmp_path / "job"), write_files(tree, dict(contents[1::2])), max_files=4)
     years_ago = time.time() - 1e8
     for path, _ in contents[1::2]:
         os.utime(tree / path, (years_ago, years_ago))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         stop_after_first_commit(patched)
-        job.run(job.watch(max_files=4))
-    summary = job.run(job.watch(max_files=4))
+        job.run(job.watch())
+    summary = job.run(job.watch())
     downloads = [examine(path, None, data) for path, data in contents]
     assert_same_rows(summary, monthly_summary(downloads, tmp_path / "data"))
     reasons = Counter(row.bad_reason for row in job.quarantine.read().collect())
