@@ -4,12 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.plans.connections import clock_offsets, rotations, timeline, transfers, trips
+from blocktime.plans.connections import clock_offsets, rotations, timeline, timetable, transfers, trips
 from blocktime.plans.estimates import sampling, sketches
 from blocktime.plans.ingest import archive_audit, archive_csv, csv_tables, resends
 from blocktime.plans.models import delay_patterns, flight_risks, forecast
 from blocktime.plans.network import communities, components, pagerank, routings
-from blocktime.plans.punctuality import airports, carriers, routes
+from blocktime.plans.punctuality import airports, carriers, correlation, routes
 from blocktime.plans.quality import audits, corrections, repairs, restatement, rules
 from blocktime.plans.rankings import adhoc, end_to_end, funnel, history, published, reports, robustness, top_ten
 from blocktime.plans.serving import keyed_load, lookups, republish
@@ -41,6 +41,7 @@ QUERIES: dict[str, Query] = {
         history.route_advice_backtest,
         archive_csv.archive_ingest,
         archive_csv.archive_ingest_by_header,
+        archive_csv.archive_filtered_files,
         archive_csv.archive_ingest_manifest,
         archive_audit.archive_member_inventory,
         archive_audit.archive_record_quarantine,
@@ -80,7 +81,9 @@ QUERIES: dict[str, Query] = {
         routes.chronically_delayed_services,
         airports.airport_disruption_episodes,
         airports.airport_peak_hour,
+        correlation.airport_delay_correlation,
         timeline.flight_timeline_utc,
+        timetable.timetable_reconstruction,
         clock_offsets.airport_clock_offsets,
         transfers.hub_missed_connections,
         transfers.through_flight_delay_carryover,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blocktime import files
 from blocktime.catalog import QUERIES
-from blocktime.plans.ingest import archive_audit, archive_csv, csv_tables, resends
+from blocktime.plans.ingest import archive_audit, archive_csv, compaction, csv_tables, resends
 from blocktime.plans.ingest.resumable import ResumableIngest
 from blocktime.plans.quality import repairs, restatement, rules
 from blocktime.plans.quality.corrections import CurrentFlights
@@ -33,6 +33,7 @@ AddCommand = Callable[..., argparse.ArgumentParser]
 
 _ARGUMENT_HELP = {
     "downloads": "folder tree of raw zip archives",
+    "ignore": "regular expression for the paths of archives to report as ignored instead of opening them",
     "csv": "folder of headerless flight CSV files",
     "flights": "Parquet files of typed flight records",
     "lists": "folder with the code lists airports.parquet and carriers.parquet",
@@ -54,41 +55,46 @@ _STREAMS = {
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Unpack raw archives to eleven-column CSV, with a manifest and the rejects."""
-    archives = read_archive_tree(spark, args.downloads)
+    archives = _archives(spark, args)
     if args.strict:
         archive_audit.check_headers(archives, strict=True)
     archive_csv.ingest_archives(archives, args.output, by_header=args.by_header)
 
 
+def filter_archives(spark: SparkSession, args: Namespace) -> None:
+    """Write one numbered CSV file per usable archive straight into a folder, over those of an earlier run."""
+    archive_csv.filter_archives(_archives(spark, args), args.folder)
+
+
 def ingest_new(spark: SparkSession, args: Namespace) -> None:
     """Add the archives that earlier runs have not seen to a table of records."""
-    ResumableIngest(spark, args.folder).run(read_archive_tree(spark, args.downloads))
+    ResumableIngest(spark, args.folder).run(_archives(spark, args))
 
 
 def manifest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Account for every file of the download tree without ingesting it."""
-    return archive_csv.write_manifest(read_archive_tree(spark, args.downloads), args.output).orderBy("walk_index")
+    return archive_csv.write_manifest(_archives(spark, args), args.output).orderBy("walk_index")
 
 
 def members(spark: SparkSession, args: Namespace) -> DataFrame:
     """List what the archives hold."""
-    return archive_audit.member_inventory(read_archive_tree(spark, args.downloads))
+    return archive_audit.member_inventory(_archives(spark, args))
 
 
 def check_headers(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the archives whose column layout has drifted."""
-    checked = archive_audit.check_headers(read_archive_tree(spark, args.downloads), strict=args.strict)
+    checked = archive_audit.check_headers(_archives(spark, args), strict=args.strict)
     return checked.where("mismatches > 0")
 
 
 def quarantine_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set aside unusable archives and raw records of the wrong width."""
-    return archive_audit.quarantine_records(read_archive_tree(spark, args.downloads), args.output).drop("fields")
+    return archive_audit.quarantine_records(_archives(spark, args), args.output).drop("fields")
 
 
 def replace_resent(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a flight table of each archive's newest delivery, and show what the resends changed."""
-    deliveries = resends.replace_resent(read_archive_tree(spark, args.downloads), args.folder)
+    deliveries = resends.replace_resent(_archives(spark, args), args.folder)
     return deliveries.where("previous_path IS NOT NULL")
 
 
@@ -119,7 +125,7 @@ def publish(ranking: definitions.DelayRanking, spark: SparkSession, args: Namesp
 
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """From raw archives to all reports and serving tables. Run it again to resume after a stop."""
-    end_to_end.run_all(read_archive_tree(spark, args.downloads), args.folder, args.serving)
+    end_to_end.run_all(_archives(spark, args), args.folder, args.serving)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -160,6 +166,11 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     CurrentFlights(spark, args.folder).merge(read_deliveries(spark, args.flights))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the small files of a flight table as few large ones, ordered by origin and date."""
+    compaction.compact(spark, args.table, file_rows=args.file_rows)
+
+
 def restate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the monthly carrier delays, and restate those that late records have changed."""
     return restatement.restate(read_deliveries(spark, args.flights), args.folder)
@@ -179,8 +190,8 @@ def repair(spark: SparkSession, args: Namespace) -> DataFrame:
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on the files that arrive in a folder, resuming where it stopped, and show its result."""
     if args.job == "archives":
-        job = downloads.ArchiveIngest(spark, args.folder, args.watched)
-        return job.run(job.watch(args.max_files), args.every)
+        job = downloads.ArchiveIngest(spark, args.folder, args.watched, args.max_files, args.ignore)
+        return job.run(job.watch(), args.every)
     job_type, watch = _STREAMS[args.job]
     return job_type(spark, args.folder).run(watch(spark, args.watched, args.max_files), args.every)
 
@@ -196,6 +207,10 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
     return VersionedTable(spark, args.table).read()
 
 
+def _archives(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_archive_tree(spark, args.downloads, args.ignore)
+
+
 def _save(rows: DataFrame, folder: str) -> None:
     with files.published(rows.sparkSession, folder) as draft:
         rows.write.parquet(draft)
@@ -222,6 +237,8 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         for positional in positionals:
             added.add_argument(positional, help=_ARGUMENT_HELP.get(positional))
+        if "downloads" in positionals:
+            added.add_argument("--ignore", help=_ARGUMENT_HELP["ignore"])
         return added
 
     _add_ingest_commands(add)
@@ -236,6 +253,7 @@ def _add_ingest_commands(add: AddCommand) -> None:
     on_drift.add_argument("--by-header", action="store_true", help="find the columns by name, not by position")
     for command in (on_drift, add(check_headers, "downloads")):
         command.add_argument("--strict", action="store_true", help="fail if any header differs from the layout")
+    add(filter_archives, "downloads", "folder")
     add(ingest_new, "downloads", "folder")
     add(manifest, "downloads", "output")
     add(members, "downloads")
@@ -286,6 +304,8 @@ def _add_serving_commands(add: AddCommand) -> None:
 
 def _add_table_commands(add: AddCommand) -> None:
     add(merge, "flights", "folder")
+    command = add(compact, "table")
+    command.add_argument("--file-rows", type=int, default=compaction.FILE_ROWS, help="default: %(default)s")
     add(restate, "flights", "folder")
     add(validate, "flights", "output")
     add(repair, "flights", "lists", "output")
@@ -295,6 +315,7 @@ def _add_table_commands(add: AddCommand) -> None:
     command.add_argument("folder", help=_ARGUMENT_HELP["folder"])
     command.add_argument("--every", help="keep running and look this often, e.g. '1 minute'")
     command.add_argument("--max-files", type=int, help="files per batch")
+    command.add_argument("--ignore", help=_ARGUMENT_HELP["ignore"])
     command = add(query)
     command.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     command.add_argument("data_dir", help="folder of the Parquet tables")
