@@ -5,10 +5,9 @@ index with any filter or join; they are sorted by place, and neighbours are fetc
 
 The index is also the commit. Every task attempt writes files of its own, and only those of attempts that Spark
 accepted get into the index, so a lost or repeated task never shows. Spark has no range reads, so tasks reach the
-archives through Arrow's file systems: a shared mount, HDFS, S3, GCS or Azure.
+archives through the library's own storage client.
 """
 
-import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -26,7 +25,7 @@ from blocktime import files
 from blocktime.llm.arrays import each_row, in_batches
 from blocktime.llm.warc_records import RESPONSE, REVISIT, Record, as_uri, decode_record, digest_of, encode_record
 from blocktime.operators.skew import join_lookup
-from blocktime.sources.storage import locate
+from blocktime.sources.storage import Storage
 from blocktime.tuning import dealt_out
 
 FILE_BYTES = 2**30
@@ -77,11 +76,12 @@ def write_warc(
     """
     spark = pages.sparkSession
     files.require_absent(spark, folder)
-    folder = files.qualified(spark, folder)
+    storage, folder = Storage(spark), files.qualified(spark, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_batches(_write_files(each_row(batches), folder, date, file_bytes, compression), _INDEX)
+        members = (_member(*page, date, compression) for page in each_row(batches))
+        return in_batches(_write_files(members, storage, folder, file_bytes), _INDEX)
 
     index = _with_originals(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_INDEX))
     index.write.parquet(f"{folder}/index")
@@ -100,10 +100,10 @@ def read_warc(
 
     A damaged record fails the job. Large files are read in stripes by several tasks.
     """
-    folder = files.qualified(selected.sparkSession, folder)
+    storage, folder = Storage(selected.sparkSession), files.qualified(selected.sparkSession, folder)
 
     def records(places: Iterable[Place]) -> Iterator[Record]:
-        system, root = locate(folder)
+        system, root = storage.locate(folder)
         for name, own_places in groupby(places, attrgetter("file")):
             with system.open_input_file(f"{root}/{name}") as archive:
                 for request in coalesce_ranges(own_places, max_gap_bytes, request_bytes):
@@ -148,20 +148,22 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
-def _write_files(pages: Iterator[tuple], folder: str, date: str, file_bytes: int, compression: int) -> Iterator[tuple]:
-    """Write the pages, and yield their index rows. A file gets its final name once it is whole."""
-    system, root = locate(folder)
-    for first in pages:
-        name = f"archives/{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
-        path, offset = f"{root}/{name}", 0
-        system.create_dir(posixpath.dirname(path))
-        with system.open_output_stream(f"{path}.open", compression=None, buffer_size=2**20) as archive:
-            for page_id, url, payload, refers_to in chain([first], pages):
-                kind, stored = (RESPONSE, payload) if refers_to is None else (REVISIT, None)
-                record = Record(page_id, as_uri(url), kind, refers_to, len(payload), digest_of(payload), stored)
-                length = archive.write(encode_record(record, date, compression))
-                yield name, offset, length, url, record.payload_digest, page_id, kind
-                offset += length
+def _member(
+    page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str, compression: int
+) -> tuple[bytes, tuple]:
+    """A page's compressed record, and what the index says about it beside its place."""
+    kind, stored = (RESPONSE, payload) if refers_to is None else (REVISIT, None)
+    record = Record(page_id, as_uri(url), kind, refers_to, len(payload), digest_of(payload), stored)
+    return encode_record(record, date, compression), (url, record.payload_digest, page_id, kind)
+
+
+def _write_files(members: Iterator[tuple], storage: Storage, folder: str, file_bytes: int) -> Iterator[tuple]:
+    """Write the records to files of about `file_bytes`, and yield their rows of the index."""
+    for first in members:
+        name, offset = f"archives/{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz", 0
+        with storage.created(f"{folder}/{name}") as archive:
+            for member, description in chain([first], members):
+                yield name, offset, len(member), *description
+                offset += archive.write(member)
                 if offset >= file_bytes:
                     break
-        system.move(f"{path}.open", path)

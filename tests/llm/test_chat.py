@@ -14,7 +14,8 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, table_rows
 
 EVENTS = "conv_id long, turn long, message_id string, seq long, kind string, role string, text string"
-HOSTILE = st.lists(st.sampled_from(["#", "###", " ", ":", "\n", "\\", "</turn>", "<", "/turn>", "user", "é"])).map("".join)
+FRAGMENTS = ["#", "###", " ", ":", "\n", "\\", "</turn>", "<", "/turn>", "user", "é"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def plain_digests(turns: list[tuple]) -> list[tuple]:

@@ -38,7 +38,8 @@ def test_counts_equal_the_definition(spark, corpus_dir):
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     verdicts = {row.doc_id: row for row in document_quality(spark, sample_dir).collect()}
-    labels = [pair for pair in table_rows(sample_dir, "labels", "doc_id", "quality") if not verdicts[pair[0]].base_failed]
+    labels = table_rows(sample_dir, "labels", "doc_id", "quality")
+    labels = [(doc_id, good) for doc_id, good in labels if not verdicts[doc_id].base_failed]
     assert np.mean([verdicts[doc_id].kept for doc_id, good in labels if good]) >= 0.98
     assert np.mean([verdicts[doc_id].kept for doc_id, good in labels if not good]) <= 0.2
 

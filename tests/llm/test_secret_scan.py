@@ -49,7 +49,8 @@ def test_the_patterns_spans_always_stay(scanner, text):
 
 
 @pytest.mark.parametrize(
-    "alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits, string.ascii_letters]
+    "alphabet",
+    [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits, string.ascii_letters],
 )
 @pytest.mark.parametrize("before", ["use ", "Authorization: Bearer key_", "https://example.org/hooks/services/"])
 def test_random_strings_are_found(scanner, alphabet, before):

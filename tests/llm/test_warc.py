@@ -57,7 +57,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, min_revisit_bytes):
 def test_only_the_selected_bytes_are_read(spark, tmp_path):
     pages = [(n, f"https://example.org/{n}", prose(n, 300)) for n in range(60)]
     folder, when = tmp_path / "crawl", datetime(2024, 5, 6, tzinfo=UTC)
-    index = warc.write_warc(documents(spark, pages, PAGES).coalesce(1), str(folder), captured_at=when, file_bytes=20_000)
+    in_one_task = documents(spark, pages, PAGES).coalesce(1)
+    index = warc.write_warc(in_one_task, str(folder), captured_at=when, file_bytes=20_000)
     places = {row.page_id: row for row in index.collect()}
     archive = folder / places[1].file
     assert len({place.file for place in places.values()}) > 2
