@@ -80,7 +80,8 @@ def text_counts(text: Column) -> Column:
     def counts(texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(np.array([_count(text) for text in each_utf8(texts)], np.int64).T, COUNTS)
 
-    return counts(text)
+    # The flag keeps the planner from counting again for each filter that it pushes down.
+    return counts.asNondeterministic()(text)
 
 
 def calibrate(
