@@ -24,12 +24,12 @@ from blocktime.workspace import materialize, materialize_measured
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-SEGMENTS = 3
 BLOCK_ROWS = 8192
 
 _HASHES_AT_ONCE = 2**15
 _CANDIDATES_AT_ONCE = 2**20
 _SHARDS_PER_BLOCK = 8
+_TWO_SEGMENTS_FROM = 10**9
 
 
 class _Segment(NamedTuple):
@@ -55,20 +55,18 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash(text)
 
 
-def simhash_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS
-) -> DataFrame:
+def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Per row of `docs`: `doc_id`, `fingerprint` and `component_id`, the smallest id that links lead to.
 
     Repeated rows each get a row, and other columns are ignored. A null id links like any other but never names a
     group, unless the group has no other. An empty table gives no rows.
     """
     prints = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
-    return group_fingerprints(prints, max_distance, segments)
+    return group_fingerprints(prints, max_distance)
 
 
 def keep_one_per_group(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The row with the smallest `doc_id` of each group, with all its columns.
 
@@ -82,7 +80,7 @@ def keep_one_per_group(
         F.xxhash64("doc_id", "text").alias("row_hash"),
     )
     bits = fingerprint(F.col("row.text"), shingle_words).alias("fingerprint")
-    groups = group_fingerprints(keyed.select(F.struct(*key).alias("doc_id"), bits), max_distance, segments)
+    groups = group_fingerprints(keyed.select(F.struct(*key).alias("doc_id"), bits), max_distance)
     surplus, size = materialize_sized(
         groups.selectExpr("doc_id.*", "doc_id = component_id AS first")
         .groupBy(*key, "first")
@@ -95,19 +93,20 @@ def keep_one_per_group(
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS, block_rows: int = BLOCK_ROWS
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, segments: int | None = None, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Add `component_id` to rows of `doc_id` and `fingerprint`, which link at `max_distance` or fewer differing bits.
 
     The result is exact whatever `segments` and `block_rows` are. Fewer segments mean more probes and fewer false
-    candidates; two are better than three from about a billion fingerprints on.
+    candidates; by default there are three, or two from a billion fingerprints on.
     """
-    if max_distance < 0 or not 2 <= segments <= 64:
+    if max_distance < 0 or segments not in (None, *range(2, 65)):
         raise ValueError("the distance must not be negative, and there must be 2 to 64 segments")
     prints = materialize(prints.selectExpr("doc_id", "fingerprint AS node"))
     distinct = prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     nodes, measured = materialize_measured(distinct, nodes=F.count("*"))
     shard_bits = math.ceil(math.log2(max(1, measured["nodes"] * _SHARDS_PER_BLOCK / block_rows)))
+    segments = segments or (3 if measured["nodes"] < _TWO_SEGMENTS_FROM else 2)
     layout = _layout(max_distance, segments, shard_bits)
     cells = in_cells(_visits(nodes, layout), ["segment", "shard"], block_rows)
     links = cells.applyInArrow(_search_in_cell(layout, max_distance), "node long, root long")
