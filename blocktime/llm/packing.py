@@ -168,10 +168,11 @@ def pack_documents(
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the packed `sequences`, with the CRC-32 of the ids that stand at its place."""
+    """One row per piece of the packed `sequences`, with the `ids` that stand at its place and their CRC-32."""
     own_ids = f"substr(ids, int(p.offset) * {ID_TYPE.itemsize} + 1, int(p.length) * {ID_TYPE.itemsize})"
-    fields = f"p.doc_id, p.start, p.length, crc32({own_ids}) AS ids_crc32, p.doc_tokens, sequence_id, p.offset"
-    return sequences.selectExpr(f"inline(transform(pieces, p -> struct({fields})))")
+    pieces = sequences.selectExpr("sequence_id", f"inline(transform(pieces, p -> struct(p, {own_ids}))) AS (p, ids)")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("p.doc_id", "p.start", "p.length", checksum, "p.doc_tokens", "sequence_id", "p.offset", "ids")
 
 
 def _sequences(windows: Iterable[tuple[Window, bool]], first_id: int) -> Iterator[pa.RecordBatch]:

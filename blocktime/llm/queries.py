@@ -20,7 +20,7 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 2,048 tokens."""
-    return packing.list_pieces(packing.pack_documents(read_corpus_table(spark, data_dir, "documents")))
+    return packing.list_pieces(packing.pack_documents(read_corpus_table(spark, data_dir, "documents"))).drop("ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
