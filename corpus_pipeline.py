@@ -34,7 +34,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, and say where each piece lies."""
+    """Pack the documents into sequences, and return the token ids of each piece with its place."""
     return packing.list_pieces(packing.pack_documents(docs))
 
 
