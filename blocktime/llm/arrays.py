@@ -47,6 +47,12 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Ar
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length as doubles, scaled by powers of two so that their squares cannot overflow."""
+    values = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+
+
 def each_utf8(texts: pa.Array) -> Iterator[bytes]:
     """The texts as bytes, one at a time. Null counts as empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))

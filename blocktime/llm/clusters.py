@@ -41,29 +41,29 @@ class Forest:
 def in_cells(visits: DataFrame, bucket: Sequence[str], block_rows: int) -> GroupedData:
     """Group the visits of nodes to buckets into cells of bounded size.
 
-    `visits` has one row per `node` and bucket that it probes; `home` says whether it is also stored there. In a cell
-    the rows are flagged `probing` and `stored`, and every visitor of a bucket meets every node stored there in
-    exactly one cell. A crowded bucket becomes a grid of cells with about `block_rows` rows of either kind.
+    `visits` has one row per `node` and bucket, and says whether the node is `probing` that bucket and whether it is
+    `stored` there. Every probing node meets every stored one in exactly one cell: a crowded bucket becomes a grid of
+    cells with about `block_rows` rows of either kind.
     """
     grids = (
         visits.groupBy(*bucket)
-        .agg(*(F.ceil(n / block_rows) for n in (F.count("*"), F.count_if("home"))))
+        .agg(*(F.ceil(F.count_if(kind) / block_rows) for kind in ("probing", "stored")))
         .toDF(*bucket, "height", "width")
-        .where("height > 1")
+        .where("height > 1 OR width > 1")
     )
-    own_line = "sequence(line * width, line * width + width - 1)"
-    own_column = "sequence(place, place + (height - 1) * width, width)"
+    own_line = "if(probing, sequence(line * width, line * width + width - 1), array())"
+    own_column = "if(stored, sequence(place, place + (height - 1) * width, width), array())"
     placed = (
         join_lookup(visits, grids, bucket, "left")
         .fillna(1, ["height", "width"])
-        .where("width > 0")
+        .where("height > 0 AND width > 0")
         .selectExpr("*", "pmod(xxhash64(node), height) AS line", "pmod(xxhash64(node, 1), width) AS place")
-        .selectExpr("*", f"explode(if(home, array_union({own_line}, {own_column}), {own_line})) AS cell")
+        .selectExpr("*", f"explode(array_union({own_line}, {own_column})) AS cell")
         .selectExpr(
-            *visits.drop("home").columns,
+            *visits.drop("probing", "stored").columns,
             "cell",
-            "cell DIV width = line AS probing",
-            "home AND cell % width = place AS stored",
+            "probing AND cell DIV width = line AS probing",
+            "stored AND cell % width = place AS stored",
         )
     )
     return dealt_out(placed, *bucket, "cell").groupBy(*bucket, "cell")

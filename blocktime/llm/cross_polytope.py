@@ -3,7 +3,8 @@
 A hash rotates the vector with three rounds of random signs and fast Hadamard transforms, and names the nearest vertex
 of the cross-polytope: the largest coordinate with its sign. A table's bucket is a tuple of such hashes. A vector is
 stored in its own bucket and also probes those of its next-nearest vertices. Spark routes the vectors by all hashes of
-a table but the last; a task matches the last and verifies the candidates by their exact cosine.
+a table but the last; a task matches the last and verifies the candidates by their exact cosine. Pairs inside
+a dense cluster are not listed at all; see `cores`.
 """
 
 import math
@@ -16,7 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.llm.arrays import as_matrix
 from blocktime.llm.clusters import Forest, group_ids, in_cells
+from blocktime.llm.cores import apart_from_own_core, core_links, core_numbers
 from blocktime.operators.skew import join_lookup
 from blocktime.workspace import materialize, materialize_measured
 
@@ -29,6 +32,7 @@ _ROTATION_ROUNDS = 3
 _VALUES_AT_ONCE = 2**16
 _SIMULATED_PAIRS = 4096
 
+_BUCKET = ("label", "length", "table", "route")
 _FINITE = "x IS NOT NULL AND abs(x) < double('inf')"
 _COMPARABLE = f"label IS NOT NULL AND forall(embedding, x -> {_FINITE}) AND exists(embedding, x -> x != 0)"
 
@@ -113,8 +117,8 @@ def embedding_groups(
 
     A null label, or a vector that is null, empty, zero or holds a null or non-finite value, links with nothing.
     Repeated rows link with each other. A null id names a group only if it has no other. Other columns are ignored,
-    and an empty table gives no rows. Exact copies are searched once. Near copies must each be compared to count
-    their links, which is spread over tasks in blocks of `block_rows`.
+    and an empty table gives no rows. Exact copies are searched once, a crowd of near copies is linked through
+    its centre, and any other crowded bucket is spread over tasks in blocks of `block_rows`.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")
@@ -129,8 +133,7 @@ def embedding_groups(
         nodes=F.count("*"),
     )
     index = HashTables.sized_for(measured["nodes"], min_cosine, recall, block_rows)
-    cells = in_cells(_visits(nodes, index), ["label", "length", "table", "route"], block_rows)
-    found = materialize(cells.applyInArrow(_search_in_cell(index, min_cosine), "node long, root long, n_links long"))
+    found = materialize(_links(_with_hashes(nodes, index), index, min_cosine, block_rows))
     grouped = (
         nodes.join(group_ids(nodes, found.where("node != root")), "node")
         .join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -143,13 +146,20 @@ def embedding_groups(
     )
 
 
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length as doubles, scaled by powers of two so that their squares cannot overflow."""
-    values = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+def _links(nodes: DataFrame, index: HashTables, min_cosine: float, block_rows: int) -> DataFrame:
+    """Rows that tie a `node` to a `root` of its group, and whose `n_links` add up to the node's links."""
+    core = core_numbers(_visits(nodes, index), _BUCKET, min_cosine, block_rows)
+    if core is None:
+        visits = _visits(nodes.withColumn("core", F.lit(None).cast("long")), index).withColumn("side", F.lit(0))
+    else:
+        nodes = materialize(nodes.withColumn("core", core))
+        visits = apart_from_own_core(_visits(nodes, index), _BUCKET, block_rows)
+    cells = in_cells(visits, [*_BUCKET, "side"], block_rows)
+    found = cells.applyInArrow(_search_in_cell(index, min_cosine), "node long, root long, n_links long")
+    return found if core is None else found.unionByName(core_links(nodes))
 
 
-def _visits(nodes: DataFrame, index: HashTables) -> DataFrame:
+def _with_hashes(nodes: DataFrame, index: HashTables) -> DataFrame:
     def list_per_vector(values: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(np.arange(len(values) + 1) * values[0].size, values.ravel())
 
@@ -157,17 +167,20 @@ def _visits(nodes: DataFrame, index: HashTables) -> DataFrame:
     def hashed(embeddings: pa.Array) -> pa.Array:
         signatures = np.empty((len(embeddings), *index.signature_shape), np.int8)
         for rows in _alike_in_length(pc.list_value_length(embeddings).to_numpy()):
-            signatures[rows] = index.signatures(_matrix(embeddings.take(rows)))
+            signatures[rows] = index.signatures(as_matrix(embeddings.take(rows)))
         columns = map(list_per_vector, (signatures, index.routes(signatures)))
         return pa.StructArray.from_arrays(list(columns), ["signature", "routes"])
 
-    carried = ["node", "copies", "label", "embedding"]
+    kept = ["node", "copies", "label", "embedding", F.size("embedding").alias("length")]
+    return materialize(nodes.withColumn("hashed", hashed("embedding")).select(*kept, "hashed.*"))
+
+
+def _visits(nodes: DataFrame, index: HashTables) -> DataFrame:
     per_table = index.routed_probes**index.routed_hashes
     return (
-        materialize(nodes.select(*carried, F.size("embedding").alias("length"), hashed("embedding").alias("hashed")))
-        .selectExpr(*carried, "length", "hashed.signature", "posexplode(hashed.routes) AS (probe, route)")
-        .selectExpr("*", f"probe DIV {per_table} AS table", f"probe % {per_table} = 0 AS home")
-        .drop("probe")
+        nodes.selectExpr("*", "posexplode(routes) AS (probe, route)")
+        .selectExpr("*", f"probe DIV {per_table} AS table", "true AS probing", f"probe % {per_table} = 0 AS stored")
+        .drop("routes", "probe")
     )
 
 
@@ -178,13 +191,15 @@ def _alike_in_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _search_in_cell(index: HashTables, min_cosine: float) -> Callable[[pa.Table], pa.Table]:
-    """A pair counts in the first table that finds it, and once if each vector finds the other."""
+    """A pair counts in the first table that finds it, once if each vector finds the other, and not within a core."""
 
     def search(cell: pa.Table) -> pa.Table:
         table, nodes, copies = cell["table"][0].as_py(), cell["node"].to_numpy(), cell["copies"].to_numpy()
         signatures = pc.list_flatten(cell["signature"]).to_numpy().reshape(len(nodes), *index.signature_shape)
         a, b = np.flatnonzero(cell["probing"].to_numpy()), np.flatnonzero(cell["stored"].to_numpy())
-        pairs = index.finds(signatures[a, None, table], signatures[b, table]) & (a[:, None] != b)
+        core_or_node = np.where(cell["core"].is_null(), ~nodes, cell["core"].fill_null(0))
+        pairs = core_or_node[a, None] != core_or_node[b]
+        pairs &= index.finds(signatures[a, None, table], signatures[b, table])
         a, b, pairs = _without_idle(a, b, pairs)
         forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
         if len(a):
@@ -195,7 +210,7 @@ def _search_in_cell(index: HashTables, min_cosine: float) -> Callable[[pa.Table]
                 pairs &= ~index.finds(signatures[b, None, earlier], signatures[a, earlier]).T
                 a, b, pairs = _without_idle(a, b, pairs)
         if len(a):
-            left, right = (_matrix(cell["embedding"].take(side)) for side in (a, b))
+            left, right = (as_matrix(cell["embedding"].take(side)) for side in (a, b))
             norms = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
             pairs &= left @ right.T / norms >= min_cosine
             n_links[a] += pairs @ copies[b]

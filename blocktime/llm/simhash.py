@@ -151,7 +151,8 @@ def _visits(nodes: DataFrame, layout: list[_Segment]) -> DataFrame:
         nodes.selectExpr("node", f"inline(array({steps})) AS (segment, shift, mask, flips)")
         .selectExpr("*", "shiftrightunsigned(node, shift) & mask AS own_shard")
         .where("own_shard ^ flips <= own_shard")
-        .selectExpr("segment", "own_shard ^ flips AS shard", "node", "bit_count(flips) AS spent", "flips = 0 AS home")
+        .selectExpr("segment", "own_shard ^ flips AS shard", "node", "bit_count(flips) AS spent")
+        .selectExpr("*", "true AS probing", "spent = 0 AS stored")
     )
 
 

@@ -33,7 +33,8 @@ def test_groups_are_found_when_no_task_sees_a_whole_one(spark):
 
 
 def test_a_crowded_bucket_is_split_and_every_pair_meets_once(spark):
-    visits = [(node, "hot", node % 3 > 0) for node in range(120)] + [(1, "cold", True), (2, "cold", False)]
+    visits = [(node, "hot", node % 5 > 0, node % 3 > 0) for node in range(120)]
+    visits += [(1, "cold", True, True), (2, "cold", True, False)]
 
     def meetings(cell: pa.Table) -> pa.Table:
         rows = cell.to_pylist()
@@ -41,8 +42,9 @@ def test_a_crowded_bucket_is_split_and_every_pair_meets_once(spark):
         pairs = pa.array([pairs], pa.list_(pa.list_(pa.int64())))
         return pa.table({"bucket": cell["bucket"][:1], "size": [len(rows)], "pairs": pairs})
 
-    cells = in_cells(spark.createDataFrame(visits, "node long, bucket string, home boolean"), ["bucket"], 16)
+    rows = spark.createDataFrame(visits, "node long, bucket string, probing boolean, stored boolean")
+    cells = in_cells(rows, ["bucket"], 16)
     cells = cells.applyInArrow(meetings, "bucket string, size long, pairs array<array<long>>").collect()
     met = Counter((cell.bucket, *pair) for cell in cells for pair in cell.pairs)
-    assert met == Counter((at, a, b) for a, at, _ in visits for b, other, home in visits if home and at == other)
+    assert met == Counter((a[1], a[0], b[0]) for a in visits for b in visits if a[1] == b[1] and a[2] and b[3])
     assert max(cell.size for cell in cells) <= 50

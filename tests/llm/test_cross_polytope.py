@@ -3,6 +3,8 @@ import math
 import numpy as np
 import pytest
 
+from blocktime.llm import cross_polytope
+from blocktime.llm.clusters import in_cells
 from blocktime.llm.cross_polytope import HashTables, embedding_groups, hadamard
 from blocktime.llm.queries import embedding_near_duplicates
 from tests.comparing import assert_same_rows
@@ -61,6 +63,23 @@ def test_links_count_once_in_chains_crowds_and_copies(spark):
     assert_same_rows(embedding_groups(documents(spark, rows, SCHEMA), recall=1 - 1e-7, block_rows=48), all_pairs(rows))
 
 
+def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    rng, cell_rows = np.random.default_rng(3), []
+    centre = np.repeat(rng.standard_normal((1, 64)), 900, axis=0)
+    parts = at_cosine(centre, 0.995, rng), at_cosine(centre[:12], 0.935, rng), rng.standard_normal((100, 64))
+    rows = [(own, vector, 1) for own, vector in enumerate(np.concatenate([*parts, parts[0][:9]]).tolist())]
+
+    def counting(*arguments):
+        cells = in_cells(*arguments)
+        cell_rows.append(cells.count().groupBy().sum("count").first()[0])
+        return cells
+
+    monkeypatch.setattr(cross_polytope, "in_cells", counting)
+    assert_same_rows(embedding_groups(documents(spark, rows, SCHEMA), recall=1 - 1e-6, block_rows=32), all_pairs(rows))
+    # Per table a vector probes twice and is stored once. A grid over the whole crowd would send it some 87 times.
+    assert cell_rows[0] <= 4 * HashTables.sized_for(len(rows), 0.93, 1 - 1e-6, 32).tables * len(rows)
+
+
 def test_odd_vectors(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     rows = [(100 + number, vector, 1) for number, vector in enumerate(useless)]
