@@ -3,14 +3,20 @@
 Each stage works on all that the stage before has kept. Its result is written as Parquet to the cluster's shared folder
 and read from there, so a lost executor never makes an earlier stage run again. Null, empty and letterless texts go in
 the first stage, and repeated rows in the third. Extra columns travel along until the documents are packed.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocktime import files
 from blocktime.llm import language, packing, quality, secret_scan, simhash
 from blocktime.llm.tables import read_corpus_table
-from blocktime.workspace import discard, materialize
+from blocktime.session import start_session
+from blocktime.workspace import discard, discarding_steps, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to create; must not exist")
+    args, spark = parser.parse_args(), start_session()
+    with discarding_steps(spark), files.published(spark, args.output) as draft:
+        run(spark, args.data_dir).write.parquet(draft)
+
+
+if __name__ == "__main__":
+    main()
