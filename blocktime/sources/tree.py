@@ -1,7 +1,7 @@
 """Listing a folder tree on the executors.
 
 Spark's own file sources pass over empty files and names that start with `_` or `.`, and fail on colons. This listing
-has every regular file, and it is a DataFrame from the start, so no list of paths ever sits on the driver.
+has every regular file, and it is a DataFrame from the start, so the paths are never gathered in one process.
 """
 
 from collections import deque

@@ -61,6 +61,8 @@ def loop_session(spark: SparkSession, n_rows: int) -> SparkSession:
     tasks = max(_MIN_LOOP_TASKS, math.ceil(n_rows / _LOOP_ROWS_PER_TASK))
     wanted = spark.conf.getAll | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
     session = spark.newSession()
+    # A builder can put settings of the whole application into a session, and those must be copied too.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for name, value in wanted.items() - session.conf.getAll.items():
         session.conf.set(name, value)
     return session
