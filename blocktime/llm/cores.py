@@ -18,7 +18,7 @@ from blocktime.llm.arrays import as_matrix
 from blocktime.operators.skew import join_lookup
 from blocktime.workspace import materialize_measured
 
-# Centres are taken from this many of the fullest buckets, which bounds what goes through the driver.
+# Centres are taken from this many of the fullest buckets, which bounds what is collected and sent to every task.
 MAX_CENTRES = 256
 
 # Keeps rounding errors from taking a vector on the rim into a core.
