@@ -5,10 +5,22 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays are several times the size of their text, so Spark's batches are worked off in slices of this size.
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python in batches that fit a slice.
+
+    Spark's default is sixteen times that, and both the executor and its workers hold several copies of a batch.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+
 
 def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items whose sizes sum to at most `limit`. A larger item forms a run of its own."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType
 from tokenizers import Tokenizer
 
-from blocktime.llm.arrays import flat_bytes, text_slices
+from blocktime.llm.arrays import flat_bytes, prefer_small_batches, text_slices
 from blocktime.llm.tokens import ID_TYPE, ChunkEncoder, load_tokenizer, read_vocabulary
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -249,4 +249,5 @@ class Codec:
 
 
 def _share_codec(rows: DataFrame, tokenizer_path: str | None):
+    prefer_small_batches(rows.sparkSession)
     return rows.sparkSession.sparkContext.broadcast(Codec(read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER)))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocktime.llm.arrays import blocks, flat_bytes, offsets_of, ranges, text_slices
+from blocktime.llm.arrays import blocks, flat_bytes, offsets_of, prefer_small_batches, ranges, text_slices
 from blocktime.workspace import materialize
 
 UNDETERMINED = "und"
@@ -116,6 +116,7 @@ def fit_languages(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> La
     Rows without a language or a letter teach nothing, and repeated rows count each time. The model takes half a
     megabyte per language whatever the size of the corpus; more than `max_languages` are refused.
     """
+    prefer_small_batches(labelled.sparkSession)
     script_table = _script_table()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,6 +217,7 @@ def _model_from(profiles: pa.Table, script_table: np.ndarray) -> LanguageModel:
 
 
 def _language_of(spark: SparkSession, model: LanguageModel, switch_penalty: float) -> Column:
+    prefer_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, spans array<struct<lang: string, start: long, end: long>>")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blocktime.llm.arrays import each_row, in_batches, text_slices
+from blocktime.llm.arrays import each_row, in_batches, prefer_small_batches, text_slices
 from blocktime.llm.tokens import ID_TYPE, ChunkEncoder, load_tokenizer, read_vocabulary
 from blocktime.workspace import materialize
 
@@ -134,6 +134,7 @@ def pack_documents(
     """
     if min(sequence_tokens, open_windows) < 1:
         raise ValueError("sequence_tokens and open_windows must be positive")
+    prefer_small_batches(docs.sparkSession)
     encoder = _LibraryEncoder(read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER))
     shared, ending = docs.sparkSession.sparkContext.broadcast(encoder), struct.pack("<I", end_id)
 

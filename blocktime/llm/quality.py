@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.llm.arrays import each_utf8
+from blocktime.llm.arrays import each_utf8, prefer_small_batches
 from blocktime.operators.skew import join_lookup
 from blocktime.workspace import materialize, materialize_measured
 
@@ -102,6 +102,7 @@ def calibrate(
     """
     if not (0 < max_false_rejection < 1 and 0 < error_rate < 1):
         raise ValueError("max_false_rejection and error_rate must lie between 0 and 1")
+    prefer_small_batches(docs.sparkSession)
     examples = materialize(_examples(docs, labels, stratum_column))
     limits = _limits(examples.where("good AND NOT held_out"))
     passing_step = F.size(F.filter(F.lit(_FACTORS), lambda factor: F.col("severity") > factor))
@@ -235,6 +236,7 @@ def _choose_cutoff(max_false_rejection: float, level: float) -> Callable[[pa.Tab
 
 
 def _judged(docs: DataFrame, calibration: Calibration) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), _stratum(calibration.stratum_column))
     factor = F.coalesce("factor", F.lit(calibration.pool_factor))
     failed = [F.when(severity > factor, rule) for rule, severity in _severities(calibration.limits).items()]

@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.llm.arrays import prefer_small_batches
 from blocktime.llm.tokens import read_vocabulary
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -128,6 +129,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
     Whole texts of any length are scanned, and a null text has no spans. Null ids and repeated rows pass through,
     other columns are ignored, and an empty table gives no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(scanner or SecretScanner())
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
@@ -139,6 +141,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner | None = None, placeholder: str = PLACEHOLDER) -> DataFrame:
     """All rows and columns of `docs`, with one placeholder in `text` for each secret or run of overlapping secrets."""
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(scanner or SecretScanner())
 
     @F.arrow_udf("string")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.llm.arrays import blocks, each_utf8, ranges
+from blocktime.llm.arrays import blocks, each_utf8, prefer_small_batches, ranges
 from blocktime.llm.clusters import Forest, group_ids, in_cells
 from blocktime.operators.skew import join_lookup, join_sized, materialize_sized
 from blocktime.workspace import materialize, materialize_measured
@@ -102,6 +102,7 @@ def group_fingerprints(
     """
     if max_distance < 0 or segments not in (None, *range(2, 65)):
         raise ValueError("the distance must not be negative, and there must be 2 to 64 segments")
+    prefer_small_batches(prints.sparkSession)
     prints = materialize(prints.selectExpr("doc_id", "fingerprint AS node"))
     distinct = prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     nodes, measured = materialize_measured(distinct, nodes=F.count("*"))

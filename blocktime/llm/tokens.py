@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from blocktime.llm.arrays import cut_bytes, flat_bytes
@@ -63,14 +64,23 @@ class ChunkEncoder:
         """The ids of each text as one binary value. A null text has none."""
         while len(self._known) and self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._known, self._ids = (column[: len(column) // 2] for column in (self._known, self._ids))
-        (chunks, first), n_known = _chunks(texts), len(self._known)
-        numbered = pa.concat_arrays([self._known, chunks]).dictionary_encode()
-        new_ids = self._encode_new(numbered.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist())
-        self._known = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.large_binary())])
-        ids, offsets = flat_bytes(self._ids.take(numbered.indices[n_known:]))
+        chunks, first = _chunks(texts)
+        numbered = chunks.dictionary_encode()
+        ids, offsets = flat_bytes(self._ids_of(numbered.dictionary).take(numbered.indices))
+        # Arrow would keep the pages of the outgrown arrays for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return cut_bytes(ids, offsets[first], pa.large_binary()).cast(pa.binary())
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The known chunks are looked up among the distinct ones, so that only those need a hash table."""
+        found, places = pc.index_in(self._known, distinct).fill_null(-1).to_numpy(), np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        new_ids = pa.array(self._encode_new(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        self._known, self._ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(places)
+
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and the number of each text's first one.
