@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.llm.arrays import each_utf8, prefer_small_batches
-from blocktime.operators.skew import join_lookup
+from blocktime.operators.skew import BROADCAST_BYTES, join_lookup, join_sized, materialize_sized
 from blocktime.workspace import materialize, materialize_measured
 
 MAX_FALSE_REJECTION = 0.05
@@ -180,17 +180,23 @@ def _stratum(column: str) -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, stratum_column: str) -> DataFrame:
-    """The distinct labelled texts that pass the fixed checks. Copies fall on the same side of the split."""
-    verdicts = (
+    """The distinct labelled texts that pass the fixed checks. Copies fall on the same side of the split.
+
+    Few labels pick their texts before those are counted. Many are joined to the counts, so that no text is shuffled.
+    """
+    verdicts, size = materialize_sized(
         labels.where("quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.min("quality").alias("worst"), F.max("quality").alias("best"))
         .where("worst = best")
         .selectExpr("doc_id", "best = 1 AS good")
     )
+    texts = docs.select("doc_id", "text", _stratum(stratum_column))
+    if size <= BROADCAST_BYTES:
+        texts = join_sized(texts, verdicts, size, ["doc_id"], "left_semi")
+    measures = F.xxhash64("text").alias("text_hash"), text_counts(F.col("text")).alias("counts")
     return (
-        join_lookup(docs.select("doc_id", "text", _stratum(stratum_column)), verdicts, ["doc_id"])
-        .select("stratum", "good", F.xxhash64("text").alias("text_hash"), text_counts(F.col("text")).alias("counts"))
+        join_sized(texts.select("doc_id", "stratum", *measures), verdicts, size, ["doc_id"])
         .groupBy("stratum", "text_hash")
         .agg(F.first("counts").alias("counts"), (F.avg(F.col("good").cast("int")) >= 0.5).alias("good"))
         .where(f"NOT ({_BASE_FAILED})")
