@@ -20,7 +20,8 @@ class CurrentFlights:
     """One record per flight key in `current/`, and the records without a complete key in `quarantine/`.
 
     The table is partitioned by year and month, and a merge rewrites only the months that its delivery
-    touches. The newest record wins whatever the order of merges, so a merge can always be run again.
+    touches. Of those, only the delivered days are shuffled. The newest record wins whatever the order of merges,
+    so a merge can always be run again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,7 +41,10 @@ class CurrentFlights:
     def _merge_keyed(self, records: DataFrame) -> None:
         incoming = records.withColumns({name: part("flightdate") for name, part in _PARTITIONS.items()})
         stored = self.table.read_partitions_of(incoming)
-        self.table.replace_partitions(latest_versions(incoming.unionByName(stored)))
+        days = [day for (day,) in records.select("flightdate").distinct().collect()] if self.table.exists() else []
+        concerned = F.col("flightdate").isin(days)
+        merged = latest_versions(incoming.unionByName(stored.where(concerned)))
+        self.table.replace_partitions(merged.unionByName(stored.where(~concerned)))
 
     def _set_aside(self, records: DataFrame) -> None:
         self.quarantine.append(records.join(self.quarantine.read(records.schema), "record_id", "left_anti"))
