@@ -261,6 +261,14 @@ def test_filtering_again_overwrites_the_files(spark, tmp_path):
         filtered(a=b"no longer a zip")
 
 
+def test_the_ingest_inflates_each_member_once(monkeypatch):
+    content, opened, open_member = zipped(("a.csv", raw_csv(GOLDEN_LINES)), ("note", "x")), [], zipfile.ZipFile.open
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda own, member: opened.append(member) or open_member(own, member))
+    member = Archive("a.zip", io.BytesIO(content), check_first=False).open_csv()
+    assert sum(len(block.numbers) for block in member.blocks([5])) == 12
+    assert [member.filename for member in opened] == ["note", "a.csv"]
+
+
 def test_a_checksum_that_fails_at_the_end_leaves_nothing(spark, tmp_path):
     text = raw_csv(GOLDEN_LINES) + "short\n" + raw_csv(GOLDEN_LINES * 1500) + "last"
     damaged = zipped(("a.csv", text), method=zipfile.ZIP_STORED).replace(b"last", b"lost")
