@@ -23,9 +23,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blocktime import files
 from blocktime.llm.arrays import each_row, in_batches
-from blocktime.llm.warc_records import RESPONSE, REVISIT, Record, as_uri, decode_record, digest_of, encode_record
+from blocktime.llm.warc_records import (
+    RESPONSE,
+    REVISIT,
+    Record,
+    as_uri,
+    decode_record,
+    digest_of,
+    encode_record,
+    scan_records,
+)
 from blocktime.operators.skew import join_lookup
 from blocktime.sources.storage import Storage
+from blocktime.sources.tree import list_tree
 from blocktime.tuning import dealt_out
 
 FILE_BYTES = 2**30
@@ -93,6 +103,24 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
 
 
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of the .warc.gz files that another tool has put below `folder`, with one gzip member per record.
+
+    Each file is streamed through one task. Store the result, and pass selections of it to `read_warc`.
+    """
+    storage = Storage(spark)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for name, location in each_row(batches):
+            with storage.opened(location) as archive:
+                for *place, record in scan_records(archive):
+                    yield name, *place, record.target_uri, record.payload_digest, record.page_id, record.record_type
+
+    archives = list_tree(spark, folder).where("endswith(file_path, '.warc.gz')").select("file_path", "location")
+    spread = dealt_out(archives, "file_path")
+    return spread.mapInArrow(lambda batches: in_batches(entries(batches), _INDEX), from_arrow_schema(_INDEX))
+
+
 def read_warc(
     selected: DataFrame, folder: str, max_gap_bytes: int = MAX_GAP_BYTES, request_bytes: int = REQUEST_BYTES
 ) -> DataFrame:

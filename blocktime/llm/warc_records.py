@@ -5,7 +5,9 @@ import gzip
 import hashlib
 import string
 import uuid
-from typing import NamedTuple
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -13,6 +15,7 @@ RESPONSE, REVISIT = "response", "revisit"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _NO_URL = "about:blank"
+_SCAN_BYTES = 2**16
 
 
 class Record(NamedTuple):
@@ -61,16 +64,36 @@ def encode_record(record: Record, date: str, compression: int) -> bytes:
 
 def decode_record(member: bytes) -> Record:
     """Parse a record, and check its checksum, its length and the digest of its payload."""
-    whole = gzip.decompress(member)
+    return _parse(gzip.decompress(member))
+
+
+def scan_records(archive: BinaryIO) -> Iterator[tuple[int, int, Record]]:
+    """Every record of an archive, with the offset and length of its gzip member."""
+    offset, unread = 0, b""
+    while unread := unread or archive.read(_SCAN_BYTES):
+        inflater, parts, length = zlib.decompressobj(zlib.MAX_WBITS | 16), [], 0
+        while not inflater.eof:
+            if not (unread := unread or archive.read(_SCAN_BYTES)):
+                raise ValueError(f"the archive ends inside the record at offset {offset}")
+            parts.append(inflater.decompress(unread))
+            length, unread = length + len(unread) - len(inflater.unused_data), inflater.unused_data
+        yield offset, length, _parse(b"".join(parts))
+        offset += length
+
+
+def _parse(whole: bytes) -> Record:
+    """The payload is the body of an HTTP message, or else the record's whole block."""
     headers, rest = _split_head(whole)
     if not whole.startswith(b"WARC/") or rest[int(headers["content-length"]) :] != _BLANK_LINE:
         raise ValueError("the bytes are not one whole WARC record")
-    http, payload = _split_head(rest.removesuffix(_BLANK_LINE))
+    block, is_http = rest.removesuffix(_BLANK_LINE), headers.get("content-type", "").startswith("application/http")
+    http, payload = _split_head(block) if is_http else ({}, block)
     page_id, refers_to = (int(headers[name]) if name in headers else None for name in ("page-id", "refers-to-page-id"))
-    uri, digest = headers["warc-target-uri"], headers["warc-payload-digest"].removeprefix("sha1:")
+    uri = headers.get("warc-target-uri", _NO_URL)
+    algorithm, _, stated = headers.get("warc-payload-digest", "").partition(":")
     if headers["warc-type"] == REVISIT:
-        return Record(page_id, uri, REVISIT, refers_to, int(http["content-length"]), digest, None)
-    if digest_of(payload) != digest:
+        return Record(page_id, uri, REVISIT, refers_to, int(http.get("content-length", 0)), stated, None)
+    if (digest := digest_of(payload)) != stated and algorithm == "sha1":
         raise ValueError(f"the payload of {uri} does not match its digest")
     return Record(page_id, uri, headers["warc-type"], None, len(payload), digest, payload)
 

@@ -78,6 +78,26 @@ def test_only_the_selected_bytes_are_read(spark, tmp_path):
         warc.write_warc(documents(spark, pages, PAGES), str(folder))
 
 
+def test_archives_of_other_tools_can_be_indexed(spark, tmp_path):
+    def member(block: bytes, *headers: str) -> bytes:
+        head = "\r\n".join(["WARC/1.0", *headers, f"Content-Length: {len(block)}", "", ""])
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    body, http = prose(0, 60_000).encode(), ("WARC-Target-URI: http://example.org/", "Content-Type: application/http")
+    members = [
+        member(b"software: made up", "WARC-Type: warcinfo"),
+        member(b"GET / HTTP/1.1\r\n\r\n", "WARC-Type: request", *http),
+        member(b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + body, "WARC-Type: response", *http),
+    ]
+    folder = tmp_path / "crawl"
+    written = warc.write_warc(documents(spark, ODD_PAGES, PAGES), str(folder))
+    (folder / "other.warc.gz").write_bytes(b"".join(members))
+    index = warc.index_archives(spark, str(folder))
+    assert_same_rows(index.where("file != 'other.warc.gz'").drop("url"), written.drop("url").collect())
+    records = warc.read_warc(index.where("file = 'other.warc.gz'"), str(folder)).select("record_type", "payload")
+    assert_same_rows(records, [("warcinfo", b"software: made up"), ("request", b""), ("response", body)])
+
+
 def test_ranges_are_joined_across_small_gaps_up_to_a_size():
     places = [warc.Place("f", *own) for own in [(0, 10), (10, 10), (25, 10), (41, 10), (51, 30), (81, 99), (180, 1)]]
     requests = warc.coalesce_ranges(places, max_gap_bytes=5, request_bytes=40)
