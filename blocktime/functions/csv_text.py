@@ -64,10 +64,11 @@ def field_text(fields: str, position: int) -> Column:
 def with_flight_texts(lines: DataFrame, line: str) -> DataFrame:
     """The lines that are not blank, with all their `fields` and the first eleven as the flight columns, in text.
 
-    The fields come from a generator, which keeps the planner from splitting the line anew for every filter on them.
+    The columns come from a generator, which keeps the planner from copying their formulas into every filter on them.
     """
-    split = lines.where(f"trim({line}) != ''").withColumn("fields", F.explode(F.array(split_fields(line))))
-    return split.withColumns({name: field_text("fields", position) for position, name in enumerate(FLIGHT_COLUMNS)})
+    split = lines.where(f"trim({line}) != ''").withColumn("fields", split_fields(line))
+    texts = (field_text("fields", position).alias(name) for position, name in enumerate(FLIGHT_COLUMNS))
+    return split.select("*", F.inline(F.array(F.struct(*texts))))
 
 
 def _needs_quotes(text: str) -> str:
