@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.llm.arrays import blocks, flat_bytes, offsets_of, prefer_small_batches, ranges, text_slices
+from blocktime.llm.viterbi import best_paths
 from blocktime.workspace import materialize
 
 UNDETERMINED = "und"
@@ -160,32 +161,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MI
     return docs.where(_language_of(docs.sparkSession, model, SWITCH_PENALTY)["score"] >= min_score)
 
 
-def best_paths(scores: np.ndarray, first: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """Viterbi: the language of each word that maximises its text's scores less the penalty per switch.
-
-    `scores` has a row per word, and text i has the rows `first[i]` to `first[i + 1]`. All texts advance in step.
-    """
-    longest_first = np.argsort(-np.diff(first), kind="stable")
-    starts, lengths = first[longest_first], np.diff(first)[longest_first]
-    running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()
-    texts = np.arange(len(starts))
-    totals = np.zeros((len(starts), scores.shape[1]), scores.dtype)
-    stays, leaders = np.empty(scores.shape, bool), np.empty(len(scores), np.int16)
-    for step, n in enumerate(running):
-        words, own = starts[:n] + step, totals[:n]
-        leaders[words] = leader = own.argmax(axis=1)
-        own -= own[texts[:n], leader][:, None]
-        stays[words] = own >= -switch_penalty
-        np.maximum(own, -switch_penalty, out=own)
-        own += scores.take(words, axis=0)
-    path, states = np.empty(len(scores), np.int16), totals.argmax(axis=1)
-    for step, n in reversed(list(enumerate(running))):
-        words, own = starts[:n] + step, states[:n]
-        path[words] = own
-        own[:] = np.where(stays[words, own], own, leaders[words])
-    return path
-
-
 def _require_few(n_languages: int, max_languages: int) -> None:
     if n_languages > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")

@@ -7,6 +7,7 @@ import pytest
 from blocktime.llm import language
 from blocktime.llm.queries import document_languages
 from blocktime.llm.tables import read_corpus_table
+from blocktime.llm.viterbi import best_paths
 from blocktime.sources.tables import table_path
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import CLASHING_NAMES, documents, prose, table_rows
@@ -22,11 +23,12 @@ def model(spark) -> language.LanguageModel:
     return language.fit_languages(documents(spark, rows, "text string, lang string"))
 
 
-def test_viterbi_equals_trying_every_path():
+@pytest.mark.parametrize("lane_words", [1, 2, 100])
+def test_viterbi_equals_trying_every_path(lane_words):
     first = np.cumsum([0, 3, 0, 6, 1, 6, 5])
     scores = np.random.default_rng(0).normal(0, 2, (first[-1], 3))
     scores[::4, 1] = -np.inf
-    path = language.best_paths(scores, first, 1.5)
+    path = best_paths(scores, first, 1.5, lane_words)
 
     def worth(start: int, states) -> float:
         switches = sum(a != b for a, b in pairwise(states))
@@ -37,6 +39,14 @@ def test_viterbi_equals_trying_every_path():
         assert worth(start, path[start:stop]) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("penalty", [0, 3, 1000])
+def test_cutting_long_texts_into_lanes_changes_no_path(penalty):
+    first = np.cumsum([0, 0, 700, 16, 17, 0, 300, 0])
+    scores = np.random.default_rng(1).integers(-2, 1, (first[-1], 4)).astype(np.float32)
+    scores[100:400] = 0
+    assert best_paths(scores, first, penalty, 16).tolist() == best_paths(scores, first, penalty, 10**6).tolist()
+
+
 def test_every_row_gets_a_prediction(spark, corpus_dir):
     found = document_languages(spark, corpus_dir).collect()
     expected = [
