@@ -17,8 +17,9 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import cached_property
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import attrgetter, itemgetter
 from typing import Any, NamedTuple
 
@@ -40,18 +41,23 @@ _PARTS = pa.schema(
         "part": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])),
+        "whole": pa.bool_(),
     }
 )
-_DIGESTS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-    }
+_DIGEST = pa.struct(
+    [
+        ("n_turns", pa.int64()),
+        ("turns_sha256", pa.binary()),
+        ("loss_chars", pa.int64()),
+        ("loss_sha256", pa.binary()),
+        ("formatted_chars", pa.int64()),
+    ]
 )
+_DIGESTS = pa.schema({"conv_id": pa.int64(), "digest": _DIGEST})
+_DIGESTS_OR_PARTS = pa.schema([*_DIGESTS, *map(_PARTS.field, ["block", "part", "text", "loss_spans"])])
+
+# In alphabetical order, which is how events with equal seq apply.
+_Kind = IntEnum("_Kind", "delete delta edit message regenerate")
 
 
 class _Event(NamedTuple):
@@ -60,7 +66,7 @@ class _Event(NamedTuple):
     turn: int | None
     message_id: Any
     seq: int | None
-    kind: str | None
+    kind: int | None
     role: str | None
     text: str | None
 
@@ -133,8 +139,9 @@ def format_conversations(
 ) -> DataFrame:
     """The final messages, rendered: rows of `conv_id`, `block`, `part`, `text` and the assistant's `loss_spans`.
 
-    A conversation is the texts of its rows in the order of block and part; most have one row. Rows hold whole turns,
-    of any length, and spans count code points in their row. Messages are ordered by turn, then by id.
+    A conversation is the texts of its rows in the order of block and part. Most are one row of block 0, which is then
+    marked as `whole`. Rows hold whole turns, of any length, and spans count code points in their row. Messages are
+    ordered by turn, then by id.
 
     A null id, turn or seq is a value of its own that comes first. A message keeps the last role that it was given;
     null roles and texts are empty. Events of a null or unknown kind are ignored, an event delivered twice counts
@@ -142,16 +149,18 @@ def format_conversations(
     conversation without a final message, like an empty table, gives no rows.
     """
 
+    def render_block(conv_id: int | None, block: int | None, own_events: Iterator[_Event]) -> Iterator[tuple]:
+        first = next(own_events)
+        only_block = block == 0 and first.kind is not None
+        parts = _parts(_final_messages(chain([first], own_events)), template, part_chars)
+        for number, (part, following) in enumerate(pairwise(chain(parts, [None]))):
+            yield conv_id, block, number, *part, only_block and number == 0 and following is None
+
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = groupby(map(_Event._make, each_row(batches)), attrgetter("conv_id", "block"))
-        rows = (
-            (*block, number, *part)
-            for block, own_events in blocks
-            for number, part in enumerate(_parts(_final_messages(own_events), template, part_chars))
-        )
-        return in_batches(rows, _PARTS)
+        return in_batches((row for key, own_events in blocks for row in render_block(*key, own_events)), _PARTS)
 
-    log = events.withColumn("block", F.expr(f"turn DIV {turns_per_block:d}")).select(*_Event._fields)
+    log = _log_in_blocks(events, turns_per_block)
     in_order = log.repartition("conv_id", "block").sortWithinPartitions(*_Event._fields)
     return in_order.mapInArrow(render, from_arrow_schema(_PARTS))
 
@@ -160,11 +169,11 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = TEMPLATE) ->
     """Read formatted conversations back, for comparison with their source or with another run.
 
     Per `conv_id`: `n_turns`, `turns_sha256` over role, line feed, text and line feed of each parsed turn, `loss_chars`
-    and `loss_sha256` of the unescaped text under the mask, and `formatted_chars`. SHA-256 cannot be split, so the
-    rows of a conversation stream through one task, one at a time.
+    and `loss_sha256` of the unescaped text under the mask, and `formatted_chars`. A `whole` conversation is read where
+    it lies. SHA-256 cannot be split, so the rows of any other stream through one task, one at a time.
     """
 
-    def digest(conv_id: int | None, own_parts: Iterable[tuple]) -> tuple:
+    def digest(own_parts: Iterable[tuple]) -> tuple:
         turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
         for *_, rendered, spans in own_parts:
@@ -175,13 +184,42 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = TEMPLATE) ->
             loss.update(masked.encode())
             loss_chars += len(masked)
             formatted_chars += len(rendered)
-        return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_batches((digest(*group) for group in groupby(each_row(batches), itemgetter(0))), _DIGESTS)
+        return n_turns, turns.digest(), loss_chars, loss.digest(), formatted_chars
 
-    in_order = parts.select(*_PARTS.names).repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
-    return in_order.mapInArrow(read_back, from_arrow_schema(_DIGESTS))
+    def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (conv_id, digest([part]), *[None] * len(part)) if whole else (conv_id, None, *part)
+            for conv_id, *part, whole in each_row(batches)
+        )
+        return in_batches(rows, _DIGESTS_OR_PARTS)
+
+    def read_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(each_row(batches), itemgetter(0, 1))
+        rows = ((conv_id, tuple(done.values()) if done else digest(own)) for (conv_id, done), own in conversations)
+        return in_batches(rows, _DIGESTS)
+
+    return (
+        parts.select(*_PARTS.names)
+        .mapInArrow(read_whole, from_arrow_schema(_DIGESTS_OR_PARTS))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "block", "part")
+        .mapInArrow(read_split, from_arrow_schema(_DIGESTS))
+        .select("conv_id", "digest.*")
+        .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
+    )
+
+
+def _log_in_blocks(events: DataFrame, turns_per_block: int) -> DataFrame:
+    """The events of known kinds, which go by number. Where a conversation has turns outside block 0, that block also
+    gets an event without a kind, which sorts first. Finding those conversations reads no text."""
+    number = F.array_position(F.lit(list(_Kind.__members__)), F.col("kind"))
+    log = (
+        events.where(F.col("kind").isin(*_Kind.__members__))
+        .withColumns({"block": F.expr(f"turn DIV {turns_per_block:d}"), "kind": number})
+        .select(*_Event._fields)
+    )
+    elsewhere = log.where(F.col("turn").isNull() | ~F.col("turn").between(1 - turns_per_block, turns_per_block - 1))
+    return log.unionByName(elsewhere.selectExpr("conv_id", "0L AS block").distinct(), allowMissingColumns=True)
 
 
 def _final_messages(events: Iterable[_Event]) -> Iterator[tuple[str, str]]:
@@ -189,11 +227,11 @@ def _final_messages(events: Iterable[_Event]) -> Iterator[tuple[str, str]]:
         role, chunks, deleted = "", [], False
         for event, _ in groupby(history):
             match event.kind:
-                case "message" | "edit" | "regenerate":
+                case _Kind.message | _Kind.edit | _Kind.regenerate:
                     chunks, deleted = [event.text or ""], False
-                case "delta":
+                case _Kind.delta:
                     chunks.append(event.text or "")
-                case "delete":
+                case _Kind.delete:
                     deleted = True
                 case _:
                     continue

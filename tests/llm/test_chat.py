@@ -81,3 +81,16 @@ def test_a_long_conversation_is_split_and_reads_back(spark):
     parts = chat.format_conversations(events, turns_per_block=16, part_chars=200)
     assert parts.where("conv_id = 1").count() > 50
     assert_same_rows(chat.digest_conversations(parts).drop("formatted_chars"), plain_digests(turns))
+
+
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 1], 2: [0, 16], 3: [-16, 0], 4: [None, 0], 5: [-15, 15], 6: range(12), None: [0, 99]}
+    turns = [(conv_id, turn, "assistant", f"turn {turn}") for conv_id, own in numbers.items() for turn in own]
+    events = chat.message_events(documents(spark, turns, CORPUS_SCHEMAS["conversations"]))
+    parts = chat.format_conversations(events, turns_per_block=16, part_chars=200)
+    assert_same_rows(parts.where("whole").select("conv_id"), [(1,), (5,)])
+    expected = [
+        (conv_id, *plain_digests([(0, at, "assistant", f"turn {turn}") for at, turn in enumerate(own)])[0][1:])
+        for conv_id, own in numbers.items()
+    ]
+    assert_same_rows(chat.digest_conversations(parts.repartition(5)).drop("formatted_chars"), expected)
