@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 SLICE_BYTES = 4 * 2**20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PAIRS_AT_ONCE = 2**20
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
@@ -46,6 +47,14 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def equal_keys(probes: np.ndarray, sorted_keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places in both arrays of every pair of equal values, a block of pairs at a time."""
+    first, stop = (np.searchsorted(sorted_keys, probes, side) for side in ("left", "right"))
+    matches = stop - first
+    for block in blocks(matches, _PAIRS_AT_ONCE):
+        yield np.repeat(np.arange(block.start, block.stop), matches[block]), ranges(first[block], matches[block])
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries laid end to end, and their offsets. Null counts as empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

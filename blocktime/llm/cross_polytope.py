@@ -3,8 +3,9 @@
 A hash rotates the vector with three rounds of random signs and fast Hadamard transforms, and names the nearest vertex
 of the cross-polytope: the largest coordinate with its sign. A table's bucket is a tuple of such hashes. A vector is
 stored in its own bucket and also probes those of its next-nearest vertices. Spark routes the vectors by all hashes of
-a table but the last; a task matches the last and verifies the candidates by their exact cosine. Pairs inside
-a dense cluster are not listed at all; see `cores`.
+a table but the last; a task matches the last and verifies the candidates by their exact cosine. A vector travels
+only to the buckets where its sketch has met a likely partner; see `screening`. Pairs inside a dense cluster are not
+listed at all; see `cores`.
 """
 
 import math
@@ -17,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.llm.arrays import as_matrix
+from blocktime.llm.arrays import as_matrix, cut_bytes
 from blocktime.llm.clusters import Forest, group_ids, in_cells
 from blocktime.llm.cores import apart_from_own_core, core_links, core_numbers
+from blocktime.llm.screening import SKETCH_BITS, max_differing_bits, promising_visits
 from blocktime.operators.skew import join_lookup
-from blocktime.workspace import materialize, materialize_measured
+from blocktime.workspace import discard, materialize
 
 MIN_COSINE = 0.93
 RECALL = 0.999
@@ -31,7 +33,10 @@ _AXES = 64
 _ROTATION_ROUNDS = 3
 _VALUES_AT_ONCE = 2**16
 _SIMULATED_PAIRS = 4096
+# Of the links that may be missed, the sketches may lose this share and the hash tables the rest.
+_SCREENING_SHARE = 0.01
 
+_CONTENT = ["content_high", "content_low"]
 _BUCKET = ("label", "length", "table", "route")
 _FINITE = "x IS NOT NULL AND abs(x) < double('inf')"
 _COMPARABLE = f"label IS NOT NULL AND forall(embedding, x -> {_FINITE}) AND exists(embedding, x -> x != 0)"
@@ -65,14 +70,18 @@ class HashTables:
     def signature_shape(self) -> tuple[int, int, int]:
         return self.tables, self.routed_hashes + 1, max(self.routed_probes, self.last_probes)
 
+    @property
+    def routes_per_table(self) -> int:
+        return self.routed_probes**self.routed_hashes
+
     def signatures(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector, table and hash: the vertices to probe, nearest first."""
-        width = max(_AXES, 1 << (vectors.shape[1] - 1).bit_length())
-        signs = np.random.default_rng(self.seed).choice([-1, 1], (_ROTATION_ROUNDS, width, *self.signature_shape[:2]))
-        rotated = np.pad(vectors, [(0, 0), (0, width - vectors.shape[1])]).T[:, None, None, :]
-        for round_signs in signs:
-            rotated = hadamard(rotated * round_signs[..., None])
-        return self.nearest_vertices(rotated[:_AXES].swapaxes(0, -1))
+        return self.nearest_vertices(_rotated(vectors, self.signature_shape[:2], self.seed))
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """Per vector: the bytes of its sketch, from rotations that no hash uses."""
+        rotated = _rotated(vectors, (1, SKETCH_BITS // _AXES), self.seed + 1)
+        return np.packbits(rotated.reshape(len(vectors), SKETCH_BITS) < 0, axis=1)
 
     def nearest_vertices(self, rotated: np.ndarray) -> np.ndarray:
         axes = np.argsort(-np.abs(rotated), axis=-1, kind="stable")[..., : self.signature_shape[2]]
@@ -106,6 +115,15 @@ def hadamard(values: np.ndarray) -> np.ndarray:
     return result
 
 
+def _rotated(vectors: np.ndarray, rotations: tuple[int, int], seed: int) -> np.ndarray:
+    """Per vector: its leading coordinates under each of a grid of random rotations."""
+    width = max(_AXES, 1 << (vectors.shape[1] - 1).bit_length())
+    rotated = np.pad(vectors, [(0, 0), (0, width - vectors.shape[1])]).T[:, None, None, :]
+    for signs in np.random.default_rng(seed).choice([-1, 1], (_ROTATION_ROUNDS, width, *rotations)):
+        rotated = hadamard(rotated * signs[..., None])
+    return rotated[:_AXES].swapaxes(0, -1)
+
+
 def embedding_groups(
     vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -122,25 +140,24 @@ def embedding_groups(
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")
-    content = ["content_high", "content_low"]
-    hashes = (f"if({_COMPARABLE}, xxhash64({n}, label, embedding), NULL) AS {name}" for n, name in enumerate(content))
-    rows = vectors.selectExpr("vec_id", "embedding", "label", *hashes)
-    nodes, measured = materialize_measured(
-        rows.dropna(subset=content)
-        .groupBy(*content, "label", "embedding")
-        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        nodes=F.count("*"),
-    )
-    index = HashTables.sized_for(measured["nodes"], min_cosine, recall, block_rows)
-    found = materialize(_links(_with_hashes(nodes, index), index, min_cosine, block_rows))
+    hashes = (f"xxhash64({n}, label, embedding) AS {name}" for n, name in enumerate(_CONTENT))
+    rows = vectors.selectExpr("vec_id", "embedding", "label", f"{_COMPARABLE} AS comparable", *hashes)
+    comparable, lost_by_sketches = rows.where("comparable"), (1 - recall) * _SCREENING_SHARE
+    n_vectors = rows.agg(F.approx_count_distinct(_CONTENT[0])).first()[0]
+    index = HashTables.sized_for(n_vectors, min_cosine, recall + lost_by_sketches, block_rows)
+    nodes = _hashed_nodes(comparable, index)
+    promising = _screened(nodes, index, n_vectors, max_differing_bits(min_cosine, lost_by_sketches), block_rows)
+    suspects = _with_vectors(promising, comparable)
+    found = materialize(_links(suspects, index, min_cosine, block_rows))
+    discard(promising, suspects)
     grouped = (
         nodes.join(group_ids(nodes, found.where("node != root")), "node")
         .join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .selectExpr(*content, "coalesce(n_links, 0) + copies - 1 AS n_links", "component_id")
+        .selectExpr(*_CONTENT, "coalesce(n_links, 0) + copies - 1 AS n_links", "component_id")
     )
+    keys = rows.selectExpr("vec_id", *(f"if(comparable, {name}, NULL) AS {name}" for name in _CONTENT))
     return (
-        join_lookup(rows.select("vec_id", *content), grouped, content, "left")
+        join_lookup(keys, grouped, _CONTENT, "left")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
         .selectExpr("*", "vec_id <=> component_id AS kept")
     )
@@ -159,28 +176,57 @@ def _links(nodes: DataFrame, index: HashTables, min_cosine: float, block_rows: i
     return found if core is None else found.unionByName(core_links(nodes))
 
 
-def _with_hashes(nodes: DataFrame, index: HashTables) -> DataFrame:
+def _hashed_nodes(rows: DataFrame, index: HashTables) -> DataFrame:
+    """A `node` per distinct vector, with its `copies`, their `first_id` and its hashes, but without the vector."""
+
     def list_per_vector(values: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(np.arange(len(values) + 1) * values[0].size, values.ravel())
 
-    @F.arrow_udf("signature array<tinyint>, routes array<long>")
+    @F.arrow_udf("signature array<tinyint>, routes array<long>, sketch binary")
     def hashed(embeddings: pa.Array) -> pa.Array:
         signatures = np.empty((len(embeddings), *index.signature_shape), np.int8)
-        for rows in _alike_in_length(pc.list_value_length(embeddings).to_numpy()):
-            signatures[rows] = index.signatures(as_matrix(embeddings.take(rows)))
-        columns = map(list_per_vector, (signatures, index.routes(signatures)))
-        return pa.StructArray.from_arrays(list(columns), ["signature", "routes"])
+        sketches = np.empty((len(embeddings), SKETCH_BITS // 8), np.uint8)
+        for alike in _alike_in_length(pc.list_value_length(embeddings).to_numpy()):
+            vectors = as_matrix(embeddings.take(alike))
+            signatures[alike], sketches[alike] = index.signatures(vectors), index.sketches(vectors)
+        sketch = cut_bytes(sketches.ravel(), np.arange(len(sketches) + 1) * sketches.shape[1], pa.large_binary())
+        columns = [*map(list_per_vector, (signatures, index.routes(signatures))), sketch.cast(pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["signature", "routes", "sketch"])
+
+    return materialize(
+        rows.withColumns({"length": F.size("embedding"), "hashed": hashed("embedding")})
+        .groupBy(*_CONTENT, "label", "length", "hashed.signature", "hashed.routes", "hashed.sketch")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _screened(nodes: DataFrame, index: HashTables, n_nodes: int, max_bits: int, block_rows: int) -> DataFrame:
+    """The nodes that may have a link, with null in place of the `routes` on which they meet no likely partner."""
+    _, hashes, probes = index.signature_shape
+    last_hash = F.expr(f"slice(signature, int((table + 1) * {hashes} - 1) * {probes} + 1, {index.last_probes})")
+    visits = _visits(nodes, index).select(*_BUCKET, "node", "probe", "stored", "sketch", last_hash.alias("vertices"))
+    n_visits = n_nodes * index.tables * index.routes_per_table
+    promising = promising_visits(visits, _BUCKET, n_visits, max_bits, 2 * block_rows)
+    return materialize(
+        nodes.join(materialize(promising.groupBy("node").agg(F.collect_list("probe").alias("probes"))), "node")
+        .withColumn("routes", F.expr("transform(routes, (route, at) -> if(array_contains(probes, at), route, NULL))"))
+        .select(*_CONTENT, "node", "copies", "label", "length", "signature", "routes")
+    )
+
 
-    kept = ["node", "copies", "label", "embedding", F.size("embedding").alias("length")]
-    return materialize(nodes.withColumn("hashed", hashed("embedding")).select(*kept, "hashed.*"))
+def _with_vectors(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    copies = join_lookup(rows.select(*_CONTENT, "embedding"), nodes.select(*_CONTENT, "node"), _CONTENT)
+    return materialize(nodes.drop(*_CONTENT).join(copies.drop(*_CONTENT).dropDuplicates(["node"]), "node"))
 
 
 def _visits(nodes: DataFrame, index: HashTables) -> DataFrame:
-    per_table = index.routed_probes**index.routed_hashes
+    per_table = index.routes_per_table
     return (
         nodes.selectExpr("*", "posexplode(routes) AS (probe, route)")
+        .where("route IS NOT NULL")
         .selectExpr("*", f"probe DIV {per_table} AS table", "true AS probing", f"probe % {per_table} = 0 AS stored")
-        .drop("routes", "probe")
+        .drop("routes")
     )
 
 

@@ -7,6 +7,7 @@ from blocktime.llm import cross_polytope
 from blocktime.llm.clusters import in_cells
 from blocktime.llm.cross_polytope import HashTables, embedding_groups, hadamard
 from blocktime.llm.queries import embedding_near_duplicates
+from blocktime.llm.screening import max_differing_bits
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, smallest_reachable, table_rows
 
@@ -30,6 +31,20 @@ def all_pairs(rows: list[tuple]) -> list[tuple]:
     return [(own, n, group, own == group) for own, n, group in zip(ids, linked.sum(axis=1).tolist(), groups)]
 
 
+@pytest.fixture
+def cell_rows(monkeypatch) -> list[int]:
+    """Per search: how many vectors were sent to the tasks that verify candidates."""
+    sent = []
+
+    def counting(*arguments):
+        cells = in_cells(*arguments)
+        sent.append(cells.count().groupBy().sum("count").first()[0])
+        return cells
+
+    monkeypatch.setattr(cross_polytope, "in_cells", counting)
+    return sent
+
+
 def test_hadamard_equals_the_matrix():
     matrix = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)])
     values = np.random.default_rng(0).standard_normal((16, 3))
@@ -46,6 +61,25 @@ def test_pairs_right_at_the_threshold_are_found_as_often_as_planned(length, n_ve
     assert index.finds(a, index.signatures(at_cosine(vectors, 0, rng))).any(axis=1).mean() < 0.02
 
 
+@pytest.mark.parametrize("length", [2, 8, 64, 300])
+def test_sketches_lose_no_more_pairs_than_planned(length):
+    rng, index = np.random.default_rng(4), HashTables(1)
+    samples = [*(rng.standard_normal((500, length)) for _ in range(60)), np.eye(length)]
+    differing = [index.sketches(vectors) ^ index.sketches(at_cosine(vectors, 0.93, rng)) for vectors in samples]
+    distances = np.bitwise_count(np.concatenate(differing)).sum(axis=1)
+    for miss_rate in (0.05, 1e-3, 1e-5):
+        assert (distances > max_differing_bits(0.93, miss_rate)).mean() <= miss_rate
+
+
+def test_only_vectors_with_a_likely_partner_are_shuffled(spark, cell_rows):
+    rng = np.random.default_rng(5)
+    apart = rng.standard_normal((2000, 64))
+    vectors = np.concatenate([apart, at_cosine(apart[:20], 0.96, rng)])
+    rows = [(own, vector, 1) for own, vector in enumerate(vectors.tolist())]
+    assert_same_rows(embedding_groups(documents(spark, rows, SCHEMA)), all_pairs(rows))
+    assert cell_rows[0] < len(rows) / 5
+
+
 def test_query_equals_comparing_all_pairs(spark, corpus_dir):
     expected = all_pairs(table_rows(corpus_dir, "embeddings", "vec_id", "embedding", "label"))
     assert_same_rows(embedding_near_duplicates(spark, corpus_dir), expected)
@@ -63,18 +97,11 @@ def test_links_count_once_in_chains_crowds_and_copies(spark):
     assert_same_rows(embedding_groups(documents(spark, rows, SCHEMA), recall=1 - 1e-7, block_rows=48), all_pairs(rows))
 
 
-def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
-    rng, cell_rows = np.random.default_rng(3), []
+def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, cell_rows):
+    rng = np.random.default_rng(3)
     centre = np.repeat(rng.standard_normal((1, 64)), 900, axis=0)
     parts = at_cosine(centre, 0.995, rng), at_cosine(centre[:12], 0.935, rng), rng.standard_normal((100, 64))
     rows = [(own, vector, 1) for own, vector in enumerate(np.concatenate([*parts, parts[0][:9]]).tolist())]
-
-    def counting(*arguments):
-        cells = in_cells(*arguments)
-        cell_rows.append(cells.count().groupBy().sum("count").first()[0])
-        return cells
-
-    monkeypatch.setattr(cross_polytope, "in_cells", counting)
     assert_same_rows(embedding_groups(documents(spark, rows, SCHEMA), recall=1 - 1e-6, block_rows=32), all_pairs(rows))
     # Per table a vector probes twice and is stored once. A grid over the whole crowd would send it some 87 times.
     assert cell_rows[0] <= 4 * HashTables.sized_for(len(rows), 0.93, 1 - 1e-6, 32).tables * len(rows)
