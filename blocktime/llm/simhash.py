@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.llm.arrays import blocks, each_utf8, prefer_small_batches, ranges
+from blocktime.llm.arrays import each_utf8, equal_keys, prefer_small_batches
 from blocktime.llm.clusters import Forest, group_ids, in_cells
 from blocktime.operators.skew import join_lookup, join_sized, materialize_sized
 from blocktime.workspace import materialize, materialize_measured
@@ -27,7 +27,6 @@ MAX_DISTANCE = 4
 BLOCK_ROWS = 8192
 
 _HASHES_AT_ONCE = 2**15
-_CANDIDATES_AT_ONCE = 2**20
 _SHARDS_PER_BLOCK = 8
 _TWO_SEGMENTS_FROM = 10**9
 
@@ -170,10 +169,8 @@ def _search_in_cell(layout: list[_Segment], max_distance: int) -> Callable[[pa.T
         table_keys, forest = keys[table], Forest(len(nodes))
         for flips in balls[index]:
             probes = np.flatnonzero(probing & (spent + flips.bit_count() <= segment.radius))
-            first, stop = (np.searchsorted(table_keys, keys[probes] ^ flips, side) for side in ("left", "right"))
-            matches = stop - first
-            for block in blocks(matches, _CANDIDATES_AT_ONCE):
-                a, b = np.repeat(probes[block], matches[block]), table[ranges(first[block], matches[block])]
+            for probe, place in equal_keys(keys[probes] ^ flips, table_keys):
+                a, b = probes[probe], table[place]
                 near = np.bitwise_count(bits[a] ^ bits[b]) <= max_distance
                 forest.link(a[near], b[near])
         return forest.links(nodes)
