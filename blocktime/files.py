@@ -29,6 +29,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def single_file_bytes(spark: SparkSession, pattern: str) -> int | None:
+    """The size of the one file that `pattern` names, or `None` for a folder, several files or nothing."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location) or ()
+    return matches[0].getLen() if len(matches) == 1 and matches[0].isFile() else None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme."""
     system, location = _locate(spark, path)

@@ -1,5 +1,7 @@
 """Working space for jobs: the cluster's shared folder, and lineage cuts that survive executor loss."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -25,14 +27,19 @@ _block: ContextVar[list[DataFrame]] = ContextVar("steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
+    """The folder that every executor can reach. Only a local session may do without the setting.
+
+    It then gets a new temporary folder, which is removed when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="blocktime-"))
+    temporary = tempfile.mkdtemp(prefix="blocktime-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

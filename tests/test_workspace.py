@@ -1,5 +1,7 @@
 """Where intermediate tables go, what is removed, and how work is spread."""
 
+import atexit
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -31,6 +33,24 @@ def test_a_cluster_needs_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_removes_its_temporary_folder_at_exit(monkeypatch):
+    folders, at_exit = [None], []
+    monkeypatch.setattr(atexit, "register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    (folder,) = {Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context))) for _ in range(2)}
+    (clean_up,) = at_exit
+    assert folder.is_dir()
+    clean_up()
+    assert not folder.exists()
+
+
+def test_only_a_single_file_has_a_size(spark, tmp_path):
+    (tmp_path / "a").write_text("abc")
+    (tmp_path / "b").touch()
+    sizes = [files.single_file_bytes(spark, f"{tmp_path}/{name}") for name in ("a", "a*", "b", "*", "", "c")]
+    assert sizes == [3, 3, 0, None, None, None]
+
+
 def test_only_the_steps_of_a_block_are_discarded(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
