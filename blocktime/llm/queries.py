@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 
 from blocktime.llm import bpe, cross_polytope, language, licenses, packing, quality, secret_scan, simhash, warc
 from blocktime.llm.license_templates import PHRASES
-from blocktime.llm.tables import read_corpus_table
+from blocktime.llm.tables import read_corpus_table, spread_documents
 from blocktime.llm.tokens import ID_TYPE
-from blocktime.tuning import across_cores
 from blocktime.workspace import fresh_folder
 
 
-def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return across_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
-
-
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: its links at a cosine of 0.93 or more within its label, its group and whether it is kept."""
     return cross_polytope.embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
@@ -25,12 +20,12 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 2,048 tokens."""
-    return packing.list_pieces(packing.pack_documents(read_corpus_table(spark, data_dir, "documents"))).drop("ids")
+    return packing.list_pieces(packing.pack_documents(spread_documents(spark, data_dir))).drop("ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the predicted language. A third is `held_out` from training, so that accuracy can be measured."""
-    docs = _spread_documents(spark, data_dir)
+    docs = spread_documents(spark, data_dir)
     held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
     found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
     n_spans = F.size("spans").cast("long").alias("n_spans")
@@ -44,7 +39,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(F.col(f"{spans}.label"))), ",")
 
     base = F.filter("spans", lambda span: span.label.isin([phrase.label for phrase in PHRASES]))
-    found = licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    found = licenses.scan_licenses(spread_documents(spark, data_dir))
     return found.withColumn("base", base).select(
         "doc_id",
         "n_words",
@@ -67,7 +62,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number and the digest of its BPE ids, and the digest of the text decoded from them."""
-    return bpe.encode_documents(_spread_documents(spark, data_dir), with_decoded=True).selectExpr(
+    return bpe.encode_documents(spread_documents(spark, data_dir), with_decoded=True).selectExpr(
         "doc_id",
         f"length(ids) DIV {ID_TYPE.itemsize} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
@@ -77,7 +72,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its counts and the verdict of rules that were calibrated per language on the labels."""
-    docs = _spread_documents(spark, data_dir)
+    docs = spread_documents(spark, data_dir)
     judged = quality.judge_documents(docs, quality.calibrate(docs, read_corpus_table(spark, data_dir, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
@@ -85,7 +80,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint in hexadecimal, and its group at four or fewer differing bits."""
-    groups = simhash.simhash_groups(_spread_documents(spark, data_dir))
+    groups = simhash.simhash_groups(spread_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

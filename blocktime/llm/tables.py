@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blocktime import files
 from blocktime.sources.tables import table_path
 
 CORPUS_SCHEMAS = {
@@ -12,7 +13,22 @@ CORPUS_SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, without any further columns that its files may hold."""
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt over all cores if they are one file that is too small to hold a row group for each.
+
+    Spark plans several tasks for such a file, but a row group goes to only one of them. The dealt rows are sorted, so
+    that a task which is run again sees them in the same order. A folder of files is never shuffled.
+    """
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = files.single_file_bytes(spark, table_path(data_dir, "documents"))
+    if size is None or size >= cores * _ROW_GROUP_BYTES:
+        return docs
+    return docs.repartition(cores, "doc_id").sortWithinPartitions("doc_id", "text")
