@@ -2,7 +2,7 @@
 
 import pytest
 
-from blocktime.llm import cross_polytope, quality, simhash, warc
+from blocktime.llm import cross_polytope, quality, screening, simhash, warc
 from blocktime.operators import skew
 from blocktime.tuning import session_settings
 from blocktime.workspace import fresh_folder, materialize
@@ -42,7 +42,7 @@ def test_salted_joins_give_the_same_rows(spark, monkeypatch, job):
         return found[-1]
 
     monkeypatch.setattr(skew, "hot_key_condition", repeated_keys)
-    for module in (skew, simhash, quality):
+    for module in (skew, simhash, quality, screening):
         monkeypatch.setattr(module, "materialize_sized", lambda rows: (materialize(rows), 2**40))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert rows_of(job(spark)) == expected
