@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blocktime import files
 from blocktime.llm import language, packing, quality, secret_scan, simhash
-from blocktime.llm.tables import read_corpus_table
+from blocktime.llm.tables import read_corpus_table, spread_documents
 from blocktime.session import start_session
 from blocktime.workspace import discard, discarding_steps, materialize
 
@@ -55,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder. A stage's table is removed once the next is stored."""
-    docs, stored = read_corpus_table(spark, sf_dir, "documents"), []
+    docs, stored = spread_documents(spark, sf_dir), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
         discard(*stored)
