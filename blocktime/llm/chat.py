@@ -10,7 +10,8 @@ a `kind`, a `role` and a `text`. Replayed in the order of `seq`, the kinds do th
     delete       removes it, until a later message, edit or regenerate event
 
 The log is partitioned by conversation and sorted, and each task folds and renders its share as a stream. A long
-conversation is dealt out in blocks of turns, so neither a task nor a row ever holds all of it.
+conversation is dealt out in blocks of turns, so neither a task nor a row ever holds all of it. Drafts that lie near
+the edit or regeneration that discards them are dropped before the shuffle.
 """
 
 import hashlib
@@ -23,7 +24,9 @@ from itertools import chain, groupby, pairwise
 from operator import attrgetter, itemgetter
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -58,6 +61,7 @@ _DIGESTS_OR_PARTS = pa.schema([*_DIGESTS, *map(_PARTS.field, ["block", "part", "
 
 # In alphabetical order, which is how events with equal seq apply.
 _Kind = IntEnum("_Kind", "delete delta edit message regenerate")
+_MESSAGE_KEY = ("conv_id", "turn", "message_id")
 
 
 class _Event(NamedTuple):
@@ -219,7 +223,27 @@ def _log_in_blocks(events: DataFrame, turns_per_block: int) -> DataFrame:
         .select(*_Event._fields)
     )
     elsewhere = log.where(F.col("turn").isNull() | ~F.col("turn").between(1 - turns_per_block, turns_per_block - 1))
-    return log.unionByName(elsewhere.selectExpr("conv_id", "0L AS block").distinct(), allowMissingColumns=True)
+    live = log.mapInArrow(lambda batches: map(_without_superseded, batches), log.schema)
+    return live.unionByName(elsewhere.selectExpr("conv_id", "0L AS block").distinct(), allowMissingColumns=True)
+
+
+def _without_superseded(events: pa.RecordBatch) -> pa.RecordBatch:
+    """Drop what cannot show in the result, whatever other batches hold.
+
+    Every kind but a delta discards the text before it, so of the earlier events only the last role still counts.
+    """
+    keys = [pc.rank(events[name], tiebreaker="dense").to_numpy() for name in _MESSAGE_KEY]
+    _, message = np.unique(np.column_stack(keys), axis=0, return_inverse=True)
+    place = pc.rank(events["seq"], null_placement="at_start", tiebreaker="dense").to_numpy()
+
+    def not_before_last(chosen: np.ndarray) -> np.ndarray:
+        last = np.zeros_like(place)
+        np.maximum.at(last, message[chosen], place[chosen])
+        return place >= last[message]
+
+    discards = events["kind"].to_numpy() != _Kind.delta
+    gives_role = pc.binary_length(events["role"]).fill_null(0).to_numpy() > 0
+    return events.filter(not_before_last(discards) | gives_role & not_before_last(gives_role))
 
 
 def _final_messages(events: Iterable[_Event]) -> Iterator[tuple[str, str]]:

@@ -4,8 +4,9 @@ import hashlib
 import random
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blocktime.llm import chat
@@ -16,6 +17,17 @@ from tests.llm.corpus import documents, table_rows
 EVENTS = "conv_id long, turn long, message_id string, seq long, kind string, role string, text string"
 FRAGMENTS = ["#", "###", " ", ":", "\n", "\\", "</turn>", "<", "/turn>", "user", "é"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
+CROWDED_EVENTS = st.builds(
+    chat._Event,
+    conv_id=st.just(1),
+    block=st.just(0),
+    turn=st.sampled_from([None, 0]),
+    message_id=st.sampled_from([None, "a"]),
+    seq=st.sampled_from([None, -1, 0, 1, 2]),
+    kind=st.sampled_from(chat._Kind).map(int),
+    role=st.sampled_from([None, "", "user", "assistant"]),
+    text=st.sampled_from([None, "x", "y"]),
+)
 
 
 def plain_digests(turns: list[tuple]) -> list[tuple]:
@@ -68,6 +80,29 @@ def test_events_fold_into_the_final_messages(spark):
     assert [found[1].text[span.start : span.end] for span in found[1].loss_spans] == ["Hi <\\/turn>"]
 
 
+def thinned(events: list) -> list:
+    types = [pa.string() if name in ("message_id", "role", "text") else pa.int64() for name in chat._Event._fields]
+    schema = pa.schema(zip(chat._Event._fields, types))
+    batch = pa.RecordBatch.from_pylist([event._asdict() for event in events], schema)
+    return [chat._Event(**row) for row in chat._without_superseded(batch).to_pylist()]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(CROWDED_EVENTS, max_size=12), st.lists(CROWDED_EVENTS, max_size=12))
+def test_thinning_the_batches_changes_no_message(first, second):
+    def folded(events: list) -> list:
+        nulls_first = sorted(events, key=lambda event: [(value is not None, value) for value in event])
+        return list(chat._final_messages(nulls_first))
+
+    assert folded(thinned(first) + thinned(second)) == folded(first + second)
+
+
+def test_a_discarded_draft_is_not_shuffled_but_its_role_is():
+    log = [("message", "assistant", ""), ("delta", None, "draft"), ("regenerate", None, ""), ("delta", None, "final")]
+    events = [chat._Event(1, 0, 0, "a", seq, chat._Kind[kind], *rest) for seq, (kind, *rest) in enumerate(log)]
+    assert [event.seq for event in thinned(events)] == [0, 2, 3]
+
+
 def test_finished_conversations_read_back(spark, corpus_dir):
     events = chat.message_events(read_corpus_table(spark, corpus_dir, "conversations"))
     found = chat.digest_conversations(chat.format_conversations(events)).drop("formatted_chars")
