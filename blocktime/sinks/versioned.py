@@ -2,12 +2,14 @@
 
 Each change writes its rows to a new folder below `data/` and then publishes a small file below
 `_versions/` that names the folders which now make up the table. Readers follow the newest such file.
-Nothing is overwritten or deleted, and a version remembers the batches that led to it, which makes
+Nothing is overwritten or deleted, and the table remembers the batches that led to it, which makes
 replays harmless. A table takes one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -30,7 +32,10 @@ _WRITTEN, _MERGED = "write=w", "write=m"
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of at one time. Version 0 is the table before its first write."""
+    """What a table consists of at one time. Version 0 is the table before its first write.
+
+    It names only the `deliveries` that it added. The next change leaves a receipt for them below `_deliveries/`.
+    """
 
     number: int = 0
     schema: dict | None = None
@@ -66,8 +71,21 @@ class VersionedTable:
         self._options = {"maxRecordsPerFile": file_rows} if file_rows else {}
 
     def version(self) -> Version:
-        newest = files.last_match(self.spark, f"{self.path}/_versions/[0-9]*.json")
-        return Version(**json.loads(files.read_text(self.spark, newest))) if newest else Version()
+        """The newest version. The numbers have no gaps, so it is found by bisection instead of by a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        if is_missing(1):
+            # The second look is for a writer that has made its first commit in between.
+            if files.glob(self.spark, f"{self.path}/_versions/[0-9]*.json") and is_missing(1):
+                raise FileNotFoundError(f"early files of {self.path}/_versions have been removed")
+            return Version()
+        beyond = 2
+        while not is_missing(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(newest))))
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -75,7 +93,9 @@ class VersionedTable:
     def has_applied(self, batch: Batch | None) -> bool:
         if isinstance(batch, int):
             return batch <= self.version().last_stream_batch
-        return batch is not None and batch in self.version().deliveries
+        if batch is None:
+            return False
+        return batch in self.version().deliveries or files.exists(self.spark, self._receipt(batch))
 
     def read(self, empty_schema: StructType | str | None = None) -> DataFrame:
         """The current rows, unaffected by later changes. A table never written is empty if a schema is given."""
@@ -184,12 +204,21 @@ class VersionedTable:
             )
 
     def _publish(self, before: Version, staged: StagedWrite, folders: list[str], batch: Batch | None) -> None:
+        for delivery in before.deliveries:
+            if not files.exists(self.spark, self._receipt(delivery)):
+                files.write_text(self.spark, self._receipt(delivery), delivery)
         after = Version(
             number=before.number + 1,
             schema=staged.schema.jsonValue(),
             partition_by=self.partition_by,
             folders=folders,
-            deliveries=[*before.deliveries, batch] if isinstance(batch, str) else before.deliveries,
+            deliveries=[batch] if isinstance(batch, str) else [],
             last_stream_batch=batch if isinstance(batch, int) else before.last_stream_batch,
         )
-        files.write_text(self.spark, f"{self.path}/_versions/{after.number:012d}.json", json.dumps(asdict(after)))
+        files.write_text(self.spark, self._version_file(after.number), json.dumps(asdict(after)))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
+    def _receipt(self, delivery: str) -> str:
+        return f"{self.path}/_deliveries/{hashlib.sha256(delivery.encode()).hexdigest()}"

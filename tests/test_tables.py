@@ -68,6 +68,44 @@ def test_many_appends_are_merged_and_replays_ignored(spark, tmp_path, monkeypatc
     assert (version.number, len(version.folders), version.deliveries, version.last_stream_batch) == (8, 4, [], 7)
 
 
+def test_a_long_history_is_neither_listed_nor_carried_along(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path))
+    staged, names = table.stage(spark.range(1)), ["", "a/b: é", *map(str, range(16))]
+    table.commit(staged)
+    monkeypatch.setattr(files, "glob", lambda *_: pytest.fail("a folder was listed"))
+    for number, name in enumerate(names, 2):
+        assert not table.has_applied(name)
+        table.commit(staged, name)
+        assert (table.version().number, table.version().deliveries) == (number, [name])
+    assert all(map(table.has_applied, names))
+
+
+def test_a_stop_between_receipt_and_version_applies_nothing(spark, tmp_path, monkeypatch):
+    table, write_text = VersionedTable(spark, str(tmp_path)), files.write_text
+
+    def only_receipts(spark, path, text):
+        if path.endswith(".json"):
+            raise InterruptedError
+        write_text(spark, path, text)
+
+    table.append(spark.range(1), "first")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_text", only_receipts)
+        table.append(spark.range(1, 2), "second")
+    for name in ("second", "first", "second"):
+        table.append(spark.range(1, 2), name)
+    assert_same_rows(table.read(), [(0,), (1,)])
+
+
+def test_a_table_without_its_first_version_does_not_pass_as_empty(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for _ in range(2):
+        table.append(spark.range(1))
+    min(tmp_path.glob("_versions/*.json")).unlink()
+    with pytest.raises(FileNotFoundError, match="removed"):
+        table.read("id long")
+
+
 def test_stopped_replacement_leaves_the_old_ranking(spark, tmp_path, stop_before_commit):
     table = ServingTable(spark, str(tmp_path), CARRIERS_FROM_ORIGIN)
     old, new = [("LAX", "AA", 1.0), ("SFO", "AA", 2.0)], [("LAX", "BB", 3.0)]
