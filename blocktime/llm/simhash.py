@@ -87,7 +87,8 @@ def keep_one_per_group(
         .where("NOT first OR count > 1")
     )
     single = join_sized(keyed, surplus, size, key, "left_anti")
-    repeated = join_sized(keyed, surplus.where("first"), size, key, "left_semi").dropDuplicates(key)
+    # Repeated rows are far fewer than near copies, and measured on their own they rarely need a shuffle.
+    repeated = join_lookup(keyed, surplus.where("first"), key, "left_semi").dropDuplicates(key)
     return single.unionByName(repeated).select("row.*")
 
 

@@ -47,3 +47,16 @@ def test_salted_joins_give_the_same_rows(spark, monkeypatch, job):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert rows_of(job(spark)) == expected
     assert any(condition is not None for condition in found)
+
+
+def test_many_near_copies_make_the_texts_move_only_once(spark, monkeypatch):
+    expected, salted_join, shuffled = rows_of(distinct_texts(spark)), skew.salted_join, []
+
+    def noting_columns(facts, *rest):
+        shuffled.append(facts.columns)
+        return salted_join(facts, *rest)
+
+    monkeypatch.setattr(skew, "salted_join", noting_columns)
+    monkeypatch.setattr(simhash, "materialize_sized", lambda rows: (materialize(rows), 2**40))
+    assert rows_of(distinct_texts(spark)) == expected
+    assert sum("row" in columns for columns in shuffled) == 1
