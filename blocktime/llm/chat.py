@@ -231,7 +231,10 @@ def _without_superseded(events: pa.RecordBatch) -> pa.RecordBatch:
     """Drop what cannot show in the result, whatever other batches hold.
 
     Every kind but a delta discards the text before it, so of the earlier events only the last role still counts.
+    Arrow cannot rank nested or untyped values, so a log that has such columns is left whole.
     """
+    if any(pa.types.is_nested(kind) or pa.types.is_null(kind) for kind in events.schema.types):
+        return events
     keys = [pc.rank(events[name], tiebreaker="dense").to_numpy() for name in _MESSAGE_KEY]
     _, message = np.unique(np.column_stack(keys), axis=0, return_inverse=True)
     place = pc.rank(events["seq"], null_placement="at_start", tiebreaker="dense").to_numpy()

@@ -103,6 +103,13 @@ def test_a_discarded_draft_is_not_shuffled_but_its_role_is():
     assert [event.seq for event in thinned(events)] == [0, 2, 3]
 
 
+@pytest.mark.parametrize("message_id, seq", [("NULL", "id"), ("struct(1, 'a')", "struct(id)")])
+def test_ids_and_places_may_be_untyped_or_nested(spark, message_id, seq):
+    message = "1L AS conv_id", "0 AS turn", f"{message_id} AS message_id", "'user' AS role"
+    edits = spark.range(3, numPartitions=1).selectExpr(*message, f"{seq} AS seq", "'edit' AS kind", "hex(id) AS text")
+    assert_same_rows(chat.format_conversations(edits).select("text"), [("### user: 2</turn>\n",)])
+
+
 def test_finished_conversations_read_back(spark, corpus_dir):
     events = chat.message_events(read_corpus_table(spark, corpus_dir, "conversations"))
     found = chat.digest_conversations(chat.format_conversations(events)).drop("formatted_chars")
