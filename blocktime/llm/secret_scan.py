@@ -80,10 +80,13 @@ class SecretScanner:
         for text, suspect in zip(texts, pc.match_substring_regex(texts, needed).to_pylist()):
             yield text.as_py() if suspect else None
 
-    def spans(self, text: str) -> list[Span]:
-        """By start, then kind. A random string is left out if a pattern has found the whole of it."""
+    def spans(self, text: str, values_only: bool = False) -> list[Span]:
+        """By start, then kind. A random string is left out if a pattern has found the whole of it.
+
+        An assignment starts at its keyword, or with `values_only` at the value that is assigned.
+        """
         found = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(1 if values_only else 0))
             for kind, (pattern, least) in PATTERNS.items()
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
@@ -97,7 +100,7 @@ class SecretScanner:
 
     def redact(self, text: str, placeholder: str) -> str:
         parts, done = [], 0
-        for span in self.spans(text):
+        for span in self.spans(text, values_only=True):
             if span.start >= done:
                 parts += [text[done : span.start], placeholder]
             done = max(done, span.end)
@@ -126,8 +129,8 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
     """Per row of `docs`: `doc_id` and the `spans` of its secrets, with `kind`, `start` and exclusive `end`.
 
     Places are code points. The kinds are those of `PATTERNS` and "random"; spans of different kinds may overlap.
-    Whole texts of any length are scanned, and a null text has no spans. Null ids and repeated rows pass through,
-    other columns are ignored, and an empty table gives no rows.
+    A pattern's span is its whole match. Whole texts of any length are scanned, and a null text has no spans. Null ids
+    and repeated rows pass through, other columns are ignored, and an empty table gives no rows.
     """
     prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(scanner or SecretScanner())

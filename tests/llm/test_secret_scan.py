@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 
 from blocktime.llm import secret_scan
 from blocktime.llm.queries import document_secrets
+from blocktime.sources.tables import table_path
+from blocktime.tuning import session_settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import CLASHING_NAMES, documents, table_rows
 
@@ -26,7 +28,7 @@ def scanner() -> secret_scan.SecretScanner:
 
 def plain_spans(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
@@ -42,6 +44,25 @@ def test_query_equals_the_patterns(spark, corpus_dir):
     assert_same_rows(document_secrets(spark, corpus_dir), expected)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 10_000])
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path, batch_rows):
+    cases = [
+        (None, (0, 0, 0), ""),
+        ("😀 Password: 'hunter.22'", (1, 0, 0), "assign:2:22"),
+        ("secret: token: abcdefgh", (0, 0, 0), ""),
+        ("api_key=AKIAAAAAAAAAAAAA", (1, 1, 0), "assign:0:24,access:8:24"),
+        (f'token = "{"0f" * 16}"', (1, 0, 1), "assign:0:41,hex:9:41"),
+    ]
+    docs = documents(spark, [(doc_id, case[0]) for doc_id, case in enumerate(cases)])
+    docs.coalesce(1).write.parquet(table_path(tmp_path, "documents"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (_, counts, listed) in enumerate(cases)
+    ]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert_same_rows(document_secrets(spark, str(tmp_path)), expected)
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_the_patterns_spans_always_stay(scanner, text):
