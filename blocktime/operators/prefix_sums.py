@@ -33,7 +33,12 @@ def with_running_total(rows: DataFrame, order: Sequence[str], amount: Column, na
 
 
 def with_running_level(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], change: Column, name: str, hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    change: Column,
+    name: str,
+    hot_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add a level that moves by `change` with each row of a group. Where a group's level starts is left open.
 

@@ -1,15 +1,13 @@
 """Counting the pairs between two kinds of event without forming the pairs."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-CHUNK_ROWS = 200_000
+from blocktime.operators.groups import CHUNK_ROWS, map_whole_groups
 
 _BLOCK_MINUTES = 1440
 
@@ -53,7 +51,7 @@ def count_followers(
         return counted.append_column("in_band", [in_band]).append_column("close", [close]).filter(in_band > 0)
 
     schema = events.selectExpr(*keys, "count", "0L AS in_band", "0L AS close").schema
-    per_leader = _map_whole_groups(events, [*keys, "block"], count_chunk, schema, chunk_rows)
+    per_leader = map_whole_groups(events.repartition(*keys, "block"), [*keys, "block"], count_chunk, schema, chunk_rows)
     return per_leader.groupBy(*keys).agg(
         F.expr("sum(count * in_band) AS n_pairs"), F.expr("sum(count * close) AS n_close")
     )
@@ -84,36 +82,3 @@ def _weight_below(
         lows_first = np.argsort(~is_low, kind="stable")
         ranks, weights = ranks[lows_first], weights[lows_first]
     return total
-
-
-def _map_whole_groups(
-    rows: DataFrame,
-    group: Sequence[str],
-    function: Callable[[pa.Table, np.ndarray], pa.Table],
-    schema: StructType,
-    chunk_rows: int,
-) -> DataFrame:
-    """Call `function` on chunks of many whole groups, numbered from 0. One call per small group would be slow."""
-
-    def number_groups(chunk: pa.Table) -> np.ndarray:
-        changes = [pc.not_equal(chunk[name][1:], chunk[name][:-1]).to_numpy() for name in group]
-        return _prefix_sums(np.logical_or.reduce(changes))
-
-    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        fresh_rows = 0
-        for batch in batches:
-            held.append(batch)
-            fresh_rows += batch.num_rows
-            if fresh_rows >= chunk_rows:
-                chunk = pa.Table.from_batches(held)
-                group_no = number_groups(chunk)
-                whole = int(np.searchsorted(group_no, group_no[-1]))
-                if whole:
-                    yield from function(chunk[:whole], group_no[:whole]).to_batches()
-                held, fresh_rows = chunk[whole:].to_batches(), 0
-        if held:
-            chunk = pa.Table.from_batches(held)
-            yield from function(chunk, number_groups(chunk)).to_batches()
-
-    return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(in_chunks, schema)

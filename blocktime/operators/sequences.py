@@ -4,10 +4,14 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.keys import sort_prefix
+from blocktime.operators.groups import map_whole_groups
 from blocktime.operators.skew import HOT_KEY_ROWS, hot_key_condition
 from blocktime.tuning import dealt_out
 from blocktime.workspace import materialize, materialize_measured
@@ -22,21 +26,38 @@ def with_run(periods: DataFrame, within: Sequence[str], position: Column) -> Dat
 
 
 def consecutive_pairs(
-    rows: DataFrame, group: Sequence[str], minute: str, row_id: str, hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    group: Sequence[str],
+    minute: str,
+    row_id: str,
+    hot_rows: int | None = HOT_KEY_ROWS,
+    keep_first: bool = False,
+    keep_last: bool = False,
 ) -> DataFrame:
     """Each row, as the struct `later`, with the one just before it in its group, as `earlier`.
 
     Rows are ordered by `minute`, which must lie within a day or so per group, and then by the unique `row_id`.
     A hot group is cut into slices of one minute and a range of ids. Each slice is paired on its own, and
     then only the ends of the slices are paired, in ever wider slices.
+
+    `keep_first` adds each group's first row with a null `earlier`, and `keep_last` its last with a null `later`.
     """
     entry = F.struct(minute, row_id, *(name for name in rows.columns if name not in (*group, minute, row_id)))
     entries = rows.select(*group, entry.alias("head"))
 
     def pairs(spans: DataFrame, cut: list[Column], tail: str) -> DataFrame:
         window = Window.partitionBy(sort_prefix(group), *group, *cut).orderBy(f"head.{minute}", f"head.{row_id}")
-        paired = spans.select(*group, F.lag(tail).over(window).alias("earlier"), F.col("head").alias("later"))
-        return paired.where("earlier IS NOT NULL")
+        neighbours = [F.lag(tail).over(window).alias("earlier"), F.col("head").alias("later")]
+        if keep_last and not cut:
+            last = F.when(F.lead(F.lit(False), default=True).over(window), F.col(tail)).alias("last")
+            paired = (
+                spans.select(*group, *neighbours, last)
+                .selectExpr(*group, "stack(2, earlier, later, last, NULL) AS (earlier, later)")
+                .where("earlier IS NOT NULL OR later IS NOT NULL")
+            )
+        else:
+            paired = spans.select(*group, *neighbours)
+        return paired if keep_first and not cut else paired.where("earlier IS NOT NULL")
 
     hot = hot_key_condition(rows, group, hot_rows)
     if hot is None:
@@ -54,12 +75,54 @@ def consecutive_pairs(
     return reduce(DataFrame.unionByName, found)
 
 
-def chain_starts(links: DataFrame) -> DataFrame:
-    """Follow links from `node` to `parent` to the end. Returns each `node` with its `start` and the `steps` to it.
+def chain_starts(links: DataFrame, within: Sequence[str] | None = None, prefixes: Sequence[str] = ("",)) -> DataFrame:
+    """Follow links from `node` to `parent` to the end. A node's `start` and the `steps` to it replace its parent.
+
+    A node with a null parent is its own start, and other columns pass through. Several kinds of link are told
+    apart by the `prefixes` of `parent`, `start` and `steps`. The links must form chains without cycles.
+
+    Every pass lets a node jump to where its ancestor already points, so a chain of n links takes about log2(n)
+    passes. Each is a join, unless all chains stay `within` small groups that already lie in one partition each.
+    """
+    kept = links.drop(*(f"{prefix}parent" for prefix in prefixes))
+    if within is None:
+        for prefix in prefixes:
+            found = _starts_by_joins(links.selectExpr("node", f"{prefix}parent AS parent").dropna(subset="parent"))
+            start, steps = f"{prefix}start", f"{prefix}steps"
+            kept = kept.join(found.toDF("node", start, steps), "node", "left").select(
+                *kept.columns, F.coalesce(start, "node").alias(start), F.coalesce(steps, F.lit(0)).alias(steps)
+            )
+        return kept
+
+    def follow(chunk: pa.Table, _: np.ndarray) -> pa.Table:
+        followed = chunk.select(kept_names)
+        for prefix in prefixes:
+            starts, steps = _starts_in_task(chunk["node"].combine_chunks(), chunk[f"{prefix}parent"].combine_chunks())
+            followed = followed.append_column(f"{prefix}start", starts).append_column(f"{prefix}steps", steps)
+        return followed
+
+    kept_names = kept.columns
+    added = [column for prefix in prefixes for column in (f"node AS {prefix}start", f"0 AS {prefix}steps")]
+    return map_whole_groups(links, within, follow, kept.selectExpr("*", *added).schema)
+
+
+def _starts_in_task(nodes: pa.Array, parents: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """A chain may start at a parent that has no row of its own, one step beyond the last row that is reached."""
+    parent_row = pc.index_in(parents, nodes, skip_nulls=True).fill_null(-1).to_numpy()
+    reached, steps = np.where(parent_row < 0, np.arange(len(nodes)), parent_row), (parent_row >= 0).astype(np.int32)
+    for _ in range(len(nodes).bit_length()):
+        more_steps = steps[reached]
+        if not more_steps.any():
+            break
+        reached, steps = reached[reached], steps + more_steps
+    beyond = parents.take(reached)
+    return pc.coalesce(beyond, nodes.take(reached)), pc.add(steps, beyond.is_valid().cast(pa.int32()))
+
+
+def _starts_by_joins(links: DataFrame) -> DataFrame:
+    """Finished nodes drop out of the work.
 
-    Every pass lets a node jump to where its ancestor already points, so a chain of n links takes about
-    log2(n) passes, and finished nodes drop out of the work. A node can only come to point at one that was asked
-    for in the pass before, so only those are joined again. The links must form chains without cycles.
+    A node can only come to point at one that was asked for in the pass before, so only those are joined again.
     """
     active = links.selectExpr("node", "parent AS start", "1 AS steps")
     ancestors, finished = active.withColumn("done", F.lit(False)), []

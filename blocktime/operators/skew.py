@@ -17,12 +17,15 @@ _MAX_HOT_KEYS = 1000
 _SALTS = 256
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> Column | None:
+def hot_key_condition(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = HOT_KEY_ROWS) -> Column | None:
     """A condition for the rows whose key has about `hot_rows` rows or more, or `None` if there are none.
 
     The keys are found in a sample. That decides only how work is spread, never what comes out. At most a
-    thousand are named, so any other key holds less than a thousandth of the rows.
+    thousand are named, so any other key holds less than a thousandth of the rows. A caller who knows that
+    all keys are small passes `None` for `hot_rows`, and the rows are not read.
     """
+    if hot_rows is None:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     key_hash = F.xxhash64(*keys)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()

@@ -5,82 +5,131 @@ from the airport where it landed keeps its aircraft. Every other departure takes
 carrier that became ready at that airport most recently and has not left since.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions.clock import with_known_times
 from blocktime.functions.conditions import COMPLETED, LATE_MINUTES, known
 from blocktime.operators.prefix_sums import with_running_level
 from blocktime.operators.sequences import chain_starts, consecutive_pairs
+from blocktime.operators.skew import HOT_KEY_ROWS, hot_key_condition
 from blocktime.operators.versions import latest_versions
 from blocktime.plans.connections.transfers import through_links
 from blocktime.schema import FLIGHT_KEY
 from blocktime.sources.tables import read_flights
+from blocktime.tuning import dealt_by_size
 from blocktime.workspace import materialize
 
-_STATION_DAY = ["flightdate", "uniquecarrier", "airport"]
+FLIGHTS_PER_TASK = 300_000
 
+_CARRIER_DAY = ["flightdate", "uniquecarrier"]
+_STATION_DAY = [*_CARRIER_DAY, "airport"]
 
-def infer_rotations(flights: DataFrame, min_turn: int = 20, max_ground: int = 240) -> DataFrame:
+
+def infer_rotations(
+    flights: DataFrame, min_turn: int = 20, max_ground: int = 240, task_rows: int = FLIGHTS_PER_TASK
+) -> DataFrame:
     """Each completed flight, in its latest version, with its place in a rotation and the cause of its delay.
 
     An aircraft needs `min_turn` minutes between flight numbers and waits no longer than `max_ground`.
     `rotation_id` is the record of the rotation's first leg. `inherited_delay` is the part of a late departure
     that the late arrival of the leg before explains. Where there is such a part, `first_cause_id` names
     the leg on which that delay arose, however many legs back.
+
+    No step looks beyond one carrier's day, so the flights are shuffled once, by carrier and day, into tasks of
+    about `task_rows`. Only a day that alone exceeds a task is spread over many, and shuffled for each step.
     """
-    current = with_known_times(latest_versions(flights.where(known(*FLIGHT_KEY))).where(COMPLETED), "sched_arr")
-    timetable = ["record_id", *FLIGHT_KEY, "sched_dep", "sched_arr"]
-    legs = materialize(current.select(*timetable, "depdelay", "arrdelay"))
-    same_number = materialize(
-        through_links(legs.select(timetable))
-        .where(f"later.sched_dep - earlier.sched_arr BETWEEN 1 AND {max_ground:d}")
-        .selectExpr("later.record_id AS node", "earlier.record_id AS parent")
-    )
-    links = materialize(same_number.unionByName(_turnarounds(legs, same_number, min_turn, max_ground)))
-    placed = legs.join(chain_starts(links).withColumnRenamed("node", "record_id"), "record_id", "left").withColumns(
-        {"rotation_id": F.coalesce("start", "record_id"), "leg_no": F.expr("coalesce(steps, 0) + 1")}
-    )
-    place, cause = ["rotation_id", "leg_no", "previous_id"], ["depdelay", "inherited_delay", "first_cause_id"]
-    return _with_causes(placed, min_turn).select("record_id", *FLIGHT_KEY, *place, *cause)
+    flights = flights.where(known(*FLIGHT_KEY))
+    crowded = hot_key_condition(flights, _CARRIER_DAY, task_rows)
+    usual = dealt_by_size(flights if crowded is None else flights.where(~crowded), task_rows, *_CARRIER_DAY)
+    found = _rotations(usual, min_turn, max_ground, hot_rows=None)
+    if crowded is None:
+        return found
+    return found.unionByName(_rotations(flights.where(crowded), min_turn, max_ground, min(task_rows, HOT_KEY_ROWS)))
 
 
-def _turnarounds(legs: DataFrame, taken: DataFrame, min_turn: int, max_ground: int) -> DataFrame:
-    """Match the remaining arrivals and departures like brackets: a departure closes the last open arrival.
+def _rotations(flights: DataFrame, min_turn: int, max_ground: int, hot_rows: int | None) -> DataFrame:
+    """Without `hot_rows`, each carrier's day lies in one partition, and all steps run there in one pass.
 
-    With the number of aircraft on the ground as a running level, partners are neighbours on the same level.
+    With it, each step reads its rows several times to split the hot keys, so they are stored first.
     """
 
-    def free_ends(taken_as: str, airport: str, minute: str, leaves: bool) -> DataFrame:
-        free = legs.join(taken.selectExpr(f"{taken_as} AS record_id"), "record_id", "left_anti")
-        event = [f"{airport} AS airport", f"{minute} AS minute", f"{leaves} AS leaves"]
-        return free.selectExpr("flightdate", "uniquecarrier", *event, "record_id")
-
-    arrivals = free_ends("parent", "dest", f"sched_arr + {min_turn:d}", leaves=False)
-    events = materialize(arrivals.unionByName(free_ends("node", "origin", "sched_dep", leaves=True)))
-    order = ["minute", "leaves", "record_id"]
-    events = with_running_level(events, _STATION_DAY, order, F.expr("if(leaves, -1, 1)"), "on_ground")
-    levels = events.selectExpr(
-        *_STATION_DAY, *order, "on_ground + int(leaves) AS level", "2 * minute + int(leaves) AS moment"
+    def ready(rows: DataFrame) -> DataFrame:
+        return rows if hot_rows is None else materialize(rows)
+
+    current = with_known_times(latest_versions(flights).where(COMPLETED), "sched_arr")
+    legs = ready(current.select("record_id", *FLIGHT_KEY, "sched_dep", "sched_arr", "depdelay", "arrdelay"))
+    events = ready(_ground_events(through_links(legs, hot_rows, keep_all=True), min_turn, max_ground))
+    levels = ready(_with_levels(events, hot_rows))
+    links = ready(_with_causes(_turnarounds(levels, max_ground - min_turn, hot_rows), min_turn))
+    return chain_starts(links, _CARRIER_DAY if hot_rows is None else None, ["rotation_", "delay_"]).selectExpr(
+        "node AS record_id",
+        *FLIGHT_KEY,
+        "rotation_start AS rotation_id",
+        "rotation_steps + 1 AS leg_no",
+        "previous_id",
+        "depdelay",
+        "inherited_delay",
+        "if(inherited_delay > 0, delay_start, NULL) AS first_cause_id",
     )
+
+
+def _ground_events(pairs: DataFrame, min_turn: int, max_ground: int) -> DataFrame:
+    """All departures, and the arrivals that set their aircraft free, at the `minute` when it leaves or is ready.
+
+    `inbound` is the leg that brought the aircraft. A departure has one only if its flight number keeps the aircraft.
+    """
     return (
-        consecutive_pairs(levels, [*_STATION_DAY, "level"], "moment", "record_id")
-        .where(f"later.leaves AND NOT earlier.leaves AND later.minute - earlier.minute <= {max_ground - min_turn:d}")
-        .selectExpr("later.record_id AS node", "earlier.record_id AS parent")
+        pairs.selectExpr(
+            "*",
+            f"linked AND later.sched_dep - earlier.sched_arr BETWEEN 1 AND {max_ground:d} AS kept",
+            "struct(earlier.record_id, earlier.sched_arr, earlier.arrdelay) AS landed",
+        )
+        .selectExpr(
+            *_CARRIER_DAY,
+            f"""stack(2, later.origin, later.sched_dep, true, later.record_id, if(kept, landed, NULL),
+                         struct(flightnum, later.dest, later.depdelay),
+                         if(kept, NULL, earlier.dest), earlier.sched_arr + {min_turn:d}, false, earlier.record_id,
+                         landed, NULL) AS (airport, minute, leaves, record_id, inbound, outbound)""",
+        )
+        .where(known("airport"))
+    )
+
+
+def _with_levels(events: DataFrame, hot_rows: int | None) -> DataFrame:
+    """Add the `level` of free aircraft on the ground at which an event adds or takes one, or null if it does not."""
+    change = F.expr("int(inbound IS NOT NULL) - int(leaves)")
+    events = with_running_level(events, _STATION_DAY, ["minute", "leaves", "record_id"], change, "level", hot_rows)
+    return events.withColumn("level", F.when(change != 0, F.expr("level + int(leaves)")))
+
+
+def _turnarounds(levels: DataFrame, max_wait: int, hot_rows: int | None) -> DataFrame:
+    """Each leg with the one `before` it. Free arrivals and departures match like brackets.
+
+    A departure closes the last open arrival, so partners are neighbours on the same level.
+    """
+    ordered = levels.withColumn("moment", F.expr("2 * minute + int(leaves)"))
+    pairs = consecutive_pairs(ordered, [*_STATION_DAY, "level"], "moment", "record_id", hot_rows, keep_first=True)
+    turns = f"NOT earlier.leaves AND later.minute - earlier.minute <= {max_wait:d}"
+    return pairs.where("later.leaves").selectExpr(
+        "later.record_id AS node",
+        *_CARRIER_DAY,
+        "airport AS origin",
+        "later.outbound.*",
+        "later.minute AS sched_dep",
+        f"if({turns}, earlier.inbound, later.inbound) AS before",
     )
 
 
 def _with_causes(legs: DataFrame, min_turn: int) -> DataFrame:
-    """A rotation lies within one day and its departures only move forward, so its window is small."""
-    rotation = Window.partitionBy("rotation_id").orderBy("leg_no")
+    """Link each leg to the one before it in its rotation, and in a chain of delays if it inherits one."""
     overrun = f"before.sched_arr + before.arrdelay + {min_turn:d} - sched_dep"
     inherited = f"if(depdelay >= {LATE_MINUTES}, greatest(least(depdelay, before.arrdelay, {overrun}), 0), 0)"
-    last_own_start = F.expr("last(if(inherited_delay = 0, record_id, NULL), true)").over(rotation)
     return (
-        legs.withColumn("before", F.lag(F.struct("record_id", "sched_arr", "arrdelay")).over(rotation))
-        .withColumn("previous_id", F.col("before.record_id"))
+        legs.withColumns(dict.fromkeys(["previous_id", "rotation_parent"], F.col("before.record_id")))
         .withColumn("inherited_delay", F.expr(f"if(before IS NULL, 0, {inherited})"))
-        .withColumn("first_cause_id", F.when(F.expr("inherited_delay > 0"), last_own_start))
+        .withColumn("delay_parent", F.expr("if(inherited_delay > 0, previous_id, NULL)"))
+        .drop("before", "sched_dep")
     )
 
 

@@ -7,6 +7,7 @@ from blocktime.functions.clock import LOCAL_TIMES, with_known_times
 from blocktime.functions.conditions import COMPLETED, LATE_MINUTES, known
 from blocktime.operators.range_counts import count_followers
 from blocktime.operators.sequences import consecutive_pairs
+from blocktime.operators.skew import HOT_KEY_ROWS
 from blocktime.sources.tables import read_flights
 
 FLIGHT_NUMBER_OF_DAY = ["flightdate", "uniquecarrier", "flightnum"]
@@ -29,10 +30,16 @@ def missed_connections(flights: DataFrame, layover: tuple[int, int] = (45, 180),
     )
 
 
-def through_links(legs: DataFrame) -> DataFrame:
-    """Consecutive legs of one flight number on one day, where the `later` starts at the end of the `earlier`."""
-    pairs = consecutive_pairs(legs, FLIGHT_NUMBER_OF_DAY, "sched_dep", "record_id")
-    return pairs.where("later.origin = earlier.dest")
+def through_links(legs: DataFrame, hot_rows: int | None = HOT_KEY_ROWS, keep_all: bool = False) -> DataFrame:
+    """Consecutive legs of one flight number on one day, where the `later` starts at the end of the `earlier`.
+
+    With `keep_all`, every leg comes once as `earlier` and once as `later`, and `linked` marks the links.
+    """
+    pairs = consecutive_pairs(
+        legs, FLIGHT_NUMBER_OF_DAY, "sched_dep", "record_id", hot_rows, keep_first=keep_all, keep_last=keep_all
+    )
+    linked = F.expr("(later.origin = earlier.dest) IS TRUE")
+    return pairs.withColumn("linked", linked) if keep_all else pairs.where(linked)
 
 
 def delay_carryover(flights: DataFrame) -> DataFrame:

@@ -31,6 +31,15 @@ def dealt_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def dealt_by_size(rows: DataFrame, task_rows: int, *keys: str) -> DataFrame:
+    """Shuffle rows by `keys` into tasks of about `task_rows`, so that more rows make more tasks, not larger ones.
+
+    The rows are counted first, which suits a scan. Windows and aggregates within the keys need no further shuffle.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / task_rows))
+    return rows.repartition(tasks, *keys)
+
+
 def list_in_few_tasks(spark: SparkSession) -> None:
     """Unless the session says otherwise, list many folders with one task per core instead of one per folder."""
     if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:

@@ -65,6 +65,15 @@ def test_consecutive_pairs(spark, events, hot_rows):
     assert_same_rows(pairs.select("key", "earlier.id", "later.id"), expected)
 
 
+@pytest.mark.parametrize("hot_rows", [HOT_ROWS, None])
+def test_consecutive_pairs_with_both_ends(spark, events, hot_rows):
+    rows, expected = spark.createDataFrame(events, EVENT), []
+    pairs = consecutive_pairs(rows, ["key"], "minute", "id", hot_rows, keep_first=True, keep_last=True)
+    for key, group in groupby(sorted(events), lambda row: row[0]):
+        expected += [(key, *pair) for pair in pairwise([None, *(row[2] for row in group), None])]
+    assert_same_rows(pairs.select("key", "earlier.id", "later.id"), expected)
+
+
 @pytest.mark.parametrize("hot_rows", [HOT_ROWS, 10**6])
 def test_band_join(spark, events, hot_rows):
     earlier = spark.createDataFrame(events, EVENT)
@@ -93,6 +102,14 @@ def test_chain_starts(spark):
     assert_same_rows(found, [(n, 0, n) for n in range(1, 12)] + [(101, 100, 1)])
 
 
+@pytest.mark.parametrize("within", [None, ["key"]])
+def test_chain_starts_keeps_other_columns_and_nodes_without_a_parent(spark, within):
+    links = [("a", n, n + 1) for n in range(9)] + [("b", 100, None), ("b", 101, 100), ("c", -1, None)]
+    rows = spark.createDataFrame(links, "key string, node bigint, parent bigint").repartition(2, "key")
+    expected = [("a", n, 9, 9 - n) for n in range(9)] + [("b", 100, 100, 0), ("b", 101, 100, 1), ("c", -1, -1, 0)]
+    assert_same_rows(chain_starts(rows, within), expected)
+
+
 @pytest.mark.parametrize("links_in_task", [10, 30, 10**6])
 def test_connected_components(spark, links_in_task):
     rng = random.Random(2)

@@ -7,7 +7,8 @@ import pytest
 from blocktime.catalog import QUERIES
 from blocktime.plain_sql import plain_sql
 from blocktime.plans.connections.rotations import infer_rotations
-from tests.comparing import assert_same_rows, duckdb_rows
+from blocktime.sources.tables import read_flights
+from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from tests.datasets import flight, frame, instant
 
 
@@ -92,3 +93,25 @@ def test_links_equal_a_stack_of_aircraft_per_airport(spark, request, data):
     expected = [(row[4], previous.get(row[4]), *place(row[4])) for row in legs]
     assert_same_rows(found.select("record_id", "previous_id", "rotation_id", "leg_no"), expected)
     assert len(previous) > len(continued) > 0
+
+
+def test_usual_days_are_shuffled_once_and_never_stored(spark, odd_dir, capsys):
+    flights = read_flights(spark, odd_dir)
+    found = infer_rotations(flights)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(found.inputFiles()) == sorted(flights.inputFiles())
+
+
+def test_crowded_days_are_spread_and_give_the_same_rotations(spark):
+    routes = ["SFO-LAX", "LAX-ORD", "ORD-LAX", "LAX-SFO"]
+    crowded = [
+        leg(4 * plane + n, str(plane + n // 2 * 50), route, 6 + 2 * n + plane % 3, 7 + 2 * n + plane % 3, 30, plane * 2)
+        for plane in range(40)
+        for n, route in enumerate(routes)
+    ]
+    usual = [leg(200 + n, str(n), route, 6 + 2 * n, 7 + 2 * n, uniquecarrier="BB") for n, route in enumerate(routes)]
+    flights = frame(spark, "flights", crowded + usual)
+    spread = infer_rotations(flights, task_rows=20)
+    assert spread.inputFiles() and spread.where("first_cause_id != previous_id").count()
+    assert rows_of(spread) == rows_of(infer_rotations(flights))
