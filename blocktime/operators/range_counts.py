@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.operators.groups import CHUNK_ROWS, map_whole_groups
+from blocktime.operators.skew import HOT_KEY_ROWS, hot_key_condition
+from blocktime.tuning import dealt_by_size
+
+EVENTS_PER_TASK = 750_000
 
 _BLOCK_MINUTES = 1440
 
 
 def count_followers(
-    events: DataFrame, keys: Sequence[str], band: tuple[int, int], margin: int, chunk_rows: int = CHUNK_ROWS
+    events: DataFrame,
+    keys: Sequence[str],
+    band: tuple[int, int],
+    margin: int,
+    chunk_rows: int = CHUNK_ROWS,
+    task_rows: int = EVENTS_PER_TASK,
 ) -> DataFrame:
     """Per key, count the pairs in which a follower is planned `band` minutes after a leader, ends included.
 
@@ -21,8 +30,9 @@ def count_followers(
     is false for a leader. Returns `n_pairs`, and `n_close` for those pairs in which the follower really
     came less than `margin` minutes after the leader.
 
-    Equal events are counted together and time is cut into days, so a task holds one row per key, minute
-    and delay of one day, however many flights there are. The work grows with the events, not the pairs.
+    Time is cut into days, which are dealt out to tasks of about `task_rows` events. Equal events are counted
+    together, so a day holds one row per key, minute and delay, however many flights there are. The work grows
+    with the events, not the pairs.
     """
     low, high = band
 
@@ -30,12 +40,11 @@ def count_followers(
         return f"floor((planned - {minutes_back:d}) / {_BLOCK_MINUTES})"
 
     # A follower goes to every block that may hold one of its leaders.
-    events = (
-        events.groupBy(*keys, "planned", "actual", "follows")
-        .count()
-        .selectExpr("*", f"explode(if(follows, sequence({block(high)}, {block(low)}), array({block(0)}))) AS block")
-        .withColumns({name: F.expr(f"{name} - block * {_BLOCK_MINUTES}") for name in ("planned", "actual")})
+    blocks = f"explode(if(follows, sequence({block(high)}, {block(low)}), array({block(0)}))) AS block"
+    events = events.selectExpr(*keys, "planned", "actual", "follows", blocks).withColumns(
+        {name: F.expr(f"{name} - block * {_BLOCK_MINUTES}") for name in ("planned", "actual")}
     )
+    events = _dealt_and_counted(events, [*keys, "block"], task_rows)
 
     def count_chunk(chunk: pa.Table, group_no: np.ndarray) -> pa.Table:
         planned, actual, follows, weight = (chunk[n].to_numpy() for n in ("planned", "actual", "follows", "count"))
@@ -51,12 +60,25 @@ def count_followers(
         return counted.append_column("in_band", [in_band]).append_column("close", [close]).filter(in_band > 0)
 
     schema = events.selectExpr(*keys, "count", "0L AS in_band", "0L AS close").schema
-    per_leader = map_whole_groups(events.repartition(*keys, "block"), [*keys, "block"], count_chunk, schema, chunk_rows)
+    per_leader = map_whole_groups(events, [*keys, "block"], count_chunk, schema, chunk_rows)
     return per_leader.groupBy(*keys).agg(
         F.expr("sum(count * in_band) AS n_pairs"), F.expr("sum(count * close) AS n_close")
     )
 
 
+def _dealt_and_counted(events: DataFrame, group: Sequence[str], task_rows: int) -> DataFrame:
+    """The distinct events with their `count`, each group in one partition.
+
+    Most events are unique, so counting them before the shuffle would make a task hold all that it reads. Only
+    those of hot groups are counted that early, so that their copies never meet in one task.
+    """
+    weighted = events.withColumn("count", F.lit(1))
+    hot = hot_key_condition(events, group, min(task_rows, HOT_KEY_ROWS))
+    if hot is not None:
+        weighted = weighted.where(~hot).unionByName(events.where(hot).groupBy(*events.columns).count())
+    return dealt_by_size(weighted, task_rows, *group).groupBy(*events.columns).agg(F.sum("count").alias("count"))
+
+
 def _prefix_sums(values: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
 

@@ -7,6 +7,7 @@ from itertools import accumulate, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from blocktime.operators import range_counts
 from blocktime.operators.band_join import band_join
 from blocktime.operators.components import connected_components
 from blocktime.operators.prefix_sums import with_running_level, with_running_total
@@ -138,3 +139,30 @@ def test_count_followers(spark, chunk_rows):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
         counted = rows_of(count_followers(events, ["key"], (45, 180), 30, chunk_rows))
     assert counted == [(key, counts[key, True] + counts[key, False], counts[key, True]) for key in "ab"]
+
+
+def hourly_events(spark, days: int):
+    """A leader on every even hour and a follower on every odd one."""
+    rows = [("a", hour * 60, hour * 60, hour % 2 == 1) for hour in range(24 * days)]
+    return spark.createDataFrame(rows, "key string, planned bigint, actual bigint, follows boolean")
+
+
+def test_usual_events_are_not_held_before_their_one_shuffle(spark, capsys):
+    count_followers(hourly_events(spark, 10), ["key"], (45, 180), 30).explain()
+    before_counting = capsys.readouterr().out.partition("MapInArrow")[2]
+    assert before_counting.count("Exchange") == 1 and "Aggregate" not in before_counting.partition("Exchange")[2]
+
+
+@pytest.mark.parametrize(("days", "copies"), [(100, 0), (1000, 0), (100, 5000)])
+def test_more_events_make_more_tasks_not_larger_ones(spark, monkeypatch, days, copies):
+    map_groups, per_task = range_counts.map_whole_groups, []
+
+    def measured(rows, *arguments):
+        per_task.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(range_counts, "map_whole_groups", measured)
+    late_leaders = spark.range(copies).selectExpr("'a'", "0L", "40L", "false")
+    counted = count_followers(hourly_events(spark, days).union(late_leaders), ["key"], (45, 180), 30, task_rows=500)
+    assert rows_of(counted) == [("a", 24 * days - 1 + 2 * copies, copies)]
+    assert max(per_task) <= 1000
