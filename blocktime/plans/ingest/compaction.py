@@ -69,13 +69,33 @@ def _partition_name(table: VersionedTable) -> Column:
     return F.to_json(F.struct(*table.partition_by), {"ignoreNullFields": "false"})
 
 
+def _file_stretches(table: VersionedTable, order: Sequence[str]) -> DataFrame:
+    """Per file: its `rows`, and its `first` and `last` key in `order`.
+
+    Spark sorts all that a task reads to find the least struct, but needs no sort for the least date or number. So the
+    rows first shrink to the ends of the order's last column: in the usual order, two dates per file and origin.
+    Nulls in that column are grouped apart, because they come first and `min` would pass over them.
+    """
+    *leading, trailing = order or [F.lit(0)]
+    file = [*table.partition_by, "data_file"]
+
+    def key(end: str) -> Column:
+        return F.struct("leading", F.col(end).alias("trailing"))
+
+    return (
+        with_data_file(table)
+        .groupBy(*file, F.struct(*leading).alias("leading"), F.isnull(trailing))
+        .agg(F.count("*").alias("rows"), F.min(trailing).alias("low"), F.max(trailing).alias("high"))
+        .groupBy(*file)
+        .agg(F.sum("rows").alias("rows"), F.min(key("low")).alias("first"), F.max(key("high")).alias("last"))
+    )
+
+
 def _inspect(table: VersionedTable, order: Sequence[str], file_rows: int) -> dict[str, Row]:
     """Per partition: its `files` and `rows`, and whether it `is_compact`. Only the order's columns are read."""
-    key, by_key = F.struct(*order), Window.partitionBy("partition").orderBy("first", "last")
+    by_key = Window.partitionBy("partition").orderBy("first", "last")
     found = (
-        with_data_file(table)
-        .groupBy(*table.partition_by, "data_file")
-        .agg(F.count("*").alias("rows"), F.min(key).alias("first"), F.max(key).alias("last"))
+        _file_stretches(table, order)
         .withColumn("partition", _partition_name(table))
         .withColumn("is_faulty", (F.col("rows") > file_rows) | (F.col("first") < F.lag("last").over(by_key)))
         .groupBy("partition")

@@ -51,3 +51,46 @@ def test_compaction_orders_the_files_and_changes_no_row(spark, tmp_path, monkeyp
     version = table.version()
     compact(spark, str(tmp_path), file_rows=FILE_ROWS)
     assert table.version() == version
+
+
+def table_of_files(spark, folder, *keys_by_file) -> VersionedTable:
+    """An unpartitioned table with one file for each list of origins and days of March."""
+    table = VersionedTable(spark, str(folder))
+    for keys in keys_by_file:
+        rows = [flight(1, origin=origin, flightdate=n and day(f"2024-03-{n:02}")) for origin, n in keys]
+        table.append(frame(spark, "flights", rows).coalesce(1))
+    return table
+
+
+@pytest.mark.parametrize(
+    ("one", "other", "overlap"),
+    [
+        ([("JFK", 9), ("LAX", 2)], [("LAX", 2), ("LAX", 2), ("SFO", 1)], False),
+        ([("JFK", 1), ("LAX", 3)], [("LAX", 2), ("SFO", 9)], True),
+        ([("JFK", 1), ("LAX", 1)], [("LAX", None), ("LAX", 2)], True),
+        ([("JFK", 1), ("LAX", None)], [("LAX", None), ("LAX", 2)], False),
+        ([(None, None), (None, 5)], [("", 1), ("LAX", None)], False),
+        ([("JFK", 1), ("JFK", 2)], [(None, 5), ("LAX", 1)], True),
+        ([], [], False),
+    ],
+)
+def test_few_files_are_rewritten_only_if_their_keys_overlap(spark, tmp_path, one, other, overlap):
+    table = table_of_files(spark, tmp_path, one, other)
+    version, rows = table.version(), rows_of(table.read())
+    reports = compact(spark, str(tmp_path), file_rows=5)
+    assert (table.version() != version) == overlap and rows_of(table.read()) == rows
+    assert [(r.files_before, r.rows_before, r.rows_after) for r in reports] == [(2, len(rows), len(rows))] * bool(rows)
+
+
+def test_files_are_inspected_without_sorting_their_rows(spark, tmp_path, monkeypatch, capsys):
+    frames = type(table_of_files(spark, tmp_path, [("JFK", 1), ("LAX", 2)]).read())
+    collect = frames.collect
+
+    def explained(rows):
+        rows.explain()
+        return collect(rows)
+
+    monkeypatch.setattr(frames, "collect", explained)
+    compact(spark, str(tmp_path))
+    scanning = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "FileScan" in scanning and "HashAggregate" in scanning and "Sort" not in scanning
