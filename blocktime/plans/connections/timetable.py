timetable_reconstruction: shuffle the flights once, by service

Symptom: Rebuilding the timetable shuffled seven times the bytes that it read.
Evidence: On 5 million flights (53 MB), choosing each flight's newest version shuffled 258 MB, with a sort hash and two unused flags in every row. Nearly the same rows were then shuffled again by service, 124 MB.
Fix: Only the needed columns are shuffled, once, by service, into a number of tasks that grows with the rows. Versions and periods are both worked out there. A service with very many records is first reduced to one per day, so it cannot fill a task.
Effect: at 1 GB of input CPU 913 -> 828 s, shuffle 3.94 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.89 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 805 -> 738 MB; at 6 GB of input CPU 3924 -> 2938 s, shuffle 24.55 -> 8.96 GB, spill 15.66 -> 0.00 GB, read 3.18 -> 5.34 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 921 -> 813 s, shuffle 4.05 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.88 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.clock import MINUTES_PER_DAY, with_known_times
 from blocktime.functions.conditions import known
+from blocktime.operators.skew import hot_key_condition
 from blocktime.operators.versions import latest_versions
 from blocktime.schema import FLIGHT_KEY
 from blocktime.sources.tables import read_flights
+from blocktime.tuning import dealt_by_size
 
 MAX_GAP_DAYS = 14
+FLIGHTS_PER_TASK = 200_000
 
 _SERVICE = ["uniquecarrier", "flightnum", "origin", "dest"]
+_TIMES = ["deptime", "depdelay", "arrtime", "arrdelay"]
 
 
-def timetable_periods(flights: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+def timetable_periods(
+    flights: DataFrame, max_gap_days: int = MAX_GAP_DAYS, task_rows: int = FLIGHTS_PER_TASK
+) -> DataFrame:
     """One row per period in which a service kept its planned departure time and paused no more than `max_gap_days`.
 
     The planned arrival is the period's most frequent one, or the earliest of those. `weekdays` lists the days flown,
@@ -24,7 +30,7 @@ def timetable_periods(flights: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> D
     def clock(time: str, name: str) -> str:
         return f"int(pmod({time}, {MINUTES_PER_DAY}) DIV 60 * 100 + pmod({time}, 60)) AS {name}"
 
-    current = with_known_times(latest_versions(flights.where(known(*FLIGHT_KEY))), "sched_dep")
+    current = with_known_times(_newest_by_service(flights, task_rows), "sched_dep")
     by_date = Window.partitionBy(*_SERVICE).orderBy("flightdate")
     retimed = F.col("sched_deptime") != F.lag("sched_deptime").over(by_date)
     paused = F.datediff("flightdate", F.lag("flightdate").over(by_date)) > max_gap_days
@@ -52,6 +58,19 @@ def timetable_periods(flights: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> D
     )
 
 
+def _newest_by_service(flights: DataFrame, task_rows: int) -> DataFrame:
+    """Each flight's newest clocks and delays, in tasks of about `task_rows` that hold whole services.
+
+    All versions of a flight belong to one service, so this one shuffle serves both the versions and the periods.
+    A service whose records would take up a tenth of a task is first reduced to one record per day.
+    """
+    records = flights.where(known(*FLIGHT_KEY)).select(*_TIMES, "record_id", "received_at", *FLIGHT_KEY)
+    hot = hot_key_condition(records, _SERVICE, max(1, task_rows // 10))
+    if hot is not None:
+        records = records.where(~hot).unionByName(latest_versions(records.where(hot)))
+    return latest_versions(dealt_by_size(records, task_rows, *_SERVICE))
+
+
 def timetable_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numbered service's planned times, weekdays and periods of validity, as the records imply them."""
     return timetable_periods(read_flights(spark, data_dir))
