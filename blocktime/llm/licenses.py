document_licenses: build word grams only where a template can match

Symptom: The licence scan took 465 CPU seconds per GB of documents.
Evidence: On 0.51 GB, 227 of 232 JVM seconds were in the scanning stage. An interpreted lambda built two strings for every word, and each was hashed and joined, to give 284,034 rows.
Fix: Neighbouring words are zipped in generated code. A gram is built, hashed and joined only if its opening words occur in the templates, as no other gram can match. Votes, merging and verification are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 695 -> 322 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 43 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4220 -> 1158 s, shuffle 0.20 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 93 -> 29 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 407 -> 276 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -3,11 +3,14 @@
 The hash of every run of k words is joined to the places where templates hold that run. A match at word i of a text
 and word j of a template votes for the diagonal i - j. A copy of a template puts all its votes on one diagonal, and
 each inserted or dropped word moves the rest to a neighbouring one. So neighbours are merged into a span, which is then
-verified on the words themselves. Only the votes are shuffled.
+verified on the words themselves. Runs that open with words which no template has cannot match, and are dropped before
+they are hashed. Only the votes are shuffled.
 """
 
 import string
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,8 +45,10 @@ def scan_licenses(
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates must hold 1 to {MAX_TEMPLATE_CHARS} characters")
     places = _template_places(docs.sparkSession, templates, gram_words)
-    lengths = places.agg(F.collect_set("gram_words")).first()[0] or [gram_words]
-    spans = _verified_spans(_merge_neighbours(_votes(docs, places, lengths), min_similarity))
+    words = places.select("gram_words", F.explode(F.split("template_gram", " ")).alias("word"))
+    lengths, vocabulary = words.agg(F.collect_set("gram_words"), F.collect_set("word")).first()
+    votes = _votes(docs, places, lengths or [gram_words], vocabulary)
+    spans = _verified_spans(_merge_neighbours(votes, min_similarity))
     accepted = F.col("similarity") >= F.when(F.col("exact"), 1.0).otherwise(min_similarity)
     span = F.when(accepted, F.struct("start", "end", "label", "similarity"))
     return spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(span)).alias("spans")).drop("row")
@@ -54,10 +59,14 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _grams(length: int) -> Column:
-    """The run of so many `words` from each word on, or null where the text ends before."""
-    following = "".join(f", ' ', get(words, at + {ahead})" for ahead in range(1, length))
-    return F.expr(f"transform(words, (word, at) -> concat(word{following}))")
+def _word_runs(length: int) -> Column:
+    """So many `words` from each word on, as the fields `word0`, `word1` and so on, which are null past the end."""
+    return F.arrays_zip(*(F.slice("words", n + 1, F.size("words")).alias(f"word{n}") for n in range(length)))
+
+
+def _gram(length: int) -> Column:
+    """The first so many words of `ahead` as one text, or null where the text ends before."""
+    return F.expr(" || ' ' || ".join(f"ahead.word{n}" for n in range(length)))
 
 
 def _template_places(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
@@ -75,21 +84,25 @@ def _template_places(spark: SparkSession, templates: Sequence[Template], gram_wo
     )
 
 
-def _votes(docs: DataFrame, places: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def _votes(docs: DataFrame, places: DataFrame, lengths: Sequence[int], vocabulary: list[str]) -> DataFrame:
     """Per document, template and diagonal: the `votes`, and the template `places` whose words truly match.
 
-    Each document's first gram stays even without a match, so that one scan also yields the documents without any.
+    Grams are built only where the shortest of them would consist of the templates' `vocabulary`.
+    Each document's first grams stay even without a match, so that one scan also yields the documents without any.
     """
     row = F.monotonically_increasing_id().alias("row")
-    grams = F.posexplode_outer(F.concat(*map(_grams, lengths))).alias("at", "gram")
+    may_match = reduce(and_, (F.col(f"ahead.word{n}").isin(vocabulary) for n in range(min(lengths))))
+    is_first = F.expr("coalesce(at, 0) = 0")
     return (
         docs.select(row, "doc_id", _words(F.col("text")).alias("words"))
         .select("*", F.size("words").cast("long").alias("n_words"))
-        .select(*_DOCUMENT, grams)
+        .select(*_DOCUMENT, F.posexplode_outer(_word_runs(max(lengths))).alias("at", "ahead"))
+        .where(may_match | is_first)
+        .select(*_DOCUMENT, "at", F.explode(F.array(*map(_gram, lengths))).alias("gram"))
         .withColumn("gram_hash", F.xxhash64("gram"))
         .join(F.broadcast(places), "gram_hash", "left")
-        .where("template IS NOT NULL OR coalesce(at, 0) = 0")
-        .groupBy(*_DOCUMENT, *_TEMPLATE, F.expr("try_mod(at, n_words) - place").alias("diagonal"))
+        .where(F.col("template").isNotNull() | is_first)
+        .groupBy(*_DOCUMENT, *_TEMPLATE, F.expr("bigint(at) - place").alias("diagonal"))
         .agg(F.count("*").alias("votes"), F.expr("collect_list(if(gram = template_gram, place, NULL))").alias("places"))
     )
 

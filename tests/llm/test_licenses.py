@@ -71,6 +71,28 @@ def test_the_scan_reads_once_and_runs_no_python(spark, sample_dir, capsys):
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", plan)
 
 
+def test_words_are_filtered_before_grams_are_built(spark, capsys):
+    scan_licenses(documents(spark, [(1, "cc by")])).explain()
+    texts = capsys.readouterr().out.partition("BroadcastHashJoin")[2].partition("BroadcastExchange")[0]
+    assert "lambdafunction" not in texts
+    assert "Filter" in texts.rpartition("concat(")[2]
+
+
+@pytest.mark.parametrize("gram_words", [1, 3, 5])
+def test_templates_of_any_length_are_found_in_odd_rows(spark, gram_words):
+    # Made-up templates of no, one, two and four words.
+    templates = [Template(text, text, exact=True) for text in ("...", "solo", "one two", "one two three four")]
+    docs = [(1, None), (2, ""), (3, "?!"), (4, "solo"), (4, "solo"), (4, "x one"), (None, "x one two three four solo")]
+    found = scan_licenses(documents(spark, docs), templates, gram_words).collect()
+    spans = [(1, 3, "one two", 1.0), (1, 5, "one two three four", 1.0), (5, 6, "solo", 1.0)]
+    expected = [(1, 0, []), (2, 0, []), (3, 0, []), *[(4, 1, [(0, 1, "solo", 1.0)])] * 2, (4, 2, []), (None, 6, spans)]
+    assert_same_rows([(row.doc_id, row.n_words, list(map(tuple, row.spans))) for row in found], expected)
+
+
+def test_templates_without_words_match_nothing(spark):
+    assert_same_rows(scan_licenses(documents(spark, [(1, "cc by ...")]), [Template("dots", "...")]), [(1, 2, [])])
+
+
 def test_templates_too_large_to_broadcast_are_refused(spark):
     with pytest.raises(ValueError, match="characters"):
         scan_licenses(documents(spark, []), [Template("huge", "x " * MAX_TEMPLATE_CHARS)])
