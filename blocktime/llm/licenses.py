document_licenses: split texts at separators instead of matching words

Symptom: With few grams left to build, the licence scan still took 166 CPU seconds per GB.
Evidence: On 0.51 GB, 76 of 82 JVM seconds were in the scanning stage. Its costliest step was regexp_extract_all, which matched every word with a negated character class.
Fix: Texts are split at runs of the same separator characters, and the empty ends are dropped. This gives the same words.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 695 -> 322 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 43 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4220 -> 1158 s, shuffle 0.20 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 93 -> 29 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 407 -> 276 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -20,7 +20,7 @@ from blocktime.llm.license_templates import TEMPLATES, Template
 GRAM_WORDS = 3
 MIN_SIMILARITY = 0.8
 MAX_TEMPLATE_CHARS = 2_000_000
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _DOCUMENT = ["row", "doc_id", "n_words"]
 _TEMPLATE = ["template", "label", "exact", "template_words", "gram_words"]
@@ -55,8 +55,9 @@ def scan_licenses(
 
 
 def _words(text: Column) -> Column:
+    """Java finds the separators much faster than it matches the words by a negated class."""
     lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
 def _word_runs(length: int) -> Column:

@@ -89,6 +89,15 @@ def test_templates_of_any_length_are_found_in_odd_rows(spark, gram_words):
     assert_same_rows([(row.doc_id, row.n_words, list(map(tuple, row.spans))) for row in found], expected)
 
 
+def test_texts_are_split_at_ascii_separators_only(spark, capsys):
+    texts = [f"{mark}cc{mark}by{mark * 2}" for mark in map(chr, [*range(256), 0x2028, 0x3000, 0x1F600])]
+    found = scan_licenses(documents(spark, list(enumerate(texts))), PHRASES)
+    expected = [(n, len(words), plain_places(words)) for n, words in enumerate(map(words_of, texts))]
+    assert_same_rows([(*row[:2], [(s.start, s.label) for s in row.spans]) for row in found.collect()], expected)
+    found.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+
+
 def test_templates_without_words_match_nothing(spark):
     assert_same_rows(scan_licenses(documents(spark, [(1, "cc by ...")]), [Template("dots", "...")]), [(1, 2, [])])
 
