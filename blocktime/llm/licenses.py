document_licenses: lower-case ASCII texts without a translation table

Symptom: The licence scan still took 136 CPU seconds per GB, much of it before any word was looked at.
Evidence: On 0.51 GB, 63 of 67 JVM seconds were in the scanning stage, where translate looks up every character of every text to lower-case A-Z.
Fix: Texts that are all ASCII use lower, which gives the same result for them. Other texts keep translate, so letters beyond ASCII keep their case.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 695 -> 322 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 43 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4220 -> 1158 s, shuffle 0.20 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 93 -> 29 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 407 -> 276 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -54,9 +54,15 @@ def scan_licenses(
     return spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(span)).alias("spans")).drop("row")
 
 
+def _lowered(text: Column) -> Column:
+    """A-Z in lower case. `lower` is far cheaper than `translate`, but would also change letters beyond ASCII."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def _words(text: Column) -> Column:
     """Java finds the separators much faster than it matches the words by a negated class."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = _lowered(F.coalesce(text, F.lit("")))
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 

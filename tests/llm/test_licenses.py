@@ -98,6 +98,17 @@ def test_texts_are_split_at_ascii_separators_only(spark, capsys):
     assert "regexp_extract_all" not in capsys.readouterr().out
 
 
+def test_only_ascii_letters_lose_their_case(spark, capsys):
+    # Made-up templates.
+    templates = [Template(text, text, exact=True) for text in ("keep it", "été libre")]
+    texts = ["KEEP It", "É KEEP IT", "\N{KELVIN SIGN}EEP IT", "KEEP İT", "éTé LIBRE", "ÉTÉ LIBRE"]
+    found = scan_licenses(documents(spark, list(enumerate(texts))), templates).orderBy("doc_id")
+    labels = [[span.label for span in row.spans] for row in found.collect()]
+    assert labels == [["keep it"], ["keep it"], [], [], ["été libre"], []]
+    found.explain()
+    assert "THEN lower(" in capsys.readouterr().out
+
+
 def test_templates_without_words_match_nothing(spark):
     assert_same_rows(scan_licenses(documents(spark, [(1, "cc by ...")]), [Template("dots", "...")]), [(1, 2, [])])
 
