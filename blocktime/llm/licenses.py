document_licenses: plan the word filter quickly for large template sets

Symptom: With templates near the size limit, the filter on template words made scan_licenses slow to start.
Evidence: isin sends each of its values to the JVM in separate calls, and such templates hold thousands of different words.
Fix: The words go into one SQL expression. They need no escaping, because quotes and backslashes separate words.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 695 -> 322 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 43 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4220 -> 1158 s, shuffle 0.20 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 93 -> 29 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 407 -> 276 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -9,8 +9,6 @@ they are hashed. Only the votes are shuffled.
 
 import string
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,6 +74,15 @@ def _gram(length: int) -> Column:
     return F.expr(" || ' ' || ".join(f"ahead.word{n}" for n in range(length)))
 
 
+def _opens_with(vocabulary: Sequence[str], length: int) -> Column:
+    """Whether the first so many words of `ahead` are all in `vocabulary`.
+
+    This is SQL because `isin` hands its values to the JVM one by one. Words hold neither quotes nor backslashes.
+    """
+    listed = "', '".join(vocabulary)
+    return F.expr(" AND ".join(f"ahead.word{n} IN ('{listed}')" for n in range(length)))
+
+
 def _template_places(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
     """Every gram of every template. A template that is shorter than a gram is one gram."""
     entries = [F.struct(*map(F.lit, (number, *template))) for number, template in enumerate(templates)]
@@ -91,20 +98,19 @@ def _template_places(spark: SparkSession, templates: Sequence[Template], gram_wo
     )
 
 
-def _votes(docs: DataFrame, places: DataFrame, lengths: Sequence[int], vocabulary: list[str]) -> DataFrame:
+def _votes(docs: DataFrame, places: DataFrame, lengths: Sequence[int], vocabulary: Sequence[str]) -> DataFrame:
     """Per document, template and diagonal: the `votes`, and the template `places` whose words truly match.
 
     Grams are built only where the shortest of them would consist of the templates' `vocabulary`.
     Each document's first grams stay even without a match, so that one scan also yields the documents without any.
     """
     row = F.monotonically_increasing_id().alias("row")
-    may_match = reduce(and_, (F.col(f"ahead.word{n}").isin(vocabulary) for n in range(min(lengths))))
     is_first = F.expr("coalesce(at, 0) = 0")
     return (
         docs.select(row, "doc_id", _words(F.col("text")).alias("words"))
         .select("*", F.size("words").cast("long").alias("n_words"))
         .select(*_DOCUMENT, F.posexplode_outer(_word_runs(max(lengths))).alias("at", "ahead"))
-        .where(may_match | is_first)
+        .where(_opens_with(vocabulary, min(lengths)) | is_first)
         .select(*_DOCUMENT, "at", F.explode(F.array(*map(_gram, lengths))).alias("gram"))
         .withColumn("gram_hash", F.xxhash64("gram"))
         .join(F.broadcast(places), "gram_hash", "left")

@@ -109,6 +109,23 @@ def test_only_ascii_letters_lose_their_case(spark, capsys):
     assert "THEN lower(" in capsys.readouterr().out
 
 
+def test_many_odd_template_words_reach_the_jvm_together(spark, monkeypatch):
+    # A made-up template whose words stand between characters that mean something in SQL.
+    text = " ".join(f"'w{n}\\ ${{é😀{n}}} /*’\N{LINE SEPARATOR} --" for n in range(2000))
+    docs, client, calls = documents(spark, [(1, "w7 é😀7")]), spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def noted(command, *rest, **options):
+        calls.append(command)
+        return send(command, *rest, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(client, "send_command", noted)
+        found = scan_licenses(docs, [Template("odd", text), Template("short", "W7'é😀7", exact=True)])
+    assert 0 < sum("é😀" in command for command in calls) < 10
+    assert [span.label for span in found.first().spans] == ["short"]
+
+
 def test_templates_without_words_match_nothing(spark):
     assert_same_rows(scan_licenses(documents(spark, [(1, "cc by ...")]), [Template("dots", "...")]), [(1, 2, [])])
 
